@@ -52,6 +52,7 @@ def _all_in_use(points: DataFrame, centres: list[list[float]], clusters: int) ->
         used, (distance, outlier) = assigned.agg(
             F.collect_set("nearest.cluster"), F.max(F.struct("nearest.distance", "point"))
         ).first()
-        if len(used) == clusters or distance == 0:
+        centres = [centres[cluster - 1] for cluster in sorted(used)]
+        if len(centres) == clusters or distance == 0:
             return centres
-        centres = [centres[cluster - 1] for cluster in sorted(used)] + [outlier]
+        centres.append(outlier)

@@ -6,12 +6,11 @@ one row per block supplies what the other blocks of the group contribute. The sa
 where the cuts fall; results are exact wherever that is.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -157,7 +156,7 @@ def over(
         frames = _frames(by, names, tiebreak)
         return placed.select(*rows.columns, *(part.within(frames).alias(name) for name, part in measures.items()))
 
-    is_cut = F.expr(f"_position.group IN ({', '.join({str(cut['group']) for cut in cuts})})")
+    is_cut = F.expr(f"_position.group IN ({', '.join({str(cut.group) for cut in cuts})})")
     block = F.when(is_cut, _cuts_passed(cuts, placed.schema["_position"].dataType)).otherwise(0)
     placed = placed.withColumn("_block", block)
     block_key = F.struct(*by, "_block").alias("_key")
@@ -185,32 +184,36 @@ def _frames(by: Sequence[str], order: Sequence[str], tiebreak: str) -> Frames:
     return Frames(whole, whole.orderBy(*order), whole.orderBy(*order, tiebreak))
 
 
-def _cuts(positions: DataFrame, fewest_blocks: int) -> list[dict]:
-    """Ascending positions at which to cut the groups that are larger than one block."""
+def _cuts(positions: DataFrame, fewest_blocks: int) -> list[Row]:
+    """Where to cut the groups that are larger than one block, in ascending order.
+
+    Each cut has its ``group`` and three positions as JSON: its own, ``at``, and those ``before`` and
+    ``after`` all rows that tie with it.
+    """
     spark, count = positions.sparkSession, positions.count()
     most_blocks = min(BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
-    blocks = max(min(count // task_rows(spark), most_blocks), fewest_blocks)
-    if blocks < 2 or count < 2:
+    blocks = min(max(min(count // task_rows(spark), most_blocks), fewest_blocks), count)
+    if blocks < 2:
         return []
 
-    drawn = positions.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / count), seed=0)
-    text = drawn.agg(F.to_json(F.sort_array(F.collect_list("_position")), EXACT_JSON)).first()[0]
-    sample = json.loads(text, parse_float=str)
-    spaced = sample[:: len(sample) // blocks + 1]
-    inside_groups = [cut for earlier, cut in pairwise(spaced) if earlier["group"] == cut["group"]]
+    stride = min(SAMPLES_PER_BLOCK, count // blocks)
+    sample = positions.sample(blocks * stride / count, seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("_position")), lambda _, index: index % stride == 0)
+    tiebreaks = {"before": F.lit(None), "at": F.col("cut.tiebreak"), "after": F.lit(HIGHEST_ID)}
+    texts = (F.to_json(F.col("cut").withField("tiebreak", tie), EXACT_JSON).alias(name) for name, tie in tiebreaks.items())
+    found = sample.select(F.explode(spaced).alias("cut")).select("cut.group", *texts).collect()
+    return [cut for earlier, cut in pairwise(found) if earlier.group == cut.group]
+
 
+def _cuts_passed(cuts: list[Row], position_type: DataType) -> Column:
+    """The row's block: the number of boundaries below its position, by binary search."""
     # Rows that tie with a cut are fenced into blocks of their own, so a block either lies within
     # one run of ties or holds only complete runs.
-    cuts = []
-    for fence, tied in groupby(inside_groups, lambda cut: cut | {"tiebreak": None}):
-        cuts += [fence, *tied, fence | {"tiebreak": HIGHEST_ID}]
-    return cuts
-
-
-def _cuts_passed(cuts: list[dict], position_type: DataType) -> Column:
-    """The number of cuts below the row's position, by binary search."""
-    ascending = F.from_json(F.lit(json.dumps(cuts)), ArrayType(position_type), EXACT_JSON)
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+    boundaries = []
+    for (before, after), tied in groupby(cuts, lambda cut: (cut.before, cut.after)):
+        boundaries += [before, *(cut.at for cut in tied), after]
+    ascending = F.from_json(F.lit(f"[{','.join(boundaries)}]"), ArrayType(position_type), EXACT_JSON)
+    strides = F.lit([2**power for power in reversed(range(len(boundaries).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride
