@@ -8,6 +8,7 @@ from typing import get_args, get_origin
 
 from tillworks.jobs import JOBS
 from tillworks.session import build_session
+from tillworks.sources.scratch import discarding_intermediates
 
 
 def _instant(text: str) -> datetime:
@@ -47,8 +48,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
-    result = job(build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=60)
+    spark = build_session()
+    with discarding_intermediates(spark):
+        result = job(spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=60)

@@ -12,12 +12,8 @@ from tillworks.sources.scratch import materialize
 # runs tell more about taste than whole histories, in which a wholesaler relates everything.
 RUN_LENGTH = 10
 
-# A rule needs this many runs, and this share of the runs of the product that triggers it.
-MIN_RUNS = 2
-MIN_CONFIDENCE = 0.03
-
-# The weight of a product's share of all buyers, against the confidence of rules.
-POPULARITY_WEIGHT = 1.0
+# A link that holds in a smaller share of a product's runs is not a rule.
+MIN_CONFIDENCE = 0.05
 
 # Scores are added up as whole millionths, so they do not depend on the order of addition.
 SCALE = 1_000_000
@@ -28,8 +24,8 @@ PURCHASE = ["customer_id", "product_id"]
 def recommend_products(order_items: DataFrame, history: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """For each buyer in the ``history`` of orders, the best-scoring active products not bought yet.
 
-    A product scores its popularity plus the weights of all rules that lead to it from the buyer's
-    purchases.
+    A product scores its share of all buyers plus the confidence of every rule that leads to it from
+    one of the buyer's purchases.
     """
     first_bought = (
         sold_lines(order_items, history, "customer_id", "created_at")
@@ -52,36 +48,37 @@ def recommend_products(order_items: DataFrame, history: DataFrame, products: Dat
         "customer_id", f"explode(sequence(if(nth = 1, 1, nth + {limit}), nth + {limit})) AS popularity_rank"
     ).join(offered, "popularity_rank")
     scores = (
-        suggested.select(*PURCHASE, "popularity", "weight")
-        .unionByName(popular.selectExpr(*PURCHASE, "popularity", "0 AS weight"))
+        suggested.select(*PURCHASE, "popularity", "confidence")
+        .unionByName(popular.selectExpr(*PURCHASE, "popularity", "0 AS confidence"))
+        .unionByName(purchases.select(*PURCHASE, "nth"), allowMissingColumns=True)
         .groupBy(*PURCHASE)
-        .agg(F.expr(f"(max(popularity) + sum(weight)) / {SCALE} AS score"))
-        .join(purchases, PURCHASE, "left_anti")
+        .agg(F.expr(f"(max(popularity) + sum(confidence)) / {SCALE} AS score"), F.count("nth").alias("times_bought"))
+        .where("times_bought = 0")
     )
     best = windows.top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "position", "product_id", "score")
 
 
 def _by_popularity(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Every active product with its weighted share of all buyers and its rank by that."""
+    """Every active product with its share of all buyers and its rank by that."""
     all_buyers = max(purchases.where("nth = 1").count(), 1)
-    buyers = (
+    shares = (
         products.where("is_active")
         .join(purchases.groupBy("product_id").count(), "product_id", "left")
-        .select("product_id", (F.expr("coalesce(count, 0)") * (POPULARITY_WEIGHT * SCALE / all_buyers)).alias("popularity"))
+        .selectExpr("product_id", f"coalesce(count, 0) * {SCALE} / {all_buyers} AS popularity")
     )
     return windows.over(
-        materialize(buyers), order=[-F.col("popularity")], tiebreak="product_id", popularity_rank=windows.row_number()
+        materialize(shares), order=[-F.col("popularity")], tiebreak="product_id", popularity_rank=windows.row_number()
     )
 
 
 def _rules(purchases: DataFrame, offered: DataFrame) -> DataFrame:
-    """From a ``trigger`` product to an offered one. The weight is the confidence, less one run for luck."""
+    """From a ``trigger`` product to an offered one. The first run that they share is put down to chance."""
     runs = Groups.of(purchases.selectExpr(f"struct(customer_id, (nth - 1) DIV {RUN_LENGTH} AS run)", "product_id"))
     return materialize(
-        both_ways(runs.frequent_pairs(MIN_RUNS), "together")
+        both_ways(runs.frequent_pairs(at_least=2), "together")
         .join(runs.supports.toDF("a", "support"), "a")
-        .where(f"together >= {MIN_CONFIDENCE} * support")
-        .selectExpr("a AS trigger", "b AS product_id", f"(together - 1) * {SCALE} DIV support AS weight")
+        .selectExpr("a AS trigger", "b AS product_id", f"(together - 1) * {SCALE} DIV support AS confidence")
+        .where(F.col("confidence") >= MIN_CONFIDENCE * SCALE)
         .join(offered.select("product_id", "popularity"), "product_id")
     )

@@ -43,7 +43,7 @@ def bought_together(order_items: DataFrame, products: DataFrame, min_orders: int
     bar = weakest if found == limit else min_orders
     contenders = sellers.where(F.col("lines") >= bar)
     if contenders.count() > BEST_SELLERS:
-        top = top_pairs(contenders, bar)
+        top = top_pairs(materialize(contenders), bar)
     return (
         top.join(products.selectExpr("product_id AS a", "name AS product_a"), "a")
         .join(products.selectExpr("product_id AS b", "name AS product_b"), "b")

@@ -122,24 +122,27 @@ def category_revenue_rollup(
 ) -> DataFrame:
     """Each category's own revenue, and the revenue and distinct orders of its whole subtree."""
     covering = walks.selectExpr("category_id AS own_id", "explode(ids) AS category_id")
-    # Summing first leaves even the largest order with one row per category.
-    spend = (
+    # This leaves even the largest order with one row per category, so a task can take whole orders.
+    spend = materialize(
         sold_lines(order_items.join(products.selectExpr("product_id", "category_id AS own_id"), "product_id"), orders)
         .groupBy("order_id", "own_id")
         .agg(total(line_revenue()).alias("revenue"))
     )
-    sales = (
-        spend.join(covering, "own_id")
+    ordered = (
+        spend.repartition("order_id")
+        .join(covering, "own_id")
+        .groupBy("category_id")
+        .agg(F.count_distinct("order_id").alias("subtree_orders"))
+    )
+    earned = (
+        covering.join(spend.groupBy("own_id").agg(total("revenue").alias("revenue")), "own_id", "left")
         .groupBy("category_id")
         .agg(
+            F.count("*").alias("subtree_size"),
             total(F.expr("if(own_id = category_id, revenue, NULL)")).alias("own_revenue"),
             total("revenue").alias("subtree_revenue"),
-            F.count_distinct("order_id").alias("subtree_orders"),
         )
     )
     figures = map(or_zero, ("own_revenue", "subtree_revenue", "subtree_orders"))
-    return (
-        walks.join(covering.groupBy("category_id").agg(F.count("*").alias("subtree_size")), "category_id")
-        .join(sales, "category_id", "left")
-        .select("category_id", "name", "subtree_size", *figures)
-    )
+    rolled_up = walks.join(earned, "category_id").join(ordered, "category_id", "left")
+    return rolled_up.select("category_id", "name", "subtree_size", *figures)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import first_label
 from tillworks.operators.audits import Tables, any_of, broken_checks, missing_values, overlong_texts, repeated_values
 from tillworks.operators.hierarchy import ancestry
-from tillworks.operators.rows import flag_known
-from tillworks.session import task_rows
-from tillworks.sources.schema import CATEGORIES, LOAD_TIME, TABLES, Table
+from tillworks.operators.rows import flag_known, stack
+from tillworks.operators.wishlists import dated_wishes
+from tillworks.session import shuffle_partitions, task_rows
+from tillworks.sources.schema import CATEGORIES, TABLES, WISHLISTS, Table
 from tillworks.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -25,33 +26,26 @@ def judge_rows(rows: DataFrame, table: Table, parents: Tables, load_time: dateti
     * ``duplicate``: a senior row that has passed so far holds one of its unique keys.
     * ``loaded``.
 
-    A missing time that defaults to the time of loading takes ``load_time``.
+    A wish that its sender left undated takes ``load_time``.
     """
-    keys, surplus = table.unique, None
-    seniority = F.col(table.seniority or table.id)
+
+    def screened(distinct: DataFrame) -> DataFrame:
+        return _screened(dated_wishes(distinct, load_time) if table is WISHLISTS else distinct, table, parents)
+
     # Comparing whole rows is the costliest step, and a table whose primary key holds needs none of it.
-    if repeated_values(rows, table.key).unionByName(_keyless(rows, table), allowMissingColumns=True).isEmpty():
-        judged = _screened(_dated(rows, table, load_time), table, parents)
+    if rows.groupBy(*table.key).count().where("count > 1").isEmpty():
+        judged, repeats = screened(rows), []
+        keys, seniority = table.unique, F.col(table.senior_by)
     else:
-        distinct = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        distinct = distinct.withColumn("fingerprint", F.xxhash64(F.struct(*table.columns).cast("string")))
-        judged = materialize(_screened(_dated(distinct, table, load_time), table, parents))
-        keys, surplus = (table.key, *table.unique), _surplus_copies(judged, table)
-        seniority = F.struct(seniority, "fingerprint")
+        counted = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+        fingerprint = F.xxhash64(F.struct(*table.columns).cast("string"))
+        judged = materialize(screened(counted.withColumn("fingerprint", fingerprint)))
+        repeats = [_surplus_copies(judged, table)]
+        keys, seniority = (table.key, *table.unique), F.struct(table.senior_by, "fingerprint")
 
     for key in keys:
         judged = _with_duplicates(judged, table, key, seniority)
-    judged = judged.select(*table.columns, F.coalesce("outcome", F.lit(LOADED)).alias("outcome"))
-    return judged if surplus is None else judged.unionByName(surplus)
-
-
-def _keyless(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.select(*table.key).where(" OR ".join(f"{name} IS NULL" for name in table.key))
-
-
-def _dated(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
-    timed = [column.name for column in table.fields if column.default == LOAD_TIME]
-    return rows.withColumns({name: F.coalesce(name, F.lit(load_time)) for name in timed})
+    return stack([judged.select(*table.columns, F.coalesce("outcome", F.lit(LOADED)).alias("outcome")), *repeats])
 
 
 def _failing(judged: DataFrame, condition: Column, outcome: str) -> DataFrame:
@@ -92,7 +86,7 @@ def _surplus_copies(distinct: DataFrame, table: Table) -> DataFrame:
     return (
         distinct.where("copies > 1")
         .withColumn("first_copy", F.expr(f"explode(sequence(2L, copies, {share}L))"))
-        .repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint", "first_copy")
+        .repartition(shuffle_partitions(distinct.sparkSession), "fingerprint", "first_copy")
         .withColumn("copy", F.expr(f"explode(sequence(first_copy, least(first_copy + {share - 1}, copies)))"))
         .select(*table.columns, F.lit("repeated").alias("outcome"))
     )

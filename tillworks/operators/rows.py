@@ -57,6 +57,20 @@ def absent_from(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(target.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
+def in_span_of(history: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a long history from a batch's lowest id to its highest.
+
+    Ids grow with time, so the scan can skip most of the history by its Parquet statistics.
+    """
+    lowest, highest = (batch.agg(end(id_column)).scalar() for end in (F.min, F.max))
+    return history.where(F.col(id_column).between(lowest, highest))
+
+
+def unseen(batch: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a batch whose ids a ledger does not list."""
+    return absent_from(batch, in_span_of(ledger, batch, id_column), [id_column])
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], seniority: str) -> DataFrame:
     """One row per key: the lowest in ``seniority``. Tasks reduce their own rows before the shuffle."""
     others = [name for name in rows.columns if name not in (*key, seniority)]

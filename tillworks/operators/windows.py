@@ -12,11 +12,12 @@ from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
-from tillworks.session import task_rows
+from tillworks.session import shuffle_partitions, task_rows
 
-BLOCKS_PER_PARTITION = 4
+# Blocks are hashed to tasks, so it takes several per task to load them evenly.
+BLOCKS_PER_TASK = 8
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 20
 HIGHEST_ID = 2**63 - 1
@@ -151,19 +152,17 @@ def over(
         F.xxhash64(F.lit(0), *by).alias("group"), *names, F.col(tiebreak).cast("bigint").alias("tiebreak")
     )
     placed = rows.withColumns(sort_keys).withColumn("_position", position)
-    cuts = _cuts(placed.select("_position"), fewest_blocks=1 if by else BLOCKS_PER_PARTITION)
+    cuts = _cuts(placed.select("_position"), always=not by)
     if not cuts:
         frames = _frames(by, names, tiebreak)
         return placed.select(*rows.columns, *(part.within(frames).alias(name) for name, part in measures.items()))
 
-    is_cut = F.expr(f"_position.group IN ({', '.join({str(cut.group) for cut in cuts})})")
-    block = F.when(is_cut, _cuts_passed(cuts, placed.schema["_position"].dataType)).otherwise(0)
-    placed = placed.withColumn("_block", block)
+    placed = _with_blocks(placed, cuts)
     block_key = F.struct(*by, "_block").alias("_key")
-
-    blocks = _frames(by, ["_start"], "_block")
+    group = Window.partitionBy(*by)
+    blocks = Frames(group, tied=group.orderBy("_start"), strict=group.orderBy("_block"))
     carried = (
-        placed.where(is_cut)
+        placed.where(f"_position.group IN ({', '.join({str(cut.group) for cut in cuts})})")
         .groupBy(*by, "_block")
         .agg(
             F.min(F.struct("_position.group", *names)).alias("_start"),
@@ -184,15 +183,15 @@ def _frames(by: Sequence[str], order: Sequence[str], tiebreak: str) -> Frames:
     return Frames(whole, whole.orderBy(*order), whole.orderBy(*order, tiebreak))
 
 
-def _cuts(positions: DataFrame, fewest_blocks: int) -> list[Row]:
+def _cuts(positions: DataFrame, always: bool) -> list[Row]:
     """Where to cut the groups that are larger than one block, in ascending order.
 
     Each cut has its ``group`` and three positions as JSON: its own, ``at``, and those ``before`` and
-    ``after`` all rows that tie with it.
+    ``after`` all rows that tie with it. Rows that fit one task are not cut, unless ``always``.
     """
     spark, count = positions.sparkSession, positions.count()
-    most_blocks = min(BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
-    blocks = min(max(min(count // task_rows(spark), most_blocks), fewest_blocks), count)
+    tasks = max(min(count // task_rows(spark), shuffle_partitions(spark)), int(always))
+    blocks = min(tasks * BLOCKS_PER_TASK, MAX_BLOCKS, count)
     if blocks < 2:
         return []
 
@@ -205,21 +204,22 @@ def _cuts(positions: DataFrame, fewest_blocks: int) -> list[Row]:
     return [cut for earlier, cut in pairwise(found) if earlier.group == cut.group]
 
 
-def _cuts_passed(cuts: list[Row], position_type: DataType) -> Column:
-    """The row's block: the number of boundaries below its position, by binary search."""
+def _with_blocks(placed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add each row's ``_block``: the number of boundaries below its position."""
     # Rows that tie with a cut are fenced into blocks of their own, so a block either lies within
     # one run of ties or holds only complete runs.
     boundaries = []
     for (before, after), tied in groupby(cuts, lambda cut: (cut.before, cut.after)):
         boundaries += [before, *(cut.at for cut in tied), after]
-    ascending = F.from_json(F.lit(f"[{','.join(boundaries)}]"), ArrayType(position_type), EXACT_JSON)
-    strides = F.lit([2**power for power in reversed(range(len(boundaries).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(ascending, further) < F.col("_position"), further).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    # This is a binary search. Each step finds one more bit of the number, highest first.
+    positions = ArrayType(placed.schema["_position"].dataType)
+    placed = placed.withColumn("_block", F.lit(0))
+    for bit in reversed(range(len(boundaries).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(boundaries[2**bit - 1 :: 2 ** (bit + 1)])}]"), positions, EXACT_JSON)
+        is_past = F.when(F.get(middles, "_block") < F.col("_position"), 1).otherwise(0)
+        placed = placed.withColumn("_block", F.expr("2 * _block") + is_past)
+    return placed
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

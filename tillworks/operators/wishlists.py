@@ -17,10 +17,14 @@ from tillworks.sources.scratch import materialize
 PAIR = list(WISHLISTS.key)
 
 
+def dated_wishes(saved: DataFrame, load_time: datetime) -> DataFrame:
+    """Senders may leave ``added_at`` out. It is then the time of loading."""
+    return saved.withColumn("added_at", F.coalesce("added_at", F.lit(load_time)))
+
+
 def screen_wishes(saved: DataFrame, customers: DataFrame, products: DataFrame, load_time: datetime) -> DataFrame:
-    """The distinct saved rows, dated ``load_time`` if undated, each with any ``reason`` to refuse it."""
-    dated = saved.withColumn("added_at", F.coalesce("added_at", F.lit(load_time)))
-    return with_refusal(dated.distinct(), products, customers)
+    """The distinct saved rows, all dated, each with the ``reason`` to refuse it, if there is one."""
+    return with_refusal(dated_wishes(saved, load_time).distinct(), products, customers)
 
 
 def wishlist_conversion(wishlists: DataFrame, order_items: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.dates import before, utc_month
 from tillworks.operators import customers, extracts
 from tillworks.plans import SEED
-from tillworks.sources.store import Change, Store, TableFiles, open_store
+from tillworks.sources.store import Change, Store, open_store
 
 CUSTOMER_TOTALS_DDL = "customer_id bigint, orders_count bigint, total_spent decimal(38,2), last_order_at timestamp"
 
@@ -20,17 +20,12 @@ def build_sales_mart(
     Given ``months``, each by any of its days, only those are rebuilt and the others stay as they are.
     """
     source, output = open_store(spark, data_dir), Store(spark, output_dir)
-    orders, kept = source["shop_orders"], []
-    if months:
-        firsts = {month.replace(day=1) for month in months}
+    orders, firsts = source["shop_orders"], {month.replace(day=1) for month in months} or None
+    if firsts:
         orders = orders.where(~before("created_at", min(firsts)) & utc_month("created_at").isin(*firsts))
-        built = output.files["sales_mart"].partitions() if "sales_mart" in output else {}
-        kept = [folder for month, folder in built.items() if date.fromisoformat(month) not in firsts]
-    # Rebalancing gives each month as many well-sized files as it needs, each written by its own task.
-    lines = extracts.sales_lines(source.shop_tables(), orders).hint("rebalance", "order_month")
-    rebuilt = output.stage("sales_mart", lines, partition_by="order_month")
-    output.commit(Change(replace={"sales_mart": TableFiles(rebuilt.ddl, kept + rebuilt.folders, "order_month")}))
-    return output["sales_mart"].select(*lines.columns)
+    lines = extracts.sales_lines(source.shop_tables(), orders)
+    output.commit(Change(replace={"sales_mart": output.stage_partitions("sales_mart", lines, "order_month", firsts)}))
+    return output["sales_mart"]
 
 
 def merge_order_batch(store: Store, batch: str, orders: DataFrame) -> None:

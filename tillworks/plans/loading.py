@@ -74,7 +74,7 @@ def _insert(store: Store, name: str, screened: DataFrame, conflict_key: list[str
     rejected = store.get(f"rejected_{name}", f"{table.ddl}, reason string")
     return Change(
         append={
-            name: insertable(sound, store.get(name), conflict_key, table.seniority or table.id),
+            name: insertable(sound, store.get(name), conflict_key, table.senior_by),
             f"rejected_{name}": absent_from(faulty, rejected, table.key),
         }
     )

@@ -7,7 +7,7 @@ with its other changes. That is what makes a rerun, or input that overlaps with
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import checkout, prices, promos, requests, settlement, stock
-from tillworks.operators.rows import absent_from, narrowed
+from tillworks.operators.rows import absent_from, narrowed, unseen
 from tillworks.plans import SEED
 from tillworks.sources.schema import ORDER_REQUESTS
 from tillworks.sources.scratch import materialize
@@ -52,7 +52,7 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
     With ``updates``, those not yet applied are interleaved with the requests by time, and the price
     changes among them are logged.
     """
-    pending = absent_from(incoming, _outcomes(store), ["request_id"])
+    pending = unseen(incoming, _outcomes(store), "request_id")
     shop = checkout.Shop(
         store["customers"],
         store["addresses"],
@@ -65,7 +65,7 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
     if updates is None:
         placement = checkout.place_orders(pending, shop)
     else:
-        fresh = absent_from(updates, store.get("applied_updates", "update_id bigint"), ["update_id"])
+        fresh = unseen(updates, store.get("applied_updates", "update_id bigint"), "update_id")
         placement = checkout.place_orders_with_updates(pending, fresh, shop)
         logs["applied_updates"] = fresh.select("update_id").distinct()
         logs["price_history"] = prices.price_changes(fresh, shop.products, order=["changed_at"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.money import or_zero
 from tillworks.operators import catalog, edits, listings, prices
-from tillworks.operators.rows import absent_from, conform
+from tillworks.operators.rows import conform, unseen
 from tillworks.sources.schema import PRODUCT_UPDATES, PRODUCTS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, open_store
@@ -34,7 +34,7 @@ def edit_merge(store: Store, updates: DataFrame) -> Change:
     """Apply partial edits, and set those that are refused aside in ``refused_updates``."""
     products, versions = edits.merge_edits(store["products"], _versions(store), updates)
     known = store.get("refused_updates", f"{PRODUCT_UPDATES.ddl}, reason string")
-    refused = absent_from(edits.refused_updates(updates, store["products"]), known, ["update_id"])
+    refused = edits.refused_updates(unseen(updates, known, "update_id"), store["products"])
     return Change(replace={"products": products, "product_versions": versions}, append={"refused_updates": refused})
 
 
@@ -85,7 +85,7 @@ def import_listings(spark: SparkSession, data_dir: str | Store, output_dir: str
     """Add the sound listings as new products, set the others aside, and give each one's outcome."""
     store = open_store(spark, data_dir).branch(output_dir)
     answered = store.get("listing_outcomes", LISTING_OUTCOMES_DDL)
-    offers = listings.conform_listings(absent_from(store["product_updates"], answered, ["update_id"]))
+    offers = listings.conform_listings(unseen(store["product_updates"], answered, "update_id"))
     judged = materialize(
         listings.judge_listings(offers, store["products"], store["categories"], store["brands"], store.highest_id("products"))
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,19 +30,32 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those of ``JOB_SETTINGS`` that the session's owner has not set."""
-    for key, value in JOB_SETTINGS.items():
+    settings = dict(JOB_SETTINGS)
+    if is_local(spark):
+        # A stream keeps a state store per partition, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_rows(spark: SparkSession) -> int:
     """The number of rows that is not worth spreading over several tasks."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side[K, V](spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:
     """Run ``action(key)`` for each key in its own thread, so that small Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        running = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in running.items()}

@@ -39,3 +39,6 @@ class FileSystem:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(path)
+
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)

@@ -49,7 +49,7 @@ class Table:
     """A table. Its first ``key_width`` columns are the primary key.
 
     ``checks`` maps the name of each value rule to a SQL condition, which a row passes unless it is
-    false. Where rows clash on a key, the one lowest in ``seniority``, by default the id, is kept.
+    false. A table without an id of its own names the column that it is ``dated_by``.
     """
 
     name: str
@@ -58,7 +58,7 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
-    seniority: str | None = None
+    dated_by: str | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -72,6 +72,11 @@ class Table:
     def id(self) -> str:
         return self.columns[0]
 
+    @property
+    def senior_by(self) -> str:
+        """Of rows that clash on a key, the one lowest in this column is kept."""
+        return self.dated_by or self.id
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.fields)
@@ -275,7 +280,7 @@ WISHLISTS = Table(
         ForeignKey("customer_id", "customers", OnDelete.CASCADE),
         ForeignKey("product_id", "products", OnDelete.CASCADE),
     ),
-    seniority="added_at",
+    dated_by="added_at",
 )
 
 ORDER_REQUESTS = Table(

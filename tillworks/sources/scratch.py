@@ -1,18 +1,25 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import is_local
+from tillworks.sources.files import FileSystem
+
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
         root = context.getCheckpointDir()
@@ -28,4 +35,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
+    _materialized.get([]).append(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` made within it, and nothing else.
+
+    DataFrames from inside the block may be unreadable afterwards. Tables in a store are not affected.
+    """
+    made: list[str] = []
+    outer = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).remove(folder)

@@ -14,6 +14,7 @@ to a table does not copy it. A store has one writer at a time.
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import reduce
 from itertools import groupby
 from posixpath import dirname
@@ -22,6 +23,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.session import side_by_side, tune
 from tillworks.sources.files import FileSystem
@@ -48,7 +50,7 @@ class TableFiles:
             return spark.read.schema(self.ddl).parquet(*self.folders)
         writes = groupby(sorted(self.folders), dirname)
         parts = (spark.read.schema(self.ddl).option("basePath", base).parquet(*found) for base, found in writes)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, parts).select(*StructType.fromDDL(self.ddl).names)
 
     def partitions(self) -> dict[str, str]:
         """The folder of each value of the partition column."""
@@ -140,6 +142,16 @@ class Store:
         partitions = [entry for entry in self._system.names_in(folder) if entry.startswith(f"{partition_by}=")]
         return TableFiles(ddl, [f"{folder}/{entry}" for entry in partitions], partition_by)
 
+    def stage_partitions(self, name: str, rows: DataFrame, column: str, dates: Collection[date] | None) -> TableFiles:
+        """Stage a table that is split by a date ``column``. The rows replace the given ``dates``, or all.
+
+        Rebalancing gives each folder as many well-sized files as it needs, each from a task of its own.
+        """
+        present = self.files[name].partitions() if name in self and dates is not None else {}
+        kept = [folder for value, folder in present.items() if date.fromisoformat(value) not in dates]
+        rewritten = self.stage(name, rows.hint("rebalance", column), column)
+        return TableFiles(rewritten.ddl, kept + rewritten.folders, column)
+
     def commit(self, change: Change) -> None:
         """Write all tables of a change, then publish them in one new snapshot."""
         contents = {**change.replace, **change.append}

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.draws import Draws
 from tillworks.sources.schema import DECLARED
-from tillworks.sources.scratch import materialize, scratch_folder
+from tillworks.sources.scratch import discarding_intermediates, materialize, scratch_folder
 from tillworks.sources.store import Change, Store
 
 BACKFILL_BATCHES = 3
@@ -38,12 +38,13 @@ def publish_batches(
     checkpoint = f"{store.root}/_streams/{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        # Even a replayed batch is read in full, as Spark saves operator state only then. It is read
-        # back in the store's session, because that of a stateful query has adaptive execution off.
-        rows = materialize(batch, store.spark)
-        if number > store.marks.get(checkpoint, -1):
-            change = change_for(store, rows)
-            store.commit(replace(change, marks={**change.marks, checkpoint: number}))
+        with discarding_intermediates(store.spark):
+            # Even a replayed batch is read in full, as Spark saves operator state only then. It is read
+            # back in the store's session, because that of a stateful query has adaptive execution off.
+            rows = materialize(batch, store.spark)
+            if number > store.marks.get(checkpoint, -1):
+                change = change_for(store, rows)
+                store.commit(replace(change, marks={**change.marks, checkpoint: number}))
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -72,7 +73,7 @@ def catch_up(
     if mark not in store.marks:
         store.commit(Change(marks={mark: _stage_batches(store, tables, in_id_order)}))
     for delivered in range(1, BACKFILL_BATCHES + 1):
-        run(store.marks[mark], f"/batch=[1-{delivered}]/*.parquet")
+        run(store.marks[mark], f"/batch=[1-{delivered}]")
 
 
 def _stage_batches(store: Store, tables: Sequence[str], in_id_order: bool) -> str:

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,11 +46,11 @@ def start_trending_products(
 
     No request is too late unless a ``lateness`` is given, which lets Spark forget older windows.
     """
+    requests = _thinned(requests.select("request_id", "requested_at", "product_ids"))
     if lateness:
         requests = requests.withWatermark("requested_at", lateness)
     counts = (
-        requests.select("request_id", "requested_at", "product_ids")
-        .dropDuplicates(["request_id", "requested_at"])
+        requests.dropDuplicates(["request_id", "requested_at"])
         .select("requested_at", F.explode(F.array_distinct(F.array_compact("product_ids"))).alias("product_id"))
         .groupBy(F.window("requested_at", length, slide), "product_id")
         .count()
@@ -58,6 +59,17 @@ def start_trending_products(
     return publish_batches(counts, store, "trending_products", partial(_rerank, limit=limit), "update", every)
 
 
+def _thinned(requests: DataFrame) -> DataFrame:
+    """Drop the repeats that a task sees together. A stream's ``dropDuplicates`` would shuffle them all to one task."""
+
+    def thin(batches):
+        for batch in batches:
+            _, firsts = np.unique(batch["request_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return requests.mapInArrow(thin, requests.schema)
+
+
 def _rerank(store: Store, raised: DataFrame, limit: int) -> Change:
     """Counts only rise, so a window's new leaders are among its old ones and those that have just risen."""
     leaders = store.get("trending_products", TRENDING_DDL)

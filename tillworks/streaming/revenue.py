@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.dates import utc_month
 from tillworks.functions.money import line_revenue, total
 from tillworks.operators import sales
+from tillworks.operators.rows import in_span_of
 from tillworks.sources.scratch import materialize
-from tillworks.sources.store import Change, Store, open_store
+from tillworks.sources.store import Change, Store, TableFiles, open_store
 from tillworks.streaming.feeds import catch_up, publish_batches
 
 DAILY_DDL = "day date, orders_count bigint, revenue decimal(38,2), moving_avg_7d decimal(38,2)"
@@ -52,22 +53,35 @@ def start_product_revenue(
 def _match_lines(store: Store, arrivals: DataFrame) -> Change:
     seen, waiting = store.get("seen_orders", HEADERS_DDL), store.get("waiting_lines", LINES_DDL)
     headers = arrivals.where("is_header").select(*seen.columns)
-    lines = waiting.unionByName(arrivals.where("NOT is_header").select(*waiting.columns))
-    matched = materialize(lines.join(seen.unionByName(headers), "order_id", "left"))
-    gains = sales.counted(matched).select(
+    lines = arrivals.where("NOT is_header").select(*waiting.columns)
+    known = in_span_of(seen, lines, "order_id").unionByName(headers)
+    matched = materialize(waiting.unionByName(lines).join(known, "order_id", "left"))
+    return Change(
+        replace={
+            "monthly_product_revenue": _with_sales(store, sales.counted(matched)),
+            "waiting_lines": matched.where("status IS NULL").select(*waiting.columns),
+        },
+        append={"seen_orders": headers},
+    )
+
+
+def _with_sales(store: Store, sold: DataFrame) -> TableFiles:
+    """The stored totals with further lines added. Only the months that these fall in are rewritten."""
+    gains = sold.select(
         utc_month("created_at").alias("month"),
         "product_id",
         F.col("quantity").alias("total_qty"),
         line_revenue().alias("revenue"),
     )
+    months = gains.agg(F.collect_set("month")).first()[0]
     totals = (
         store.get("monthly_product_revenue", MONTHLY_DDL)
+        .where(F.col("month").isin(months))
         .unionByName(gains)
         .groupBy("month", "product_id")
         .agg(F.sum("total_qty").alias("total_qty"), total("revenue").alias("revenue"))
     )
-    unmatched = matched.where("status IS NULL").select(*waiting.columns)
-    return Change(replace={"monthly_product_revenue": totals, "waiting_lines": unmatched}, append={"seen_orders": headers})
+    return store.stage_partitions("monthly_product_revenue", totals, "month", months)
 
 
 def stream_product_revenue(
