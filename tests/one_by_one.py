@@ -11,7 +11,8 @@ CENT = Decimal("0.01")
 
 
 class Rejected(Exception):
-    pass
+    def __init__(self, reason, line_no=None):
+        self.reason, self.line_no = reason, line_no
 
 
 class Till:
@@ -24,7 +25,7 @@ class Till:
         self.addresses = {None} | {row["address_id"] for row in shop["addresses"]}
         self.order_id = max((row["order_id"] for row in shop["shop_orders"]), default=0)
         self.item_id = max((row["item_id"] for row in shop["order_items"]), default=0)
-        self.outcomes, self.orders, self.lines, self.price_history = [], [], [], []
+        self.outcomes, self.rejected, self.orders, self.lines, self.price_history = [], [], [], [], []
 
     def update(self, update):
         product, price, stock = self.products.get(update["product_id"]), update["new_price"], update["new_stock"]
@@ -40,8 +41,9 @@ class Till:
         try:
             total = self._place(request)
             answer = {"outcome": "accepted", "order_id": self.order_id, "total_amount": total}
-        except Rejected as reason:
-            answer = {"outcome": str(reason), "order_id": None, "total_amount": None}
+        except Rejected as rejection:
+            answer = {"outcome": rejection.reason, "order_id": None, "total_amount": None}
+            self.rejected.append(request | vars(rejection))
         self.outcomes.append({"request_id": request["request_id"]} | answer)
 
     def _code(self, request):
@@ -67,18 +69,18 @@ class Till:
             raise Rejected("empty_order")
 
         taken, gross = Counter(), Decimal(0)
-        for product_id, quantity in zip(ids, quantities or [None]):
+        for line_no, (product_id, quantity) in enumerate(zip(ids, quantities or [None]), 1):
             product = self.products.get(product_id)
             if not product or not product["is_active"]:
-                raise Rejected("unknown_product")
+                raise Rejected("unknown_product", line_no)
             if quantity is not None and quantity > product["stock_qty"] - taken[product_id]:
-                raise Rejected("insufficient_stock")
+                raise Rejected("insufficient_stock", line_no)
             if quantity is None or quantity < 1:
-                raise Rejected("invalid_quantity")
+                raise Rejected("invalid_quantity", line_no)
             taken[product_id] += quantity
             gross += quantity * product["price"]
             if abs(gross) >= 10**10:
-                raise Rejected("total_overflow")
+                raise Rejected("total_overflow", line_no)
 
         self.order_id += 1
         code["times_used"] += 1
@@ -123,10 +125,14 @@ def _decimal(text, step, limit):
     return None
 
 
+def _integer(text):
+    return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None
+
+
 READERS = {
     "price": lambda text: _decimal(text, "0.01", 10**8),
     "weight_kg": lambda text: _decimal(text, "0.001", 10**4),
-    "stock_qty": lambda text: int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None,
+    "stock_qty": _integer,
     "is_active": lambda text: {"true": True, "false": False}.get(text.lower()),
 }
 
@@ -154,9 +160,10 @@ def import_listings(shop):
     brands = {None: None} | {row["name"]: row["brand_id"] for row in shop["brands"]}
     skus = {row["sku"] for row in shop["products"]}
     product_id = max(row["product_id"] for row in shop["products"])
+    required = ("name", "sku", "price", "stock_qty", "category", "is_active")
     checks = {
         "malformed": lambda row: row["bad_fields"],
-        "not_null": lambda row: None in [row[name] for name in ("name", "sku", "price", "stock_qty", "category", "is_active")],
+        "not_null": lambda row: any(row[name] is None for name in required),
         "too_long": lambda row: len(row["name"]) > 200 or len(row["sku"]) > 50,
         "check": lambda row: row["price"] <= 0 or row["stock_qty"] < 0,
         "unknown_category": lambda row: row["category"] not in slugs,
@@ -199,14 +206,17 @@ def load(shop, load_time):
         seen = set()
         for raw in shop[name]:
             row = raw | ({"added_at": raw["added_at"] or load_time} if name == "wishlists" else {})
-            judged[name].append(row | {"outcome": "repeated" if tuple(raw.values()) in seen else _own_fault(table, row)})
+            outcome = "repeated" if tuple(raw.values()) in seen else _own_fault(table, row)
+            judged[name].append(row | {"outcome": outcome})
             seen.add(tuple(raw.values()))
 
         orphans = True
         while orphans:
             passing = [row for row in judged[name] if not row["outcome"]]
             loaded_ids[name] = {None} | {row[table.id] for row in passing}
-            orphans = [row for row in passing if any(row[fk.column] not in loaded_ids[fk.parent] for fk in table.foreign_keys)]
+            orphans = [
+                row for row in passing for link in table.foreign_keys if row[link.column] not in loaded_ids[link.parent]
+            ]
             for row in orphans:
                 row["outcome"] = "orphan"
 

@@ -82,6 +82,12 @@ def read_shop(folder, *names):
     return {name: pq.read_table(path).to_pylist() for name, path in paths.items() if path.exists()}
 
 
+def counted_orders(folder):
+    """The orders that were neither cancelled nor refunded, by id."""
+    orders = read_shop(folder, "shop_orders")["shop_orders"]
+    return {order["order_id"]: order for order in orders if order["status"] not in ("cancelled", "refunded")}
+
+
 def query(folder, sql):
     """The result of DuckDB SQL over a folder of extracts, as an Arrow table."""
     with duckdb.connect() as database:
@@ -112,6 +118,21 @@ def contents(store):
     return {name: bag(records(store[name])) for name in store.files}
 
 
+def assert_like_till(store, shop, till):
+    """The store must hold what serving the shop's requests one by one has left in the till."""
+    expected = {
+        "request_outcomes": till.outcomes,
+        "rejected_requests": till.rejected,
+        "shop_orders": shop["shop_orders"] + till.orders,
+        "order_items": shop["order_items"] + till.lines,
+        "products": till.products.values(),
+        "promo_codes": till.codes.values(),
+    }
+    for name, table in expected.items():
+        assert bag(records(store[name])) == bag(table), name
+    assert bag(records(store.get("price_history"))) == bag(till.price_history)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from tests import one_by_one
-from tests.support import bag, contents, read_shop, records, rows, settings
+from tests.support import assert_like_till, at, contents, read_shop, rows, settings
 from tillworks import Store
 from tillworks.operators.allocation import shortages
 from tillworks.operators.requests import REASONS
@@ -12,23 +12,6 @@ from tillworks.plans import ordering
 from tillworks.session import TASK_ROWS_SETTING
 from tillworks.sources.scratch import materialize
 
-
-def assert_like_till(store, shop, till):
-    reasons = {row["request_id"]: row["outcome"] for row in till.outcomes if row["order_id"] is None}
-    requests = {row["request_id"]: row for row in shop["order_requests"]}
-    expected = {
-        "request_outcomes": till.outcomes,
-        "shop_orders": shop["shop_orders"] + till.orders,
-        "order_items": shop["order_items"] + till.lines,
-        "products": till.products.values(),
-        "promo_codes": till.codes.values(),
-        "rejected_requests": [requests[request_id] | {"reason": reason} for request_id, reason in reasons.items()],
-    }
-    for name, table in expected.items():
-        assert bag(records(store[name])) == bag(table), name
-    assert bag(records(store.get("price_history"))) == bag(till.price_history)
-
-
 JOBS_AND_TILLS = [
     (ordering.place_orders, one_by_one.place_orders),
     (ordering.place_orders_with_restocks, one_by_one.place_orders_with_updates),
@@ -55,13 +38,19 @@ def test_untidy_requests_in_passes_and_a_rerun(spark, untidy_dir, output_dir, jo
 
 
 def test_what_a_rejected_request_leaves_goes_to_later_ones(spark, shop, output_dir):
-    baskets = [([1, 2], [3, 2], "ONCE"), ([1], [4], "ONCE"), ([2], [1], "ONCE"), ([1, 1], [1, 1], None), ([1, 2], [1, 1], None)]
+    requests = [
+        {"product_ids": [1, 2], "quantities": [3, 2], "promo_code": "ONCE"},
+        {"product_ids": [1], "quantities": [4], "promo_code": "ONCE"},
+        {"product_ids": [2], "quantities": [1], "promo_code": "ONCE"},
+        {"product_ids": [1, 1], "quantities": [1, 1]},
+        {"product_ids": [1, 2], "quantities": [1, 1]},
+    ]
     folder = shop(
         customers=[{}],
         products=[{"price": 10, "stock_qty": 5}, {"price": 4, "stock_qty": 1}],
         promo_codes=[{"code": "ONCE", "discount_pct": 10, "max_uses": 1}],
     )
-    feed = shop(order_requests=[{"customer_id": 1, "product_ids": p, "quantities": q, "promo_code": c} for p, q, c in baskets])
+    feed = shop(order_requests=[request | {"customer_id": 1} for request in requests])
     outcomes = ordering.place_orders(spark, folder, output_dir, f"{feed}/order_requests.parquet")
     assert sorted(rows(outcomes)) == [
         (1, "insufficient_stock", None, None),
@@ -92,8 +81,27 @@ def test_the_first_failure_names_the_outcome(spark, shop):
     assert rows(outcomes.orderBy("request_id"), "outcome") == [(reason,) for reason in REASONS]
 
 
+def test_lost_sales_are_the_sound_requests_that_a_shortage_turns_away(spark, shop):
+    requests = [
+        {"product_ids": [1], "quantities": [4]},
+        {"product_ids": [2, 1], "quantities": [1, 2], "requested_at": "2026-01-03"},
+        {"product_ids": [1], "quantities": [3], "requested_at": "2026-01-02"},
+        {"product_ids": [1, 9], "quantities": [7, 1]},
+    ]
+    folder = shop(
+        customers=[{}],
+        products=[{"price": 10, "stock_qty": 5}, {"stock_qty": 1}],
+        order_requests=[request | {"customer_id": 1} for request in requests],
+    )
+    assert rows(ordering.lost_sales(spark, folder)) == [(1, 2, 5, 50, at("2026-01-02"))]
+
+
 def refused(spark, baskets, capacity):
-    claims = [(number, 0, pool, amount, amount, capacity, True) for number, basket in enumerate(baskets) for pool, amount in basket.items()]
+    claims = [
+        (number, 0, pool, amount, amount, capacity, True)
+        for number, basket in enumerate(baskets)
+        for pool, amount in basket.items()
+    ]
     schema = "request_id long, turn long, pool long, amount long, wanted long, capacity long, eligible boolean"
     return {number for (number,) in rows(shortages(materialize(spark.createDataFrame(claims, schema))), "request_id")}
 

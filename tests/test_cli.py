@@ -16,7 +16,8 @@ def test_help_describes_every_job(capsys):
 
 def test_options_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    assert parse(["build_sales_mart", "in", "--months", "2025-01-01", "2025-02-01"]).months == [date(2025, 1, 1), date(2025, 2, 1)]
+    mart = parse(["build_sales_mart", "in", "--months", "2025-01-01", "2025-02-01"])
+    assert mart.months == [date(2025, 1, 1), date(2025, 2, 1)]
     assert parse(["load_store", "in", "--load-time", "2025-01-01T10:00"]).load_time == at("2025-01-01 10:00")
     assert parse(["sample_store", "in", "--share", "0.5", "--output-dir", "out"]).share == 0.5
 
@@ -31,4 +32,5 @@ def test_a_result_is_shown_or_saved(spark, shop, output_dir, capsys):
     cli.main(command)
     assert "Lamp" in capsys.readouterr().out
     cli.main([*command, "--save", output_dir])
-    assert pq.read_table(output_dir).to_pylist() == [{"product_id": 1, "product_name": "Lamp", "total_qty": 2, "revenue": 2}]
+    saved = pq.read_table(output_dir).to_pylist()
+    assert saved == [{"product_id": 1, "product_name": "Lamp", "total_qty": 2, "revenue": 2}]

@@ -17,8 +17,10 @@ CLEARED = {
 
 @pytest.mark.parametrize("job", CLEARED)
 def test_the_tables_change_exactly_as_reported(spark, untidy_dir, output_dir, job):
-    log = records(job(spark, untidy_dir, output_dir))
-    actions = {(row["table_name"], str(row.get("row_key", row.get("row_id")))): row.get("action", "deleted") for row in log}
+    actions = {
+        (row["table_name"], str(row.get("row_key", row.get("row_id")))): row.get("action", "deleted")
+        for row in records(job(spark, untidy_dir, output_dir))
+    }
     shop, before, after = read_shop(untidy_dir), Store(spark, untidy_dir), Store(spark, output_dir)
     for name, table in after.shop_tables().items():
         expected = []

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import bag, read_shop, records
+from tests.support import bag, counted_orders, records
 from tillworks.plans import AS_OF, estimates, reports
 
 
@@ -16,7 +16,7 @@ def folder(request, untidy_dir, data_root):
 
 @pytest.fixture
 def orders(folder):
-    return [row for row in read_shop(folder, "shop_orders")["shop_orders"] if row["status"] not in ("cancelled", "refunded")]
+    return counted_orders(folder).values()
 
 
 def near(exact):
@@ -24,13 +24,13 @@ def near(exact):
 
 
 def test_cohort_estimates(spark, folder):
-    exact = {(row["cohort_month"], row["months_since"]): row for row in records(reports.cohort_retention(spark, folder))}
-    found = records(estimates.approx_cohort_retention(spark, folder))
-    assert len(found) == len(exact)
-    for row in found:
-        truth = exact[row["cohort_month"], row["months_since"]]
+    exact = records(reports.cohort_retention(spark, folder))
+    found = records(estimates.approx_cohort_retention(spark, folder).orderBy("cohort_month", "months_since"))
+    for row, truth in zip(found, exact, strict=True):
+        assert (row["cohort_month"], row["months_since"]) == (truth["cohort_month"], truth["months_since"])
         assert (row["active"], row["cohort_size"]) == (near(truth["active"]), near(truth["cohort_size"]))
-        assert float(row["retention_pct"]) == pytest.approx(min(100, 100 * row["active"] / row["cohort_size"]), abs=0.0501)
+        share = min(row["active"] / row["cohort_size"], 1)
+        assert float(row["retention_pct"]) == pytest.approx(100 * share, abs=0.0501)
 
 
 def test_rolling_buyers(spark, folder, orders):
@@ -38,9 +38,10 @@ def test_rolling_buyers(spark, folder, orders):
     for order in orders:
         buyers[order["created_at"].date()].append(order["customer_id"])
     found = records(estimates.approx_rolling_buyers(spark, folder).orderBy("day"))
-    assert [(row["day"], row["orders_count"]) for row in found] == [(day, len(ids)) for day, ids in sorted(buyers.items())]
+    assert [row["day"] for row in found] == sorted(buyers)
     so_far = set()
     for row in found:
+        assert row["orders_count"] == len(buyers[row["day"]])
         so_far.update(buyers[row["day"]])
         assert row["buyers_to_date"] == near(len(so_far))
         for span in (7, 30):
@@ -54,9 +55,10 @@ def test_quantiles_are_totals_near_their_rank(spark, folder, orders):
         for period in ("all", f"{order['created_at']:%Y-%m}"):
             totals[period].append(order["total_amount"])
     found = records(estimates.approx_order_value_quantiles(spark, folder))
-    assert {row["period"]: row["orders_count"] for row in found} == {period: len(values) for period, values in totals.items()}
+    assert sorted(row["period"] for row in found) == sorted(totals)
     for row in found:
         values = sorted(totals[row["period"]])
+        assert row["orders_count"] == len(values)
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             positions = range(bisect_left(values, row[name]) + 1, bisect_right(values, row[name]) + 1)
             assert min(abs(position - share * len(values)) for position in positions) <= 0.002 * len(values) + 1

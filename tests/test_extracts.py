@@ -36,7 +36,8 @@ def test_a_sampled_customer_keeps_everything(spark, sample_dir, output_dir):
     for part in (everyone, everyone[: len(everyone) // 2], everyone[len(everyone) // 2 :]):
         assert abs(len(counts.keys() & part) - len(part) / 10) <= 1.5 * len(part) ** 0.5
 
-    kept = {name: [row for row in shop[name] if row["customer_id"] in counts] for name in ("customers", "addresses", "shop_orders")}
+    owned = ("customers", "addresses", "shop_orders")
+    kept = {name: [row for row in shop[name] if row["customer_id"] in counts] for name in owned}
     buyers = {row["order_id"]: row["customer_id"] for row in kept["shop_orders"]}
     kept["order_items"] = [row for row in shop["order_items"] if row["order_id"] in buyers]
     for name, table in kept.items():

@@ -20,8 +20,10 @@ def amounts(spark, pairs):
 def test_ratio_is_the_exact_quotient_rounded_once(spark, places):
     dice, wide = random.Random(places), Context(prec=80)
     pairs = [("1", "8"), ("-1", "8"), ("1", "-4"), ("0.05", "1"), ("0", "-3"), ("99999999999999999999.99", "0.07")]
-    pairs += [(Decimal(dice.randint(-(10**18), 10**18)) / 100, Decimal(dice.randint(1, 10**power)) / 100) for power in range(1, 20)]
-    expected = [(wide.divide(Decimal(a), Decimal(b)).quantize(Decimal(10) ** -places, ROUND_HALF_UP),) for a, b in pairs]
+    for power in range(1, 20):
+        pairs.append((Decimal(dice.randint(-(10**18), 10**18)) / 100, Decimal(dice.randint(1, 10**power)) / 100))
+    quotients = (wide.divide(Decimal(a), Decimal(b)) for a, b in pairs)
+    expected = [(quotient.quantize(Decimal(10) ** -places, ROUND_HALF_UP),) for quotient in quotients]
     assert rows(amounts(spark, pairs), ratio(F.col("a"), F.col("b"), places)) == expected
 
 

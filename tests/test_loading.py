@@ -67,7 +67,8 @@ def test_a_missing_or_mistyped_column_fails_the_load(spark, shop, output_dir):
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark):
     partial = spark.sql("SELECT 1 AS order_id, 2 AS customer_id, '3.005' AS total_amount")
-    assert rows(conform(partial, SHOP_ORDERS, LOADED_AT)) == [(1, 2, None, None, "new", Decimal("3.01"), LOADED_AT, None, None)]
+    completed = conform(partial, SHOP_ORDERS, LOADED_AT)
+    assert rows(completed) == [(1, 2, None, None, "new", Decimal("3.01"), LOADED_AT, None, None)]
     assert rows(conform(partial.selectExpr("*", "NULL AS status"), SHOP_ORDERS, LOADED_AT), "status") == [(None,)]
     with pytest.raises(ValueError, match="shop_orders.customer_id"):
         conform(partial.drop("customer_id"), SHOP_ORDERS, LOADED_AT)
@@ -75,9 +76,10 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 
 def test_untyped_input_is_checked_against_the_declared_types(spark):
     blank = dict.fromkeys(PRODUCTS.columns)
-    values = [{"product_id": "1", "price": "99999999.99"}, {"product_id": "2", "price": "100000000", "stock_qty": "many"}]
+    values = [{"product_id": "1", "price": "99999999.99"}, {"product_id": "2", "price": "100000000", "stock_qty": "?"}]
     text = spark.createDataFrame([blank | row for row in values], ", ".join(f"{name} string" for name in blank))
-    assert sorted(rows(audits.column_types({"products": text}))) == [("products", "price", "2"), ("products", "stock_qty", "2")]
+    misfits = audits.column_types({"products": text})
+    assert sorted(rows(misfits)) == [("products", "price", "2"), ("products", "stock_qty", "2")]
 
 
 def test_a_stored_review_is_never_replaced(spark, shop, output_dir):

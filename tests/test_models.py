@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tests.support import at, read_shop, records, rows
+from tests.support import at, counted_orders, read_shop, records, rows
 from tillworks.plans import predictions
 
 CUTOFF = at("2025-10-01")
@@ -22,8 +22,7 @@ def area_under_curve(scores, truth):
 
 
 def test_recommendations_beat_the_best_sellers(spark, sample_dir):
-    shop = read_shop(sample_dir)
-    orders = {row["order_id"]: row for row in shop["shop_orders"] if row["status"] not in ("cancelled", "refunded")}
+    shop, orders = read_shop(sample_dir), counted_orders(sample_dir)
     earlier, later = defaultdict(set), defaultdict(set)
     for line in shop["order_items"]:
         if order := orders.get(line["order_id"]):
@@ -51,9 +50,14 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark, shop):
     folder = shop(
         products=[{}] * 30 + [{"is_active": False}],
         shop_orders=[{}, {"created_at": CUTOFF}, {"customer_id": 2, "status": "cancelled"}],
-        order_items=[*({"product_id": product} for product in range(1, 28)), {"order_id": 2, "product_id": 28}, {"order_id": 3}],
+        order_items=[
+            *({"product_id": product} for product in range(1, 28)),
+            {"order_id": 2, "product_id": 28},
+            {"order_id": 3},
+        ],
     )
-    assert sorted(rows(predictions.recommend_products(spark, folder).drop("score"))) == [(1, 1, 28), (1, 2, 29), (1, 3, 30)]
+    offers = predictions.recommend_products(spark, folder)
+    assert sorted(rows(offers.drop("score"))) == [(1, 1, 28), (1, 2, 29), (1, 3, 30)]
 
 
 def test_predicted_ratings_beat_the_mean(spark, sample_dir):
@@ -71,10 +75,12 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, sample_dir):
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):
     found = table(predictions.cluster_customers(spark, sample_dir))
-    points = np.column_stack([found.recency_days, np.log(found.frequency), np.log1p(found.monetary.astype(float).clip(0))])
+    spend = found.monetary.astype(float).clip(0)
+    points = np.column_stack([found.recency_days, np.log(found.frequency), np.log1p(spend)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     own = found.cluster.to_numpy() - 1
-    distances = np.column_stack([((points - points[own == cluster].mean(axis=0)) ** 2).sum(axis=1) for cluster in range(5)])
+    means = [points[own == cluster].mean(axis=0) for cluster in range(5)]
+    distances = np.column_stack([((points - mean) ** 2).sum(axis=1) for mean in means])
     assert np.mean(distances.argmin(axis=1) == own) >= 0.95
     assert distances[np.arange(len(own)), own].sum() <= 0.4 * (points**2).sum()
 
@@ -89,17 +95,18 @@ def test_few_different_customers_get_a_cluster_each(spark, shop, different):
 
 def test_forecasts_beat_the_previous_period(spark, sample_dir):
     shop = read_shop(sample_dir)
-    days = {row["order_id"]: row["created_at"] for row in shop["shop_orders"] if row["status"] not in ("cancelled", "refunded")}
+    days = {order_id: order["created_at"] for order_id, order in counted_orders(sample_dir).items()}
     found = table(predictions.forecast_product_demand(spark, sample_dir))
     assert sorted(found.product_id) == sorted(row["product_id"] for row in shop["products"] if row["is_active"])
-    for column, start, end in (("previous_units", "2025-11-06", "2025-12-04"), ("actual_units", "2025-12-04", "2026-01-01")):
+    spans = {"previous_units": ("2025-11-06", "2025-12-04"), "actual_units": ("2025-12-04", "2026-01-01")}
+    for column, (start, end) in spans.items():
         units = Counter()
         for line in shop["order_items"]:
             if line["order_id"] in days and at(start) <= days[line["order_id"]] < at(end):
                 units[line["product_id"]] += max(line["quantity"], 0)
         assert list(found[column]) == [units[product] for product in found.product_id]
     assert (found.forecast_units >= 0).all()
-    errors = {column: (found[column] - found.actual_units).abs().sum() for column in ("forecast_units", "previous_units")}
+    errors = found[["forecast_units", "previous_units"]].sub(found.actual_units, axis=0).abs().sum()
     assert errors["forecast_units"] <= 0.95 * errors["previous_units"]
 
 
@@ -116,7 +123,8 @@ def test_comments_are_read_to_the_end_in_any_script_and_case(spark, shop):
     reviews = [{"comment": text, "rating": rating} for text, rating in history]
     reviews += [{"comment": text, "created_at": CUTOFF} for text in asked]
     folder = shop(reviews=[row | {"customer_id": author} for author, row in enumerate(reviews)])
-    *complaints, praise, wordless = table(predictions.score_review_comments(spark, folder).orderBy("review_id")).probability
+    scored = predictions.score_review_comments(spark, folder).orderBy("review_id")
+    *complaints, praise, wordless = table(scored).probability
     assert len(complaints) == 5 and complaints[0] == complaints[1]
     assert praise < wordless < min(complaints)
 
@@ -136,7 +144,12 @@ def without_later_orders(shop, cutoff):
 @pytest.mark.parametrize(
     ("job", "alter", "cutoff", "columns"),
     [
-        (predictions.recommend_products, without_later_orders, CUTOFF, ["customer_id", "position", "product_id", "score"]),
+        (
+            predictions.recommend_products,
+            without_later_orders,
+            CUTOFF,
+            ["customer_id", "position", "product_id", "score"],
+        ),
         (predictions.predict_repeat_purchase, without_later_orders, CUTOFF, ["customer_id", "probability"]),
         (predictions.forecast_product_demand, without_later_orders, at("2025-12-04"), ["product_id", "forecast_units"]),
         (predictions.predict_ratings, flipped_ratings, CUTOFF, ["review_id", "predicted_rating"]),

@@ -17,9 +17,16 @@ def test_only_real_price_changes_are_logged_and_only_once(spark, shop, output_di
     assert store.checked("price_history").count() == 2
 
 
+def test_a_full_merge_can_keep_the_same_history(spark, untidy_dir, output_dir):
+    products.apply_product_updates(spark, untidy_dir, output_dir, log_prices=True)
+    history = products.logged_price_changes(Store(spark, output_dir))
+    assert bag(records(history)) == bag(records(products.capture_price_changes(spark, untidy_dir)))
+
+
 def test_columns_take_their_values_from_different_updates(spark, shop, output_dir):
     updates = [{"new_price": 3, "new_stock": 4}, {"new_stock": 5}, {"new_price": 9, "new_stock": -1}, {"new_price": 0}]
-    folder = shop(products=[{"description": "kept"}], product_updates=[*({"product_id": 1} | row for row in updates), {}])
+    feed = [{"product_id": 1} | update for update in updates] + [{"product_id": None}]
+    folder = shop(products=[{"description": "kept"}], product_updates=feed)
     for _ in range(2):
         assert rows(products.apply_product_updates(spark, folder, output_dir)) == [(1, 3, 5, True, 2)]
     store = Store(spark, output_dir)

@@ -36,10 +36,14 @@ def test_moving_average_counts_trading_days(spark, shop):
 
 
 def test_a_cohort_holds_only_buyers_and_may_have_negative_months(spark, shop):
-    orders = [(1, "2024-01-31", "new"), (1, "2024-03-01", "new"), (2, "2024-03-09", "cancelled"), (2, "2025-04-01", "new")]
     folder = shop(
         customers=[{"registered_at": "2024-03-31 23:00"}] * 3,
-        shop_orders=[{"customer_id": buyer, "created_at": day, "status": status} for buyer, day, status in orders],
+        shop_orders=[
+            {"customer_id": 1, "created_at": "2024-01-31"},
+            {"customer_id": 1, "created_at": "2024-03-01"},
+            {"customer_id": 2, "created_at": "2024-03-09", "status": "cancelled"},
+            {"customer_id": 2, "created_at": "2025-04-01"},
+        ],
     )
     retention = reports.cohort_retention(spark, folder).drop("cohort_month")
     assert rows(retention) == [(2, -2, 1, 50), (2, 0, 2, 100), (2, 13, 1, 50)]
@@ -84,13 +88,17 @@ def test_quintiles_split_ties_by_id_with_longer_runs_first(spark, shop):
 
 
 def test_growth_skips_empty_months_and_needs_a_positive_base(spark, shop):
-    months = {"01": 100, "03": 150, "04": 0, "05": 40}
-    folder = shop(shop_orders=[{"created_at": f"2025-{month}-15", "total_amount": total} for month, total in months.items()])
+    totals = {"2025-01-15": 100, "2025-03-15": 150, "2025-04-15": 0, "2025-05-15": 40}
+    folder = shop(shop_orders=[{"created_at": day, "total_amount": total} for day, total in totals.items()])
     assert rows(reports.monthly_growth(spark, folder), "growth_pct") == money(None, 50, -100, None)
 
 
 def test_a_subtree_that_starts_on_a_loop_lists_each_category_once(spark, shop):
-    categories = [{"name": "A", "parent_id": 2}, {"name": "B", "parent_id": 1, "slug": "start"}, {"name": "C", "parent_id": 1}]
+    categories = [
+        {"name": "A", "parent_id": 2},
+        {"name": "B", "parent_id": 1, "slug": "start"},
+        {"name": "C", "parent_id": 1},
+    ]
     folder = shop(categories=categories, products=[{"is_active": False}])
     assert rows(reports.category_subtree(spark, folder, "start")) == [(1, "    A", 1), (2, "B", 0), (3, "        C", 0)]
 
@@ -105,11 +113,12 @@ def test_paths_by_id_and_by_depth_differ_under_a_younger_parent(spark, shop):
 
 
 def test_catalog_shows_the_mean_rating_or_zero(spark, shop):
+    ratings = [(1, 4), (2, 4), (3, 4), (4, 5), (4, 1)]
     folder = shop(
         categories=[{}],
         brands=[{"name": "Acme"}],
         products=[{"brand_id": 1}, {}],
-        reviews=[{"customer_id": author, "rating": rating} for author, rating in [(1, 4), (2, 4), (3, 4), (4, 5), (4, 1)]],
+        reviews=[{"customer_id": author, "rating": rating} for author, rating in ratings],
     )
     catalog = views.product_catalog(spark, folder).orderBy("product_id")
     assert rows(catalog, "brand", "avg_rating", "review_count") == [("Acme", Decimal("4.3"), 4), (None, 0, 0)]
@@ -128,21 +137,23 @@ def test_sql_names_answer_like_the_jobs_and_can_be_published_again(spark, untidy
     counts = dict(rows(views.publish_views(spark, untidy_dir)))
 
     paths = views.category_paths(spark, untidy_dir).where("path IS NOT NULL").select("category_id", "path")
-    march = (date(2025, 2, 1), date(2025, 3, 1), 3)
+    looked_up = "SELECT category_id, fn_category_path(category_id) AS path FROM store_categories"
+    top_ten = views.top_products_by_revenue(spark, untidy_dir)
     same = {
         "FROM v_product_catalog": views.product_catalog(spark, untidy_dir),
         "FROM v_customer_stats": views.customer_stats(spark, untidy_dir),
         "FROM v_category_tree": views.category_tree(spark, untidy_dir),
-        "FROM (SELECT category_id, fn_category_path(category_id) AS path FROM store_categories) WHERE path IS NOT NULL": paths,
-        "FROM fn_top_products_by_revenue(DATE '2025-07-01', DATE '2025-09-30')": views.top_products_by_revenue(spark, untidy_dir),
+        f"FROM ({looked_up}) WHERE path IS NOT NULL": paths,
+        "FROM fn_top_products_by_revenue(DATE '2025-07-01', DATE '2025-09-30')": top_ten,
     }
     for (source, expected), count in zip(same.items(), counts.values(), strict=True):
         found = records(spark.sql(f"SELECT * {source}"))
         assert bag(found) == bag(records(expected))
         assert len(found) == count > 0
 
-    top_three = spark.sql("SELECT * FROM fn_top_products_by_revenue(DATE '{}', DATE '{}', {})".format(*march))
-    assert rows(top_three) == rows(views.top_products_by_revenue(spark, untidy_dir, *march))
+    top_three = spark.sql("SELECT * FROM fn_top_products_by_revenue(DATE '2025-02-01', DATE '2025-03-01', top => 3)")
+    expected = views.top_products_by_revenue(spark, untidy_dir, date(2025, 2, 1), date(2025, 3, 1), limit=3)
+    assert rows(top_three) == rows(expected)
     assert "TakeOrderedAndProject" in physical_plan(top_three)
     assert rows(spark.sql("SELECT fn_category_path(12345)")) == [(None,)]
 

@@ -3,13 +3,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import rows
+from tests.support import arrow_table, rows
 from tillworks import Change, Store
-from tillworks.sources.scratch import scratch_folder
+from tillworks.session import side_by_side
+from tillworks.sources.scratch import discarding_intermediates, materialize, scratch_folder
 
 
 def brands(spark, *ids):
-    return spark.sql(f"SELECT explode(array({', '.join(f'{n}L' for n in ids)})) AS brand_id, 'x' AS name, 'y' AS country")
+    return spark.createDataFrame(arrow_table("brands", [{"brand_id": brand_id} for brand_id in ids]))
 
 
 def test_a_branch_builds_on_its_source_and_leaves_it_alone(spark, shop, output_dir):
@@ -55,12 +56,30 @@ def test_the_highest_id_follows_appends(spark):
         assert store.highest_id("brands") == highest
 
 
+def test_appending_wider_values_widens_the_table(spark):
+    store = Store(spark)
+    for amount in ("CAST(1.5 AS decimal(12,2))", "CAST(1e20 AS decimal(38,2))"):
+        store.commit(Change(append={"amounts": spark.sql(f"SELECT {amount} AS amount")}))
+    assert sorted(rows(store["amounts"])) == [(1.5,), (10**20,)]
+
+
+def test_only_the_intermediates_of_a_block_are_discarded(spark):
+    earlier, store = materialize(brands(spark, 1)), Store(spark)
+    with discarding_intermediates(spark):
+        inner = side_by_side(spark, lambda _: materialize(earlier), ["thread"])["thread"]
+        store.commit(Change(replace={"brands": inner}))
+    assert rows(store["brands"]) == rows(earlier)
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        inner.count()
+
+
 def cluster_session(conf):
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
-    assert scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/t")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "x").startswith("hdfs:///shared/tillworks-app/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "x")

@@ -7,8 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import one_by_one
-from tests.support import arrow_table, bag, query, read_shop, records, rows
-from tests.test_checkout import assert_like_till
+from tests.support import arrow_table, assert_like_till, bag, query, read_shop, records, rows
 from tillworks import Store
 from tillworks.jobs import definitions
 from tillworks.sources.schema import DECLARED
@@ -99,7 +98,8 @@ def test_a_stopped_backfill_of_requests_goes_on(spark, sample_dir, output_dir, m
 def test_a_lateness_bound_drops_requests_for_closed_windows(spark, tmp_path):
     store = Store(spark)
     for request_id, day in enumerate(["2026-01-20", "2026-01-01"]):
-        deliver(tmp_path, "order_requests", [{"request_id": request_id, "product_ids": [request_id], "requested_at": day}])
+        request = {"request_id": request_id, "product_ids": [request_id], "requested_at": day}
+        deliver(tmp_path, "order_requests", [request])
         requests = read_feed(spark, "order_requests", str(tmp_path / "order_requests"), files_per_batch=1)
         orders.start_trending_products(store, requests, lateness="3 days").awaitTermination()
     assert rows(store["trending_products"], "product_id", "request_count") == [(0, 1)] * 4

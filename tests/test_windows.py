@@ -96,7 +96,8 @@ def test_assigned_ids_are_consecutive(spark):
 def test_as_of_takes_each_value_from_its_own_last_event(spark):
     probes = spark.createDataFrame([(1, 1, 4), (2, 1, 5), (3, 1, 9), (4, 2, 9)], "probe long, key int, t int")
     events = spark.createDataFrame(
-        [(8, 1, 5, "late", None), (7, 1, 5, "early", "x"), (1, 1, 6, None, "y")], "event long, key int, s int, a string, b string"
+        [(8, 1, 5, "late", None), (7, 1, 5, "early", "x"), (1, 1, 6, None, "y")],
+        "event long, key int, s int, a string, b string",
     )
     joined = join_as_of(probes, events, "key", ("t", "probe"), ("s", "event"), ["a", "b"]).orderBy("probe")
     assert rows(joined, "a", "b") == [(None, None), ("late", "x"), ("late", "y"), (None, None)]

@@ -13,7 +13,9 @@ from tests.support import at
 UNKNOWN = 9_999
 FIRST_ID = 2**33
 PRICES = ["0.00", "0.01", "4.99", "10.05", "10.05", "250.00", "99999999.99"]
-STATUSES = ["new", "new", "confirmed", "shipped", "delivered", "delivered", "delivered", "cancelled", "refunded", "Cancelled"]
+STATUSES = ["new", "new", "confirmed", "shipped", *["delivered"] * 3, "cancelled", "refunded", "Cancelled"]
+EMAILS = ["{}@é.example", " {}@É.example", "{}@b.example", "{}@c.example", " "]
+PHONES = ["n/a", "555-01{}", "+0 (555) 010{}", "0555010{}"]
 NAMES = ["Zoë", "zoë ", "Ярослав", "", "Ann", "Ann", "🙂" * 60, "x" * 61]
 EDGES_OF_DAYS = ["2024-12-31", "2025-01-01", "2025-03-01", "2025-07-01", "2025-10-01", "2025-12-04", "2026-01-01"]
 
@@ -35,7 +37,7 @@ def untidy_shop(seed):
         return known[1] if dice.random() < 1 / 3 else pick(known)
 
     def past():
-        return at(pick(EDGES_OF_DAYS)) + pick([timedelta(0), -timedelta(microseconds=1), -timedelta(dice.randrange(40))])
+        return at(pick(EDGES_OF_DAYS)) - pick([timedelta(0), timedelta(microseconds=1), timedelta(dice.randrange(40))])
 
     def january():
         return at("2026-01-09") + timedelta(hours=3 * dice.randrange(30))
@@ -128,8 +130,8 @@ def untidy_shop(seed):
                 "customer_id": customer_id,
                 "first_name": pick(NAMES),
                 "last_name": pick(NAMES[:6]),
-                "email": pick(["{}@é.example", " {}@É.example", "{}@b.example", "{}@c.example", " "]).format(dice.randrange(20)),
-                "phone": pick([None, pick(["n/a", "555-01{}", "+0 (555) 010{}", "0555010{}"]).format(dice.randrange(9))]),
+                "email": pick(EMAILS).format(dice.randrange(20)),
+                "phone": pick([None, pick(PHONES).format(dice.randrange(9))]),
                 "registered_at": past(),
                 "is_deleted": dice.random() < 0.3,
             }
@@ -185,7 +187,11 @@ def untidy_shop(seed):
         ),
         "wishlists": redelivered(
             [
-                {"customer_id": one_of(customers), "product_id": one_of(products), "added_at": pick([None, past(), past()])}
+                {
+                    "customer_id": one_of(customers),
+                    "product_id": one_of(products),
+                    "added_at": pick([None, past(), past()]),
+                }
                 for _ in range(200)
             ]
         ),

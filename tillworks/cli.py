@@ -22,13 +22,13 @@ CONVERTERS = {date: date.fromisoformat, datetime: _instant}
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
-    parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=CONVERTERS.get(kind, kind),
-        nargs="+" if get_origin(parameter.annotation) is tuple else None,
-        default=parameter.default,
-        help="default: %(default)s",
-    )
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if kind is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    else:
+        count = "+" if get_origin(parameter.annotation) is tuple else None
+        convert = CONVERTERS.get(kind, kind)
+        parser.add_argument(flag, type=convert, nargs=count, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:

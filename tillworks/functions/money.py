@@ -32,7 +32,7 @@ def discounted(amount: Column, discount_pct: Column) -> Column:
 def ratio(numerator: Column, denominator: Column, places: int, digits: int = 38) -> Column:
     """The quotient of two counts or amounts as ``decimal(digits, places)``, null if dividing by 0.
 
-    Spark rounds a wide quotient to six places, and rounding that again can be off by one in the
+    A wide quotient comes rounded to six places, and rounding that again can be off by one in the
     last place. Taking the remainder off first makes the division exact and cuts the quotient one
     place after the last, which is all that rounding looks at.
     """

@@ -44,4 +44,5 @@ class RatingModel:
         for key, offsets in self.offsets.items():
             joined = joined.join(offsets, key, "left")
             rating += F.coalesce(f"{key}_offset", F.lit(0.0))
-        return joined.select(*pairs.columns, F.least(F.greatest(rating, F.lit(1.0)), F.lit(5.0)).alias("predicted_rating"))
+        on_scale = F.least(F.greatest(rating, F.lit(1.0)), F.lit(5.0))
+        return joined.select(*pairs.columns, on_scale.alias("predicted_rating"))

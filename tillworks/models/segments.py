@@ -32,17 +32,20 @@ def cluster_customers(orders: DataFrame, as_of: date, clusters: int = 5, seed: i
 
 
 def _standardised(values: DataFrame) -> Column:
+    """The coordinates, each with mean 0 and variance 1 over the values, or 0 if it never varies."""
     moments = values.selectExpr(*(f"struct(avg({axis}), stddev_pop({axis}))" for axis in COORDINATES)).first()
-    return F.array(
-        *((F.expr(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(COORDINATES, moments))
-    )
+    axes = zip(map(F.expr, COORDINATES), moments)
+    return F.array(*((axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in axes))
 
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The squared ``distance`` from ``point`` to the nearest centre, and that ``cluster``."""
-    distances = (" + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre)) for centre in centres)
-    options = ", ".join(f"struct({distance} AS distance, {n} AS cluster)" for n, distance in enumerate(distances, 1))
-    return F.expr(f"array_min(array({options}))")
+
+    def option(cluster: int, centre: list[float]) -> Column:
+        distance = " + ".join(f"pow(point[{axis}] - ({position!r}D), 2)" for axis, position in enumerate(centre))
+        return F.expr(f"struct({distance} AS distance, {cluster} AS cluster)")
+
+    return F.array_min(F.array(*(option(cluster, centre) for cluster, centre in enumerate(centres, 1))))
 
 
 def _all_in_use(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:

@@ -42,19 +42,16 @@ def shortages(claims: DataFrame) -> DataFrame:
 
     An eligible request is granted exactly if none of its claims is returned.
     """
-    tight = (
-        claims.groupBy("pool")
-        .agg(F.expr("sum(greatest(amount, 0)) > max(capacity) AS is_tight"))
-        .where("is_tight")
-    )
+    tight = claims.groupBy("pool").agg(F.expr("sum(greatest(amount, 0)) > max(capacity) AS tight")).where("tight")
     contested = materialize(claims.join(materialize(tight), "pool", "left_semi"))
     waiting = contested.where("eligible").select("request_id", "turn", "pool", "amount", "wanted", "capacity")
     judged = flag_known(contested, "request_id", _refused(waiting), "refused")
-    served = _in_turn(materialize(judged.withColumn("taken", F.expr("if(eligible AND NOT refused, amount, 0)"))), "taken")
-    return served.where("taken = 0 AND wanted > capacity - so_far").select(*claims.columns)
+    served = materialize(judged.withColumn("taken", F.expr("if(eligible AND NOT refused, amount, 0)")))
+    return _in_turn(served, "taken").where("taken = 0 AND wanted > capacity - so_far").select(*claims.columns)
 
 
 def _in_turn(claims: DataFrame, amount: str) -> DataFrame:
+    """Add ``so_far``, the sum of a column over the pool's claims up to this one."""
     return windows.over(claims, by=["pool"], order=["turn"], tiebreak="request_id", so_far=windows.running_sum(amount))
 
 

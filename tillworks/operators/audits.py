@@ -5,15 +5,25 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import utc_date
 from tillworks.functions.text import joined_key
-from tillworks.operators.rows import stack
-from tillworks.sources.schema import TABLES, Table
+from tillworks.operators.rows import flag_known, stack
+from tillworks.sources.schema import SHOP_ORDERS, TABLES, Table
 
 Tables = Mapping[str, DataFrame]
 
 # SQL conditions that are true for a faulty row, by the name of the column or rule concerned.
 Faults = dict[str, str]
 
+INCONSISTENCIES = {
+    "no_lines": "NOT has_lines",
+    "before_registration": "created_at < registered_at",
+    "foreign_address": "owner_id != customer_id",
+    "promo_outside_dates": "day NOT BETWEEN valid_from AND valid_until",
+    "shipped_too_early": "shipped_at < created_at",
+    "delivered_too_early": "delivered_at < greatest(created_at, shipped_at)",
+}
+
 
 def missing_values(table: Table) -> Faults:
     return {column.name: f"{column.name} IS NULL" for column in table.fields if column.required}
@@ -46,9 +56,8 @@ def _declared(tables: Tables) -> Iterator[tuple[Table, DataFrame]]:
 def _findings(table: Table, rows: DataFrame, faults: Faults, label: str) -> DataFrame:
     """Each row once per fault, in one scan that passes on only the faulty rows."""
     names = ", ".join(f"if({fault}, '{name}', NULL)" for name, fault in faults.items())
-    return rows.where(any_of(faults)).selectExpr(
-        "*", f"'{table.name}' AS table_name", f"explode(array_compact(CAST(array({names}) AS array<string>))) AS {label}"
-    )
+    each_name = F.explode(F.array_compact(F.expr(f"array({names})").cast("array<string>")))
+    return rows.where(any_of(faults)).select("*", F.lit(table.name).alias("table_name"), each_name.alias(label))
 
 
 def required_columns(tables: Tables) -> DataFrame:
@@ -135,3 +144,16 @@ def foreign_keys(tables: Tables) -> DataFrame:
         for table, rows in _declared(tables)
         for link in table.foreign_keys
     ).distinct()
+
+
+def order_consistency(tables: Tables) -> DataFrame:
+    """Orders that contradict themselves or other tables in ways that no declared rule forbids."""
+    orders = (
+        tables["shop_orders"]
+        .join(tables["promo_codes"].select("promo_id", "valid_from", "valid_until"), "promo_id", "left")
+        .join(tables["customers"].select("customer_id", "registered_at"), "customer_id", "left")
+        .join(tables["addresses"].selectExpr("address_id", "customer_id AS owner_id"), "address_id", "left")
+        .withColumn("day", utc_date("created_at"))
+    )
+    described = flag_known(orders, "order_id", tables["order_items"].select("order_id").distinct(), "has_lines")
+    return _findings(SHOP_ORDERS, described, INCONSISTENCIES, "finding").select("order_id", "finding")

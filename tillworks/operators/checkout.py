@@ -1,11 +1,12 @@
 """Turning a table of checkout requests into orders, with the result of serving them one by one."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import discounted, line_revenue
+from tillworks.functions.money import discounted, line_revenue, total
 from tillworks.operators import windows
 from tillworks.operators.allocation import shortages
 from tillworks.operators.asof import join_as_of
@@ -14,6 +15,7 @@ from tillworks.operators.requests import (
     at_current_terms,
     distinct_requests,
     failure,
+    line_of,
     reason_of,
     screened_lines,
     whole_request,
@@ -40,25 +42,42 @@ class Shop:
     last_item_id: int = 0
 
 
+@dataclass(frozen=True)
+class Verdicts:
+    """Each request with its ``outcome`` and the ``line_no`` at which it failed, and all their priced lines."""
+
+    requests: DataFrame
+    lines: DataFrame
+
+    @property
+    def rejections(self) -> DataFrame:
+        return self.requests.where("outcome != 'accepted'").selectExpr("request_id", "outcome AS reason", "line_no")
+
+
 @dataclass(frozen=True)
 class Placement:
-    """Every request's outcome, the new orders and their lines, and the products afterwards."""
+    """Every request's outcome, the rejections, the new orders and their lines, and the products afterwards."""
 
     outcomes: DataFrame
+    rejections: DataFrame
     orders: DataFrame
     order_items: DataFrame
     products: DataFrame
 
 
-def place_orders(requests: DataFrame, shop: Shop) -> Placement:
-    """Serve the distinct requests in the order of their ids.
+def judge_requests(requests: DataFrame, shop: Shop) -> Verdicts:
+    """Decide the distinct requests in the order of their ids.
 
     An accepted request takes its quantities and one use of its code. A rejected one takes nothing,
     and its outcome is the first of ``requests.REASONS`` that it met in its turn.
     """
     lines = at_current_terms(_screened(requests, shop), shop.products)
-    outcomes, orders, sold = _serve(lines.withColumn("restock_id", F.lit(None).cast("bigint")), F.lit(0), shop)
-    return Placement(outcomes, orders, conform(sold, ORDER_ITEMS), take_from_stock(shop.products, sold))
+    return _judge(lines.selectExpr("*", "0 AS turn", "bigint(NULL) AS restock_id"))
+
+
+def place_orders(requests: DataFrame, shop: Shop) -> Placement:
+    """Make orders of the requests that ``judge_requests`` accepts."""
+    return _place(judge_requests(requests, shop), shop, lambda sold: take_from_stock(shop.products, sold))
 
 
 def place_orders_with_updates(requests: DataFrame, updates: DataFrame, shop: Shop) -> Placement:
@@ -67,31 +86,50 @@ def place_orders_with_updates(requests: DataFrame, updates: DataFrame, shop: Sho
     At equal times updates come first. A restock sets a new level, so each one opens a pool of its
     own, and the requests up to the next restock compete only for that.
     """
-    edits = well_formed(updates).select("update_id", "product_id", "changed_at", *EDITED_BY.values()).distinct()
+    edits = well_formed(updates).select("update_id", "product_id", "changed_at", *EDITED_BY.values())
     current = join_as_of(
         _screened(requests, shop).join(shop.products.select("product_id", *EDITED_BY), "product_id", "left"),
-        edits.withColumn("restock_id", F.expr("if(new_stock IS NULL, NULL, update_id)")),
+        edits.distinct().withColumn("restock_id", F.expr("if(new_stock IS NULL, NULL, update_id)")),
         key="product_id",
         row_order=("requested_at", "request_id"),
         event_order=("changed_at", "update_id"),
         values=[*EDITED_BY.values(), "restock_id"],
     )
     on_sale = F.expr("price IS NOT NULL AND coalesce(new_active, is_active)")
-    lines = current.withColumns(
-        {
-            "unit_price": F.when(on_sale, F.coalesce("new_price", "price")),
-            "stock_qty": F.when(on_sale, F.coalesce("new_stock", "stock_qty")),
-        }
-    )
-    outcomes, orders, sold = _serve(lines, F.unix_micros("requested_at"), shop)
+    terms = {
+        "turn": F.unix_micros("requested_at"),
+        "unit_price": F.when(on_sale, F.coalesce("new_price", "price")),
+        "stock_qty": F.when(on_sale, F.coalesce("new_stock", "stock_qty")),
+    }
+
+    def products_after(sold: DataFrame) -> DataFrame:
+        final = materialize(latest_edits(edits, order=F.struct("changed_at", "update_id")))
+        edited = shop.products.join(final, "product_id", "left").withColumns(
+            {column: F.coalesce(source, column) for column, source in EDITED_BY.items()}
+        )
+        since_last_restock = sold.join(final, "product_id", "left").where("restock_id <=> new_stock_id")
+        return take_from_stock(edited.select(*shop.products.columns), since_last_restock)
+
+    return _place(_judge(current.withColumns(terms)), shop, products_after)
+
 
-    final = materialize(latest_edits(edits, order=F.struct("changed_at", "update_id")))
-    edited = shop.products.join(final, "product_id", "left").withColumns(
-        {column: F.coalesce(source, column) for column, source in EDITED_BY.items()}
+def lost_sales(verdicts: Verdicts) -> DataFrame:
+    """For each product, the otherwise sound requests that were turned away because it had run short.
+
+    ``lost_units`` and ``lost_revenue`` are those of the lines at which they failed.
+    """
+    turned_away = verdicts.requests.where("outcome = 'insufficient_stock'")
+    return (
+        verdicts.lines.where("failure IS NULL")
+        .join(turned_away.select("request_id", "line_no", "requested_at"), ["request_id", "line_no"])
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("lost_requests"),
+            F.sum("quantity").alias("lost_units"),
+            total(line_revenue()).alias("lost_revenue"),
+            F.min("requested_at").alias("first_lost_at"),
+        )
     )
-    since_last_restock = sold.join(final, "product_id", "left").where("restock_id <=> new_stock_id")
-    products = take_from_stock(edited.select(*shop.products.columns), since_last_restock)
-    return Placement(outcomes, orders, conform(sold, ORDER_ITEMS), products)
 
 
 def _screened(requests: DataFrame, shop: Shop) -> DataFrame:
@@ -99,30 +137,38 @@ def _screened(requests: DataFrame, shop: Shop) -> DataFrame:
     return screened_lines(resolved, shop.customers, shop.addresses, invalid_promo="discount_pct IS NULL")
 
 
-def _serve(priced: DataFrame, turn: Column, shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Outcomes, orders and sold lines, from lines that carry the price and stock that apply to them."""
-    lines = materialize(_with_request_figures(priced.withColumn("turn", turn)))
+def _judge(priced: DataFrame) -> Verdicts:
+    """Decide requests from lines that carry their ``turn`` and the price and stock that apply to them."""
+    lines = materialize(_with_request_figures(priced))
     first_shortages = shortages(_claims(lines)).groupBy("request_id").agg(F.min("shortage").alias("shortage"))
-    decided = materialize(
+    first = F.least("failure", "shortage")
+    requests = (
         lines.where("line_no = 1")
         .join(first_shortages, "request_id", "left")
         .select(
             "request_id",
             "turn",
             "header.*",
-            F.coalesce(reason_of(F.least("failure", "shortage")), F.lit("accepted")).alias("outcome"),
-            discounted(F.col("gross"), F.col("header.discount_pct")).alias("total_amount"),
+            "gross",
+            F.coalesce(reason_of(first), F.lit("accepted")).alias("outcome"),
+            line_of(first).alias("line_no"),
         )
     )
-    accepted = materialize(_numbered(decided.where("outcome = 'accepted'"), shop))
+    return Verdicts(materialize(requests), lines)
 
-    rejections = decided.where("outcome != 'accepted'").select("request_id", "outcome")
-    outcomes = accepted.select("request_id", "outcome", "order_id", "total_amount")
-    sold = lines.join(accepted.select("request_id", "order_id", "last_item_before"), "request_id")
-    return (
-        outcomes.unionByName(rejections, allowMissingColumns=True),
-        conform(accepted.withColumnRenamed("requested_at", "created_at"), SHOP_ORDERS),
-        sold.withColumn("item_id", F.expr("last_item_before + line_no")),
+
+def _place(verdicts: Verdicts, shop: Shop, products_after: Callable[[DataFrame], DataFrame]) -> Placement:
+    accepted = materialize(_numbered(verdicts.requests.where("outcome = 'accepted'"), shop))
+    sold = verdicts.lines.join(accepted.select("request_id", "order_id", "last_item_before"), "request_id")
+    outcomes = accepted.select("request_id", "outcome", "order_id", "total_amount").unionByName(
+        verdicts.rejections.selectExpr("request_id", "reason AS outcome"), allowMissingColumns=True
+    )
+    return Placement(
+        outcomes=outcomes,
+        rejections=verdicts.rejections,
+        orders=conform(accepted.withColumnRenamed("requested_at", "created_at"), SHOP_ORDERS),
+        order_items=conform(sold.withColumn("item_id", F.expr("last_item_before + line_no")), ORDER_ITEMS),
+        products=products_after(sold),
     )
 
 
@@ -181,6 +227,7 @@ def _claims(lines: DataFrame) -> DataFrame:
 
 
 def _numbered(accepted: DataFrame, shop: Shop) -> DataFrame:
+    """Add each accepted request's order id and total, and the line id that its own lines follow."""
     counted = windows.over(
         accepted,
         order=["turn"],
@@ -192,6 +239,6 @@ def _numbered(accepted: DataFrame, shop: Shop) -> DataFrame:
         {
             "order_id": F.col("orders_so_far") + shop.last_order_id,
             "last_item_before": F.expr("lines_so_far - line_count") + shop.last_item_id,
-            "total_amount": F.col("total_amount").cast("decimal(12,2)"),
+            "total_amount": discounted(F.col("gross"), F.col("discount_pct")).cast("decimal(12,2)"),
         }
     )

@@ -138,12 +138,13 @@ def delivery_addresses(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     return (
         addresses.groupBy("customer_id")
         .agg(
-            F.min(F.struct(~F.col("is_default"), "address_id", "city", "postal_code")).alias("chosen"),
+            F.expr("min(struct(NOT is_default AS is_spare, address_id, city, postal_code)) AS chosen"),
             F.count("*").alias("address_count"),
             F.count_if("is_default").alias("default_count"),
         )
         .join(customers, "customer_id", "left_semi")
-        .select("customer_id", "chosen.address_id", "chosen.city", "chosen.postal_code", "address_count", "default_count")
+        .select("customer_id", "chosen.*", "address_count", "default_count")
+        .drop("is_spare")
     )
 
 

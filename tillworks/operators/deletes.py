@@ -9,7 +9,9 @@ from tillworks.functions.text import joined_key
 from tillworks.operators.audits import Tables
 from tillworks.operators.rows import flag_known, stack
 from tillworks.sources.schema import TABLES, OnDelete, Table
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, no_rows
+
+BLOCKERS_DDL = "table_name string, row_id bigint, child_table string, child_rows bigint"
 
 
 class DeleteRestricted(ValueError):
@@ -28,20 +30,22 @@ class Deletion:
     log: DataFrame
 
 
+def _blockers(tables: Tables, doomed: Tables) -> list[DataFrame]:
+    return [
+        rows.groupBy(F.col(link.column).alias("row_id"))
+        .count()
+        .join(doomed[link.parent].selectExpr(f"{TABLES[link.parent].id} AS row_id"), "row_id", "left_semi")
+        .selectExpr(f"'{link.parent}' AS table_name", "row_id", f"'{child}' AS child_table", "count AS child_rows")
+        for child, rows in tables.items()
+        for link in TABLES[child].foreign_keys
+        if link.on_delete is OnDelete.RESTRICT and link.parent in doomed
+    ]
+
+
 def delete_blockers(tables: Tables, doomed: Tables) -> DataFrame:
     """The ``doomed`` rows that cannot go, with the table that holds them back and its number of rows."""
-    spark = next(iter(doomed.values())).sparkSession
-    blockers = [spark.createDataFrame([], "table_name string, row_id bigint, child_table string, child_rows bigint").limit(0)]
-    for child, rows in tables.items():
-        for link in TABLES[child].foreign_keys:
-            if link.on_delete is OnDelete.RESTRICT and link.parent in doomed:
-                blockers.append(
-                    rows.groupBy(F.col(link.column).alias("row_id"))
-                    .agg(F.count("*").alias("child_rows"))
-                    .join(doomed[link.parent].selectExpr(f"{TABLES[link.parent].id} AS row_id"), "row_id", "left_semi")
-                    .withColumns({"table_name": F.lit(link.parent), "child_table": F.lit(child)})
-                )
-    return stack(blockers)
+    spark = next(iter(tables.values())).sparkSession
+    return stack(_blockers(tables, doomed) or [no_rows(spark, BLOCKERS_DDL)])
 
 
 def unprotected(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
@@ -78,7 +82,8 @@ def delete_rows(tables: Tables, doomed: Tables) -> Deletion:
                 changed[table.name] = cleared.drop("is_cleared")
 
     if blocker := delete_blockers(tables, gone).first():
-        raise DeleteRestricted("{table_name} row {row_id} has {child_rows} rows in {child_table}".format(**blocker.asDict()))
+        parent, row_id, child, count = blocker
+        raise DeleteRestricted(f"Row {row_id} of {parent} still has {count} rows in {child}")
     return Deletion(changed, stack(log))
 
 

@@ -11,8 +11,10 @@ from tillworks.functions.text import first_label
 from tillworks.operators.sales import sold_lines
 from tillworks.sources.scratch import materialize
 
+# What stands between the names in a path, and before a name for each level of an indented tree.
 PATH_SEPARATOR = " → "
 INDENT = "    "
+
 JUMPS_PER_PASS = 3
 
 
@@ -42,7 +44,7 @@ def ancestry(categories: DataFrame) -> DataFrame:
         "on_loop": F.expr("next_id = category_id"),
         "below_loop": F.expr("array_contains(ids, next_id)"),
     }
-    return walks.select(*categories.columns, "ids", "names", "next_id", first_label(states, "lost_parent").alias("state"))
+    return walks.drop("unfinished").withColumn("state", first_label(states, "lost_parent"))
 
 
 def _extended(walks: DataFrame) -> DataFrame:

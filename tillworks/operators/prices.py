@@ -1,6 +1,7 @@
 """Prices over time, from the feed of product updates."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def price_periods(updates: DataFrame, products: DataFrame) -> DataFrame:
     ``valid_from`` is null for the first period, and ``valid_to``, which is exclusive, for the last.
     Of several updates at one instant, the highest id holds.
     """
-    opening = products.selectExpr("product_id", "price")
+    opening = products.select("product_id", "price")
     settings = (
         price_updates(updates)
         .groupBy("product_id", F.col("changed_at").alias("valid_from"))
@@ -49,23 +50,18 @@ def price_periods(updates: DataFrame, products: DataFrame) -> DataFrame:
         .join(products, "product_id", "left_semi")
         .unionByName(opening, allowMissingColumns=True)
     )
-
-    def in_time_order(rows: DataFrame, **measures: windows.Measure) -> DataFrame:
-        return windows.over(materialize(rows), by=["product_id"], order=["valid_from"], tiebreak="update_id", **measures)
-
-    starts = in_time_order(settings, last_price=windows.previous("price")).where("last_price IS DISTINCT FROM price")
+    in_time_order = partial(windows.over, by=["product_id"], order=["valid_from"], tiebreak="update_id")
+    traced = in_time_order(materialize(settings), last_price=windows.previous("price"))
+    starts = materialize(traced.where("last_price IS DISTINCT FROM price"))
     periods = in_time_order(starts, period_no=windows.row_number(), valid_to=windows.following("valid_from"))
     return periods.select("product_id", F.col("period_no").cast("int"), "price", "valid_from", "valid_to")
 
 
 def prices_at_request_time(requests: DataFrame, updates: DataFrame, products: DataFrame) -> DataFrame:
     """For each requested product, its stored price and the one in force when it was requested."""
-    lines = (
-        request_lines(distinct_requests(requests, "product_ids", "requested_at"))
-        .join(products.selectExpr("product_id", "price AS list_price"), "product_id")
-    )
+    lines = request_lines(distinct_requests(requests, "product_ids", "requested_at"))
     priced = join_as_of(
-        lines,
+        lines.join(products.selectExpr("product_id", "price AS list_price"), "product_id"),
         price_updates(updates).distinct(),
         key="product_id",
         row_order=("requested_at", "request_id"),

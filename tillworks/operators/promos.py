@@ -41,7 +41,9 @@ def promo_performance(promo_codes: DataFrame, orders: DataFrame, order_items: Da
         .agg(F.count("*").alias("first_orders"))
     )
     gross = (
-        sold_lines(order_items, promoted, "promo_id").groupBy("promo_id").agg(total(line_revenue()).alias("gross_revenue"))
+        sold_lines(order_items, promoted, "promo_id")
+        .groupBy("promo_id")
+        .agg(total(line_revenue()).alias("gross_revenue"))
     )
     report = promo_codes
     for figures in (uses, firsts, gross):

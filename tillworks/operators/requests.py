@@ -41,6 +41,11 @@ def reason_of(first_failure: Column) -> Column:
     return F.get(F.lit(list(REASONS)), first_failure["check"])
 
 
+def line_of(first_failure: Column) -> Column:
+    """The line of a ``failure``, null if it concerns the whole request."""
+    return F.nullif(first_failure["line_no"], F.lit(0))
+
+
 def whole_request() -> WindowSpec:
     """All lines of a request. They come from the arrays of a single row, which bounds the window."""
     return Window.partitionBy("request_id")
@@ -141,13 +146,8 @@ def validate_requests(
     """The first thing wrong with each request, stock and promo aside, and the line at which it is."""
     distinct = distinct_requests(requests, "customer_id", "address_id", "product_ids", "quantities")
     lines = with_line_failures(at_current_terms(screened_lines(distinct, customers, addresses), products))
-    return (
-        lines.groupBy("request_id")
-        .agg(F.min("failure").alias("failure"))
-        .select(
-            "request_id", reason_of(F.col("failure")).alias("reason"), F.expr("nullif(failure.line_no, 0) AS line_no")
-        )
-    )
+    first = F.min("failure")
+    return lines.groupBy("request_id").agg(reason_of(first).alias("reason"), line_of(first).alias("line_no"))
 
 
 def quote_requests(requests: DataFrame, products: DataFrame, promo_codes: DataFrame) -> DataFrame:

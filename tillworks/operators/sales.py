@@ -15,6 +15,7 @@ from tillworks.functions.text import first_label
 from tillworks.operators import windows
 from tillworks.sources.scratch import materialize
 
+# Orders in these statuses bring no revenue.
 UNCOUNTED_STATUSES = ("cancelled", "refunded")
 
 # A product gets the first class whose share of revenue its betters have not yet filled.
@@ -49,20 +50,17 @@ def _named_revenue(order_items: DataFrame, orders: DataFrame, products: DataFram
     )
 
 
+def _ranked_by_revenue(revenue: DataFrame, within: list[str]) -> DataFrame:
+    ranked = windows.over(revenue, by=within, order=[-F.col("revenue")], tiebreak="product_id", place=windows.rank())
+    return ranked.select(*revenue.columns, F.col("place").cast("int").alias("rank_in_category"))
+
+
 def product_rank_in_category(
     order_items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Sold products ranked by revenue within their own category. Ties share a rank and leave a gap."""
-    ranked = windows.over(
-        _named_revenue(order_items, orders, products, categories),
-        by=["category_id"],
-        order=[-F.col("revenue")],
-        tiebreak="product_id",
-        rank_in_category=windows.rank(),
-    )
-    return ranked.withColumn("rank_in_category", F.col("rank_in_category").cast("int")).orderBy(
-        "category", "rank_in_category", "product_id"
-    )
+    ranked = _ranked_by_revenue(_named_revenue(order_items, orders, products, categories), ["category_id"])
+    return ranked.orderBy("category", "rank_in_category", "product_id")
 
 
 def product_revenue_share(
@@ -122,20 +120,12 @@ def monthly_category_leaders(
         .agg(total(line_revenue()).alias("revenue"))
         .join(products.select("product_id", "category_id"), "product_id")
     )
-    ranked = materialize(
-        windows.over(
-            materialize(revenue),
-            by=["month", "category_id"],
-            order=[-F.col("revenue")],
-            tiebreak="product_id",
-            place=windows.rank(),
-        )
-    )
-    earlier = ranked.selectExpr("add_months(month, 1) AS month", "product_id", "CAST(place AS int) AS prev_rank")
+    ranked = materialize(_ranked_by_revenue(materialize(revenue), ["month", "category_id"]))
+    earlier = ranked.selectExpr("add_months(month, 1) AS month", "product_id", "rank_in_category AS prev_rank")
     return (
-        ranked.where(F.col("place") <= places)
+        ranked.where(F.col("rank_in_category") <= places)
         .join(earlier, ["month", "product_id"], "left")
-        .selectExpr("month", "category_id", "product_id", "revenue", "CAST(place AS int) AS rank_in_category", "prev_rank")
+        .select("month", "category_id", "product_id", "revenue", "rank_in_category", "prev_rank")
     )
 
 

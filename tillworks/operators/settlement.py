@@ -13,26 +13,30 @@ PAID_STATUSES = ("confirmed", "processing", "shipped", "delivered")
 PAYMENT_DELAY_MINUTES = (5, 124)
 
 
-def _with_gross_and_discount(orders: DataFrame, order_items: DataFrame, promo_codes: DataFrame) -> DataFrame:
-    gross = order_items.groupBy("order_id").agg(total(line_revenue()).alias("gross_amount"))
-    discounts = promo_codes.select("promo_id", "discount_pct")
-    return orders.join(discounts, "promo_id", "left").join(gross, "order_id", "left")
+def _line_totals(order_items: DataFrame) -> DataFrame:
+    return order_items.groupBy("order_id").agg(total(line_revenue()).alias("gross_amount"))
 
 
-def settle(orders: DataFrame, order_items: DataFrame, promo_codes: DataFrame) -> DataFrame:
-    """The orders with ``gross_amount``, the sum of their lines, and that less the discount as their total.
+def with_gross_amounts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Add ``gross_amount``: the sum of an order's lines, or its stored total if it has none."""
+    summed = orders.join(_line_totals(order_items), "order_id", "left")
+    return summed.withColumn("gross_amount", F.coalesce("gross_amount", "total_amount"))
+
 
-    An order without lines keeps its stored total as its gross. A promo's dates and limit are not
-    checked again. Both amounts are ``decimal(38,2)``.
-    """
+def apply_discounts(orders: DataFrame, promo_codes: DataFrame) -> DataFrame:
+    """Set ``total_amount`` to ``gross_amount`` less the promo's percentage, whatever its dates and limit."""
     return (
-        _with_gross_and_discount(orders, order_items, promo_codes)
-        .withColumn("gross_amount", F.coalesce("gross_amount", "total_amount"))
+        orders.join(promo_codes.select("promo_id", "discount_pct"), "promo_id", "left")
         .withColumn("total_amount", discounted(F.col("gross_amount"), F.col("discount_pct")))
-        .select(*orders.columns, "gross_amount")
+        .select(*orders.columns)
     )
 
 
+def settle(orders: DataFrame, order_items: DataFrame, promo_codes: DataFrame) -> DataFrame:
+    """The orders with ``gross_amount`` and the discounted ``total_amount``, both as ``decimal(38,2)``."""
+    return apply_discounts(with_gross_amounts(orders, order_items), promo_codes)
+
+
 def payments_for(orders: DataFrame, seed: int) -> DataFrame:
     """One payment of each order's total, under the order's own id. Method and delay are seeded draws."""
     draws = Draws(seed, "order_id")
@@ -50,20 +54,20 @@ def payments_for(orders: DataFrame, seed: int) -> DataFrame:
 
 def reconcile_order_totals(orders: DataFrame, order_items: DataFrame, promo_codes: DataFrame) -> DataFrame:
     """Orders with lines whose stored total is not what ``settle`` would give, and the likely cause."""
+    summed = orders.withColumn("stored_total", F.col("total_amount")).join(_line_totals(order_items), "order_id")
     kinds = {
-        "never_totalled": F.expr("total_amount = 0"),
-        "discount_missed": F.expr("total_amount = gross_amount"),
-        "above": F.expr("total_amount > expected_total"),
+        "never_totalled": F.expr("stored_total = 0"),
+        "discount_missed": F.expr("stored_total = gross_amount"),
+        "above": F.expr("stored_total > total_amount"),
     }
     return (
-        _with_gross_and_discount(orders, order_items, promo_codes)
-        .withColumn("expected_total", discounted(F.col("gross_amount"), F.col("discount_pct")))
-        .where("total_amount != expected_total")
+        apply_discounts(summed, promo_codes)
+        .where("stored_total != total_amount")
         .select(
             "order_id",
-            F.col("total_amount").alias("stored_total"),
-            "expected_total",
-            F.expr("total_amount - expected_total AS difference"),
+            "stored_total",
+            F.col("total_amount").alias("expected_total"),
+            F.expr("stored_total - total_amount AS difference"),
             first_label(kinds, "below").alias("kind"),
         )
     )

@@ -198,8 +198,8 @@ def _cuts(positions: DataFrame, always: bool) -> list[Row]:
     stride = min(SAMPLES_PER_BLOCK, count // blocks)
     sample = positions.sample(blocks * stride / count, seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("_position")), lambda _, index: index % stride == 0)
-    tiebreaks = {"before": F.lit(None), "at": F.col("cut.tiebreak"), "after": F.lit(HIGHEST_ID)}
-    texts = (F.to_json(F.col("cut").withField("tiebreak", tie), EXACT_JSON).alias(name) for name, tie in tiebreaks.items())
+    ends = {"before": F.lit(None), "at": F.col("cut.tiebreak"), "after": F.lit(HIGHEST_ID)}
+    texts = (F.to_json(F.col("cut").withField("tiebreak", end), EXACT_JSON).alias(name) for name, end in ends.items())
     found = sample.select(F.explode(spaced).alias("cut")).select("cut.group", *texts).collect()
     return [cut for earlier, cut in pairwise(found) if earlier.group == cut.group]
 

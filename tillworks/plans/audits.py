@@ -36,6 +36,11 @@ def audit_category_roots(spark: SparkSession, data_dir: str | Store) -> DataFram
     return hierarchy.category_roots(hierarchy.ancestry(open_store(spark, data_dir)["categories"]))
 
 
+def audit_order_consistency(spark: SparkSession, data_dir: str | Store) -> DataFrame:
+    """Report orders that cannot be right although they break no rule, such as one delivered before it was placed."""
+    return audits.order_consistency(open_store(spark, data_dir).shop_tables())
+
+
 def reconcile_order_totals(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     """Report orders whose stored total does not follow from their lines and promo."""
     store = open_store(spark, data_dir)

@@ -24,11 +24,11 @@ def delete(store: Store, **doomed: DataFrame) -> DataFrame:
 def delete_blockers(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     """Which closed accounts, inactive products and leaf categories cannot be deleted, and why."""
     store = open_store(spark, data_dir)
-    categories = store["categories"]
+    parents = store["categories"].selectExpr("parent_id AS category_id").distinct()
     doomed = {
         "customers": store["customers"].where("is_deleted"),
         "products": store["products"].where("NOT is_active"),
-        "categories": absent_from(categories, categories.selectExpr("parent_id AS category_id").distinct(), ["category_id"]),
+        "categories": absent_from(store["categories"], parents, ["category_id"]),
     }
     return deletes.delete_blockers(store.shop_tables(), doomed)
 
@@ -48,14 +48,16 @@ def delete_closed_customers(spark: SparkSession, data_dir: str | Store, output_d
     """Delete closed accounts that never ordered, with all that they own, and list what was affected."""
     store = open_store(spark, data_dir).branch(output_dir)
     closed = deletes.unprotected(store.shop_tables(), "customers", store["customers"].where("is_deleted"))
-    return delete(store, customers=closed).groupBy("table_name", "row_key", "action").agg(F.count("*").alias("row_count"))
+    log = delete(store, customers=closed)
+    return log.groupBy("table_name", "row_key", "action").agg(F.count("*").alias("row_count"))
 
 
 def delete_inactive_products(spark: SparkSession, data_dir: str | Store, output_dir: str | None = None) -> DataFrame:
     """Delete withdrawn products that were never ordered, with all that is about them, and list what went."""
     store = open_store(spark, data_dir).branch(output_dir)
     withdrawn = deletes.unprotected(store.shop_tables(), "products", store["products"].where("NOT is_active"))
-    return delete(store, products=withdrawn).groupBy("table_name", "row_key").agg(F.count("*").alias("row_count"))
+    log = delete(store, products=withdrawn)
+    return log.groupBy("table_name", "row_key").agg(F.count("*").alias("row_count"))
 
 
 def delete_lookup_rows(

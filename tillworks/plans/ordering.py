@@ -17,7 +17,9 @@ from tillworks.sources.store import Change, Store, open_store
 def validate_requests(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     """Say what is wrong with each checkout request in itself."""
     store = open_store(spark, data_dir)
-    return requests.validate_requests(store["order_requests"], store["customers"], store["addresses"], store["products"])
+    return requests.validate_requests(
+        store["order_requests"], store["customers"], store["addresses"], store["products"]
+    )
 
 
 def resolve_promos(spark: SparkSession, data_dir: str | Store) -> DataFrame:
@@ -38,6 +40,17 @@ def assign_line_ids(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     return requests.number_lines(store["order_requests"], after=store.highest_id("order_items"))
 
 
+def lost_sales(spark: SparkSession, data_dir: str | Store) -> DataFrame:
+    """Show what to restock first: the sales that each product's shortage would cost if orders were placed now."""
+    store = open_store(spark, data_dir)
+    shop = checkout.Shop(store["customers"], store["addresses"], store["products"], store["promo_codes"])
+    return checkout.lost_sales(checkout.judge_requests(_unanswered(store, store["order_requests"]), shop))
+
+
+def _unanswered(store: Store, incoming: DataFrame) -> DataFrame:
+    return unseen(incoming, _outcomes(store), "request_id")
+
+
 def _outcomes(store: Store) -> DataFrame:
     return store.get("request_outcomes", checkout.OUTCOMES_DDL)
 
@@ -52,7 +65,7 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
     With ``updates``, those not yet applied are interleaved with the requests by time, and the price
     changes among them are logged.
     """
-    pending = unseen(incoming, _outcomes(store), "request_id")
+    pending = _unanswered(store, incoming)
     shop = checkout.Shop(
         store["customers"],
         store["addresses"],
@@ -70,7 +83,6 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
         logs["applied_updates"] = fresh.select("update_id").distinct()
         logs["price_history"] = prices.price_changes(fresh, shop.products, order=["changed_at"])
 
-    reasons = placement.outcomes.where("order_id IS NULL").selectExpr("request_id", "outcome AS reason")
     return Change(
         replace={
             "products": placement.products,
@@ -80,7 +92,7 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
             "shop_orders": placement.orders,
             "order_items": placement.order_items,
             "request_outcomes": placement.outcomes,
-            "rejected_requests": incoming.join(reasons, "request_id").distinct(),
+            "rejected_requests": incoming.join(placement.rejections, "request_id").distinct(),
             **logs,
         },
     )
@@ -94,7 +106,10 @@ def place_orders(
     The requests are the Parquet table at ``requests_path``, by default the store's own.
     """
     store = open_store(spark, data_dir).branch(output_dir)
-    incoming = spark.read.schema(ORDER_REQUESTS.ddl).parquet(requests_path) if requests_path else store["order_requests"]
+    if requests_path:
+        incoming = spark.read.schema(ORDER_REQUESTS.ddl).parquet(requests_path)
+    else:
+        incoming = store["order_requests"]
     store.commit(order_placement(store, incoming))
     return store["request_outcomes"]
 
@@ -112,8 +127,8 @@ def settle_orders(
     """Total, discount and bill every order that has no payment yet, and list all orders settled so."""
     store = open_store(spark, data_dir).branch(output_dir)
     orders, billed = store["shop_orders"], store.get("payments")
-    settled = settlement.settle(absent_from(orders, billed, ["order_id"]), store["order_items"], store["promo_codes"])
-    settled = materialize(settled)
+    unbilled = absent_from(orders, billed, ["order_id"])
+    settled = materialize(settlement.settle(unbilled, store["order_items"], store["promo_codes"]))
     totalled = narrowed(settled.drop("gross_amount"), "total_amount", "decimal(12,2)")
     store.commit(
         Change(
@@ -143,14 +158,10 @@ def deduct_stock(spark: SparkSession, data_dir: str | Store, output_dir: str | N
     products = store["products"]
     lines = store["order_items"].join(_from_elsewhere(store).where("status = 'new'"), "order_id", "left_semi")
     pending = materialize(absent_from(lines, store.get("deducted_lines", "item_id bigint"), ["item_id"]))
-    movements = stock.stock_movements(products, pending)
-    covered = materialize(movements.where("ordered_qty > 0 AND NOT is_short").select("product_id"))
-    store.commit(
-        Change(
-            replace={"products": stock.take_from_stock(products, pending), "short_products": movements.where("is_short")},
-            append={"deducted_lines": pending.join(covered, "product_id", "left_semi").select("item_id")},
-        )
-    )
+    movements = materialize(stock.stock_movements(products, pending))
+    deducted = pending.join(movements.where("NOT is_short"), "product_id", "left_semi")
+    tables = {"products": stock.take_from_stock(products, pending), "short_products": movements.where("is_short")}
+    store.commit(Change(replace=tables, append={"deducted_lines": deducted.select("item_id")}))
     return movements
 
 
@@ -160,7 +171,6 @@ def record_promo_use(spark: SparkSession, data_dir: str | Store, output_dir: str
     promoted = _from_elsewhere(store).join(store["promo_codes"], "promo_id", "left_semi")
     pending = absent_from(promoted, store.get("counted_promo_orders", "order_id bigint"), ["order_id"])
     usage = materialize(promos.promo_usage(store["promo_codes"], pending))
-    store.commit(
-        Change(replace={"promo_codes": _counters(store, usage)}, append={"counted_promo_orders": pending.select("order_id")})
-    )
+    ledger = {"counted_promo_orders": pending.select("order_id")}
+    store.commit(Change(replace={"promo_codes": _counters(store, usage)}, append=ledger))
     return usage.select("promo_id", "code", "new_uses", "times_used", "over_limit")

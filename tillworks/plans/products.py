@@ -16,26 +16,27 @@ def _versions(store: Store) -> DataFrame:
     return store.get("product_versions", edits.VERSIONS_DDL)
 
 
-def price_capture(store: Store, updates: DataFrame) -> Change:
-    """Apply the prices in the updates and log each real change.
+def _new_history(store: Store, updates: DataFrame) -> DataFrame:
+    """An update at or below the one that last set its product's price is late or repeated, and logs nothing."""
+    fresh = updates.join(_versions(store), "product_id", "left").where("(update_id <= price_version) IS NOT TRUE")
+    return prices.price_changes(fresh, store["products"])
 
-    An update at or below the one that last set its product's price is late or repeated, and is skipped.
-    """
-    versions = _versions(store)
-    fresh = updates.join(versions, "product_id", "left").where("(update_id <= price_version) IS NOT TRUE")
-    products, versions = edits.merge_edits(store["products"], versions, updates, ["price"])
-    return Change(
-        replace={"products": products, "product_versions": versions},
-        append={"price_history": prices.price_changes(fresh, store["products"])},
-    )
 
+def price_capture(store: Store, updates: DataFrame) -> Change:
+    """Apply only the prices in the updates, and log each real change."""
+    products, versions = edits.merge_edits(store["products"], _versions(store), updates, ["price"])
+    history = {"price_history": _new_history(store, updates)}
+    return Change(replace={"products": products, "product_versions": versions}, append=history)
 
-def edit_merge(store: Store, updates: DataFrame) -> Change:
+
+def edit_merge(store: Store, updates: DataFrame, log_prices: bool = False) -> Change:
     """Apply partial edits, and set those that are refused aside in ``refused_updates``."""
     products, versions = edits.merge_edits(store["products"], _versions(store), updates)
     known = store.get("refused_updates", f"{PRODUCT_UPDATES.ddl}, reason string")
-    refused = edits.refused_updates(unseen(updates, known, "update_id"), store["products"])
-    return Change(replace={"products": products, "product_versions": versions}, append={"refused_updates": refused})
+    logs = {"refused_updates": edits.refused_updates(unseen(updates, known, "update_id"), store["products"])}
+    if log_prices:
+        logs["price_history"] = _new_history(store, updates)
+    return Change(replace={"products": products, "product_versions": versions}, append=logs)
 
 
 def logged_price_changes(store: Store) -> DataFrame:
@@ -50,13 +51,15 @@ def capture_price_changes(spark: SparkSession, data_dir: str | Store, output_dir
     return logged_price_changes(store)
 
 
-def apply_product_updates(spark: SparkSession, data_dir: str | Store, output_dir: str | None = None) -> DataFrame:
+def apply_product_updates(
+    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, log_prices: bool = False
+) -> DataFrame:
     """Bring price, stock and availability to the state that the updates lead to.
 
-    This skips the prices in between. To keep those, run ``capture_price_changes`` first.
+    That takes no sort. With ``log_prices``, every price on the way also goes into the price history.
     """
     store = open_store(spark, data_dir).branch(output_dir)
-    store.commit(edit_merge(store, store["product_updates"]))
+    store.commit(edit_merge(store, store["product_updates"], log_prices))
     return (
         store["products"]
         .join(edits.updates_per_product(store["product_updates"]), "product_id", "left")
@@ -86,12 +89,12 @@ def import_listings(spark: SparkSession, data_dir: str | Store, output_dir: str
     store = open_store(spark, data_dir).branch(output_dir)
     answered = store.get("listing_outcomes", LISTING_OUTCOMES_DDL)
     offers = listings.conform_listings(unseen(store["product_updates"], answered, "update_id"))
-    judged = materialize(
-        listings.judge_listings(offers, store["products"], store["categories"], store["brands"], store.highest_id("products"))
-    )
+    lookups = store["products"], store["categories"], store["brands"]
+    judged = materialize(listings.judge_listings(offers, *lookups, store.highest_id("products")))
+    inserted, refused = judged.where("outcome = 'inserted'"), judged.where("outcome != 'inserted'")
     additions = {
-        "products": conform(judged.where("outcome = 'inserted'"), PRODUCTS),
-        "refused_listings": judged.where("outcome != 'inserted'").select("update_id", "listing", "bad_fields", "outcome"),
+        "products": conform(inserted, PRODUCTS),
+        "refused_listings": refused.select("update_id", "listing", "bad_fields", "outcome"),
         "listing_outcomes": judged.select(*answered.columns),
     }
     store.commit(Change(append=additions))

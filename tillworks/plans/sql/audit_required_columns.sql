@@ -1,7 +1,8 @@
 WITH nulls AS (
     SELECT 'brands' AS table_name, brand_id::TEXT AS row_key, COLUMNS(* EXCLUDE country) IS NULL FROM brands
     UNION ALL BY NAME
-    SELECT 'categories' AS table_name, category_id::TEXT AS row_key, COLUMNS(* EXCLUDE parent_id) IS NULL FROM categories
+    SELECT 'categories' AS table_name, category_id::TEXT AS row_key, COLUMNS(* EXCLUDE parent_id) IS NULL
+    FROM categories
     UNION ALL BY NAME
     SELECT 'promo_codes' AS table_name, promo_id::TEXT AS row_key, COLUMNS(* EXCLUDE max_uses) IS NULL FROM promo_codes
     UNION ALL BY NAME

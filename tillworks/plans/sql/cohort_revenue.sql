@@ -11,6 +11,6 @@ WITH members AS (
     GROUP BY cohort_month, months_since, registered
 )
 SELECT *,
-    (sign(cumulative_revenue) * ((abs(cumulative_revenue * 200)::HUGEINT + registered) // (2 * registered)))::DECIMAL(35, 0)
-        * 0.01 AS revenue_per_customer
+    ((abs(cumulative_revenue * 200)::HUGEINT + registered) // (2 * registered))::DECIMAL(35, 0)
+        * sign(cumulative_revenue) * 0.01 AS revenue_per_customer
 FROM cells

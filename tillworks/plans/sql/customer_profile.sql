@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, timezone('UTC', created_at)::DATE AS day, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap
+    SELECT *, timezone('UTC', created_at)::DATE AS day,
+        day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap
     FROM shop_orders
     WHERE status NOT IN ('cancelled', 'refunded')
 ), favourites AS (

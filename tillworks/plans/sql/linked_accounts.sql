@@ -1,7 +1,8 @@
 WITH RECURSIVE contacts AS (
     SELECT customer_id, 'email' AS kind, lower(trim(email, ' ')) AS contact FROM customers WHERE contact != ''
     UNION ALL
-    SELECT customer_id, 'phone', regexp_replace(phone, '[^0-9]', '', 'g') AS contact FROM customers WHERE length(contact) >= 7
+    SELECT customer_id, 'phone', regexp_replace(phone, '[^0-9]', '', 'g') AS contact
+    FROM customers WHERE length(contact) >= 7
 ), lowest(customer_id, person_id) USING KEY (customer_id) AS (
     SELECT customer_id, customer_id FROM customers
     UNION ALL

@@ -8,5 +8,6 @@ WITH ranked AS (
 )
 SELECT ranked.*, earlier.rank_in_category AS prev_rank
 FROM ranked
-    LEFT JOIN ranked earlier ON earlier.product_id = ranked.product_id AND earlier.month = ranked.month - INTERVAL 1 MONTH
+    LEFT JOIN ranked earlier
+        ON earlier.product_id = ranked.product_id AND earlier.month = ranked.month - INTERVAL 1 MONTH
 WHERE ranked.rank_in_category <= 3

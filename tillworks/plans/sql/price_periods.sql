@@ -9,6 +9,7 @@ WITH settings AS (
     FROM settings
     QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
 )
-SELECT product_id, row_number() OVER history::INT AS period_no, price, valid_from, lead(valid_from) OVER history AS valid_to
+SELECT product_id, row_number() OVER history::INT AS period_no, price, valid_from,
+    lead(valid_from) OVER history AS valid_to
 FROM starts
 WINDOW history AS (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)

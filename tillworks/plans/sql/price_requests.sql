@@ -3,7 +3,8 @@ WITH requests AS (
     FROM order_requests LEFT JOIN promo_codes ON code = promo_code
     WHERE len(product_ids) = len(quantities) AND (
         promo_code IS NULL
-        OR timezone('UTC', requested_at)::DATE BETWEEN valid_from AND valid_until AND (times_used >= max_uses) IS NOT TRUE
+        OR timezone('UTC', requested_at)::DATE BETWEEN valid_from AND valid_until
+            AND (times_used >= max_uses) IS NOT TRUE
     )
 ), lines AS (
     SELECT request_id, pct, generate_subscripts(product_ids, 1)::INT AS line_no,

@@ -8,7 +8,8 @@ WITH lines AS (
     WHERE new_price > 0 AND coalesce(new_stock, 0) >= 0
     GROUP BY ALL
 )
-SELECT request_id, line_no, lines.product_id, price AS list_price, coalesce(new_price, price) AS price_in_force, update_id
+SELECT request_id, line_no, lines.product_id, price AS list_price,
+    coalesce(new_price, price) AS price_in_force, update_id
 FROM lines
     JOIN products USING (product_id)
     ASOF LEFT JOIN settings ON settings.product_id = lines.product_id AND changed_at <= requested_at

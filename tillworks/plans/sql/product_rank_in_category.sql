@@ -9,6 +9,7 @@ WITH earned AS (
     FROM earned JOIN products USING (product_id) JOIN categories USING (category_id)
 )
 SELECT *, (
-    SELECT 1 + count(*) FROM placed rival WHERE rival.category_id = placed.category_id AND rival.revenue > placed.revenue
+    SELECT 1 + count(*) FROM placed rival
+    WHERE rival.category_id = placed.category_id AND rival.revenue > placed.revenue
 )::INT AS rank_in_category
 FROM placed

@@ -12,11 +12,13 @@ WITH requests AS (
         END AS fault
     FROM positions LEFT JOIN (FROM products WHERE is_active) ON product_id = product_ids[line_no]
 ), first_bad_line AS (
-    SELECT request_id, min(line_no) AS line_no, arg_min(fault, line_no) AS fault FROM lines WHERE fault IS NOT NULL GROUP BY ALL
+    SELECT request_id, min(line_no) AS line_no, arg_min(fault, line_no) AS fault
+    FROM lines WHERE fault IS NOT NULL GROUP BY ALL
 ), headers AS (
     SELECT request_id,
         CASE
-            WHEN len(product_ids) > 0 AND len(quantities) > 0 AND len(product_ids) != len(quantities) THEN 'length_mismatch'
+            WHEN len(product_ids) > 0 AND len(quantities) > 0 AND len(product_ids) != len(quantities)
+                THEN 'length_mismatch'
             WHEN customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers) THEN 'unknown_customer'
             WHEN address_id IS NOT NULL AND address_id NOT IN (SELECT address_id FROM addresses) THEN 'unknown_address'
             WHEN coalesce(len(product_ids), 0) = 0 THEN 'empty_order'

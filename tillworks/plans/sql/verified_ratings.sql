@@ -13,7 +13,8 @@ WITH counted AS (
 )
 SELECT product_id,
     count(*) FILTER (verified) AS verified_count,
-    ((20 * sum(rating) FILTER (verified) + verified_count) // (2 * verified_count) * 0.1)::DECIMAL(2, 1) AS verified_rating,
+    ((20 * sum(rating) FILTER (verified) + verified_count) // (2 * verified_count) * 0.1)::DECIMAL(2, 1)
+        AS verified_rating,
     count(*) FILTER (NOT verified) AS other_count,
     ((20 * sum(rating) FILTER (NOT verified) + other_count) // (2 * other_count) * 0.1)::DECIMAL(2, 1) AS other_rating
 FROM judged

@@ -104,7 +104,9 @@ def register_views(store: Store, prefix: str = "store_") -> None:
 def publish_views(spark: SparkSession, data_dir: str | Store, prefix: str = "store_") -> DataFrame:
     """Make the store usable from SQL, and count the rows that each view and function gives there."""
     register_views(open_store(spark, data_dir), prefix)
-    probes = {name: f"SELECT * FROM {name}" for name in ("v_product_catalog", "v_customer_stats", "v_category_tree")}
-    probes["fn_category_path"] = f"SELECT * FROM {prefix}categories WHERE fn_category_path(category_id) IS NOT NULL"
-    probes["fn_top_products_by_revenue"] = "SELECT * FROM fn_top_products_by_revenue(DATE '{}', DATE '{}')".format(*QUARTER)
-    return row_counts({name: spark.sql(probe) for name, probe in probes.items()}, "object_name")
+    first_day, last_day = QUARTER
+    probes = {name: name for name in ("v_product_catalog", "v_customer_stats", "v_category_tree")} | {
+        "fn_category_path": f"{prefix}categories WHERE fn_category_path(category_id) IS NOT NULL",
+        "fn_top_products_by_revenue": f"fn_top_products_by_revenue(DATE '{first_day}', DATE '{last_day}')",
+    }
+    return row_counts({name: spark.sql(f"SELECT * FROM {probe}") for name, probe in probes.items()}, "object_name")

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import Enum
 
+# The values that the enumerated columns allow.
 ORDER_STATUSES = ("new", "confirmed", "processing", "shipped", "delivered", "cancelled", "refunded")
 PAYMENT_METHODS = ("card", "cash", "online_wallet", "bank_transfer")
 PAYMENT_STATUSES = ("pending", "completed", "failed", "refunded")

@@ -39,6 +39,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that it drops joins with it from the plan."""
+    return spark.createDataFrame([], ddl).limit(0)
+
+
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the folders that ``materialize`` made within it, and nothing else.

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tillworks.session import side_by_side, tune
 from tillworks.sources.files import FileSystem
 from tillworks.sources.schema import DECLARED, TABLES
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import no_rows, scratch_folder
 
 
 class SchemaMismatch(ValueError):
@@ -45,7 +45,7 @@ class TableFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
-            return spark.createDataFrame([], self.ddl).limit(0)
+            return no_rows(spark, self.ddl)
         if not self.partitioned_by:
             return spark.read.schema(self.ddl).parquet(*self.folders)
         writes = groupby(sorted(self.folders), dirname)
@@ -88,11 +88,13 @@ class Store:
         return name in self.files
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._files_of(name).read(self.spark)
+        if name not in self:
+            raise KeyError(f"{self.root} has no table {name}")
+        return self.files[name].read(self.spark)
 
     def get(self, name: str, ddl: str | None = None) -> DataFrame:
         """A table, or no rows if nothing has written it yet. Undeclared tables need their ``ddl``."""
-        return self.files.get(name, TableFiles(ddl or DECLARED[name].ddl, [])).read(self.spark)
+        return self[name] if name in self else no_rows(self.spark, ddl or DECLARED[name].ddl)
 
     def shop_tables(self) -> dict[str, DataFrame]:
         """Those of the shop's thirteen tables that the store has, parents first."""
@@ -136,7 +138,7 @@ class Store:
         """Write rows to a new folder. Readers of the store see them once a commit names the files."""
         folder = f"{self.root}/{name}/{uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by)
-        ddl = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        ddl = _ddl_of(rows)
         if not partition_by:
             return TableFiles(ddl, [folder])
         partitions = [entry for entry in self._system.names_in(folder) if entry.startswith(f"{partition_by}=")]
@@ -159,16 +161,16 @@ class Store:
         written = contents | side_by_side(self.spark, lambda name: self.stage(name, contents[name]), unwritten)
         with self._publishing:
             for name in change.append.keys() & self.files.keys():
-                written[name] = TableFiles(self.files[name].ddl, self.files[name].folders + written[name].folders)
+                written[name] = self._extended(self.files[name], written[name])
             files, marks = self.files | written, self.marks | dict(change.marks)
             snapshot = {"tables": {name: asdict(table) for name, table in files.items()}, "marks": marks}
             self._system.create_text(f"{self.root}/_snapshots/{self.version + 1:010d}.json", json.dumps(snapshot))
             self.files, self.marks, self.version = files, marks, self.version + 1
 
-    def _files_of(self, name: str) -> TableFiles:
-        if name not in self.files:
-            raise KeyError(f"{self.root} has no table {name}")
-        return self.files[name]
+    def _extended(self, files: TableFiles, more: TableFiles) -> TableFiles:
+        """Both sets of files as one table. Where their types differ, Spark can read both as the wider one."""
+        both = no_rows(self.spark, files.ddl).unionByName(no_rows(self.spark, more.ddl))
+        return TableFiles(_ddl_of(both), files.folders + more.folders)
 
     def _open(self) -> None:
         snapshots = [name for name in self._system.names_in(f"{self.root}/_snapshots") if name.endswith(".json")]
@@ -186,6 +188,10 @@ class Store:
             }
 
 
+def _ddl_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
 def open_store(spark: SparkSession, source: str | Store) -> Store:
     """The store in a folder. An open store stands for itself, so several jobs can share one snapshot."""
     return source if isinstance(source, Store) else Store(spark, source)

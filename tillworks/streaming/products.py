@@ -1,5 +1,7 @@
 """Streams of product updates and reviews."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,9 +30,11 @@ def stream_price_changes(
     return logged_price_changes(store)
 
 
-def start_product_state(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_product_state(
+    store: Store, updates: DataFrame, every: str | None = None, log_prices: bool = False
+) -> StreamingQuery:
     """Merge edits into ``products``. They may come late, twice and in any order."""
-    return publish_batches(updates, store, "product_state", edit_merge, every=every)
+    return publish_batches(updates, store, "product_state", partial(edit_merge, log_prices=log_prices), every=every)
 
 
 def stream_product_state(
