@@ -7,7 +7,7 @@ import pytest
 from tests.support import rows, settings
 from tillworks.operators import baskets
 from tillworks.operators.components import connected_components
-from tillworks.operators.pairs import Groups
+from tillworks.operators.pairs import SMALL_GROUP_SETTING, Groups
 from tillworks.session import TASK_ROWS_SETTING
 from tillworks.sources.scratch import materialize
 
@@ -45,11 +45,11 @@ def test_top_companions_in_two_giant_baskets_go_to_the_lowest_ids(spark):
     assert rows(picked, "companion_id", "together") == [(1, 2), (2, 2), (40_000, 3), (0, 2), (0, 2), (1, 2)]
 
 
-def test_the_top_pair_need_not_be_among_the_best_sellers(spark, monkeypatch):
-    monkeypatch.setattr(baskets, "BEST_SELLERS", 2)
+def test_the_top_pair_need_not_be_among_the_best_sellers(spark):
     lines = lines_of(spark, [[1], [2]] * 5 + [[1, 2]] * 2 + [[3, 4]] * 3)
     products = spark.range(5).selectExpr("id AS product_id", "string(id) AS name")
-    assert rows(baskets.bought_together(lines, products, limit=1)) == [(3, 4, "3", "4", 3)]
+    with settings(spark, {SMALL_GROUP_SETTING: "2"}):
+        assert rows(baskets.bought_together(lines, products, limit=1)) == [(3, 4, "3", "4", 3)]
 
 
 @pytest.mark.parametrize("task_rows", ["40", "100000"])

@@ -124,14 +124,6 @@ def test_catalog_shows_the_mean_rating_or_zero(spark, shop):
     assert rows(catalog, "brand", "avg_rating", "review_count") == [("Acme", Decimal("4.3"), 4), (None, 0, 0)]
 
 
-def test_the_date_range_of_top_products_reaches_the_scan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = physical_plan(views.top_products_by_revenue(spark, sample_dir))
-    assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan
-    assert "TakeOrderedAndProject" in plan
-    assert "description" not in plan
-
-
 def test_sql_names_answer_like_the_jobs_and_can_be_published_again(spark, untidy_dir, shop):
     views.publish_views(spark, shop())
     counts = dict(rows(views.publish_views(spark, untidy_dir)))

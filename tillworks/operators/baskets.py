@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.components import connected_components
-from tillworks.operators.pairs import Groups, both_ways
+from tillworks.operators.pairs import Groups, both_ways, small_group_size
 from tillworks.operators.rows import stack
 from tillworks.operators.sales import sold_lines
 from tillworks.operators.windows import top_per_group
 from tillworks.sources.scratch import materialize
 
-BEST_SELLERS = 200
-
 
 def _baskets(order_items: DataFrame) -> Groups:
     return Groups.of(order_items.select("order_id", "product_id"))
 
 
+def _lines_of(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    return order_items.join(products, "product_id", "left_semi").select("order_id", "product_id")
+
+
 def _line_counts(order_items: DataFrame) -> DataFrame:
     """Each product's number of lines. It is in no more baskets than that, and nor is any pair with it."""
     return order_items.groupBy("product_id").agg(F.count("*").alias("lines"))
@@ -29,21 +31,24 @@ def _line_counts(order_items: DataFrame) -> DataFrame:
 def bought_together(order_items: DataFrame, products: DataFrame, min_orders: int = 2, limit: int = 15) -> DataFrame:
     """The pairs of products that share the most orders. Ties go to the lower ids.
 
-    The best sellers are paired first. The weakest of their top pairs sets a bar, and if any other
-    product has enough lines to reach it, the count is repeated with all such products.
+    The best sellers are paired first, so few of them that every basket is small. The weakest of
+    their top pairs sets a bar, and if any other product has enough lines to reach it, the count is
+    repeated with all such products.
     """
     sellers = materialize(_line_counts(order_items).join(products, "product_id", "left_semi"))
+    few = small_group_size(order_items.sparkSession)
 
-    def top_pairs(among: DataFrame, at_least: int) -> DataFrame:
-        pairs = _baskets(order_items.join(among, "product_id", "left_semi")).frequent_pairs(at_least, best=limit)
+    def top_pairs(baskets: Groups, at_least: int) -> DataFrame:
+        pairs = baskets.frequent_pairs(at_least, best=limit)
         return materialize(pairs.orderBy(F.desc("together"), "a", "b").limit(limit))
 
-    top = top_pairs(sellers.orderBy(F.desc("lines"), "product_id").limit(BEST_SELLERS), min_orders)
+    best_sellers = sellers.orderBy(F.desc("lines"), "product_id").limit(few)
+    top = top_pairs(Groups.all_small(_lines_of(order_items, best_sellers)), min_orders)
     found, weakest = top.agg(F.count("*"), F.min("together")).first()
     bar = weakest if found == limit else min_orders
     contenders = sellers.where(F.col("lines") >= bar)
-    if contenders.count() > BEST_SELLERS:
-        top = top_pairs(materialize(contenders), bar)
+    if contenders.count() > few:
+        top = top_pairs(Groups.of(_lines_of(order_items, materialize(contenders))), bar)
     return (
         top.join(products.selectExpr("product_id AS a", "name AS product_a"), "a")
         .join(products.selectExpr("product_id AS b", "name AS product_b"), "b")
@@ -93,7 +98,7 @@ def frequent_sets(order_items: DataFrame, min_orders: int = 5, largest: int = 4)
     a larger one, so each level is again a count of pairs, within a basket and a common prefix.
     """
     common = materialize(_line_counts(order_items).where(F.col("lines") >= min_orders))
-    members = order_items.join(common, "product_id", "left_semi").selectExpr("array(order_id)", "array(product_id)")
+    members = _lines_of(order_items, common).selectExpr("array(order_id)", "array(product_id)")
     grown = "array_append(a, element_at(b, -1))"
     levels = []
     for size in range(2, largest + 1):
@@ -120,7 +125,7 @@ def heavy_pairs(order_items: DataFrame, one_in: int = 20_000) -> DataFrame:
     all_pairs = int(sizes.agg(F.expr("coalesce(sum(size * (size - 1)), 0)")).first()[0]) // 2
     bar = all_pairs // one_in + 1
     heavy = materialize(_line_counts(order_items).where(F.col("lines") >= bar))
-    pairs = _baskets(order_items.join(heavy, "product_id", "left_semi")).frequent_pairs(bar)
+    pairs = Groups.of(_lines_of(order_items, heavy)).frequent_pairs(bar)
     return pairs.selectExpr("a AS product_a_id", "b AS product_b_id", "together")
 
 

@@ -11,7 +11,7 @@ Every group still counts in full.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import windows
@@ -23,26 +23,39 @@ DEFAULT_SMALL_GROUP = 256
 PAIR = ["a", "b"]
 
 
+def small_group_size(spark: SparkSession) -> int:
+    """The size of the largest group whose pairs are listed directly."""
+    return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP)))
+
+
 @dataclass(frozen=True)
 class Groups:
     """Sets of items. ``small`` has a sorted array per group, and ``large``, if any, a row per member."""
 
     small: DataFrame
-    large: DataFrame | None
-    small_size: int
+    large: DataFrame | None = None
 
     @classmethod
     def of(cls, members: DataFrame) -> "Groups":
         """From two columns, a group and an item, in which rows may repeat. They are read several times."""
-        small_size = int(members.sparkSession.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP)))
         members = members.toDF("group", "item")
-        oversized = materialize(members.groupBy("group").agg(F.count("*").alias("size")).where(f"size > {small_size}"))
+        sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+        oversized = materialize(sizes.where(F.col("size") > small_group_size(members.sparkSession)))
         large = None
         if not oversized.isEmpty():
             large = materialize(members.join(oversized, "group").distinct())
             members = members.join(oversized, "group", "left_anti")
-        small = members.groupBy("group").agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return cls(materialize(small), large, small_size)
+        return cls(materialize(cls.all_small(members).small), large)
+
+    @classmethod
+    def all_small(cls, members: DataFrame) -> "Groups":
+        """Like ``of``, for a caller who knows that no group has more than ``small_group_size`` distinct items."""
+        items = F.sort_array(F.collect_set("item"))
+        return cls(members.toDF("group", "item").groupBy("group").agg(items.alias("items")))
+
+    @property
+    def _small_size(self) -> int:
+        return small_group_size(self.small.sparkSession)
 
     def count(self) -> int:
         """The number of groups."""
@@ -120,7 +133,7 @@ class Groups:
         partners = prefix if best is None else prefix.join(self._outranked_twins(able, best), "item", "left_anti")
 
         # Each task pairs one tile of a group's items with one other tile.
-        tiles = materialize(prefix.groupBy("group").agg(F.ceil(F.count("*") / self.small_size).alias("tiles")))
+        tiles = materialize(prefix.groupBy("group").agg(F.ceil(F.count("*") / self._small_size).alias("tiles")))
         own, every = "pmod(xxhash64(item), tiles)", "explode(sequence(0, tiles - 1))"
         left = prefix.join(tiles, "group").selectExpr("group", "item AS x", f"{own} AS row", f"{every} AS col")
         right = partners.join(tiles, "group").selectExpr("group", "item AS y", f"{every} AS row", f"{own} AS col")
@@ -133,7 +146,7 @@ class Groups:
     def _outranked_twins(self, members: DataFrame, best: int) -> DataFrame:
         """Items that are in exactly the same large groups as more than ``best`` lower items."""
         twins = (
-            members.where(f"reach <= {self.small_size}")
+            members.where(f"reach <= {self._small_size}")
             .groupBy("item")
             .agg(F.sort_array(F.collect_list("group")).alias("groups"))
         )

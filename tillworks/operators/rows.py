@@ -62,7 +62,7 @@ def in_span_of(history: DataFrame, batch: DataFrame, id_column: str) -> DataFram
 
     Ids grow with time, so the scan can skip most of the history by its Parquet statistics.
     """
-    lowest, highest = (batch.agg(end(id_column)).scalar() for end in (F.min, F.max))
+    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
     return history.where(F.col(id_column).between(lowest, highest))
 
 

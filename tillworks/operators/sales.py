@@ -68,9 +68,8 @@ def product_revenue_share(
 ) -> DataFrame:
     """Each sold product's percentage of its category's revenue, null where that revenue is 0."""
     revenue = _named_revenue(order_items, orders, products, categories)
-    wholes = materialize(revenue.groupBy("category_id").agg(total("revenue").alias("whole")))
     return (
-        revenue.join(wholes, "category_id")
+        windows.over(revenue, by=["category_id"], tiebreak="product_id", whole=windows.group_sum("revenue"))
         .select(*revenue.columns, percent(F.col("revenue"), F.col("whole"), 2).alias("pct_of_category"))
         .orderBy("category", F.desc("revenue"), "product_id")
     )

@@ -75,7 +75,7 @@ def _insert(store: Store, name: str, screened: DataFrame, conflict_key: list[str
     return Change(
         append={
             name: insertable(sound, store.get(name), conflict_key, table.senior_by),
-            f"rejected_{name}": absent_from(faulty, rejected, table.key),
+            f"rejected_{name}": absent_from(faulty, rejected, sorted({*table.key, table.senior_by})),
         }
     )
 
