@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, physical_plan, records, rows, settings
+from tests.support import bag, physical_plan, records, rows
 from tillworks import Store
 from tillworks.plans import reports, views
 
@@ -150,7 +150,7 @@ def test_sql_names_answer_like_the_jobs_and_can_be_published_again(spark, untidy
     assert rows(spark.sql("SELECT fn_category_path(12345)")) == [(None,)]
 
 
-def test_a_resumed_run_redoes_only_the_unfinished_report(spark, untidy_dir, output_dir, monkeypatch):
+def test_a_resumed_run_redoes_only_the_unfinished_reports(spark, untidy_dir, output_dir, monkeypatch):
     def stopping(session, _):
         return session.range(4, numPartitions=4).selectExpr("assert_true(id < 3) IS NULL AS fine")
 
@@ -158,7 +158,7 @@ def test_a_resumed_run_redoes_only_the_unfinished_report(spark, untidy_dir, outp
         patch.setitem(reports.REPORTS, "monthly_growth", stopping)
         reports.run_reports(spark, untidy_dir, output_dir)
     finished = Store(spark, output_dir).files
-    assert set(finished) == set(reports.REPORTS) - {"monthly_growth"}
+    assert set(finished) == set(reports.REPORTS) - {"monthly_growth", "product_revenue_share"}
 
     counts = dict(rows(reports.run_reports(spark, untidy_dir, output_dir)))
     output = Store(spark, output_dir)

@@ -12,7 +12,7 @@ from tillworks import Store
 from tillworks.jobs import definitions
 from tillworks.sources.schema import DECLARED
 from tillworks.streaming import orders, products, revenue
-from tillworks.streaming.feeds import read_feed
+from tillworks.streaming.feeds import BACKFILL_BATCHES, read_feed
 
 
 def deliver(feed_dir, table, batch):
@@ -95,6 +95,16 @@ def test_a_stopped_backfill_of_requests_goes_on(spark, sample_dir, output_dir, m
     assert bag(records(orders.stream_place_orders(spark, sample_dir, output_dir))) == bag(expected)
 
 
+def test_a_live_feed_continues_a_backfill(spark, shop, output_dir, tmp_path):
+    folder = shop(shop_orders=[{"total_amount": 10}] * 49)
+    revenue.stream_daily_revenue(spark, folder, output_dir)
+    assert len(list(Path(output_dir, "daily_revenue").iterdir())) == BACKFILL_BATCHES
+
+    deliver(tmp_path, "shop_orders", [{"order_id": 50, "total_amount": 5}])
+    days = revenue.stream_daily_revenue(spark, folder, output_dir, str(tmp_path))
+    assert rows(days, "orders_count", "revenue") == [(50, 495)]
+
+
 def test_a_lateness_bound_drops_requests_for_closed_windows(spark, tmp_path):
     store = Store(spark)
     for request_id, day in enumerate(["2026-01-20", "2026-01-01"]):

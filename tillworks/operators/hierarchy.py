@@ -96,7 +96,7 @@ def category_paths(walks: DataFrame, ids: DataFrame) -> DataFrame:
 
 def category_subtree(walks: DataFrame, products: DataFrame, slug: str) -> DataFrame:
     """One category and its descendants, indented by level, with the products directly in each."""
-    start = walks.where(F.col("slug") == slug).agg(F.min("category_id")).scalar()
+    start = F.lit(walks.where(F.col("slug") == slug).agg(F.min("category_id")).first()[0]).cast("bigint")
     stocked = products.groupBy("category_id").agg(F.count("*").alias("products_count"))
     tree = F.concat(F.repeat(F.lit(INDENT), F.col("level")), "name")
     return (

@@ -41,7 +41,8 @@ def product_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _named_revenue(order_items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def product_revenue(order_items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each sold product that is known and in a known category, with both names and its revenue."""
     return materialize(
         product_sales(order_items, orders)
         .join(products.selectExpr("product_id", "category_id", "name AS product"), "product_id")
@@ -55,19 +56,13 @@ def _ranked_by_revenue(revenue: DataFrame, within: list[str]) -> DataFrame:
     return ranked.select(*revenue.columns, F.col("place").cast("int").alias("rank_in_category"))
 
 
-def product_rank_in_category(
-    order_items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """Sold products ranked by revenue within their own category. Ties share a rank and leave a gap."""
-    ranked = _ranked_by_revenue(_named_revenue(order_items, orders, products, categories), ["category_id"])
-    return ranked.orderBy("category", "rank_in_category", "product_id")
+def rank_in_category(revenue: DataFrame) -> DataFrame:
+    """``product_revenue`` ranked within each category. Ties share a rank and leave a gap."""
+    return _ranked_by_revenue(revenue, ["category_id"]).orderBy("category", "rank_in_category", "product_id")
 
 
-def product_revenue_share(
-    order_items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """Each sold product's percentage of its category's revenue, null where that revenue is 0."""
-    revenue = _named_revenue(order_items, orders, products, categories)
+def share_of_category(revenue: DataFrame) -> DataFrame:
+    """``product_revenue`` as a percentage of the category's, null where that is 0."""
     return (
         windows.over(revenue, by=["category_id"], tiebreak="product_id", whole=windows.group_sum("revenue"))
         .select(*revenue.columns, percent(F.col("revenue"), F.col("whole"), 2).alias("pct_of_category"))

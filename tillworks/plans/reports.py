@@ -13,12 +13,13 @@ from tillworks.session import side_by_side
 from tillworks.sources.store import Change, Store, open_store
 
 
+def _product_revenue(store: Store) -> DataFrame:
+    return sales.product_revenue(store["order_items"], store["shop_orders"], store["products"], store["categories"])
+
+
 def product_rank_in_category(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     """Rank products by revenue within their own category."""
-    store = open_store(spark, data_dir)
-    return sales.product_rank_in_category(
-        store["order_items"], store["shop_orders"], store["products"], store["categories"]
-    )
+    return sales.rank_in_category(_product_revenue(open_store(spark, data_dir)))
 
 
 def revenue_moving_average(spark: SparkSession, data_dir: str | Store, days: int = 7) -> DataFrame:
@@ -58,10 +59,7 @@ def rfm_segments(spark: SparkSession, data_dir: str | Store, as_of: date = AS_OF
 
 def product_revenue_share(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     """What part of its category's revenue each product brings in."""
-    store = open_store(spark, data_dir)
-    return sales.product_revenue_share(
-        store["order_items"], store["shop_orders"], store["products"], store["categories"]
-    )
+    return sales.share_of_category(_product_revenue(open_store(spark, data_dir)))
 
 
 def never_purchased(spark: SparkSession, data_dir: str | Store) -> DataFrame:
@@ -91,6 +89,9 @@ REPORTS = {
     )
 }
 
+# The shares start from the same revenue as the ranks. Reading it from there saves a pass over all lines.
+RANKS, SHARES = product_rank_in_category.__name__, product_revenue_share.__name__
+
 
 def run_reports(
     spark: SparkSession,
@@ -111,8 +112,17 @@ def run_reports(
     inputs = sorted((name, files.folders) for name, files in source.files.items() if name not in REPORTS)
     edition = sha256(f"{as_of} {inputs}".encode()).hexdigest()
 
-    def publish(name: str) -> None:
-        output.commit(Change(replace={name: reports[name](spark, source)}, marks={name: edition}))
+    def is_done(name: str) -> bool:
+        return output.marks.get(name) == edition
 
-    side_by_side(spark, publish, {name for name in names if output.marks.get(name) != edition})
+    def publish(name: str) -> None:
+        if name == SHARES and is_done(RANKS):
+            rows = sales.share_of_category(output[RANKS].drop("rank_in_category"))
+        else:
+            rows = reports[name](spark, source)
+        output.commit(Change(replace={name: rows}, marks={name: edition}))
+
+    missing = {name for name in names if not is_done(name)}
+    for wave in (missing - {SHARES}, missing & {SHARES}):
+        side_by_side(spark, publish, sorted(wave))
     return row_counts({name: output[name] for name in names}, "report")

@@ -16,6 +16,14 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These can be set only before a session starts.
+START_SETTINGS = {
+    # One batch of a stream needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 TASK_ROWS_SETTING = "spark.tillworks.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
@@ -24,7 +32,7 @@ CONCURRENT_ACTIONS = 6
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session ready for the jobs. Without a master, that of ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("tillworks").config(map=settings or {})
+    builder = SparkSession.builder.appName("tillworks").config(map=START_SETTINGS | (settings or {}))
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

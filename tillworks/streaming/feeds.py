@@ -16,8 +16,9 @@ BACKFILL_BATCHES = 3
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, as a stream in the table's declared schema."""
-    reader = spark.readStream.schema(DECLARED[table].ddl)
+    """The Parquet files that arrive in or below a folder, oldest first, in the table's declared schema."""
+    # This option also lets a query go on in another folder, as it does after a backfill.
+    reader = spark.readStream.schema(DECLARED[table].ddl).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
