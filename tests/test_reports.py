@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import bag, physical_plan, records, rows
 from tillworks import Store
-from tillworks.plans import reports, views
+from tillworks.plans import insights, reports, views
 
 
 def money(*values):
@@ -124,6 +124,13 @@ def test_catalog_shows_the_mean_rating_or_zero(spark, shop):
     assert rows(catalog, "brand", "avg_rating", "review_count") == [("Acme", Decimal("4.3"), 4), (None, 0, 0)]
 
 
+def test_the_longest_gap_is_zero_within_one_day_and_null_for_one_order(spark, shop):
+    orders = [(1, "2025-01-01"), (2, "2025-01-01"), (2, "2025-01-01 23:00"), (3, "2025-01-01 23:00"), (3, "2025-01-02")]
+    folder = shop(customers=[{}] * 4, shop_orders=[{"customer_id": buyer, "created_at": day} for buyer, day in orders])
+    profiles = insights.customer_profile(spark, folder).orderBy("customer_id")
+    assert rows(profiles, "orders_count", "longest_gap_days") == [(1, None), (2, 0), (2, 1), (0, None)]
+
+
 def test_sql_names_answer_like_the_jobs_and_can_be_published_again(spark, untidy_dir, shop):
     views.publish_views(spark, shop())
     counts = dict(rows(views.publish_views(spark, untidy_dir)))

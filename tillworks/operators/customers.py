@@ -111,7 +111,7 @@ def customer_profile(
         .agg(
             F.sum("orders").alias("orders_count"),
             total("spent").alias("total_spent"),
-            F.max("gap").alias("longest_gap_days"),
+            F.expr("if(sum(orders) > 1, coalesce(max(gap), 0), NULL) AS longest_gap_days"),
         )
     )
     favourite = windows.top_per_group(spend_by_category, ["customer_id"], [F.desc("spent"), "category_id"], 1)

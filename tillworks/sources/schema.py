@@ -187,6 +187,7 @@ PRODUCT_IMAGES = Table(
     foreign_keys=(ForeignKey("product_id", "products", OnDelete.CASCADE),),
 )
 
+# A change is logged under the id of the product update that made it.
 PRICE_HISTORY = Table(
     "price_history",
     (
