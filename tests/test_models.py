@@ -85,9 +85,9 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
     assert distances[np.arange(len(own)), own].sum() <= 0.4 * (points**2).sum()
 
 
-@pytest.mark.parametrize("different", [1, 3, 5])
-def test_few_different_customers_get_a_cluster_each(spark, shop, different):
-    spends = [1] * 200 + list(range(1, different + 1))
+@pytest.mark.parametrize(("different", "alike"), [(1, 0), (1, 200), (2, 0), (3, 200), (5, 0), (5, 200)])
+def test_few_different_customers_get_a_cluster_each(spark, shop, different, alike):
+    spends = [1] * alike + list(range(1, different + 1))
     folder = shop(shop_orders=[{"customer_id": buyer, "total_amount": spend} for buyer, spend in enumerate(spends)])
     found = set(rows(predictions.cluster_customers(spark, folder), "monetary", "cluster"))
     assert sorted(cluster for _, cluster in found) == list(range(1, different + 1))

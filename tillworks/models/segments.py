@@ -26,7 +26,8 @@ def cluster_customers(orders: DataFrame, as_of: date, clusters: int = 5, seed: i
         return values.withColumn("cluster", F.lit(1))
     points = values.withColumn("point", _standardised(values))
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    fitted = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+    # The block solver fails when it starts with fewer different centres than clusters.
+    fitted = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(vectors)
     centres = _all_in_use(points, sorted(centre.tolist() for centre in fitted.clusterCenters()), clusters)
     return points.select(*values.columns, _nearest(centres)["cluster"].alias("cluster"))
 
