@@ -105,6 +105,16 @@ def test_a_live_feed_continues_a_backfill(spark, shop, output_dir, tmp_path):
     assert rows(days, "orders_count", "revenue") == [(50, 495)]
 
 
+def test_two_streams_that_change_the_products_lose_nothing(spark, shop, tmp_path):
+    store = Store(spark, shop(customers=[{}], products=[{"stock_qty": 5}, {"price": 1}])).branch()
+    deliver(tmp_path, "order_requests", [{"customer_id": 1, "product_ids": [1], "quantities": [2]}])
+    deliver(tmp_path, "product_updates", [{"product_id": 2, "new_price": 9}])
+    starts = {"order_requests": orders.start_placing_orders, "product_updates": products.start_product_state}
+    for running in [start(store, read_feed(spark, table, str(tmp_path / table))) for table, start in starts.items()]:
+        running.awaitTermination()
+    assert sorted(rows(store["products"], "product_id", "price", "stock_qty")) == [(1, 1, 3), (2, 9, 0)]
+
+
 def test_a_lateness_bound_drops_requests_for_closed_windows(spark, tmp_path):
     store = Store(spark)
     for request_id, day in enumerate(["2026-01-20", "2026-01-01"]):

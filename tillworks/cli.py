@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
@@ -48,6 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
     spark = build_session()
     with discarding_intermediates(spark):
         result = job(spark, **options)

@@ -4,15 +4,16 @@ A request claims amounts from several pools, such as a product's stock or a code
 it gets all of them or none. What a refused request leaves goes to later ones, so a running sum alone
 would refuse too many. The outcome of serving one by one is found in passes instead:
 
-* A request is granted if it fits even should every undecided one before it be granted.
+* A request is granted if it would fit even with every undecided one before it granted.
 * A request is refused if it does not fit in what the granted ones leave.
 * A pool that can satisfy all who still wait for it stops mattering.
 
 Most claims are settled by the first pass or two. What stays is requests that each hinge on the one
-before, which no parallel step can speed up. A single task serves the earliest of those, never more
-than ``task_rows`` at a time, and the passes resume with the rest.
+before, which no parallel step can speed up. A single task serves the earliest of those, about
+``task_rows`` claims at a time, and the passes resume with the rest.
 """
 
+import logging
 from collections import Counter
 from itertools import groupby
 from operator import itemgetter
@@ -26,6 +27,8 @@ from tillworks.operators.rows import flag_known, stack
 from tillworks.session import task_rows
 from tillworks.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # A pass that leaves more than this share of its claims undecided has stalled.
 STALLED_SHARE = 0.75
 
@@ -66,6 +69,7 @@ def _refused(waiting: DataFrame) -> DataFrame:
         refused += [judged.where("NOT granted").select("request_id"), rest.where("hopeless").select("request_id")]
         waiting = rest.where("NOT hopeless").drop("hopeless")
         before, remaining = remaining, waiting.count()
+        log.info("%d of %d claims are still undecided", remaining, before)
         stalled = not stalled and remaining > STALLED_SHARE * before
     if remaining:
         refused.append(_serve_in_one_task(waiting).where("NOT granted").select("request_id"))

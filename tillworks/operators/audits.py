@@ -1,17 +1,15 @@
 """Finding the rows that break the declared rules. Each audit takes tables by name."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_date
 from tillworks.functions.text import joined_key
-from tillworks.operators.rows import flag_known, stack
+from tillworks.operators.rows import Tables, flag_known, stack
 from tillworks.sources.schema import SHOP_ORDERS, TABLES, Table
 
-Tables = Mapping[str, DataFrame]
-
 # SQL conditions that are true for a faulty row, by the name of the column or rule concerned.
 Faults = dict[str, str]
 
@@ -26,19 +24,23 @@ INCONSISTENCIES = {
 
 
 def missing_values(table: Table) -> Faults:
+    """A null in a required column."""
     return {column.name: f"{column.name} IS NULL" for column in table.fields if column.required}
 
 
 def overlong_texts(table: Table) -> Faults:
+    """More code points than the column allows."""
     limited = [column for column in table.fields if column.max_length]
     return {column.name: f"char_length({column.name}) > {column.max_length}" for column in limited}
 
 
 def broken_checks(table: Table) -> Faults:
+    """A value rule that is false."""
     return {rule: f"NOT ({condition})" for rule, condition in table.checks.items()}
 
 
 def misfits(table: Table) -> Faults:
+    """A value that cannot be cast to its column's type."""
     return {
         column.name: f"{column.name} IS NOT NULL AND try_cast({column.name} AS {column.type}) IS NULL"
         for column in table.fields
@@ -46,6 +48,7 @@ def misfits(table: Table) -> Faults:
 
 
 def any_of(faults: Faults) -> Column:
+    """Whether a row has at least one of the faults."""
     return F.expr(" OR ".join(f"({fault})" for fault in faults.values()) or "false")
 
 

@@ -4,6 +4,8 @@ A basket is the set of distinct products on one order's lines, whatever the orde
 lines' quantities. No report here skips or shortens large baskets; see ``pairs`` for how.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def product_companions(order_items: DataFrame, min_orders: int = 2, limit: int =
 def copurchase_groups(order_items: DataFrame, min_orders: int = 2, one_in: int = 10) -> DataFrame:
     """Products connected by chains of strong links, named after the lowest id in each group.
 
-    Two products are linked if they share ``min_orders`` baskets and ``one_in`` so many of each one's.
+    Two products are linked if they share ``min_orders`` baskets and at least ``1 / one_in`` of each one's.
     """
     links = materialize(_baskets(order_items).frequent_pairs(min_orders, one_in).select("a", "b"))
     degrees = both_ways(links).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
@@ -116,7 +118,7 @@ def frequent_sets(order_items: DataFrame, min_orders: int = 5, largest: int = 4)
 
 
 def heavy_pairs(order_items: DataFrame, one_in: int = 20_000) -> DataFrame:
-    """The pairs that make up more than ``one_in`` so many of all pairs in all baskets.
+    """The pairs that make up more than ``1 / one_in`` of all pairs in all baskets.
 
     The number of all pairs follows from the basket sizes, and only products that are themselves over
     the bar are paired. The long tail is never counted, and the counts that are returned are exact.
@@ -130,12 +132,13 @@ def heavy_pairs(order_items: DataFrame, one_in: int = 20_000) -> DataFrame:
 
 
 def similar_products(order_items: DataFrame, orders: DataFrame, min_buyers: int = 5, one_in: int = 5) -> DataFrame:
-    """Products of which at least ``one_in`` so many buyers of either bought both (Jaccard similarity).
+    """Pairs of products whose sets of buyers have a Jaccard similarity of at least ``1 / one_in``.
 
     The search is exact: it misses no pair of products that have ``min_buyers`` buyers each.
     """
     purchases = sold_lines(order_items, orders, "customer_id").select("customer_id", "product_id").distinct()
-    fewest_shared = -(-2 * min_buyers // (one_in + 1))
+    # This is what the two smallest sets need to share: shared / (2 * min_buyers - shared) >= 1 / one_in.
+    fewest_shared = ceil(2 * min_buyers / (one_in + 1))
     return (
         Groups.of(materialize(purchases))
         .frequent_pairs(fewest_shared, one_in)

@@ -3,6 +3,7 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+import logging
 from itertools import count
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tillworks.session import task_rows
 from tillworks.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids: each ``node`` that is linked to another, with its component.
@@ -29,6 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves.append(leaders)
         edges = materialize(_between_leaders(edges, leaders))
         remaining = edges.count()
+        log.info("%d links are left after pass %d", remaining, step + 1)
         if remaining <= task_rows(links.sparkSession):
             break
     if remaining:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import joined_key
-from tillworks.operators.audits import Tables
-from tillworks.operators.rows import flag_known, stack
-from tillworks.sources.schema import TABLES, OnDelete, Table
+from tillworks.operators.rows import Tables, flag_known, stack
+from tillworks.sources.schema import TABLES, ForeignKey, OnDelete, Table
 from tillworks.sources.scratch import materialize, no_rows
 
 BLOCKERS_DDL = "table_name string, row_id bigint, child_table string, child_rows bigint"
@@ -30,6 +29,10 @@ class Deletion:
     log: DataFrame
 
 
+def _links_to(parents: Tables, table: Table, on_delete: OnDelete) -> list[ForeignKey]:
+    return [link for link in table.foreign_keys if link.on_delete is on_delete and link.parent in parents]
+
+
 def _blockers(tables: Tables, doomed: Tables) -> list[DataFrame]:
     return [
         rows.groupBy(F.col(link.column).alias("row_id"))
@@ -37,8 +40,7 @@ def _blockers(tables: Tables, doomed: Tables) -> list[DataFrame]:
         .join(doomed[link.parent].selectExpr(f"{TABLES[link.parent].id} AS row_id"), "row_id", "left_semi")
         .selectExpr(f"'{link.parent}' AS table_name", "row_id", f"'{child}' AS child_table", "count AS child_rows")
         for child, rows in tables.items()
-        for link in TABLES[child].foreign_keys
-        if link.on_delete is OnDelete.RESTRICT and link.parent in doomed
+        for link in _links_to(doomed, TABLES[child], OnDelete.RESTRICT)
     ]
 
 
@@ -61,25 +63,25 @@ def delete_rows(tables: Tables, doomed: Tables) -> Deletion:
     broken are left as they are.
     """
     named = {name: materialize(rows.select(*TABLES[name].key).distinct()) for name, rows in doomed.items()}
-    gone: dict[str, DataFrame] = {}
-    changed, log = {}, []
-    for table in (table for table in TABLES.values() if table.name in tables):
+    parents_first = [table for table in TABLES.values() if table.name in tables]
+    pointed_at = {link.parent for table in parents_first for link in table.foreign_keys}
+    gone, changed, log = {}, {}, []
+    for table in parents_first:
         rows = tables[table.name]
         marked = _mark_deleted(rows, table, named.get(table.name), gone)
         if marked is not None:
             deleted = marked.where("is_doomed")
-            if any(link.parent == table.name for name in tables for link in TABLES[name].foreign_keys):
+            if table.name in pointed_at:
                 deleted = materialize(deleted.select(table.id, "followed"))
                 gone[table.name] = deleted.select(table.id)
             log.append(_logged(deleted, table, "deleted", F.col("followed")))
-            changed[table.name] = marked.where("NOT is_doomed").select(*rows.columns)
+            rows = changed[table.name] = marked.where("NOT is_doomed").select(*rows.columns)
 
-        for link in table.foreign_keys:
-            if link.on_delete is OnDelete.SET_NULL and link.parent in gone:
-                flagged = flag_known(changed.get(table.name, rows), link.column, gone[link.parent], "is_cleared")
-                log.append(_logged(flagged.where("is_cleared"), table, "set_null", F.col(link.column)))
-                cleared = flagged.withColumn(link.column, F.expr(f"if(is_cleared, NULL, {link.column})"))
-                changed[table.name] = cleared.drop("is_cleared")
+        for link in _links_to(gone, table, OnDelete.SET_NULL):
+            flagged = flag_known(rows, link.column, gone[link.parent], "is_cleared")
+            log.append(_logged(flagged.where("is_cleared"), table, "set_null", F.col(link.column)))
+            cleared = flagged.withColumn(link.column, F.expr(f"if(is_cleared, NULL, {link.column})"))
+            rows = changed[table.name] = cleared.drop("is_cleared")
 
     if blocker := delete_blockers(tables, gone).first():
         parent, row_id, child, count = blocker
@@ -89,7 +91,7 @@ def delete_rows(tables: Tables, doomed: Tables) -> Deletion:
 
 def _mark_deleted(rows: DataFrame, table: Table, named: DataFrame | None, gone: Tables) -> DataFrame | None:
     """The rows with ``is_doomed`` and the id of the deleted parent they ``followed``, or None if none can be."""
-    cascades = [link for link in table.foreign_keys if link.on_delete is OnDelete.CASCADE and link.parent in gone]
+    cascades = _links_to(gone, table, OnDelete.CASCADE)
     if named is None and not cascades:
         return None
     marked = rows.withColumn("followed", F.lit(None).cast("bigint"))

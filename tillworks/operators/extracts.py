@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import utc_month
 from tillworks.functions.draws import Draws
 from tillworks.functions.money import AMOUNT, line_revenue, or_zero
-from tillworks.operators.audits import Tables
 from tillworks.operators.hierarchy import ancestry, category_tree
+from tillworks.operators.rows import Tables
 from tillworks.operators.sales import counted
 from tillworks.sources.scratch import materialize
 

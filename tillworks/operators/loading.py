@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import first_label
-from tillworks.operators.audits import Tables, any_of, broken_checks, missing_values, overlong_texts, repeated_values
+from tillworks.operators.audits import any_of, broken_checks, missing_values, overlong_texts, repeated_values
 from tillworks.operators.hierarchy import ancestry
-from tillworks.operators.rows import flag_known, stack
+from tillworks.operators.rows import Tables, flag_known, stack
 from tillworks.operators.wishlists import dated_wishes
 from tillworks.session import shuffle_partitions, task_rows
 from tillworks.sources.schema import CATEGORIES, TABLES, WISHLISTS, Table

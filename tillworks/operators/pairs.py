@@ -70,11 +70,11 @@ class Groups:
         return materialize(items.groupBy("item").agg(F.count("*").alias("support")))
 
     def frequent_pairs(self, at_least: int, one_in: int | None = None, best: int | None = None) -> DataFrame:
-        """The items ``a < b`` that are ``together`` in ``at_least`` so many groups.
+        """Pairs of items ``a < b`` with ``together``, the number of groups they share, if that is ``at_least``.
 
-        With ``one_in``, they must also share one in so many of the groups of each. A caller who
-        keeps only the ``best`` few pairs, overall or per item, with ties going to lower items, can
-        say so, and is then spared pairs that are certain to lose such a tie.
+        With ``one_in=10``, they must also share a tenth of the groups of each, and get their supports.
+        Pass ``best=5`` if only the top five pairs are kept, overall or per item, with ties going to
+        lower items. Pairs that are certain to lose such a tie may then be left out.
         """
         pairs = self._pairs_in_small().groupBy(*PAIR).agg(F.count("*").alias("together"))
         if self.large is not None:
@@ -110,27 +110,27 @@ class Groups:
             items = materialize(items.join(self.supports, "item").select("item", "reach", share.alias("need")))
         ceiling = "together + least(coalesce(reach_a, 0), coalesce(reach_b, 0))"
         hopeful = _join_both(counted, items, "left").where(f"{ceiling} >= greatest({at_least}, need_a, need_b)")
-        candidates = materialize(
-            hopeful.select(*PAIR, "together")
-            .unionByName(self._large_only_candidates(items, best).withColumn("together", F.lit(0)))
-            .groupBy(*PAIR)
-            .agg(F.max("together").alias("together"))
-        )
-        found = self._found_in_large(candidates).select(*PAIR, F.lit(1).alias("together"))
-        return candidates.unionByName(found).groupBy(*PAIR).agg(F.sum("together").alias("together"))
+        candidates = hopeful.select(*PAIR, "together")
+
+        able = items.where("reach >= need")
+        if not able.isEmpty():
+            further = self._large_only_candidates(able, best).withColumn("together", F.lit(0))
+            candidates = _added_up(candidates, further)
+        candidates = materialize(candidates)
+        return _added_up(candidates, self._found_in_large(candidates).select(*PAIR, F.lit(1).alias("together")))
 
     def _large_only_candidates(self, items: DataFrame, best: int | None) -> DataFrame:
-        """Pairs that could reach their threshold without sharing any small group."""
-        able = materialize(self.large.join(items.where("reach >= need"), "item"))
+        """Pairs of the items that could reach their ``need`` without sharing any small group."""
+        members = materialize(self.large.join(items, "item"))
         ranked = windows.over(
-            able.withColumn("group_hash", F.xxhash64("group")),
+            members.withColumn("group_hash", F.xxhash64("group")),
             by=["item"],
             order=[-F.col("size")],
             tiebreak="group_hash",
             place=windows.row_number(),
         )
         prefix = materialize(ranked.where("place >= need").select("group", "item"))
-        partners = prefix if best is None else prefix.join(self._outranked_twins(able, best), "item", "left_anti")
+        partners = prefix if best is None else prefix.join(self._outranked_twins(members, best), "item", "left_anti")
 
         # Each task pairs one tile of a group's items with one other tile.
         tiles = materialize(prefix.groupBy("group").agg(F.ceil(F.count("*") / self._small_size).alias("tiles")))
@@ -164,6 +164,10 @@ class Groups:
         )
 
 
+def _added_up(counts: DataFrame, more: DataFrame) -> DataFrame:
+    return counts.unionByName(more).groupBy(*PAIR).agg(F.sum("together").alias("together"))
+
+
 def _join_both(pairs: DataFrame, items: DataFrame, how: str) -> DataFrame:
     """Add the columns of a table of items for both sides of a pair, as ``name_a`` and ``name_b``."""
     for side in PAIR:

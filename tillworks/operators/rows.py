@@ -11,13 +11,15 @@ from tillworks.operators import windows
 from tillworks.sources.schema import LOAD_TIME, Field, Table
 from tillworks.sources.scratch import materialize
 
+Tables = Mapping[str, DataFrame]
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, parts)
 
 
-def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def row_counts(tables: Tables, label: str) -> DataFrame:
     """Each table's name, in the column ``label``, and its ``row_count``."""
     return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in tables.items())
 

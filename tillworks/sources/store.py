@@ -8,17 +8,18 @@ table::
     <root>/_snapshots/0000000001.json
 
 Readers follow the newest such list, so a job that stops half way has changed nothing, and appending
-to a table does not copy it. A store has one writer at a time.
+to a table does not copy it. Only one ``Store`` object may write to a folder at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping
+import logging
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 from itertools import groupby
 from posixpath import dirname
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from tillworks.sources.files import FileSystem
 from tillworks.sources.schema import DECLARED, TABLES
 from tillworks.sources.scratch import no_rows, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class SchemaMismatch(ValueError):
     """A table's files lack a declared column or hold it in another type."""
@@ -80,7 +83,7 @@ class Store:
         self.version = 0
         self.marks: dict[str, object] = {}
         self.files: dict[str, TableFiles] = {}
-        self._publishing = Lock()
+        self._writing = RLock()
         self._scanned_ids: dict[str, tuple[set[str], int | None]] = {}
         self._open()
 
@@ -159,13 +162,19 @@ class Store:
         contents = {**change.replace, **change.append}
         unwritten = [name for name, rows in contents.items() if isinstance(rows, DataFrame)]
         written = contents | side_by_side(self.spark, lambda name: self.stage(name, contents[name]), unwritten)
-        with self._publishing:
+        with self._writing:
             for name in change.append.keys() & self.files.keys():
                 written[name] = self._extended(self.files[name], written[name])
             files, marks = self.files | written, self.marks | dict(change.marks)
             snapshot = {"tables": {name: asdict(table) for name, table in files.items()}, "marks": marks}
             self._system.create_text(f"{self.root}/_snapshots/{self.version + 1:010d}.json", json.dumps(snapshot))
             self.files, self.marks, self.version = files, marks, self.version + 1
+            log.info("Published version %d of %s, changing %s", self.version, self.root, sorted(written))
+
+    def update(self, change_for: Callable[["Store"], Change]) -> None:
+        """Work out a change and commit it, with no commit from another thread in between."""
+        with self._writing:
+            self.commit(change_for(self))
 
     def _extended(self, files: TableFiles, more: TableFiles) -> TableFiles:
         """Both sets of files as one table. Where their types differ, Spark can read both as the wider one."""

@@ -1,5 +1,6 @@
 """Feeding streams from folders of Parquet files, and publishing their batches to a store."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -12,6 +13,8 @@ from tillworks.sources.schema import DECLARED
 from tillworks.sources.scratch import discarding_intermediates, materialize, scratch_folder
 from tillworks.sources.store import Change, Store
 
+log = logging.getLogger(__name__)
+
 BACKFILL_BATCHES = 3
 
 
@@ -34,18 +37,22 @@ def publish_batches(
 
     The batch's number is part of its commit, so a batch that Spark replays after a stop is recognised
     and skipped. The query triggers ``every`` so often, such as "1 minute", or else stops when it has
-    caught up.
+    caught up. Queries that share the ``store`` object take turns, so they may change the same table.
     """
     checkpoint = f"{store.root}/_streams/{name}"
 
+    def marked(change: Change, number: int) -> Change:
+        return replace(change, marks={**change.marks, checkpoint: number})
+
     def publish(batch: DataFrame, number: int) -> None:
         with discarding_intermediates(store.spark):
             # Even a replayed batch is read in full, as Spark saves operator state only then. It is read
             # back in the store's session, because that of a stateful query has adaptive execution off.
             rows = materialize(batch, store.spark)
             if number > store.marks.get(checkpoint, -1):
-                change = change_for(store, rows)
-                store.commit(replace(change, marks={**change.marks, checkpoint: number}))
+                store.update(lambda current: marked(change_for(current, rows), number))
+            else:
+                log.info("Batch %d of %s is already published", number, name)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -68,7 +75,8 @@ def catch_up(
         start(store, *(read_feed(store.spark, table, f"{root}/{table}{files}") for table in tables)).awaitTermination()
 
     if feed_dir:
-        return run(feed_dir)
+        run(feed_dir)
+        return
 
     mark = f"{store.root}/{start.__name__}"
     if mark not in store.marks:
