@@ -64,7 +64,7 @@ def delete_rows(tables: Tables, doomed: Tables) -> Deletion:
     """
     named = {name: materialize(rows.select(*TABLES[name].key).distinct()) for name, rows in doomed.items()}
     parents_first = [table for table in TABLES.values() if table.name in tables]
-    pointed_at = {link.parent for table in parents_first for link in table.foreign_keys}
+    pointed_at = {parent for table in parents_first for parent in table.parents}
     gone, changed, log = {}, {}, []
     for table in parents_first:
         rows = tables[table.name]

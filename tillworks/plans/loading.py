@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import before
 from tillworks.operators import reviews, wishlists
 from tillworks.operators.loading import LOADED, judge_rows
-from tillworks.operators.rows import absent_from, insertable, row_counts, stack
+from tillworks.operators.rows import Tables, absent_from, insertable, row_counts, stack
 from tillworks.operators.synthetic import ShopSize, SyntheticShop
 from tillworks.plans import AS_OF, LOADED_AT, SEED
 from tillworks.session import side_by_side
@@ -18,6 +18,26 @@ from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, TableFiles, open_store
 
 
+def full_load(store: Store, extracts: Tables, load_time: datetime) -> Change:
+    """Replace each table with the sound rows of its extract, and its quarantine with the others."""
+    staged: dict[str, TableFiles] = {}
+
+    def stage(name: str) -> None:
+        table = TABLES[name]
+        parents = {parent: staged[parent].read(store.spark) for parent in table.parents - {name}}
+        # One write, split by outcome, yields both tables. It has to sort anyway, and the order of ids,
+        # which is close to that of time, lets later scans skip row groups.
+        judged = judge_rows(extracts[name], table, parents, load_time).sortWithinPartitions("outcome", *table.key)
+        files = store.stage(name, judged, partition_by="outcome")
+        folders = files.partitions()
+        staged[name] = TableFiles(table.ddl, [folders.pop(LOADED)] if LOADED in folders else [])
+        staged[f"{name}_quarantine"] = TableFiles(files.ddl, list(folders.values()), "outcome")
+
+    for tier in TIERS:
+        side_by_side(store.spark, stage, [table.name for table in tier if table.name in extracts])
+    return Change(replace=staged)
+
+
 def load_store(
     spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, load_time: datetime = LOADED_AT
 ) -> DataFrame:
@@ -28,28 +48,18 @@ def load_store(
     """
     raw, store = open_store(spark, data_dir), Store(spark, output_dir)
     extracts = side_by_side(spark, raw.checked, [name for name in TABLES if name in raw or name not in DERIVED])
-    written: dict[str, TableFiles] = {}
-
-    def load(name: str) -> DataFrame:
-        table = TABLES[name]
-        parents = {link.parent: written[link.parent].read(spark) for link in table.foreign_keys if link.parent != name}
-        # One write, split by outcome, yields both the loaded table and its quarantine.
-        judged = store.stage(name, judge_rows(extracts[name], table, parents, load_time), partition_by="outcome")
-        folders = judged.partitions()
-        written[name] = TableFiles(table.ddl, [folders.pop(LOADED)] if LOADED in folders else [])
-        written[f"{name}_quarantine"] = TableFiles(judged.ddl, list(folders.values()), "outcome")
-        return judged.read(spark).select(F.lit(name).alias("table_name"), "outcome")
-
-    outcomes = []
-    for tier in TIERS:
-        outcomes += side_by_side(spark, load, [table.name for table in tier if table.name in extracts]).values()
-    store.commit(Change(replace=written))
+    store.update(full_load, extracts, load_time)
+    outcomes = (
+        part.select(F.lit(name).alias("table_name"), "outcome")
+        for name in extracts
+        for part in (store[name].withColumn("outcome", F.lit(LOADED)), store[f"{name}_quarantine"])
+    )
     return stack(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
 def seed_store(store: Store, size: ShopSize = ShopSize(), seed: int = SEED, as_of: date = AS_OF) -> None:
     """Replace all thirteen tables with those of a made-up shop."""
-    store.commit(Change(replace=SyntheticShop(store.spark, size, seed, as_of).tables()))
+    store.update(lambda _: Change(replace=SyntheticShop(store.spark, size, seed, as_of).tables()))
 
 
 def generate_store(
@@ -102,7 +112,7 @@ def insert_reviews(
     source = open_store(spark, data_dir)
     store, submitted = source.branch(output_dir, without=["reviews"]), source["reviews"]
     for batch in (before("created_at", cut), ~before("created_at", cut)):
-        store.commit(review_insert(store, submitted.where(batch)))
+        store.update(review_insert, submitted.where(batch))
     return reviews.review_outcomes(submitted, store["reviews"], store["rejected_reviews"])
 
 
@@ -112,5 +122,5 @@ def insert_wishlists(
     """Build a wishlist table with one row per customer and product from the saved rows, and return it."""
     source = open_store(spark, data_dir)
     store = source.branch(output_dir, without=["wishlists"])
-    store.commit(wishlist_insert(store, source["wishlists"], load_time))
+    store.update(wishlist_insert, source["wishlists"], load_time)
     return store["wishlists"]

@@ -110,35 +110,38 @@ def place_orders(
         incoming = spark.read.schema(ORDER_REQUESTS.ddl).parquet(requests_path)
     else:
         incoming = store["order_requests"]
-    store.commit(order_placement(store, incoming))
+    store.update(order_placement, incoming)
     return store["request_outcomes"]
 
 
 def place_orders_with_restocks(spark: SparkSession, data_dir: str | Store, output_dir: str | None = None) -> DataFrame:
     """Place orders at the prices, stock and availability that the product updates set at the time."""
     store = open_store(spark, data_dir).branch(output_dir)
-    store.commit(order_placement(store, store["order_requests"], store["product_updates"]))
+    store.update(order_placement, store["order_requests"], store["product_updates"])
     return store["request_outcomes"].drop("order_id")
 
 
-def settle_orders(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, seed: int = SEED
-) -> DataFrame:
-    """Total, discount and bill every order that has no payment yet, and list all orders settled so."""
-    store = open_store(spark, data_dir).branch(output_dir)
+def order_settlement(store: Store, seed: int) -> Change:
+    """Total, discount and bill the orders that have no payment yet."""
     orders, billed = store["shop_orders"], store.get("payments")
     unbilled = absent_from(orders, billed, ["order_id"])
     settled = materialize(settlement.settle(unbilled, store["order_items"], store["promo_codes"]))
     totalled = narrowed(settled.drop("gross_amount"), "total_amount", "decimal(12,2)")
-    store.commit(
-        Change(
-            replace={"shop_orders": orders.join(billed, "order_id", "left_semi").unionByName(totalled)},
-            append={
-                "payments": settlement.payments_for(totalled, seed),
-                "settled_orders": settled.select("order_id", "gross_amount", "total_amount"),
-            },
-        )
+    return Change(
+        replace={"shop_orders": orders.join(billed, "order_id", "left_semi").unionByName(totalled)},
+        append={
+            "payments": settlement.payments_for(totalled, seed),
+            "settled_orders": settled.select("order_id", "gross_amount", "total_amount"),
+        },
     )
+
+
+def settle_orders(
+    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Total, discount and bill every order that has no payment yet, and list all orders settled so."""
+    store = open_store(spark, data_dir).branch(output_dir)
+    store.update(order_settlement, seed)
     payments = store["payments"].selectExpr("order_id", "payment_id", "status AS payment_status", "method", "paid_at")
     return store["settled_orders"].join(payments, "order_id")
 

@@ -47,7 +47,7 @@ def logged_price_changes(store: Store) -> DataFrame:
 def capture_price_changes(spark: SparkSession, data_dir: str | Store, output_dir: str | None = None) -> DataFrame:
     """Reprice products from the updates, keeping the old and new price of every change."""
     store = open_store(spark, data_dir).branch(output_dir)
-    store.commit(price_capture(store, store["product_updates"]))
+    store.update(price_capture, store["product_updates"])
     return logged_price_changes(store)
 
 
@@ -59,7 +59,7 @@ def apply_product_updates(
     That takes no sort. With ``log_prices``, every price on the way also goes into the price history.
     """
     store = open_store(spark, data_dir).branch(output_dir)
-    store.commit(edit_merge(store, store["product_updates"], log_prices))
+    store.update(edit_merge, store["product_updates"], log_prices)
     return (
         store["products"]
         .join(edits.updates_per_product(store["product_updates"]), "product_id", "left")
@@ -84,20 +84,26 @@ def conform_listings(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     return listings.conform_listings(open_store(spark, data_dir)["product_updates"]).drop("listing")
 
 
-def import_listings(spark: SparkSession, data_dir: str | Store, output_dir: str | None = None) -> DataFrame:
-    """Add the sound listings as new products, set the others aside, and give each one's outcome."""
-    store = open_store(spark, data_dir).branch(output_dir)
+def listing_import(store: Store, updates: DataFrame) -> Change:
+    """Judge the listings that the store has not answered yet, and append each where it belongs."""
     answered = store.get("listing_outcomes", LISTING_OUTCOMES_DDL)
-    offers = listings.conform_listings(unseen(store["product_updates"], answered, "update_id"))
+    offers = listings.conform_listings(unseen(updates, answered, "update_id"))
     lookups = store["products"], store["categories"], store["brands"]
     judged = materialize(listings.judge_listings(offers, *lookups, store.highest_id("products")))
     inserted, refused = judged.where("outcome = 'inserted'"), judged.where("outcome != 'inserted'")
-    additions = {
-        "products": conform(inserted, PRODUCTS),
-        "refused_listings": refused.select("update_id", "listing", "bad_fields", "outcome"),
-        "listing_outcomes": judged.select(*answered.columns),
-    }
-    store.commit(Change(append=additions))
+    return Change(
+        append={
+            "products": conform(inserted, PRODUCTS),
+            "refused_listings": refused.select("update_id", "listing", "bad_fields", "outcome"),
+            "listing_outcomes": judged.select(*answered.columns),
+        }
+    )
+
+
+def import_listings(spark: SparkSession, data_dir: str | Store, output_dir: str | None = None) -> DataFrame:
+    """Add the sound listings as new products, set the others aside, and give each one's outcome."""
+    store = open_store(spark, data_dir).branch(output_dir)
+    store.update(listing_import, store["product_updates"])
     return store["listing_outcomes"]
 
 

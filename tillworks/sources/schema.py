@@ -73,6 +73,10 @@ class Table:
     def id(self) -> str:
         return self.columns[0]
 
+    @property
+    def parents(self) -> set[str]:
+        return {link.parent for link in self.foreign_keys}
+
     @property
     def senior_by(self) -> str:
         """Of rows that clash on a key, the one lowest in this column is kept."""

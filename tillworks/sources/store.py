@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tillworks.session import side_by_side, tune
 from tillworks.sources.files import FileSystem
 from tillworks.sources.schema import DECLARED, TABLES
-from tillworks.sources.scratch import no_rows, scratch_folder
+from tillworks.sources.scratch import discarding_intermediates, no_rows, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -171,10 +171,13 @@ class Store:
             self.files, self.marks, self.version = files, marks, self.version + 1
             log.info("Published version %d of %s, changing %s", self.version, self.root, sorted(written))
 
-    def update(self, change_for: Callable[["Store"], Change]) -> None:
-        """Work out a change and commit it, with no commit from another thread in between."""
-        with self._writing:
-            self.commit(change_for(self))
+    def update(self, change_for: Callable[..., Change], *inputs: object) -> None:
+        """Commit ``change_for(store, *inputs)``, with no commit from another thread in between.
+
+        The intermediate results behind the change are removed afterwards.
+        """
+        with self._writing, discarding_intermediates(self.spark):
+            self.commit(change_for(self, *inputs))
 
     def _extended(self, files: TableFiles, more: TableFiles) -> TableFiles:
         """Both sets of files as one table. Where their types differ, Spark can read both as the wider one."""

@@ -41,7 +41,8 @@ def publish_batches(
     """
     checkpoint = f"{store.root}/_streams/{name}"
 
-    def marked(change: Change, number: int) -> Change:
+    def marked_change(current: Store, rows: DataFrame, number: int) -> Change:
+        change = change_for(current, rows)
         return replace(change, marks={**change.marks, checkpoint: number})
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -50,7 +51,7 @@ def publish_batches(
             # back in the store's session, because that of a stateful query has adaptive execution off.
             rows = materialize(batch, store.spark)
             if number > store.marks.get(checkpoint, -1):
-                store.update(lambda current: marked(change_for(current, rows), number))
+                store.update(marked_change, rows, number)
             else:
                 log.info("Batch %d of %s is already published", number, name)
 
