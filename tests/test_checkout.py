@@ -106,10 +106,11 @@ def refused(spark, baskets, capacity):
     return {number for (number,) in rows(shortages(materialize(spark.createDataFrame(claims, schema))), "request_id")}
 
 
-def test_a_chain_in_which_each_request_hinges_on_the_last(spark):
+def test_a_chain_in_which_each_request_hinges_on_the_last(spark, caplog):
     chain = [{link: 1, link + 1: 1} for link in range(300)]
-    with settings(spark, {TASK_ROWS_SETTING: "251"}):
+    with settings(spark, {TASK_ROWS_SETTING: "251"}), caplog.at_level("INFO", "tillworks"):
         assert refused(spark, chain, capacity=1) == set(range(1, 300, 2))
+    assert 0 < caplog.text.count("undecided") <= 4
 
 
 def test_passes_alone_settle_a_hot_pool(spark):

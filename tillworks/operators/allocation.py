@@ -8,7 +8,7 @@ would refuse too many. The outcome of serving one by one is found in passes inst
 * A request is refused if it does not fit in what the granted ones leave.
 * A pool that can satisfy all who still wait for it stops mattering.
 
-Most claims are settled by the first pass or two. What stays is requests that each hinge on the one
+Most claims are settled within a few passes. What stays is requests that each hinge on the one
 before, which no parallel step can speed up. A single task serves the earliest of those, about
 ``task_rows`` claims at a time, and the passes resume with the rest.
 """
@@ -29,9 +29,6 @@ from tillworks.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A pass that leaves more than this share of its claims undecided has stalled.
-STALLED_SHARE = 0.75
-
 
 def shortages(claims: DataFrame) -> DataFrame:
     """The claims that their pool cannot cover when their request's turn comes.
@@ -70,7 +67,8 @@ def _refused(waiting: DataFrame) -> DataFrame:
         waiting = rest.where("NOT hopeless").drop("hopeless")
         before, remaining = remaining, waiting.count()
         log.info("%d of %d claims are still undecided", remaining, before)
-        stalled = not stalled and remaining > STALLED_SHARE * before
+        # A parallel pass has stalled if it settles fewer claims than one task would have.
+        stalled = not stalled and before - remaining < at_once
     if remaining:
         refused.append(_serve_in_one_task(waiting).where("NOT granted").select("request_id"))
     return stack(refused).distinct()
@@ -84,8 +82,9 @@ def _judge_in_parallel(waiting: DataFrame) -> DataFrame:
 
 def _judge_earliest(waiting: DataFrame, at_once: int) -> DataFrame:
     """The claims, with ``granted`` set for the requests at the head of the queue and null behind them."""
-    head = waiting.orderBy("turn", "request_id").select("request_id").limit(at_once)
-    return waiting.join(_serve_in_one_task(waiting.join(head, "request_id", "left_semi")), "request_id", "left")
+    queue = windows.over(waiting, order=["turn"], tiebreak="request_id", place=windows.row_number())
+    head = waiting.join(queue.where(F.col("place") <= at_once), "request_id", "left_semi")
+    return waiting.join(_serve_in_one_task(head), "request_id", "left")
 
 
 def _undecided(judged: DataFrame) -> DataFrame:
