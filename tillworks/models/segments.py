@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.rfm import rfm_values
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
 # Order counts and spend have long tails, which would otherwise give the largest buyers clusters of their own.
@@ -25,7 +26,12 @@ def cluster_customers(orders: DataFrame, as_of: date, clusters: int = 5, seed: i
     if values.isEmpty():
         return values.withColumn("cluster", F.lit(1))
     points = values.withColumn("point", _standardised(values))
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    # The starting centres are drawn by position, so a fixed arrangement makes the fit repeatable.
+    vectors = (
+        points.repartition(shuffle_partitions(orders.sparkSession), "customer_id")
+        .sortWithinPartitions("customer_id")
+        .select(array_to_vector(F.col("point")).alias("features"))
+    )
     # The block solver fails when it starts with fewer different centres than clusters.
     fitted = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row").fit(vectors)
     centres = _all_in_use(points, sorted(centre.tolist() for centre in fitted.clusterCenters()), clusters)
