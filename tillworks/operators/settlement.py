@@ -37,18 +37,25 @@ def settle(orders: DataFrame, order_items: DataFrame, promo_codes: DataFrame) ->
     return apply_discounts(with_gross_amounts(orders, order_items), promo_codes)
 
 
-def payments_for(orders: DataFrame, seed: int) -> DataFrame:
-    """One payment of each order's total, under the order's own id. Method and delay are seeded draws."""
+def with_payments(orders: DataFrame, seed: int) -> DataFrame:
+    """Add each order's one payment, which takes the order's own id. Method and delay are seeded draws."""
     draws = Draws(seed, "order_id")
     paid = F.col("status").isin(*PAID_STATUSES)
-    delay = draws.integer("payment delay", *PAYMENT_DELAY_MINUTES) * 60_000_000
-    return orders.select(
-        F.col("order_id").alias("payment_id"),
-        "order_id",
-        draws.choice("payment method", PAYMENT_METHODS).alias("method"),
-        first_label({"completed": paid}, "pending").alias("status"),
-        F.when(paid, F.timestamp_micros(F.unix_micros("created_at") + delay)).alias("paid_at"),
-        F.col("total_amount").alias("amount"),
+    delay = F.make_dt_interval(mins=draws.integer("payment delay", *PAYMENT_DELAY_MINUTES).cast("int"))
+    return orders.withColumns(
+        {
+            "payment_id": F.col("order_id"),
+            "payment_status": first_label({"completed": paid}, "pending"),
+            "method": draws.choice("payment method", PAYMENT_METHODS),
+            "paid_at": F.when(paid, F.col("created_at") + delay),
+        }
+    )
+
+
+def payments_of(billed: DataFrame) -> DataFrame:
+    """The rows of the payments table for orders ``with_payments``."""
+    return billed.selectExpr(
+        "payment_id", "order_id", "method", "payment_status AS status", "paid_at", "total_amount AS amount"
     )
 
 

@@ -123,15 +123,19 @@ def place_orders_with_restocks(spark: SparkSession, data_dir: str | Store, outpu
 
 def order_settlement(store: Store, seed: int) -> Change:
     """Total, discount and bill the orders that have no payment yet."""
-    orders, billed = store["shop_orders"], store.get("payments")
-    unbilled = absent_from(orders, billed, ["order_id"])
+    orders, payments = store["shop_orders"], store.get("payments")
+    unbilled = absent_from(orders, payments, ["order_id"])
     settled = materialize(settlement.settle(unbilled, store["order_items"], store["promo_codes"]))
-    totalled = narrowed(settled.drop("gross_amount"), "total_amount", "decimal(12,2)")
+    billed = settlement.with_payments(settled, seed)
+    stored = narrowed(billed, "total_amount", "decimal(12,2)")
+    untouched = orders.join(payments, "order_id", "left_semi")
     return Change(
-        replace={"shop_orders": orders.join(billed, "order_id", "left_semi").unionByName(totalled)},
+        replace={"shop_orders": untouched.unionByName(stored.select(*orders.columns))},
         append={
-            "payments": settlement.payments_for(totalled, seed),
-            "settled_orders": settled.select("order_id", "gross_amount", "total_amount"),
+            "payments": settlement.payments_of(stored),
+            "settled_orders": billed.select(
+                "order_id", "gross_amount", "total_amount", "payment_id", "payment_status", "method", "paid_at"
+            ),
         },
     )
 
@@ -142,8 +146,7 @@ def settle_orders(
     """Total, discount and bill every order that has no payment yet, and list all orders settled so."""
     store = open_store(spark, data_dir).branch(output_dir)
     store.update(order_settlement, seed)
-    payments = store["payments"].selectExpr("order_id", "payment_id", "status AS payment_status", "method", "paid_at")
-    return store["settled_orders"].join(payments, "order_id")
+    return store["settled_orders"]
 
 
 def _from_elsewhere(store: Store) -> DataFrame:
