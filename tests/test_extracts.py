@@ -40,6 +40,7 @@ def test_a_sampled_customer_keeps_everything(spark, sample_dir, output_dir):
     kept = {name: [row for row in shop[name] if row["customer_id"] in counts] for name in owned}
     buyers = {row["order_id"]: row["customer_id"] for row in kept["shop_orders"]}
     kept["order_items"] = [row for row in shop["order_items"] if row["order_id"] in buyers]
+    kept["products"] = shop["products"]
     for name, table in kept.items():
         assert bag(records(sample.checked(name))) == bag(table)
     addresses, orders = (Counter(row["customer_id"] for row in kept[name]) for name in ("addresses", "shop_orders"))

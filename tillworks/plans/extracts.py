@@ -11,6 +11,8 @@ from tillworks.sources.store import Change, Store, open_store
 
 CUSTOMER_TOTALS_DDL = "customer_id bigint, orders_count bigint, total_spent decimal(38,2), last_order_at timestamp"
 
+CATALOGUE_TABLES = ("brands", "categories", "promo_codes", "products")
+
 
 def build_sales_mart(
     spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, months: tuple[date, ...] = ()
@@ -61,7 +63,11 @@ def refresh_customer_stats(
 def sample_store(
     spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, share: float = 0.1, seed: int = SEED
 ) -> DataFrame:
-    """Copy a random share of the customers, with all their orders, to a small store, and count their rows."""
-    sample = Store(spark, output_dir)
-    sample.commit(Change(replace=extracts.sample_customers(open_store(spark, data_dir).shop_tables(), share, seed)))
+    """Copy a random share of the customers, with all their orders, to a small store, and count their rows.
+
+    The sample points at the source's catalogue instead of copying it, so the reports run on it as it is.
+    """
+    source, sample = open_store(spark, data_dir), Store(spark, output_dir)
+    catalogue = {name: source.files[name] for name in CATALOGUE_TABLES if name in source}
+    sample.update(lambda _: Change(replace=catalogue | extracts.sample_customers(source.shop_tables(), share, seed)))
     return extracts.rows_per_customer(sample.shop_tables())
