@@ -4,14 +4,11 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 """
 
 import logging
-from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import task_rows
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -20,39 +17,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids: each ``node`` that is linked to another, with its component.
 
     ``component`` is the lowest id in it and ``size`` its number of nodes.
+    """
+    labels = component_leaders(links)
+    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return labels.join(materialize(components), "leader").select("node", "component", "size")
+
 
-    In each pass every node joins a leader, the one with the lowest hash among itself and its
-    neighbours, and the links are redrawn between leaders. That takes a constant share off a graph of
-    any shape, long chains included. When the remaining links fit one task, that task merges them.
+def component_leaders(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with the ``leader``, one node that stands for its whole component.
+
+    In each pass every node joins the first among itself and its neighbours, and the links are redrawn
+    between those leaders, until none is left. The first pass goes by id, which finishes cliques at once.
+    Later ones go by a fresh hash, which takes a constant share off a graph of any shape, long chains included.
     """
-    edges = materialize(links.toDF("a", "b").where("a != b"))
+    edges, remaining = materialize_counted(links.toDF("a", "b").where("a != b"))
     moves = []
-    for step in count():
-        leaders = materialize(_choose_leaders(edges, step))
-        moves.append(leaders)
-        edges = materialize(_between_leaders(edges, leaders))
-        remaining = edges.count()
-        log.info("%d links are left after pass %d", remaining, step + 1)
-        if remaining <= task_rows(links.sparkSession):
-            break
-    if remaining:
-        moves.append(_merge_in_one_task(edges))
+    while remaining:
+        moves.append(materialize(_choose_leaders(edges, len(moves))))
+        edges, remaining = materialize_counted(_between_leaders(edges, moves[-1]))
+        log.info("%d links are left after pass %d", remaining, len(moves))
+    if len(moves) < 2:
+        return moves[0] if moves else edges.toDF("node", "leader")
 
     labels = moves.pop()
     for earlier in reversed(moves):
         labels = earlier.join(labels.toDF("leader", "later"), "leader", "left").selectExpr(
             "node", "coalesce(later, leader) AS leader"
         )
-    labels = materialize(labels)
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(components), "leader").select("node", "component", "size")
+    return materialize(labels)
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS candidate"
-    )
-    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({step}, candidate)) AS leader"))
+    def priority(node: str) -> str:
+        return f"xxhash64({step}, {node})" if step else node
+
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"if({priority('a')} < {priority('b')}, a, b) AS candidate")
+    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, {priority('candidate')}) AS leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -63,24 +63,3 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )
-
-
-def _merge_in_one_task(edges: DataFrame) -> DataFrame:
-    """Union-find over edges that the caller has counted and found to be few."""
-
-    def merge(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        yield pa.record_batch({"node": nodes, "leader": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(merge, "node bigint, leader bigint")

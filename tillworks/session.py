@@ -14,6 +14,10 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs pass results on through written tables, so a finished step's shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows vary widely in size, so batches for Python are bounded in bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 # These can be set only before a session starts.

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.session import is_local
 from tillworks.sources.files import FileSystem
@@ -39,6 +40,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows, which is counted during the write."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+    return stored, written.get["rows"]
+
+
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     """An empty table that Spark knows to be empty, so that it drops joins with it from the plan."""
     return spark.createDataFrame([], ddl).limit(0)
