@@ -4,8 +4,9 @@ Documents are compared in *tiles*: bounded groups from one band of set sizes, wi
 rule out most pairs before the sorted shingle arrays are intersected (see ``shingles.Tile``).
 
 Tiling whole bands would take quadratic time, so a band is first divided into *neighbourhoods*, without
-losing a link. Similar sets share one of their rarest few shingles. The texts that have such a shingle
-in common gather under the first of them, and a text that shares none is never shipped to a tile at all.
+losing a link. Similar sets share several of their rarest shingles (Wang, Li and Feng, 2012). The texts that
+have such a shingle in common gather under the first of them, and a text that shares too few is never
+shipped to a tile at all.
 
 Equal texts are compared once, under their ``digest``.
 """
@@ -32,6 +33,8 @@ COMMON_BUCKETS = 4096
 COMMON_PER_BUCKET = 256
 # A block holds at most about this many documents, however short they are.
 BLOCK_DOCUMENTS = 1024
+# A set's list of rarest shingles is made longer by one for this many that it must share with a linked set.
+SHARED_PER_SPARE = 12
 BAND = ["leader", "band"]
 TILE = [*BAND, "tile"]
 
@@ -162,40 +165,61 @@ def _rarity_order(texts: DataFrame, words: int) -> RarityOrder:
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: ``doc_id``, ``digest``, the ``size`` of its set and its ``rarest`` shingles."""
+    """For each row: ``doc_id``, ``digest``, the ``size`` of its set and its ``rarest`` shingles.
+
+    Those are all that a linked set can lack, one more, and some ``spare`` ones. So the rarest shingles of two
+    linked sets have more in common than the spare ones of either.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint"), fingerprint(text_of()).alias("digest"), text_of().alias("text"))
     order, threshold = _rarity_order(texts, similarity.words), similarity.fraction
 
     def profile_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             sets = shingle_sets(batch["text"], similarity.words)
-            prefixes = [order.prefix(shingles, threshold) for shingles in sets]
+            sizes = np.fromiter(map(len, sets), np.int64)
+            must_share = -(-sizes * threshold.numerator // threshold.denominator)
+            spare = must_share // SHARED_PER_SPARE
+            prefixes = list(map(order.prefix, sets, sizes - must_share + 1 + spare))
             rarest = lists(np.concatenate(prefixes).view(np.int64), list(map(len, prefixes)))
-            yield [batch["doc_id"], batch["digest"], list(map(len, sets)), rarest]
+            yield [batch["doc_id"], batch["digest"], sizes, spare, rarest]
 
-    ddl = "doc_id bigint, digest binary, size bigint, rarest array<bigint>"
+    ddl = "doc_id bigint, digest binary, size bigint, spare bigint, rarest array<bigint>"
     return materialize(map_chunks(texts, profile_documents, ddl))
 
 
-def _band_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts in each ``band`` of each ``leader``'s neighbourhood, with the number of ``blocks`` that they fill.
+def _neighbours(profiles: DataFrame) -> DataFrame:
+    """The texts in each ``leader``'s neighbourhood, each with its lowest id. Linked texts meet in at least one.
 
-    A band is so wide that linked sets lie in the same one or in neighbouring ones, and every text is also a
-    guest in the band above its own. Until then texts go by a short hash, whose collisions only add neighbours.
+    A text may do without half its spare shingles, since a linked text that does the same still has one in
+    common with it. It uses that to leave the neighbourhoods that only a chance phrase or two ties it to.
+    Texts go by a short hash in the large shuffles. Its collisions only add neighbours.
     """
     short = F.xxhash64("digest").alias("short")
     postings = profiles.select(short, "rarest").select("short", F.explode("rarest").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("short").alias("leader"), F.max("short").alias("last"))
     shared = materialize(holders.where("leader != last").drop("last"))
-    neighbours = postings.join(shared, "shingle").select("leader", "short").distinct()
+    ties = postings.join(shared, "shingle").groupBy("leader", "short").agg(F.count("*").alias("ties"))
 
-    texts = profiles.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")).where("size > 0")
-    own_band = F.floor(F.log("size") / (0.01 - math.log(similarity.threshold)))
-    members = materialize(
-        neighbours.join(texts.select("*", short), "short")
-        .select("leader", "digest", "doc_id", "size", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"))
-        .withColumn("band", own_band + F.col("guest"))
+    summary = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    texts = profiles.groupBy("digest", "size", "spare").agg(*summary)
+    own = Window.partitionBy("short", "digest")
+    return (
+        ties.join(texts.select("*", short), "short")
+        .withColumns({"all_ties": F.sum("ties").over(own), "weaker": F.sum("ties").over(own.orderBy("ties", "leader"))})
+        .where("size > 0 AND all_ties > spare * copies AND 2 * weaker > spare * copies")
+        .select("leader", "digest", "doc_id", "size")
     )
+
+
+def _band_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts in each ``band`` of each ``leader``'s neighbourhood, with the number of ``blocks`` that they fill.
+
+    A band is so wide that linked sets lie in the same one or in neighbouring ones, and every text is also a
+    guest in the band above its own.
+    """
+    own_band = F.floor(F.log("size") / (0.01 - math.log(similarity.threshold)))
+    twice = _neighbours(profiles).withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1))))
+    members = materialize(twice.withColumn("band", own_band + F.col("guest")))
     bands = members.groupBy(*BAND).agg(
         _blocks(F.lit(True), similarity).alias("blocks"), F.expr("count(*) > 1 AND min(guest) = 0 AS has_pairs")
     )

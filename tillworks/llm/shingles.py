@@ -1,6 +1,5 @@
 """Word shingles as sorted arrays of 64-bit keys, and the comparison of such sets inside one task."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -9,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillworks.llm.arrays import chunks, find_sorted, hash_strings, mix, offsets_of, ranges, sorted_distinct, split_words
+from tillworks.llm.arrays import (
+    chunks,
+    find_sorted,
+    hash_strings,
+    mix,
+    offsets_of,
+    ranges,
+    sorted_distinct,
+    split_words,
+)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -46,9 +54,8 @@ class RarityOrder:
     common: np.ndarray
     counts: np.ndarray
 
-    def prefix(self, shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """So many of a set's first shingles that any set this similar has one of them among its own first."""
-        length = len(shingles) - math.ceil(threshold * len(shingles)) + 1
+    def prefix(self, shingles: np.ndarray, length: int) -> np.ndarray:
+        """The first shingles of a set in this order."""
         at = find_sorted(self.common, shingles)
         listed = at >= 0
         last = shingles[listed][np.argsort(self.counts[at[listed]], kind="stable")]
