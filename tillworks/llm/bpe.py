@@ -84,7 +84,7 @@ class Encoder:
         split = [self._pattern.findall(text) for text in texts.to_numpy(zero_copy_only=False)]
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         distinct = zip(pieces.dictionary.to_numpy(zero_copy_only=False), self.whole_ids(pieces.dictionary).tolist())
-        resolved = [(found,) if found >= 0 else self._merged.get(piece) or self._merge(piece) for piece, found in distinct]
+        resolved = [(rank,) if rank >= 0 else self._merged.get(piece) or self._merge(piece) for piece, rank in distinct]
         ids = pa.array(resolved, pa.list_(pa.int32())).take(pieces.indices)
         return lists(ids.flatten(), sum_runs(ids.value_lengths().to_numpy(), np.fromiter(map(len, split), np.int64)))
 

@@ -66,7 +66,8 @@ def find_leaks(
 
 def _search_in_blocks(docs: DataFrame, items: DataFrame, tolerance: Tolerance, blocks: int, size: int) -> DataFrame:
     drawn = materialize(items.withColumn("draw", F.xxhash64("item_id", "text")))
-    placed = materialize(windows.over(drawn, order=["item_id"], tiebreak="draw", end=windows.running_sum(F.length("text"))))
+    end = windows.running_sum(F.length("text"))
+    placed = materialize(windows.over(drawn, order=["item_id"], tiebreak="draw", end=end))
     key = unused_name(docs, "key")
     keyed = docs.drop("matches").withColumn(key, fingerprint(text_of()))
 

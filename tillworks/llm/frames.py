@@ -52,7 +52,7 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], ddl: str) -> DataFrame:
-    """Add the columns ``ddl``, which ``compute`` gives for each chunk of one column. Only that column goes to Python."""
+    """Add the columns ``ddl``, which ``compute`` gives for each chunk of one column. No other goes to Python."""
     fields = StructType.fromDDL(ddl)
     schema = to_arrow_schema(fields)
 

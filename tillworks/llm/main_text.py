@@ -52,9 +52,8 @@ def extract(pages: DataFrame, repeats: Repeats = Repeats(), cohort_bytes: int =
     count as one host, and null ids and urls are carried along. Repeated rows and other copies of a page count
     as one page, and each keeps its row and its text. Other columns are ignored, and an empty table stays empty.
     """
-    hosted = pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_of("html").alias("html"), _host().alias("host")
-    )
+    carried = F.col("page_id").cast("bigint"), F.col("url").cast("string")
+    hosted = pages.select(*carried, text_of("html").alias("html"), _host().alias("host"))
     size = F.sum(F.octet_length("html").cast("bigint") + PAGE_OVERHEAD_BYTES)
     large = materialize(hosted.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts")).where("cohorts > 1"))
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
@@ -114,8 +113,8 @@ def _content_sizes(page: Page) -> np.ndarray:
     for element in page.elements:
         size, inside = chars[element.end] - chars[element.first], element.blocks
         if element.furniture:
-            wraps = headline[inside].any() and (article[inside].any() or element.tag != "header" and 2 * size > chars[-1])
-            if not wraps:
+            wraps_content = article[inside].any() or element.tag != "header" and 2 * size > chars[-1]
+            if not (wraps_content and headline[inside].any()):
                 content[inside] = 0
         elif link_chars[element.end] - link_chars[element.first] > MOSTLY * size and element.tag not in ("p", "h1"):
             if element.end - element.first > 1 or not article[inside].any():

@@ -2,9 +2,11 @@ WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS first,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS content
-    FROM texts
+    SELECT doc_id, first, word || ' ' || lead(word, 1) OVER onward || ' ' || lead(word, 2) OVER onward
+        || ' ' || lead(word, 3) OVER onward || ' ' || lead(word, 4) OVER onward AS content
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS first, unnest(words) AS word FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY first)
+    QUALIFY content IS NOT NULL
 ), repeats AS (
     SELECT doc_id, count(DISTINCT first + shift) AS n_repeat_words
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1), range(5) shifts(shift)
