@@ -38,10 +38,11 @@ def test_ratings_are_counted_without_reading_the_comments(spark, sample_dir, job
     assert "comment" not in physical_plan(job(spark, sample_dir))
 
 
-def test_a_ledger_is_scanned_only_within_the_span_of_the_batch(spark):
-    fresh = unseen(spark.range(95, 102), materialize(spark.range(100)), "id")
-    assert "GreaterThanOrEqual(id,95), LessThanOrEqual(id,101)" in physical_plan(fresh)
-    assert sorted(rows(fresh)) == [(100,), (101,)]
+def test_a_ledger_is_scanned_only_near_the_ids_of_the_batch(spark):
+    batch = spark.range(995, 1002).union(spark.range(3, 4))
+    fresh = unseen(batch, materialize(spark.range(1000)), "id")
+    assert "LessThanOrEqual(id,3)),And(GreaterThanOrEqual(id,995),LessThanOrEqual(id,1001))" in physical_plan(fresh)
+    assert sorted(rows(fresh)) == [(1000,), (1001,)]
 
 
 def test_the_best_seller_is_split_in_the_join_with_products(spark, sample_dir):

@@ -63,6 +63,24 @@ def test_appending_wider_values_widens_the_table(spark):
     assert sorted(rows(store["amounts"])) == [(1.5,), (10**20,)]
 
 
+@pytest.mark.parametrize("deferred", [False, True])
+def test_patches_set_values_and_whole_rows_are_added(spark, output_dir, deferred):
+    patches = [
+        "1L AS brand_id, 'first' AS country",
+        "1L AS brand_id, 'renamed' AS name",
+        "9L AS brand_id, 'no such brand' AS name",
+        "3L AS brand_id, 'added' AS name, string(NULL) AS country",
+        "1L AS brand_id, 'second' AS country",
+    ]
+    store = Store(spark, output_dir)
+    store.commit(Change(replace={"brands": brands(spark, 1)}))
+    for values in patches:
+        store.commit(Change(patch={"brands": spark.sql(f"SELECT {values}")}), deferred)
+    store.commit(Change(append={"brands": brands(spark, 2)}))
+    expected = [(1, "renamed", "second"), (2, "name1", None), (3, "added", None)]
+    assert sorted(rows(Store(spark, output_dir)["brands"])) == expected
+
+
 def test_only_the_intermediates_of_a_block_are_discarded(spark):
     earlier, store = materialize(brands(spark, 1)), Store(spark)
     with discarding_intermediates(spark):

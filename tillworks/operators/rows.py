@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from tillworks.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
+# A lookup in a long table is narrowed to at most this many ranges of ids.
+LOOKUP_RANGES = 32
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same columns."""
@@ -48,29 +52,31 @@ def conform(rows: DataFrame, table: Table, load_time: datetime | None = None) ->
     return rows.select(*(value(column).cast(column.type).alias(column.name) for column in table.fields))
 
 
-def narrowed(rows: DataFrame, name: str, declared_type: str) -> DataFrame:
-    """A computed column back in its declared type, unless a value has outgrown it."""
-    fits = rows.where(f"{name} IS DISTINCT FROM try_cast({name} AS {declared_type})").isEmpty()
-    return rows.withColumn(name, F.col(name).cast(declared_type)) if fits else rows
-
-
 def absent_from(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key the target does not hold yet."""
     return rows.join(target.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
-def in_span_of(history: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The rows of a long history from a batch's lowest id to its highest.
+def near_ids_of(history: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a long stored table that lie in the few ranges of ids that a batch occupies.
 
-    Ids grow with time, so the scan can skip most of the history by its Parquet statistics.
+    The ranges reach the scan, which skips the rest of the table by its Parquet statistics. One stray
+    old id adds a range of its own instead of everything since.
     """
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return history.where(F.col(id_column).between(lowest, highest))
+    if not history.inputFiles():
+        return history
+    ids, ends = F.col(id_column), (F.min(id_column), F.max(id_column))
+    lowest, highest = batch.agg(*ends).first()
+    if lowest is None:
+        return history.limit(0)
+    part = F.floor((ids.cast("double") - float(lowest)) / float((highest - lowest) // LOOKUP_RANGES + 1))
+    occupied = batch.where(ids.isNotNull()).groupBy(part).agg(*ends).collect()
+    return history.where(reduce(or_, (ids.between(first, last) for _, first, last in sorted(occupied))))
 
 
 def unseen(batch: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame:
     """The rows of a batch whose ids a ledger does not list."""
-    return absent_from(batch, in_span_of(ledger, batch, id_column), [id_column])
+    return absent_from(batch, near_ids_of(ledger, batch, id_column), [id_column])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], seniority: str) -> DataFrame:

@@ -7,6 +7,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,6 +20,9 @@ JOB_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows vary widely in size, so batches for Python are bounded in bytes.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    # No row of a stream is ever too late, so its state outgrows the heap. RocksDB keeps it on disk.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These can be set only before a session starts.
@@ -26,6 +31,8 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run unattended and serve no web page.
+    "spark.ui.enabled": "false",
 }
 
 TASK_ROWS_SETTING = "spark.tillworks.taskRows"

@@ -22,6 +22,9 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def bytes_in(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -315,6 +315,22 @@ PRODUCT_UPDATES = Table(
     ),
 )
 
+ORDER_CANCELLATIONS = Table(
+    "order_cancellations",
+    (
+        Field("cancellation_id", "bigint"),
+        Field("order_id", "bigint", required=False),
+        Field("reason", "string", required=False),
+        Field("requested_at", "timestamp"),
+    ),
+)
+
+# A text export of the products, split into fields but not typed yet.
+STAGED_PRODUCTS = Table(
+    "staged_products",
+    (Field("row_id", "bigint"), *(Field(name, "string", required=False) for name in PRODUCTS.columns)),
+)
+
 # A table points only at itself or at tables of earlier tiers.
 TIERS = (
     (BRANDS, CATEGORIES, PROMO_CODES, CUSTOMERS),
@@ -326,9 +342,9 @@ TIERS = (
 TABLES = {table.name: table for tier in TIERS for table in tier}
 
 # Unchecked inputs that are delivered at least once: rows that share an id are copies.
-FEEDS = {table.name: table for table in (ORDER_REQUESTS, PRODUCT_UPDATES)}
+FEEDS = {table.name: table for table in (ORDER_REQUESTS, PRODUCT_UPDATES, ORDER_CANCELLATIONS)}
 
-DECLARED = TABLES | FEEDS
+DECLARED = TABLES | FEEDS | {STAGED_PRODUCTS.name: STAGED_PRODUCTS}
 
 # Jobs write these tables, so a folder of extracts need not have them.
 DERIVED = (PRODUCT_IMAGES.name, PRICE_HISTORY.name, PAYMENTS.name)

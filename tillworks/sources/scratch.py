@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +24,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+        own = tempfile.mkdtemp(prefix="tillworks-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/tillworks-{context.applicationId}/{purpose}-{uuid4().hex}"
 
@@ -40,10 +44,10 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, with the number of rows, which is counted during the write."""
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows that meet a condition. They are counted during the write."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+    stored = materialize(rows.observe(written, F.count_if(F.expr(condition)).alias("rows")))
     return stored, written.get["rows"]
 
 

@@ -8,17 +8,19 @@ table::
     <root>/_snapshots/0000000001.json
 
 Readers follow the newest such list, so a job that stops half way has changed nothing, and appending
-to a table does not copy it. Only one ``Store`` object may write to a folder at a time.
+to a table does not copy it. Only one ``Store`` object may write to a folder at a time. ``upkeep`` merges
+the small folders that pile up and expires old snapshots.
 """
 
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from contextvars import Context
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
 from itertools import groupby
-from posixpath import dirname
+from posixpath import basename, dirname
 from threading import RLock
 from uuid import uuid4
 
@@ -33,6 +35,9 @@ from tillworks.sources.scratch import discarding_intermediates, no_rows, scratch
 
 log = logging.getLogger(__name__)
 
+# By name, the root of a store and what to call after each of its commits.
+_followers: dict[object, tuple[str, Callable[["Store"], None]]] = {}
+
 
 class SchemaMismatch(ValueError):
     """A table's files lack a declared column or hold it in another type."""
@@ -40,13 +45,33 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows are. If ``partitioned_by`` is set, each folder is named ``column=value``."""
+    """Where a table's rows are. If ``partitioned_by`` is set, each folder is named ``column=value``.
+
+    ``patches`` holds new values that are not worked into the folders yet, each row with its ``_version``.
+    """
 
     ddl: str
     folders: list[str]
     partitioned_by: str | None = None
+    patches: "TableFiles | None" = None
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "TableFiles":
+        return cls(**entry | {"patches": entry.get("patches") and cls(**entry["patches"])})
+
+    @property
+    def all_folders(self) -> list[str]:
+        return self.folders + (self.patches.folders if self.patches else [])
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not self.patches:
+            return self._unpatched(spark)
+        patches = self.patches.read(spark)
+        key, *columns = patches.drop("_version").columns
+        newest = (F.max_by(name, F.when(F.isnotnull(name), F.col("_version"))).alias(name) for name in columns)
+        return _patched(self._unpatched(spark), patches.groupBy(key).agg(*newest))
+
+    def _unpatched(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
             return no_rows(spark, self.ddl)
         if not self.partitioned_by:
@@ -62,10 +87,15 @@ class TableFiles:
 
 @dataclass(frozen=True)
 class Change:
-    """Tables to replace, rows to append, and marks that record which work this completes."""
+    """Tables to replace, rows to append, values to patch, and marks that record which work this completes.
+
+    A patch has a table's id column first, each id once, and then the columns to set; a null sets nothing.
+    One with all the table's columns also adds the ids that are new.
+    """
 
     replace: Mapping[str, DataFrame | TableFiles] = field(default_factory=dict)
     append: Mapping[str, DataFrame | TableFiles] = field(default_factory=dict)
+    patch: Mapping[str, DataFrame] = field(default_factory=dict)
     marks: Mapping[str, object] = field(default_factory=dict)
 
 
@@ -83,7 +113,8 @@ class Store:
         self.version = 0
         self.marks: dict[str, object] = {}
         self.files: dict[str, TableFiles] = {}
-        self._writing = RLock()
+        self.writing = RLock()
+        self._made: set[str] = set()
         self._scanned_ids: dict[str, tuple[set[str], int | None]] = {}
         self._open()
 
@@ -106,10 +137,11 @@ class Store:
     def checked(self, name: str) -> DataFrame:
         """A declared table, after making sure that its files have every column in the right type."""
         rows = self[name]
+        declared = no_rows(self.spark, self.files[name].ddl)
         found = dict(self.spark.read.parquet(*self.files[name].folders, mergeSchema=True).dtypes)
         faults = [
             f"{column} is {found.get(column, 'missing')}, expected {expected}"
-            for column, expected in rows.dtypes
+            for column, expected in declared.dtypes
             if found.get(column) != expected
         ]
         if faults:
@@ -126,12 +158,26 @@ class Store:
         self._scanned_ids[name] = (set(files.folders), highest)
         return highest or 0
 
+    def edition(self, names: Collection[str]) -> str:
+        """A text that changes whenever a file of these tables is added, removed or written again."""
+        folders = [folder for name in names for folder in self.files[name].all_folders]
+        if not folders:
+            return "empty"
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+    def follow(self, name: object, action: Callable[["Store"], None]) -> None:
+        """Call ``action`` after each commit that this process makes to this folder. It replaces any of that name."""
+        _followers[name] = (self.root, action)
+
     def branch(self, root: str | None = None, without: Collection[str] = ()) -> "Store":
         """A store that starts with this one's tables, ``without`` some, and keeps its changes under ``root``.
 
         If that folder already has snapshots, they are continued.
         """
         other = Store(self.spark, root)
+        if (other.root, other.version) == (self.root, self.version):
+            return self
         if not other.version:
             other.files = {name: files for name, files in self.files.items() if name not in without}
             other.marks = dict(self.marks)
@@ -141,6 +187,7 @@ class Store:
         """Write rows to a new folder. Readers of the store see them once a commit names the files."""
         folder = f"{self.root}/{name}/{uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by)
+        self._made.add(folder)
         ddl = _ddl_of(rows)
         if not partition_by:
             return TableFiles(ddl, [folder])
@@ -157,40 +204,83 @@ class Store:
         rewritten = self.stage(name, rows.hint("rebalance", column), column)
         return TableFiles(rewritten.ddl, kept + rewritten.folders, column)
 
-    def commit(self, change: Change) -> None:
-        """Write all tables of a change, then publish them in one new snapshot."""
-        contents = {**change.replace, **change.append}
+    def commit(self, change: Change, deferred: bool = False) -> None:
+        """Write all tables of a change, then publish them in one new snapshot.
+
+        A patch rewrites its table, unless that is ``deferred``. Then only the patch itself is written, and
+        readers apply it until the next compaction.
+        """
+        contents, kept_apart = {**change.replace, **change.append}, set()
+        for name, patch in change.patch.items():
+            if name in self and len(patch.columns) == len(StructType.fromDDL(self.files[name].ddl)):
+                patch = patch.withColumn("_adds", F.lit(True))
+            if deferred and name in self:
+                kept_apart.add(name)
+                contents[name] = patch.withColumn("_version", F.lit(self.version))
+            else:
+                contents[name] = _patched(self[name], patch) if name in self else patch
         unwritten = [name for name, rows in contents.items() if isinstance(rows, DataFrame)]
         written = contents | side_by_side(self.spark, lambda name: self.stage(name, contents[name]), unwritten)
-        with self._writing:
-            for name in change.append.keys() & self.files.keys():
-                written[name] = self._extended(self.files[name], written[name])
-            files, marks = self.files | written, self.marks | dict(change.marks)
-            snapshot = {"tables": {name: asdict(table) for name, table in files.items()}, "marks": marks}
-            self._system.create_text(f"{self.root}/_snapshots/{self.version + 1:010d}.json", json.dumps(snapshot))
-            self.files, self.marks, self.version = files, marks, self.version + 1
+        with self.writing:
+            for name in change.append:
+                written[name] = self._extended(self.files.get(name), written[name])
+            for name in kept_apart:
+                table = self.files[name]
+                written[name] = replace(table, patches=self._extended(table.patches, written[name]))
+            self._publish(self.files | written, self.marks | dict(change.marks))
             log.info("Published version %d of %s, changing %s", self.version, self.root, sorted(written))
 
-    def update(self, change_for: Callable[..., Change], *inputs: object) -> None:
-        """Commit ``change_for(store, *inputs)``, with no commit from another thread in between.
+    def update(
+        self, change_for: Callable[..., Change], *inputs: object, marks: Mapping | None = None, deferred: bool = False
+    ) -> None:
+        """Commit ``change_for(store, *inputs)`` with any further ``marks``, and no other thread's commit in between.
 
         The intermediate results behind the change are removed afterwards.
         """
-        with self._writing, discarding_intermediates(self.spark):
-            self.commit(change_for(self, *inputs))
-
-    def _extended(self, files: TableFiles, more: TableFiles) -> TableFiles:
+        with self.writing, discarding_intermediates(self.spark):
+            change = change_for(self, *inputs)
+            self.commit(replace(change, marks={**change.marks, **(marks or {})}), deferred)
+
+    def snapshots(self) -> list[str]:
+        """The paths of the snapshot files, oldest first."""
+        folder = f"{self.root}/_snapshots"
+        return [f"{folder}/{name}" for name in self._system.names_in(folder) if name.endswith(".json")]
+
+    def read_snapshot(self, path: str) -> tuple[dict[str, TableFiles], dict[str, object]]:
+        """The tables and the marks of one of ``snapshots``."""
+        snapshot = json.loads(self._system.read_text(path))
+        return {name: TableFiles.from_json(table) for name, table in snapshot["tables"].items()}, snapshot["marks"]
+
+    def remove_own(self, paths: Collection[str]) -> set[str]:
+        """Remove those of the folders and snapshot files that this very object wrote, and return the others."""
+        own = [path for path in self._made.copy() if path in paths]
+        for path in own:
+            self._system.remove(path)
+            self._made.remove(path)
+        return set(paths).difference(own)
+
+    def _publish(self, files: dict[str, TableFiles], marks: dict[str, object]) -> None:
+        path = f"{self.root}/_snapshots/{self.version + 1:010d}.json"
+        snapshot = {"tables": {name: asdict(table) for name, table in files.items()}, "marks": marks}
+        self._system.create_text(path, json.dumps(snapshot))
+        self._made.add(path)
+        self.files, self.marks, self.version = files, marks, self.version + 1
+        for root, action in list(_followers.values()):
+            if root == self.root:
+                # In a context of its own, what the follower materializes outlives this change.
+                Context().run(action, self)
+
+    def _extended(self, files: TableFiles | None, more: TableFiles) -> TableFiles:
         """Both sets of files as one table. Where their types differ, Spark can read both as the wider one."""
-        both = no_rows(self.spark, files.ddl).unionByName(no_rows(self.spark, more.ddl))
-        return TableFiles(_ddl_of(both), files.folders + more.folders)
+        if files is None:
+            return more
+        both = no_rows(self.spark, files.ddl).unionByName(no_rows(self.spark, more.ddl), allowMissingColumns=True)
+        return TableFiles(_ddl_of(both), files.folders + more.folders, patches=files.patches)
 
     def _open(self) -> None:
-        snapshots = [name for name in self._system.names_in(f"{self.root}/_snapshots") if name.endswith(".json")]
-        if snapshots:
-            newest = json.loads(self._system.read_text(f"{self.root}/_snapshots/{snapshots[-1]}"))
-            self.version = int(snapshots[-1].removesuffix(".json"))
-            self.files = {name: TableFiles(**table) for name, table in newest["tables"].items()}
-            self.marks = newest["marks"]
+        if snapshots := self.snapshots():
+            self.version = int(basename(snapshots[-1]).removesuffix(".json"))
+            self.files, self.marks = self.read_snapshot(snapshots[-1])
         else:
             entries = self._system.names_in(self.root)
             self.files = {
@@ -200,6 +290,17 @@ class Store:
             }
 
 
+def _patched(rows: DataFrame, patch: DataFrame) -> DataFrame:
+    """The rows with the patch's values. Its rows with new ids are added where it says so in ``_adds``."""
+    key, *columns = patch.drop("_adds").columns
+    values = patch.withColumnsRenamed({name: f"_new_{name}" for name in columns})
+    if "_adds" in patch.columns:
+        both = rows.withColumn("_stored", F.lit(True)).join(values, key, "full").where("_stored OR _adds")
+    else:
+        both = rows.join(values, key, "left")
+    return both.withColumns({name: F.coalesce(f"_new_{name}", name) for name in columns}).select(*rows.columns)
+
+
 def _ddl_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
 
