@@ -82,14 +82,17 @@ class Till:
             if abs(gross) >= 10**10:
                 raise Rejected("total_overflow", line_no)
 
+        total = (gross * (100 - max(code["discount_pct"], 0)) / 100).quantize(CENT, ROUND_HALF_UP)
+        if abs(total) >= 10**10:
+            raise Rejected("total_overflow", len(ids))
+
         self.order_id += 1
-        code["times_used"] += 1
+        code["times_used"] += code["discount_pct"] > 0
         for product_id, quantity in zip(ids, quantities):
             self.item_id += 1
             self.products[product_id]["stock_qty"] -= quantity
             line = {"item_id": self.item_id, "order_id": self.order_id, "product_id": product_id, "quantity": quantity}
             self.lines.append(line | {"unit_price": self.products[product_id]["price"]})
-        total = (gross * (100 - code["discount_pct"]) / 100).quantize(CENT, ROUND_HALF_UP)
         self.orders.append(
             {name: request[name] for name in ("customer_id", "address_id")}
             | {"order_id": self.order_id, "promo_id": code["promo_id"], "status": "new", "total_amount": total}
@@ -142,7 +145,7 @@ def conform_listings(shop):
         if update["listing"] is None:
             continue
         try:
-            entries = json.loads(update["listing"])
+            entries = json.loads(update["listing"], parse_int=str, parse_float=str)
         except ValueError:
             entries = None
         bad = [] if isinstance(entries, dict) else ["listing"]
@@ -180,6 +183,34 @@ def import_listings(shop):
         yield {"update_id": row["update_id"], "outcome": outcome} | ids
 
 
+def store_cycle(shop):
+    """Each product on sale after listings, updates, requests and cancellations, with its figures."""
+    typed = {row["update_id"]: row for row in conform_listings(shop)}
+    listed = [typed[row["update_id"]] | row for row in import_listings(shop) if row["outcome"] == "inserted"]
+    till = Till(shop | {"products": shop["products"] + listed})
+    for update in _distinct(shop["product_updates"], "update_id"):
+        till.update(update)
+    for request in _distinct(shop["order_requests"], "request_id"):
+        till.serve(request)
+
+    statuses = {row["order_id"]: row["status"] for row in shop["shop_orders"] + till.orders}
+    named = {row["order_id"] for row in shop["order_cancellations"]}
+    returned, open_units = Counter(), Counter()
+    for line in shop["order_items"] + till.lines:
+        status = statuses.get(line["order_id"])
+        if line["order_id"] in named and status in ("new", "confirmed", "processing"):
+            returned[line["product_id"]] += max(line["quantity"], 0)
+        elif status == "new":
+            open_units[line["product_id"]] += line["quantity"]
+    changes = Counter(row["product_id"] for row in till.price_history)
+    categories = {row["category_id"] for row in shop["categories"]}
+    return [
+        (key, row["price"], row["stock_qty"] + returned[key], changes[key], open_units[key])
+        for key, row in sorted(till.products.items())
+        if row["is_active"] and row["category_id"] in categories
+    ]
+
+
 VALUE_RULES = {
     "promo_codes": lambda row: 0 < row["discount_pct"] <= 100 and row["valid_until"] >= row["valid_from"],
     "products": lambda row: row["price"] > 0 and row["stock_qty"] >= 0,

@@ -96,6 +96,33 @@ def test_lost_sales_are_the_sound_requests_that_a_shortage_turns_away(spark, sho
     assert rows(ordering.lost_sales(spark, folder)) == [(1, 2, 5, 50, at("2026-01-02"))]
 
 
+def test_a_request_is_lost_to_every_product_that_it_was_short_of(spark, shop):
+    folder = shop(
+        customers=[{}],
+        products=[{"price": 1}, {"price": 1000}, {"stock_qty": 9}],
+        order_requests=[{"customer_id": 1, "product_ids": [1, 2, 3, 2], "quantities": [1, 1, 1, 1]}],
+    )
+    lost = ordering.lost_sales(spark, folder)
+    assert sorted(rows(lost, "product_id", "lost_requests", "lost_revenue")) == [(1, 1, 1), (2, 1, 2000)]
+
+
+def test_odd_discounts_neither_crash_nor_use_up_a_code(spark, shop, output_dir):
+    wanted = [("HUGE", 50), ("MINUS", 49), ("MINUS", 1)]
+    requests = [{"promo_code": code, "quantities": [units]} for code, units in wanted]
+    folder = shop(
+        customers=[{}],
+        products=[{"price": "99999999.99", "stock_qty": 50}],
+        promo_codes=[{"code": "HUGE", "discount_pct": 999}, {"code": "MINUS", "discount_pct": -500, "max_uses": 1}],
+        order_requests=[request | {"customer_id": 1, "product_ids": [1]} for request in requests],
+    )
+    assert sorted(rows(ordering.place_orders(spark, folder, output_dir))) == [
+        (1, "total_overflow", None, None),
+        (2, "accepted", 1, Decimal("4899999999.51")),
+        (3, "accepted", 2, Decimal("99999999.99")),
+    ]
+    assert rows(Store(spark, output_dir)["promo_codes"], "times_used") == [(0,), (0,)]
+
+
 def refused(spark, baskets, capacity):
     claims = [
         (number, 0, pool, amount, amount, capacity, True)
@@ -113,6 +140,13 @@ def test_a_chain_in_which_each_request_hinges_on_the_last(spark, caplog):
     assert 0 < caplog.text.count("undecided") <= 4
 
 
+def test_independent_chains_advance_side_by_side(spark, caplog):
+    chains = [{100 * chain + link: 1, 100 * chain + link + 1: 1} for chain in range(40) for link in range(10)]
+    with settings(spark, {TASK_ROWS_SETTING: "20"}), caplog.at_level("INFO", "tillworks"):
+        assert refused(spark, chains, capacity=1) == set(range(1, 400, 2))
+    assert caplog.text.count("undecided") == 2
+
+
 def test_passes_alone_settle_a_hot_pool(spark):
     dice = random.Random(3)
     baskets = [{0: dice.randint(1, 4), dice.randint(1, 6): dice.randint(10, 40)} for _ in range(120)]

@@ -1,9 +1,13 @@
+import json
+from decimal import Decimal
+from itertools import permutations
+
 import pytest
 
 from tests import one_by_one
 from tests.support import bag, contents, read_shop, records, rows
 from tillworks import Store
-from tillworks.plans import products
+from tillworks.plans import ordering, products
 
 
 def test_only_real_price_changes_are_logged_and_only_once(spark, shop, output_dir):
@@ -17,8 +21,8 @@ def test_only_real_price_changes_are_logged_and_only_once(spark, shop, output_di
     assert store.checked("price_history").count() == 2
 
 
-def test_a_full_merge_can_keep_the_same_history(spark, untidy_dir, output_dir):
-    products.apply_product_updates(spark, untidy_dir, output_dir, log_prices=True)
+def test_a_full_merge_keeps_the_same_history(spark, untidy_dir, output_dir):
+    products.apply_product_updates(spark, untidy_dir, output_dir)
     history = products.logged_price_changes(Store(spark, output_dir))
     assert bag(records(history)) == bag(records(products.capture_price_changes(spark, untidy_dir)))
 
@@ -58,3 +62,41 @@ def test_an_import_appends_products_and_a_second_one_nothing(spark, untidy_dir,
 
     products.import_listings(spark, untidy_dir, output_dir)
     assert contents(Store(spark, output_dir)) == contents(store)
+
+
+UPDATING_JOBS = (products.apply_product_updates, products.capture_price_changes, ordering.place_orders_with_restocks)
+
+
+@pytest.mark.parametrize("jobs", list(permutations(UPDATING_JOBS)))
+def test_jobs_that_apply_updates_can_follow_each_other_in_any_order(spark, shop, output_dir, jobs):
+    updates = [{"new_price": 12, "new_stock": 5}, {"new_price": 11}]
+    folder = shop(
+        customers=[{}],
+        products=[{"price": 10, "stock_qty": 0}],
+        product_updates=[update | {"product_id": 1} for update in updates],
+        order_requests=[{"customer_id": 1, "product_ids": [1], "quantities": [5], "requested_at": "2026-01-02"}],
+    )
+    for job in jobs:
+        job(spark, folder, output_dir)
+    store = Store(spark, output_dir)
+    assert rows(store["products"], "price", "stock_qty") == [(11, 0)]
+    assert sorted(rows(store["price_history"], "id", "old_price", "new_price")) == [(1, 10, 12), (2, 12, 11)]
+
+
+def test_bare_numbers_are_read_as_written_and_nothing_may_follow_the_object(spark, shop):
+    long_text = 'a "1.0", \\' * 20_000
+    listings = {
+        '{"price":12345678.5}': ("price", Decimal("12345678.50"), []),
+        '{"weight_kg": 0.0005 }': ("weight_kg", Decimal("0.001"), []),
+        '{"price":1e3}': ("price", None, ["price"]),
+        '{"name":"x\\"1,","sku":1.50}': ("sku", "1.50", []),
+        json.dumps({"description": long_text, "stock_qty": -4}): ("description", long_text, []),
+        '{"price":"1"}] {}': ("price", None, ["listing"]),
+        '{"price":"1"},{}] {}': ("price", None, ["listing"]),
+        '{"price":01}': ("price", None, ["listing"]),
+        "{1:2}": ("price", None, ["listing"]),
+        "12": ("stock_qty", None, ["listing"]),
+    }
+    typed = products.conform_listings(spark, shop(product_updates=[{"listing": text} for text in listings]))
+    for row, (column, value, bad_fields) in zip(records(typed.orderBy("update_id")), listings.values(), strict=True):
+        assert (row[column], row["bad_fields"]) == (value, bad_fields)

@@ -8,14 +8,15 @@ would refuse too many. The outcome of serving one by one is found in passes inst
 * A request is refused if it does not fit in what the granted ones leave.
 * A pool that can satisfy all who still wait for it stops mattering.
 
-Most claims are settled within a few passes. What stays is requests that each hinge on the one
-before, which no parallel step can speed up. A single task serves the earliest of those, about
-``task_rows`` claims at a time, and the passes resume with the rest.
+Most claims are settled within a few passes. What stays is chains of requests that each hinge on the
+one before, which no parallel step can speed up. Chains that share no pool do not affect each other,
+though, so all of them advance side by side, each by at most about ``task_rows`` claims per step.
+Then the passes resume with the rest.
 """
 
 import logging
 from collections import Counter
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators import windows
+from tillworks.operators.components import component_leaders
 from tillworks.operators.rows import flag_known, stack
 from tillworks.session import task_rows
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +45,9 @@ def shortages(claims: DataFrame) -> DataFrame:
     An eligible request is granted exactly if none of its claims is returned.
     """
     tight = claims.groupBy("pool").agg(F.expr("sum(greatest(amount, 0)) > max(capacity) AS tight")).where("tight")
-    contested = materialize(claims.join(materialize(tight), "pool", "left_semi"))
+    contested, open_claims = materialize_counted(claims.join(materialize(tight), "pool", "left_semi"), "eligible")
     waiting = contested.where("eligible").select("request_id", "turn", "pool", "amount", "wanted", "capacity")
-    judged = flag_known(contested, "request_id", _refused(waiting), "refused")
+    judged = flag_known(contested, "request_id", _refused(waiting, open_claims), "refused")
     served = materialize(judged.withColumn("taken", F.expr("if(eligible AND NOT refused, amount, 0)")))
     return _in_turn(served, "taken").where("taken = 0 AND wanted > capacity - so_far").select(*claims.columns)
 
@@ -55,22 +57,25 @@ def _in_turn(claims: DataFrame, amount: str) -> DataFrame:
     return windows.over(claims, by=["pool"], order=["turn"], tiebreak="request_id", so_far=windows.running_sum(amount))
 
 
-def _refused(waiting: DataFrame) -> DataFrame:
-    """The ids of the requests that do not fit, each once."""
-    at_once = task_rows(waiting.sparkSession)
+def _refused(waiting: DataFrame, remaining: int) -> DataFrame:
+    """The ids of the requests that do not fit, each once.
+
+    A pass that fails to halve the ``remaining`` claims has stalled. The chains then advance, by twice
+    as many steps as last time, so the waiting claims are rewritten only a logarithmic number of times.
+    """
     refused = [waiting.select("request_id").limit(0)]
-    remaining, stalled = waiting.count(), False
-    while remaining > at_once:
-        judged = materialize(_judge_earliest(waiting, at_once) if stalled else _judge_in_parallel(waiting))
-        rest = materialize(_undecided(judged))
-        refused += [judged.where("NOT granted").select("request_id"), rest.where("hopeless").select("request_id")]
-        waiting = rest.where("NOT hopeless").drop("hopeless")
-        before, remaining = remaining, waiting.count()
-        log.info("%d of %d claims are still undecided", remaining, before)
-        # A parallel pass has stalled if it settles fewer claims than one task would have.
-        stalled = not stalled and before - remaining < at_once
-    if remaining:
-        refused.append(_serve_in_one_task(waiting).where("NOT granted").select("request_id"))
+    stalled, steps = False, 1
+    while remaining:
+        judged = _judge_chains(waiting, steps) if stalled else _judge_in_parallel(waiting)
+        judged, undecided = materialize_counted(judged, "granted IS NULL")
+        refused.append(judged.where("NOT granted").select("request_id"))
+        if undecided:
+            rest, undecided = materialize_counted(_undecided(judged), "NOT hopeless")
+            refused.append(rest.where("hopeless").select("request_id"))
+            waiting = rest.where("NOT hopeless").drop("hopeless")
+        log.info("%d of %d claims are still undecided", undecided, remaining)
+        steps *= 2 if stalled else 1
+        stalled, remaining = not stalled and 2 * undecided > remaining, undecided
     return stack(refused).distinct()
 
 
@@ -80,11 +85,31 @@ def _judge_in_parallel(waiting: DataFrame) -> DataFrame:
     return _in_turn(waiting, "amount").select(*waiting.columns, F.when(fits, True).alias("granted"))
 
 
-def _judge_earliest(waiting: DataFrame, at_once: int) -> DataFrame:
-    """The claims, with ``granted`` set for the requests at the head of the queue and null behind them."""
-    queue = windows.over(waiting, order=["turn"], tiebreak="request_id", place=windows.row_number())
-    head = waiting.join(queue.where(F.col("place") <= at_once), "request_id", "left_semi")
-    return waiting.join(_serve_in_one_task(head), "request_id", "left")
+def _judge_chains(waiting: DataFrame, steps: int) -> DataFrame:
+    """The claims, with ``granted`` set within the first ``steps`` of every chain and null behind them."""
+    due = waiting.join(_schedule(waiting).where(F.col("step") < steps), "request_id")
+    due = due.withColumn("pool", F.col("pool").cast("string"))
+    if steps > 1:
+        due = materialize(due.repartitionByRange("step", "chain").sortWithinPartitions("step"))
+    served, taken = [_serve_in_turn(due.where("step = 0"))], due.select("pool", "amount").limit(0)
+    for step in range(1, steps):
+        served[-1] = materialize(served[-1])
+        so_far = taken.unionByName(served[-1].where("granted").select("pool", "amount"))
+        taken = materialize(so_far.groupBy("pool").agg(F.sum("amount").alias("amount")))
+        claims = due.where(F.col("step") == step).join(taken.toDF("pool", "taken"), "pool", "left")
+        served.append(_serve_in_turn(claims.withColumn("capacity", F.expr("capacity - coalesce(taken, 0)"))))
+    return waiting.join(stack(served).select("request_id", "granted").distinct(), "request_id", "left")
+
+
+def _schedule(waiting: DataFrame) -> DataFrame:
+    """For each request, the ``chain`` that shared pools tie it to and the ``step`` in which its turn comes."""
+    requests = waiting.groupBy("request_id", "turn").agg(F.collect_list("pool").alias("pools"))
+    requests = requests.withColumn("node", F.array_min("pools"))
+    chained = requests.join(component_leaders(requests.select("node", F.explode("pools"))), "node", "left")
+    queued = materialize(chained.selectExpr("request_id", "turn", "size(pools) claims", "coalesce(leader, node) chain"))
+    end = windows.running_sum("claims")
+    placed = windows.over(queued, by=["chain"], order=["turn"], tiebreak="request_id", end=end)
+    return placed.selectExpr("request_id", "chain", f"(end - claims) DIV {task_rows(waiting.sparkSession)} AS step")
 
 
 def _undecided(judged: DataFrame) -> DataFrame:
@@ -109,23 +134,26 @@ def _undecided(judged: DataFrame) -> DataFrame:
     )
 
 
-def _serve_in_one_task(claims: DataFrame) -> DataFrame:
-    """Whether each request is ``granted``, for the first claims in line, whose number the caller bounds."""
+def _serve_in_turn(claims: DataFrame) -> DataFrame:
+    """One step of every chain: its claims, with whether their request is ``granted``."""
 
-    def serve(batches):
-        taken, verdicts = Counter(), {}
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for request_id, found in groupby(rows, itemgetter("request_id")):
+    def verdicts(chain):
+        taken = Counter()
+        for _, found in groupby(chain, itemgetter("request_id")):
             own = list(found)
-            verdicts[request_id] = all(taken[claim["pool"]] + claim["wanted"] <= claim["capacity"] for claim in own)
-            if verdicts[request_id]:
-                for claim in own:
-                    taken[claim["pool"]] += claim["amount"]
-        yield pa.record_batch({"request_id": list(verdicts), "granted": list(verdicts.values())})
+            granted = all(taken[claim["pool"]] + claim["wanted"] <= claim["capacity"] for claim in own)
+            for claim in own:
+                taken[claim["pool"]] += claim["amount"] if granted else 0
+                yield claim["request_id"], claim["pool"], claim["amount"], granted
+
+    def serve(batches):
+        chains = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("chain"))
+        for rows in batched((row for _, chain in chains for row in verdicts(chain)), 10_000):
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["request_id", "pool", "amount", "granted"])
 
     return (
-        claims.repartition(1)
-        .sortWithinPartitions("turn", "request_id")
-        .select("request_id", F.col("pool").cast("string"), "amount", "wanted", "capacity")
-        .mapInArrow(serve, "request_id bigint, granted boolean")
+        claims.repartition("chain")
+        .sortWithinPartitions("chain", "turn", "request_id")
+        .select("chain", "request_id", "pool", "amount", "wanted", "capacity")
+        .mapInArrow(serve, "request_id bigint, pool string, amount bigint, granted boolean")
     )

@@ -12,6 +12,7 @@ from tillworks.operators.allocation import shortages
 from tillworks.operators.asof import join_as_of
 from tillworks.operators.edits import EDITED_BY, latest_edits, well_formed
 from tillworks.operators.requests import (
+    TOTAL_LIMIT,
     at_current_terms,
     distinct_requests,
     failure,
@@ -23,7 +24,7 @@ from tillworks.operators.requests import (
     with_promos,
 )
 from tillworks.operators.rows import conform
-from tillworks.operators.stock import take_from_stock
+from tillworks.operators.stock import stock_after
 from tillworks.sources.schema import ORDER_ITEMS, SHOP_ORDERS
 from tillworks.sources.scratch import materialize
 
@@ -44,10 +45,14 @@ class Shop:
 
 @dataclass(frozen=True)
 class Verdicts:
-    """Each request with its ``outcome`` and the ``line_no`` at which it failed, and all their priced lines."""
+    """Each request with its ``outcome`` and the ``line_no`` at which it failed, and all their priced lines.
+
+    ``short_lines`` has the ``request_id`` and ``line_no`` of every line that stock could not cover in its turn.
+    """
 
     requests: DataFrame
     lines: DataFrame
+    short_lines: DataFrame
 
     @property
     def rejections(self) -> DataFrame:
@@ -56,20 +61,20 @@ class Verdicts:
 
 @dataclass(frozen=True)
 class Placement:
-    """Every request's outcome, the rejections, the new orders and their lines, and the products afterwards."""
+    """Every request's outcome, the rejections, the new orders and their lines, and a patch for the products."""
 
     outcomes: DataFrame
     rejections: DataFrame
     orders: DataFrame
     order_items: DataFrame
-    products: DataFrame
+    product_patch: DataFrame
 
 
 def judge_requests(requests: DataFrame, shop: Shop) -> Verdicts:
     """Decide the distinct requests in the order of their ids.
 
-    An accepted request takes its quantities and one use of its code. A rejected one takes nothing,
-    and its outcome is the first of ``requests.REASONS`` that it met in its turn.
+    An accepted request takes its quantities, and one use of its code if that gives a discount. A rejected
+    one takes nothing, and its outcome is the first of ``requests.REASONS`` that it met in its turn.
     """
     lines = at_current_terms(_screened(requests, shop), shop.products)
     return _judge(lines.selectExpr("*", "0 AS turn", "bigint(NULL) AS restock_id"))
@@ -77,7 +82,7 @@ def judge_requests(requests: DataFrame, shop: Shop) -> Verdicts:
 
 def place_orders(requests: DataFrame, shop: Shop) -> Placement:
     """Make orders of the requests that ``judge_requests`` accepts."""
-    return _place(judge_requests(requests, shop), shop, lambda sold: take_from_stock(shop.products, sold))
+    return _place(judge_requests(requests, shop), shop, lambda sold: stock_after(shop.products, sold))
 
 
 def place_orders_with_updates(requests: DataFrame, updates: DataFrame, shop: Shop) -> Placement:
@@ -102,29 +107,33 @@ def place_orders_with_updates(requests: DataFrame, updates: DataFrame, shop: Sho
         "stock_qty": F.when(on_sale, F.coalesce("new_stock", "stock_qty")),
     }
 
-    def products_after(sold: DataFrame) -> DataFrame:
+    def patch_for(sold: DataFrame) -> DataFrame:
         final = materialize(latest_edits(edits, order=F.struct("changed_at", "update_id")))
-        edited = shop.products.join(final, "product_id", "left").withColumns(
-            {column: F.coalesce(source, column) for column, source in EDITED_BY.items()}
+        restocked = shop.products.join(final, "product_id", "left").withColumn(
+            "stock_qty", F.coalesce("new_stock", "stock_qty")
         )
         since_last_restock = sold.join(final, "product_id", "left").where("restock_id <=> new_stock_id")
-        return take_from_stock(edited.select(*shop.products.columns), since_last_restock)
+        return final.join(stock_after(restocked, since_last_restock), "product_id", "full").selectExpr(
+            "product_id", "new_price AS price", "coalesce(stock_qty, new_stock) AS stock_qty", "new_active AS is_active"
+        )
 
-    return _place(_judge(current.withColumns(terms)), shop, products_after)
+    return _place(_judge(current.withColumns(terms)), shop, patch_for)
 
 
 def lost_sales(verdicts: Verdicts) -> DataFrame:
     """For each product, the otherwise sound requests that were turned away because it had run short.
 
-    ``lost_units`` and ``lost_revenue`` are those of the lines at which they failed.
+    A request counts for every product that it was short of. ``lost_units`` and ``lost_revenue`` are
+    those of the lines that could not be covered.
     """
     turned_away = verdicts.requests.where("outcome = 'insufficient_stock'")
     return (
         verdicts.lines.where("failure IS NULL")
-        .join(turned_away.select("request_id", "line_no", "requested_at"), ["request_id", "line_no"])
+        .join(verdicts.short_lines, ["request_id", "line_no"], "left_semi")
+        .join(turned_away.select("request_id", "requested_at"), "request_id")
         .groupBy("product_id")
         .agg(
-            F.count("*").alias("lost_requests"),
+            F.count_distinct("request_id").alias("lost_requests"),
             F.sum("quantity").alias("lost_units"),
             total(line_revenue()).alias("lost_revenue"),
             F.min("requested_at").alias("first_lost_at"),
@@ -140,7 +149,8 @@ def _screened(requests: DataFrame, shop: Shop) -> DataFrame:
 def _judge(priced: DataFrame) -> Verdicts:
     """Decide requests from lines that carry their ``turn`` and the price and stock that apply to them."""
     lines = materialize(_with_request_figures(priced))
-    first_shortages = shortages(_claims(lines)).groupBy("request_id").agg(F.min("shortage").alias("shortage"))
+    short = shortages(_claims(lines))
+    first_shortages = short.groupBy("request_id").agg(F.min("shortage").alias("shortage"))
     first = F.least("failure", "shortage")
     requests = (
         lines.where("line_no = 1")
@@ -149,15 +159,15 @@ def _judge(priced: DataFrame) -> Verdicts:
             "request_id",
             "turn",
             "header.*",
-            "gross",
+            "total_amount",
             F.coalesce(reason_of(first), F.lit("accepted")).alias("outcome"),
             line_of(first).alias("line_no"),
         )
     )
-    return Verdicts(materialize(requests), lines)
+    return Verdicts(materialize(requests), lines, short.select("request_id", "shortage.line_no"))
 
 
-def _place(verdicts: Verdicts, shop: Shop, products_after: Callable[[DataFrame], DataFrame]) -> Placement:
+def _place(verdicts: Verdicts, shop: Shop, patch_for: Callable[[DataFrame], DataFrame]) -> Placement:
     accepted = materialize(_numbered(verdicts.requests.where("outcome = 'accepted'"), shop))
     sold = verdicts.lines.join(accepted.select("request_id", "order_id", "last_item_before"), "request_id")
     outcomes = accepted.select("request_id", "outcome", "order_id", "total_amount").unionByName(
@@ -168,21 +178,26 @@ def _place(verdicts: Verdicts, shop: Shop, products_after: Callable[[DataFrame],
         rejections=verdicts.rejections,
         orders=conform(accepted.withColumnRenamed("requested_at", "created_at"), SHOP_ORDERS),
         order_items=conform(sold.withColumn("item_id", F.expr("last_item_before + line_no")), ORDER_ITEMS),
-        products=products_after(sold),
+        product_patch=patch_for(sold),
     )
 
 
 def _with_request_figures(priced: DataFrame) -> DataFrame:
-    """Lines with their request's gross amount and first failure so far. Line 1 carries the ``header``."""
+    """Lines with their request's total and first failure so far. Line 1 carries the ``header``.
+
+    A code of 0 percent or less discounts nothing, and so claims none of its uses.
+    """
     same_product = Window.partitionBy("request_id", "product_id").orderBy("line_no")
-    header = F.struct(
-        "customer_id", "address_id", "promo_id", "discount_pct", "uses_left", "requested_at", "line_count"
-    )
+    uses_left = F.expr("if(discount_pct > 0, uses_left, NULL) AS uses_left")
+    header = F.struct("customer_id", "address_id", "promo_id", uses_left, "requested_at", "line_count")
+    # The discounted total is checked after the last line.
+    too_large = F.expr(f"line_no = line_count AND abs(total_amount) >= {TOTAL_LIMIT}")
+    own_failure = F.coalesce("failure", F.when(too_large, failure("total_overflow")))
+    gross = F.sum(line_revenue()).over(whole_request())
     return (
         with_line_failures(priced)
-        .withColumns(
-            {"failure": F.min("failure").over(whole_request()), "gross": F.sum(line_revenue()).over(whole_request())}
-        )
+        .withColumn("total_amount", discounted(gross, F.expr("if(discount_pct > 0, discount_pct, NULL)")))
+        .withColumn("failure", F.min(own_failure).over(whole_request()))
         .select(
             "request_id",
             "turn",
@@ -193,7 +208,7 @@ def _with_request_figures(priced: DataFrame) -> DataFrame:
             "unit_price",
             "stock_qty",
             "failure",
-            "gross",
+            "total_amount",
             F.sum("quantity").over(same_product).alias("wanted"),
             F.when(F.col("line_no") == 1, header).alias("header"),
         )
@@ -239,6 +254,6 @@ def _numbered(accepted: DataFrame, shop: Shop) -> DataFrame:
         {
             "order_id": F.col("orders_so_far") + shop.last_order_id,
             "last_item_before": F.expr("lines_so_far - line_count") + shop.last_item_id,
-            "total_amount": discounted(F.col("gross"), F.col("discount_pct")).cast("decimal(12,2)"),
+            "total_amount": F.col("total_amount").cast("decimal(12,2)"),
         }
     )

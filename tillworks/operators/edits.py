@@ -46,22 +46,31 @@ def latest_edits(updates: DataFrame, order: Column | None = None) -> DataFrame:
     return well_formed(updates).groupBy("product_id").agg(*latest)
 
 
-def merge_edits(
-    products: DataFrame, versions: DataFrame, updates: DataFrame, columns: Sequence[str] = tuple(EDITED_BY)
-) -> tuple[DataFrame, DataFrame]:
-    """The products and their versions after the updates to the given columns.
+def unapplied(updates: DataFrame, versions: DataFrame, columns: Sequence[str] = tuple(EDITED_BY)) -> DataFrame:
+    """The well-formed updates, with only their values for the given columns that are still to be applied.
 
     A column takes a value only from an update with a higher id than the one that set it last. So
     updates may come late, twice and in any order.
     """
-    merged = products.join(versions, "product_id", "left").join(latest_edits(updates), "product_id", "left")
-    changed = {}
-    for column in columns:
-        source, version = EDITED_BY[column], f"{column}_version"
-        changed[column] = F.expr(f"if({source} IS NULL OR {source}_id <= {version}, {column}, {source})")
-        changed[version] = F.greatest(version, f"{source}_id")
-    merged = merged.withColumns(changed)
-    return merged.select(*products.columns), merged.select(*versions.columns)
+    pending = {
+        source: F.when(F.expr(f"(update_id <= {column}_version) IS NOT TRUE") & (column in columns), F.col(source))
+        for column, source in EDITED_BY.items()
+    }
+    masked = well_formed(updates).join(versions, "product_id", "left").withColumns(pending)
+    return masked.select("update_id", "product_id", "changed_at", *pending).dropna("all", subset=list(pending))
+
+
+def product_patch(updates: DataFrame) -> DataFrame:
+    """For each edited product, the values that the updates leave, and null in the columns that none sets."""
+    values = (F.col(source).alias(column) for column, source in EDITED_BY.items())
+    return latest_edits(updates).select("product_id", *values)
+
+
+def raised_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The versions of each edited product once the updates are applied."""
+    names = {f"{column}_version": f"{source}_id" for column, source in EDITED_BY.items()}
+    raised = (F.greatest(version, update).alias(version) for version, update in names.items())
+    return latest_edits(updates).join(versions, "product_id", "left").select("product_id", *raised)
 
 
 def updates_per_product(updates: DataFrame) -> DataFrame:

@@ -16,25 +16,22 @@ def units_per_product(lines: DataFrame, name: str) -> DataFrame:
     return lines.where("quantity > 0").groupBy("product_id").agg(F.sum("quantity").alias(name))
 
 
-def _against_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
+def stock_movements(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each product's stock before and after the lines. One that cannot cover them is short and keeps it."""
+    left = F.expr("if(is_short, stock_qty, stock_qty - ordered_qty)").cast(products.schema["stock_qty"].dataType)
     return (
         products.join(units_per_product(lines, "ordered_qty"), "product_id", "left")
         .withColumn("ordered_qty", or_zero("ordered_qty"))
         .withColumn("is_short", F.expr("ordered_qty > greatest(stock_qty, 0)"))
-        .withColumn("stock_after", F.expr("CAST(if(is_short, stock_qty, stock_qty - ordered_qty) AS int)"))
-    )
-
-
-def stock_movements(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each product's stock before and after the lines. One that cannot cover them is short and keeps it."""
-    return _against_stock(products, lines).selectExpr(
-        "product_id", "stock_qty AS stock_before", "ordered_qty", "stock_after", "is_short"
+        .withColumn("stock_after", left)
+        .selectExpr("product_id", "stock_qty AS stock_before", "ordered_qty", "stock_after", "is_short")
     )
 
 
-def take_from_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """The products with their stock after ``stock_movements``."""
-    return _against_stock(products, lines).withColumn("stock_qty", F.col("stock_after")).select(*products.columns)
+def stock_after(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """The new ``stock_qty`` of the products whose stock ``stock_movements`` changes."""
+    moved = stock_movements(products, lines).where("stock_after != stock_before")
+    return moved.selectExpr("product_id", "stock_after AS stock_qty")
 
 
 def stock_cover(

@@ -5,11 +5,13 @@ with its other changes. That is what makes a rerun, or input that overlaps with
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.operators import checkout, prices, promos, requests, settlement, stock
-from tillworks.operators.rows import absent_from, narrowed, unseen
+from tillworks.operators import cancellations, checkout, prices, promos, requests, settlement, stock
+from tillworks.operators.rows import absent_from, unseen
 from tillworks.plans import SEED
-from tillworks.sources.schema import ORDER_REQUESTS
+from tillworks.plans.products import pending_edits
+from tillworks.sources.schema import DECLARED
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, open_store
 
@@ -55,8 +57,9 @@ def _outcomes(store: Store) -> DataFrame:
     return store.get("request_outcomes", checkout.OUTCOMES_DDL)
 
 
-def _counters(store: Store, usage: DataFrame) -> DataFrame:
-    return narrowed(usage.select(*store["promo_codes"].columns), "times_used", "int")
+def _feed(store: Store, name: str, path: str | None) -> DataFrame:
+    """The Parquet table at a path, or else the store's own of that name."""
+    return store.spark.read.schema(DECLARED[name].ddl).parquet(path) if path else store[name]
 
 
 def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None = None) -> Change:
@@ -74,20 +77,18 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
         store.highest_id("shop_orders"),
         store.highest_id("order_items"),
     )
-    logs = {}
+    logs, patches = {}, {}
     if updates is None:
         placement = checkout.place_orders(pending, shop)
     else:
-        fresh = unseen(updates, store.get("applied_updates", "update_id bigint"), "update_id")
+        fresh, patches["product_versions"] = pending_edits(store, updates)
         placement = checkout.place_orders_with_updates(pending, fresh, shop)
-        logs["applied_updates"] = fresh.select("update_id").distinct()
         logs["price_history"] = prices.price_changes(fresh, shop.products, order=["changed_at"])
 
+    discounted = placement.orders.join(shop.promo_codes.where("discount_pct > 0"), "promo_id", "left_semi")
+    usage = promos.promo_usage(shop.promo_codes, discounted).where("new_uses > 0")
     return Change(
-        replace={
-            "products": placement.products,
-            "promo_codes": _counters(store, promos.promo_usage(shop.promo_codes, placement.orders)),
-        },
+        patch={"products": placement.product_patch, "promo_codes": usage.select("promo_id", "times_used"), **patches},
         append={
             "shop_orders": placement.orders,
             "order_items": placement.order_items,
@@ -106,11 +107,7 @@ def place_orders(
     The requests are the Parquet table at ``requests_path``, by default the store's own.
     """
     store = open_store(spark, data_dir).branch(output_dir)
-    if requests_path:
-        incoming = spark.read.schema(ORDER_REQUESTS.ddl).parquet(requests_path)
-    else:
-        incoming = store["order_requests"]
-    store.update(order_placement, incoming)
+    store.update(order_placement, _feed(store, "order_requests", requests_path))
     return store["request_outcomes"]
 
 
@@ -121,18 +118,60 @@ def place_orders_with_restocks(spark: SparkSession, data_dir: str | Store, outpu
     return store["request_outcomes"].drop("order_id")
 
 
+def order_cancellation(store: Store, incoming: DataFrame) -> Change:
+    """Serve those of the ``incoming`` cancellations that the store has not answered yet."""
+    answered = store.get("cancellation_outcomes", cancellations.OUTCOMES_DDL)
+    orders = store["shop_orders"]
+    judged = materialize(cancellations.judge(unseen(incoming, answered, "cancellation_id"), orders))
+    cancelled = materialize(orders.join(judged.where("outcome = 'cancelled'"), "order_id", "left_semi"))
+    stocks = materialize(cancellations.restored_stock(cancelled, store["order_items"], store["products"]))
+    uses = materialize(cancellations.restored_uses(cancelled, store["promo_codes"]))
+    return Change(
+        patch={
+            "shop_orders": cancelled.selectExpr("order_id", "'cancelled' AS status"),
+            "products": stocks.selectExpr("row_id AS product_id", "new_value AS stock_qty"),
+            "promo_codes": uses.selectExpr("row_id AS promo_id", "new_value AS times_used"),
+        },
+        append={
+            "cancellation_outcomes": judged.select(*answered.columns),
+            "refused_cancellations": judged.where("outcome != 'cancelled'"),
+            "restorations": stocks.unionByName(uses).withColumn("version", F.lit(store.version + 1)),
+        },
+    )
+
+
+def cancel_orders(
+    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, cancellations_path: str | None = None
+) -> DataFrame:
+    """Cancel orders that have not shipped, and list each request's outcome and the stock and promo uses given back.
+
+    The requests are the Parquet table at ``cancellations_path``, by default the store's own. After several
+    batches, a counter shows its value before the first restoration and after the last.
+    """
+    store = open_store(spark, data_dir).branch(output_dir)
+    store.update(order_cancellation, _feed(store, "order_cancellations", cancellations_path))
+    ends = F.min_by("old_value", "version").alias("old_value"), F.max_by("new_value", "version").alias("new_value")
+    restored = store["restorations"].groupBy("table_name", "row_id").agg(F.lit("restored").alias("outcome"), *ends)
+    answers = store["cancellation_outcomes"].selectExpr(
+        "'order_cancellations' AS table_name", "cancellation_id AS row_id", "outcome"
+    )
+    return restored.unionByName(answers, allowMissingColumns=True)
+
+
 def order_settlement(store: Store, seed: int) -> Change:
-    """Total, discount and bill the orders that have no payment yet."""
+    """Total, discount and bill the orders that have no payment yet.
+
+    Lines can add up to more than a till's total holds, so totals and payments are stored as decimal(38,2).
+    """
     orders, payments = store["shop_orders"], store.get("payments")
     unbilled = absent_from(orders, payments, ["order_id"])
     settled = materialize(settlement.settle(unbilled, store["order_items"], store["promo_codes"]))
     billed = settlement.with_payments(settled, seed)
-    stored = narrowed(billed, "total_amount", "decimal(12,2)")
     untouched = orders.join(payments, "order_id", "left_semi")
     return Change(
-        replace={"shop_orders": untouched.unionByName(stored.select(*orders.columns))},
+        replace={"shop_orders": untouched.unionByName(billed.select(*orders.columns))},
         append={
-            "payments": settlement.payments_of(stored),
+            "payments": settlement.payments_of(billed),
             "settled_orders": billed.select(
                 "order_id", "gross_amount", "total_amount", "payment_id", "payment_status", "method", "paid_at"
             ),
@@ -166,8 +205,12 @@ def deduct_stock(spark: SparkSession, data_dir: str | Store, output_dir: str | N
     pending = materialize(absent_from(lines, store.get("deducted_lines", "item_id bigint"), ["item_id"]))
     movements = materialize(stock.stock_movements(products, pending))
     deducted = pending.join(movements.where("NOT is_short"), "product_id", "left_semi")
-    tables = {"products": stock.take_from_stock(products, pending), "short_products": movements.where("is_short")}
-    store.commit(Change(replace=tables, append={"deducted_lines": deducted.select("item_id")}))
+    change = Change(
+        replace={"short_products": movements.where("is_short")},
+        append={"deducted_lines": deducted.select("item_id")},
+        patch={"products": movements.selectExpr("product_id", "stock_after AS stock_qty")},
+    )
+    store.commit(change)
     return movements
 
 
@@ -178,5 +221,5 @@ def record_promo_use(spark: SparkSession, data_dir: str | Store, output_dir: str
     pending = absent_from(promoted, store.get("counted_promo_orders", "order_id bigint"), ["order_id"])
     usage = materialize(promos.promo_usage(store["promo_codes"], pending))
     ledger = {"counted_promo_orders": pending.select("order_id")}
-    store.commit(Change(replace={"promo_codes": _counters(store, usage)}, append=ledger))
+    store.commit(Change(replace={"promo_codes": usage.select(*store["promo_codes"].columns)}, append=ledger))
     return usage.select("promo_id", "code", "new_uses", "times_used", "over_limit")

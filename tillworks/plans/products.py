@@ -1,10 +1,16 @@
-"""Keeping the catalogue current: edits, price history, new listings and images."""
+"""Keeping the catalogue current: edits, price history, new listings and images.
+
+Every job that applies product updates records them in the same ledger, ``product_versions``, and logs the
+prices that it changes. So these jobs can follow each other in any order, and no update acts twice.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.money import or_zero
 from tillworks.operators import catalog, edits, listings, prices
-from tillworks.operators.rows import conform, unseen
+from tillworks.operators.rows import conform, near_ids_of, unseen
 from tillworks.sources.schema import PRODUCT_UPDATES, PRODUCTS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, open_store
@@ -12,31 +18,37 @@ from tillworks.sources.store import Change, Store, open_store
 LISTING_OUTCOMES_DDL = "update_id bigint, outcome string, product_id bigint, category_id bigint, brand_id bigint"
 
 
-def _versions(store: Store) -> DataFrame:
-    return store.get("product_versions", edits.VERSIONS_DDL)
+def pending_edits(
+    store: Store, updates: DataFrame, columns: Sequence[str] = tuple(edits.EDITED_BY)
+) -> tuple[DataFrame, DataFrame]:
+    """What the store has yet to apply of the updates, and the patch for ``product_versions`` that records it."""
+    versions = near_ids_of(store.get("product_versions", edits.VERSIONS_DDL), updates, "product_id")
+    if "product_versions" in store:
+        versions = materialize(versions.join(updates.select("product_id").distinct(), "product_id", "left_semi"))
+    known = updates.join(store["products"].select("product_id"), "product_id", "left_semi")
+    pending = edits.unapplied(known, versions, columns)
+    return pending, edits.raised_versions(versions, pending)
 
 
-def _new_history(store: Store, updates: DataFrame) -> DataFrame:
-    """An update at or below the one that last set its product's price is late or repeated, and logs nothing."""
-    fresh = updates.join(_versions(store), "product_id", "left").where("(update_id <= price_version) IS NOT TRUE")
-    return prices.price_changes(fresh, store["products"])
+def _edit(store: Store, updates: DataFrame, columns: Sequence[str], **logs: DataFrame) -> Change:
+    pending, versions = pending_edits(store, updates, columns)
+    return Change(
+        patch={"products": edits.product_patch(pending), "product_versions": versions},
+        append={"price_history": prices.price_changes(pending, store["products"]), **logs},
+    )
 
 
 def price_capture(store: Store, updates: DataFrame) -> Change:
     """Apply only the prices in the updates, and log each real change."""
-    products, versions = edits.merge_edits(store["products"], _versions(store), updates, ["price"])
-    history = {"price_history": _new_history(store, updates)}
-    return Change(replace={"products": products, "product_versions": versions}, append=history)
+    return _edit(store, updates, ["price"])
 
 
-def edit_merge(store: Store, updates: DataFrame, log_prices: bool = False) -> Change:
-    """Apply partial edits, and set those that are refused aside in ``refused_updates``."""
-    products, versions = edits.merge_edits(store["products"], _versions(store), updates)
+def edit_merge(store: Store, updates: DataFrame) -> Change:
+    """Apply partial edits, log each real price change, and set refused edits aside in ``refused_updates``."""
     known = store.get("refused_updates", f"{PRODUCT_UPDATES.ddl}, reason string")
-    logs = {"refused_updates": edits.refused_updates(unseen(updates, known, "update_id"), store["products"])}
-    if log_prices:
-        logs["price_history"] = _new_history(store, updates)
-    return Change(replace={"products": products, "product_versions": versions}, append=logs)
+    unrefused = unseen(updates, known, "update_id")
+    refused = edits.refused_updates(unrefused, store["products"])
+    return _edit(store, unrefused, list(edits.EDITED_BY), refused_updates=refused)
 
 
 def logged_price_changes(store: Store) -> DataFrame:
@@ -51,15 +63,10 @@ def capture_price_changes(spark: SparkSession, data_dir: str | Store, output_dir
     return logged_price_changes(store)
 
 
-def apply_product_updates(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, log_prices: bool = False
-) -> DataFrame:
-    """Bring price, stock and availability to the state that the updates lead to.
-
-    That takes no sort. With ``log_prices``, every price on the way also goes into the price history.
-    """
+def apply_product_updates(spark: SparkSession, data_dir: str | Store, output_dir: str | None = None) -> DataFrame:
+    """Bring price, stock and availability to the state that the updates lead to, logging every price on the way."""
     store = open_store(spark, data_dir).branch(output_dir)
-    store.update(edit_merge, store["product_updates"], log_prices)
+    store.update(edit_merge, store["product_updates"])
     return (
         store["products"]
         .join(edits.updates_per_product(store["product_updates"]), "product_id", "left")
