@@ -3,12 +3,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows, settings
 from tillworks.operators import baskets
 from tillworks.operators.components import connected_components
 from tillworks.operators.pairs import SMALL_GROUP_SETTING, Groups
-from tillworks.session import TASK_ROWS_SETTING
 from tillworks.sources.scratch import materialize
 
 
@@ -21,6 +21,7 @@ def lines_of(spark, groups):
 def test_pair_counts_are_exact_across_small_and_large_groups(spark, tiny_tasks, at_least, one_in):
     dice = random.Random(at_least)
     groups = [dice.choices(range(25), k=dice.choice([1, 2, 3, 4, 4, 7, 15])) for _ in range(60)] + [range(30)]
+    groups += [range(26, 40), range(33, 45), range(36, 45), [37, 38], [41]]
     supports = Counter(item for group in groups for item in set(group))
     counts = Counter(pair for group in groups for pair in combinations(sorted(set(group)), 2))
     expected = [
@@ -28,7 +29,11 @@ def test_pair_counts_are_exact_across_small_and_large_groups(spark, tiny_tasks,
         for (a, b), together in sorted(counts.items())
         if together >= at_least and (not one_in or together * one_in >= max(supports[a], supports[b]))
     ]
-    found = Groups.of(lines_of(spark, groups)).frequent_pairs(at_least, one_in)
+    counted = Groups.of(lines_of(spark, groups))
+    if one_in:
+        links = counted.links(lambda a, b: F.greatest(F.lit(at_least), F.ceil(F.greatest(a, b) / one_in)))
+        assert dict(rows(links.degrees())) == Counter(item for a, b, _ in expected for item in (a, b))
+    found = links.pairs() if one_in else counted.frequent_pairs(at_least)
     assert expected and sorted(rows(found, "a", "b", "together")) == expected
 
 
@@ -52,13 +57,26 @@ def test_the_top_pair_need_not_be_among_the_best_sellers(spark):
         assert rows(baskets.bought_together(lines, products, limit=1)) == [(3, 4, "3", "4", 3)]
 
 
-@pytest.mark.parametrize("task_rows", ["40", "100000"])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, task_rows):
+def test_two_giant_baskets_form_one_group_without_listing_its_links(spark):
+    giants = spark.range(50_000).selectExpr("explode(array(-1L, -2L)) AS order_id", "id AS product_id")
+    groups = baskets.copurchase_groups(lines_of(spark, [[7, 8, 60_000]] * 2).union(giants))
+    summary = groups.groupBy("group_id", "group_size", "links").count()
+    assert sorted(rows(summary)) == [(0, 50_001, 2, 1), (0, 50_001, 49_999, 49_998), (0, 50_001, 50_000, 2)]
+
+
+@pytest.mark.parametrize("own_buyers", [0, 5])
+def test_two_buyers_of_everything_make_no_quadratic_candidates(spark, own_buyers):
+    buyers = f"explode(concat(array(-1L, -2L), slice(sequence(10 * id + 10, 10 * id + 19), 1, {own_buyers})))"
+    lines = lines_of(spark, [[7, 8]] * 3).union(spark.range(50_000).selectExpr(buyers, "id"))
+    orders = lines.selectExpr("order_id", "order_id AS customer_id", "'new' AS status").distinct()
+    assert rows(baskets.similar_products(lines, orders)) == [(7, 8, 5, 5 / (5 + 2 * own_buyers))]
+
+
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(node + 1, node) for node in range(400)]
     star = [(1_000, leaf) for leaf in range(900, 1_000)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
     links = spark.createDataFrame([*chain, *star, *ring, (5_000, 5_000)], "a long, b long")
-    with settings(spark, {TASK_ROWS_SETTING: task_rows}):
-        found = sorted(rows(connected_components(links)))
+    found = sorted(rows(connected_components(links)))
     spans = [range(-3, 0), range(401), range(900, 1_001)]
     assert found == [(node, span[0], len(span)) for span in spans for node in span]

@@ -4,9 +4,7 @@ A basket is the set of distinct products on one order's lines, whatever the orde
 lines' quantities. No report here skips or shortens large baskets; see ``pairs`` for how.
 """
 
-from math import ceil
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.components import connected_components
@@ -50,7 +48,7 @@ def bought_together(order_items: DataFrame, products: DataFrame, min_orders: int
     bar = weakest if found == limit else min_orders
     contenders = sellers.where(F.col("lines") >= bar)
     if contenders.count() > few:
-        top = top_pairs(Groups.of(_lines_of(order_items, materialize(contenders))), bar)
+        top = top_pairs(Groups.of(materialize(_lines_of(order_items, contenders))), bar)
     return (
         top.join(products.selectExpr("product_id AS a", "name AS product_a"), "a")
         .join(products.selectExpr("product_id AS b", "name AS product_b"), "b")
@@ -79,16 +77,19 @@ def product_companions(order_items: DataFrame, min_orders: int = 2, limit: int =
     )
 
 
+def _share(count: Column, one_in: int) -> Column:
+    return F.ceil(count / one_in)
+
+
 def copurchase_groups(order_items: DataFrame, min_orders: int = 2, one_in: int = 10) -> DataFrame:
     """Products connected by chains of strong links, named after the lowest id in each group.
 
     Two products are linked if they share ``min_orders`` baskets and at least ``1 / one_in`` of each one's.
     """
-    links = materialize(_baskets(order_items).frequent_pairs(min_orders, one_in).select("a", "b"))
-    degrees = both_ways(links).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
+    links = _baskets(order_items).links(lambda a, b: F.greatest(F.lit(min_orders), _share(F.greatest(a, b), one_in)))
     return (
-        connected_components(links)
-        .join(degrees, "node")
+        connected_components(links.skeleton())
+        .join(links.degrees().toDF("node", "links"), "node")
         .selectExpr("node AS product_id", "component AS group_id", "size AS group_size", "links")
     )
 
@@ -137,14 +138,16 @@ def similar_products(order_items: DataFrame, orders: DataFrame, min_buyers: int
     The search is exact: it misses no pair of products that have ``min_buyers`` buyers each.
     """
     purchases = sold_lines(order_items, orders, "customer_id").select("customer_id", "product_id").distinct()
-    # This is what the two smallest sets need to share: shared / (2 * min_buyers - shared) >= 1 / one_in.
-    fewest_shared = ceil(2 * min_buyers / (one_in + 1))
-    return (
-        Groups.of(materialize(purchases))
-        .frequent_pairs(fewest_shared, one_in)
-        .withColumn("either", F.expr("support_a + support_b - together"))
-        .where(f"least(support_a, support_b) >= {min_buyers} AND together * {one_in} >= either")
-        .selectExpr(
-            "a AS product_a_id", "b AS product_b_id", "together AS shared_buyers", "together / either AS similarity"
-        )
+    purchases = materialize(purchases)
+    popular = materialize(purchases.groupBy("product_id").count().where(F.col("count") >= min_buyers))
+    considered = purchases.join(popular, "product_id", "left_semi").select(*purchases.columns)
+
+    def need(a: Column, b: Column) -> Column:
+        """shared / (a + b - shared) >= 1 / one_in, and what follows from it where one size is only a lower bound."""
+        both = F.greatest(a, F.lit(min_buyers)) + F.greatest(b, F.lit(min_buyers))
+        return F.greatest(_share(both, one_in + 1), _share(F.greatest(a, b), one_in))
+
+    pairs = Groups.of(materialize(considered)).links(need).pairs()
+    return pairs.selectExpr(
+        "a AS product_a_id", "b AS product_b_id", "together AS shared_buyers", "together / (both - together) similarity"
     )

@@ -6,12 +6,16 @@ reach their threshold. Those come from the small groups, and from a prefix filte
 (Chaudhuri, Ganti and Kaushik, 2006): two items that share n groups share one that is not among the
 n - 1 largest of either. So from a threshold of 2 on, the largest group of all is never paired.
 Every group still counts in full.
+
+Several large groups that overlap can link a quadratic number of pairs. But items with the same support and
+the same large groups are alike to those groups, so such links are found between classes of these twins.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import windows
@@ -22,12 +26,54 @@ DEFAULT_SMALL_GROUP = 256
 
 PAIR = ["a", "b"]
 
+# The most groups that a pair can share, given those small ones that it does.
+CEILING = "together + least(coalesce(reach_a, 0), coalesce(reach_b, 0))"
+
 
 def small_group_size(spark: SparkSession) -> int:
     """The size of the largest group whose pairs are listed directly."""
     return int(spark.conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP)))
 
 
+@dataclass(frozen=True)
+class Links:
+    """Linked pairs of items ``a`` and ``b``, with the groups that they share, ``together``, and both supports.
+
+    ``direct`` lists those that share a small group. ``classes`` gives each ``item`` of a large group its
+    ``twin``, the lowest item of its class. ``between`` lists the twins ``a <= b`` whose classes are linked,
+    item for item, by large groups alone. A direct pair that is also such a pair is marked ``implied``.
+    """
+
+    direct: DataFrame
+    classes: DataFrame
+    between: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """Every linked pair ``a < b``, with ``together`` and the sum of ``both`` supports."""
+        figures = ["together", "support_a", "support_b"]
+        spelled_out = (
+            _join_both(self.between, self.classes.select("twin", "item"), "inner")
+            .where("a < b OR item_a < item_b")
+            .selectExpr("least(item_a, item_b) AS a", "greatest(item_a, item_b) AS b", *figures)
+        )
+        found = self.direct.drop("implied").unionByName(spelled_out).groupBy(*PAIR)
+        return found.agg(F.expr("max(together) AS together"), F.expr("max(support_a + support_b) AS both"))
+
+    def degrees(self) -> DataFrame:
+        """Each linked ``item`` with its number of ``links``, without listing the pairs."""
+        sizes = materialize(self.classes.groupBy(F.col("twin").alias("b")).count())
+        directed = both_ways(self.between.where("a < b")).unionByName(self.between.where("a = b").select(*PAIR))
+        per_class = directed.join(sizes, "b").groupBy("a").agg(F.expr("sum(count - int(a = b))")).toDF("twin", "links")
+        further = both_ways(self.direct.where("NOT implied")).selectExpr("a AS item", "1 AS links")
+        counts = self.classes.join(materialize(per_class), "twin").select("item", "links").unionByName(further)
+        return counts.groupBy("item").agg(F.sum("links").alias("links"))
+
+    def skeleton(self) -> DataFrame:
+        """Few pairs that connect the same items as all of them: an item is tied only to its twin."""
+        linked = self.classes.join(self.between.selectExpr("explode(array(a, b)) AS twin"), "twin", "left_semi")
+        return self.direct.select(*PAIR).union(self.between.select(*PAIR)).union(linked.select("twin", "item"))
+
+
 @dataclass(frozen=True)
 class Groups:
     """Sets of items. ``small`` has a sorted array per group, and ``large``, if any, a row per member."""
@@ -69,20 +115,44 @@ class Groups:
             items = items.unionByName(self.large.select("item"))
         return materialize(items.groupBy("item").agg(F.count("*").alias("support")))
 
-    def frequent_pairs(self, at_least: int, one_in: int | None = None, best: int | None = None) -> DataFrame:
+    def frequent_pairs(self, at_least: int, best: int | None = None) -> DataFrame:
         """Pairs of items ``a < b`` with ``together``, the number of groups they share, if that is ``at_least``.
 
-        With ``one_in=10``, they must also share a tenth of the groups of each, and get their supports.
         Pass ``best=5`` if only the top five pairs are kept, overall or per item, with ties going to
         lower items. Pairs that are certain to lose such a tie may then be left out.
         """
-        pairs = self._pairs_in_small().groupBy(*PAIR).agg(F.count("*").alias("together"))
+        pairs = self._counts_in_small()
         if self.large is not None:
-            pairs = self._completed(pairs, at_least, one_in, best)
-        pairs = pairs.where(F.col("together") >= at_least)
-        if one_in:
-            pairs = self.with_supports(pairs).where(f"together * {one_in} >= greatest(support_a, support_b)")
-        return pairs
+            pairs = self._completed(pairs, at_least, best)
+        return pairs.where(F.col("together") >= at_least)
+
+    def links(self, need: Callable[[Column, Column], Column]) -> Links:
+        """The pairs that share at least ``need(support_a, support_b)`` groups.
+
+        That number must be positive and symmetric, and must not fall as a support grows.
+        """
+        needed = need(F.col("support_a"), F.col("support_b"))
+        counted = self.with_supports(self._counts_in_small())
+        if self.large is None:
+            direct = materialize(counted.where(F.col("together") >= needed).withColumn("implied", F.lit(False)))
+            return Links(direct, direct.selectExpr("a AS item", "b AS twin").limit(0), direct.limit(0))
+
+        hopeful = _join_both(counted, self._reach, "left").where(F.expr(CEILING) >= needed).select(*counted.columns)
+        hopeful = materialize(hopeful)
+        in_large = F.coalesce("in_large", F.lit(0))
+        direct = (
+            hopeful.join(self._counts_in_large(hopeful).toDF(*PAIR, "in_large"), PAIR, "left")
+            .withColumns({"together": F.col("together") + in_large, "implied": in_large >= needed})
+            .where(F.col("together") >= needed)
+        )
+
+        classes = self._classes(need(F.col("support"), F.lit(1)))
+        twins = classes.where("item = twin").select("item", "reach", "need")
+        between = classes.where("item != twin").selectExpr("twin AS a", "twin AS b", "reach AS together").distinct()
+        if not twins.isEmpty():
+            between = between.unionByName(self._counts_in_large(self._large_only_candidates(twins, None).distinct()))
+        between = self.with_supports(between).where(F.col("together") >= needed)
+        return Links(materialize(direct.drop("in_large")), classes.select("item", "twin"), materialize(between))
 
     def with_supports(self, pairs: DataFrame) -> DataFrame:
         """Add ``support_a`` and ``support_b``."""
@@ -102,17 +172,24 @@ class Groups:
         """For each item of a large group, the number of large groups that hold it."""
         return materialize(self.large.groupBy("item").agg(F.count("*").alias("reach")))
 
-    def _completed(self, counted: DataFrame, at_least: int, one_in: int | None, best: int | None) -> DataFrame:
+    def _classes(self, need: Column) -> DataFrame:
+        """The items whose large groups alone can meet their ``need``, each with its ``reach`` and ``twin``."""
+        checksums = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(f"groups_{half}") for half in (1, 2))
+        described = self.large.groupBy("item").agg(F.count("*").alias("reach"), *checksums)
+        able = materialize(described.join(self.supports, "item").withColumn("need", need).where("reach >= need"))
+        alike = ["support", "groups_1", "groups_2"]
+        return materialize(able.join(materialize(able.groupBy(*alike).agg(F.min("item").alias("twin"))), alike))
+
+    def _counts_in_small(self) -> DataFrame:
+        return self._pairs_in_small().groupBy(*PAIR).agg(F.count("*").alias("together"))
+
+    def _counts_in_large(self, pairs: DataFrame) -> DataFrame:
+        return self._found_in_large(pairs).groupBy(*PAIR).agg(F.count("*").alias("together"))
+
+    def _completed(self, counted: DataFrame, at_least: int, best: int | None) -> DataFrame:
         """Counts over small groups, completed with the large ones for all pairs that they could lift."""
-        items = self._reach.withColumn("need", F.lit(at_least))
-        if one_in:
-            share = F.expr(f"greatest(need, (support + {one_in - 1}) DIV {one_in})")
-            items = materialize(items.join(self.supports, "item").select("item", "reach", share.alias("need")))
-        ceiling = "together + least(coalesce(reach_a, 0), coalesce(reach_b, 0))"
-        hopeful = _join_both(counted, items, "left").where(f"{ceiling} >= greatest({at_least}, need_a, need_b)")
-        candidates = hopeful.select(*PAIR, "together")
-
-        able = items.where("reach >= need")
+        candidates = _join_both(counted, self._reach, "left").where(f"{CEILING} >= {at_least}").select(*counted.columns)
+        able = self._reach.withColumn("need", F.lit(at_least)).where("reach >= need")
         if not able.isEmpty():
             further = self._large_only_candidates(able, best).withColumn("together", F.lit(0))
             candidates = _added_up(candidates, further)
