@@ -110,6 +110,29 @@ def test_forecasts_beat_the_previous_period(spark, sample_dir):
     assert errors["forecast_units"] <= 0.95 * errors["previous_units"]
 
 
+def test_an_order_from_years_ago_still_moves_the_forecast(spark, shop):
+    def forecast(old_units):
+        folder = shop(
+            products=[{"created_at": "2020-01-01"}] * 2,
+            shop_orders=[{"created_at": "2025-12-01"}, {"created_at": "2023-12-01"}],
+            order_items=[{"quantity": 50}, {"product_id": 2, "quantity": 50}, {"order_id": 2, "quantity": old_units}],
+        )
+        return predictions.forecast_product_demand(spark, folder).where("product_id = 1").first().forecast_units
+
+    assert forecast(1000) > forecast(0) == 49.5
+
+
+def test_products_at_both_ends_of_a_long_basket_recommend_each_other(spark, shop):
+    baskets = [[1, *range(10, 25), 99], [1, *range(30, 45), 99], [1], [50], [50], [50]]
+    folder = shop(
+        products=[{}] * 99,
+        shop_orders=[{"customer_id": customer} for customer in range(1, 7)],
+        order_items=[{"order_id": order, "product_id": item} for order, own in enumerate(baskets, 1) for item in own],
+    )
+    offers = predictions.recommend_products(spark, folder).where("customer_id = 3 AND position = 1")
+    assert rows(offers, "product_id") == [(99,)]
+
+
 def test_complaints_are_recognised(spark, sample_dir):
     found = table(predictions.score_review_comments(spark, sample_dir))
     assert found.probability.between(0, 1).all()

@@ -6,17 +6,15 @@ times the shop's units in the latest period.
 """
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import on_days, utc_date
-from tillworks.functions.money import or_zero
+from tillworks.functions.dates import before, utc_date
 from tillworks.operators.sales import sold_lines
 from tillworks.sources.scratch import materialize
 
-HISTORY_PERIODS = 13
-
 # Each period weighs this much of the one after it.
 DECAY = 0.8
 
@@ -29,35 +27,43 @@ def forecast_demand(
 ) -> DataFrame:
     """Each active product's ``forecast_units`` for the ``days`` from ``first_day``.
 
-    ``previous_units`` are those of the period before. Orders from ``first_day`` on only fill
-    ``actual_units``, for judging the forecast.
+    All earlier orders count, by a weight that falls with their age. ``previous_units`` are those of the
+    period before. Orders from ``first_day`` on only fill ``actual_units``, for judging the forecast.
     """
 
     def periods_ago(instant: str) -> Column:
         return F.ceil(F.datediff(F.lit(first_day), utc_date(instant)) / days).cast("int")
 
-    span = on_days("created_at", first_day - timedelta(days * HISTORY_PERIODS), first_day + timedelta(days - 1))
+    known = orders.where(before("created_at", first_day + timedelta(days)))
     units = materialize(
-        sold_lines(order_items.where("quantity > 0"), orders.where(span), periods_ago("created_at").alias("age"))
-        .groupBy("product_id")
-        .pivot("age", list(range(HISTORY_PERIODS + 1)))
-        .agg(F.sum("quantity"))
-        .toDF("product_id", *(f"units_{age}" for age in range(HISTORY_PERIODS + 1)))
+        sold_lines(order_items.where("quantity > 0"), known, periods_ago("created_at").alias("age"))
+        .groupBy("product_id", "age")
+        .agg(F.sum("quantity").alias("units"))
     )
-    ages = range(1, HISTORY_PERIODS + 1)
-    shop = dict(zip(ages, units.selectExpr(*(f"coalesce(sum(units_{age}), 0)" for age in ages)).first()))
-    own = " + ".join(f"{DECAY**age}D * coalesce(units_{age}, 0)" for age in ages)
-    # Periods before a product was listed do not count against its share.
-    possible = " + ".join(f"if({age} <= listed OR units_{age} > 0, {DECAY**age * shop[age]}D, 0)" for age in ages)
-    expected = f"try_divide({own}, {possible}) * {shop[1]}"
+    # The calendar bounds the number of periods.
+    shop = dict(units.where("age > 0").groupBy("age").sum("units").collect())
+    weighted_shop = [DECAY**age * shop.get(age, 0) for age in range(max(shop, default=0) + 1)]
+
+    def at_age(values: list[float], age: str) -> Column:
+        return F.get(F.lit(values), F.least(F.greatest(age, F.lit(0)), F.lit(len(values) - 1)))
+
+    def summed(weight: Column, condition: str) -> Column:
+        """In decimals, whose sum does not depend on the order of the rows."""
+        return F.sum(F.when(F.expr(condition), weight).otherwise(0).cast("decimal(38,15)")).cast("double")
+
+    own = summed(F.expr(f"pow({DECAY}, age) * units"), "age > 0")
+    # Periods before a product was listed do not count against its share, unless it sold in them.
+    possible = at_age(list(accumulate(weighted_shop)), "listed") + summed(at_age(weighted_shop, "age"), "age > listed")
+    expected = F.try_divide(own, possible) * shop.get(1, 0)
     return (
         products.where("is_active")
         .select("product_id", periods_ago("created_at").alias("listed"))
         .join(units, "product_id", "left")
-        .select(
-            "product_id",
-            or_zero("units_1").alias("previous_units"),
-            F.expr(f"round(greatest({expected} - {MEDIAN_GAP}, 0), 3) AS forecast_units"),
-            or_zero("units_0").alias("actual_units"),
+        .groupBy("product_id", "listed")
+        .agg(
+            F.expr("sum(if(age = 1, units, 0)) AS previous_units"),
+            F.round(F.greatest(expected - MEDIAN_GAP, F.lit(0.0)), 3).alias("forecast_units"),
+            F.expr("sum(if(age = 0, units, 0)) AS actual_units"),
         )
+        .drop("listed")
     )

@@ -1,4 +1,4 @@
-"""What to offer each buyer next: "customers who bought this went on to buy that"."""
+"""What to offer each buyer next: "customers who bought this also bought that"."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,7 @@ from tillworks.operators.pairs import Groups, both_ways
 from tillworks.operators.sales import sold_lines
 from tillworks.sources.scratch import materialize
 
-# Products are related if they fall in the same run of a customer's successive first purchases. Short
-# runs tell more about taste than whole histories, in which a wholesaler relates everything.
-RUN_LENGTH = 10
-
-# A link that holds in a smaller share of a product's runs is not a rule.
+# A link that holds in a smaller share of a product's baskets is not a rule.
 MIN_CONFIDENCE = 0.05
 
 # Scores are added up as whole millionths, so they do not depend on the order of addition.
@@ -27,22 +23,12 @@ def recommend_products(order_items: DataFrame, history: DataFrame, products: Dat
     A product scores its share of all buyers plus the confidence of every rule that leads to it from
     one of the buyer's purchases.
     """
-    first_bought = (
-        sold_lines(order_items, history, "customer_id", "created_at")
-        .groupBy(*PURCHASE)
-        .agg(F.min("created_at").alias("bought_at"))
-    )
-    purchases = materialize(
-        windows.over(
-            materialize(first_bought),
-            by=["customer_id"],
-            order=["bought_at"],
-            tiebreak="product_id",
-            nth=windows.row_number(),
-        )
-    )
+    lines = materialize(sold_lines(order_items, history, "customer_id").select("order_id", *PURCHASE))
+    bought = materialize(lines.select(*PURCHASE).distinct())
+    purchases = materialize(windows.over(bought, by=["customer_id"], tiebreak="product_id", nth=windows.row_number()))
     offered = materialize(_by_popularity(purchases, products))
-    suggested = purchases.selectExpr("customer_id", "product_id AS trigger").join(_rules(purchases, offered), "trigger")
+    rules = _rules(lines, offered, limit)
+    suggested = purchases.selectExpr("customer_id", "product_id AS trigger").join(rules, "trigger")
     # A buyer of n products has not bought at least `limit` of the n + limit most popular ones.
     popular = purchases.selectExpr(
         "customer_id", f"explode(sequence(if(nth = 1, 1, nth + {limit}), nth + {limit})) AS popularity_rank"
@@ -72,12 +58,16 @@ def _by_popularity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _rules(purchases: DataFrame, offered: DataFrame) -> DataFrame:
-    """From a ``trigger`` product to an offered one. The first run that they share is put down to chance."""
-    runs = Groups.of(purchases.selectExpr(f"struct(customer_id, (nth - 1) DIV {RUN_LENGTH} AS run)", "product_id"))
+def _rules(lines: DataFrame, offered: DataFrame, limit: int) -> DataFrame:
+    """From a ``trigger`` product to those of its ``limit`` most frequent companions that are on offer.
+
+    Every basket counts in full. The first one that two products share is put down to chance.
+    """
+    baskets = Groups.of(lines.select("order_id", "product_id"))
+    pairs = both_ways(baskets.frequent_pairs(at_least=2, best=limit), "together")
     return materialize(
-        both_ways(runs.frequent_pairs(at_least=2), "together")
-        .join(runs.supports.toDF("a", "support"), "a")
+        windows.top_per_group(pairs, ["a"], [F.desc("together"), "b"], limit)
+        .join(baskets.supports.toDF("a", "support"), "a")
         .selectExpr("a AS trigger", "b AS product_id", f"(together - 1) * {SCALE} DIV support AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE * SCALE)
         .join(offered.select("product_id", "popularity"), "product_id")
