@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_date
-from tillworks.functions.text import joined_key
+from tillworks.functions.parsing import is_readable, parsed
+from tillworks.functions.text import first_label, joined_key
 from tillworks.operators.rows import Tables, flag_known, stack
-from tillworks.sources.schema import SHOP_ORDERS, TABLES, Table
+from tillworks.sources.schema import SHOP_ORDERS, TABLES, Field, Table
 
 # SQL conditions that are true for a faulty row, by the name of the column or rule concerned.
 Faults = dict[str, str]
@@ -39,14 +40,6 @@ def broken_checks(table: Table) -> Faults:
     return {rule: f"NOT ({condition})" for rule, condition in table.checks.items()}
 
 
-def misfits(table: Table) -> Faults:
-    """A value that cannot be cast to its column's type."""
-    return {
-        column.name: f"{column.name} IS NOT NULL AND try_cast({column.name} AS {column.type}) IS NULL"
-        for column in table.fields
-    }
-
-
 def any_of(faults: Faults) -> Column:
     """Whether a row has at least one of the faults."""
     return F.expr(" OR ".join(f"({fault})" for fault in faults.values()) or "false")
@@ -103,14 +96,21 @@ def text_lengths(tables: Tables) -> DataFrame:
     return stack(overlong(table, rows) for table, rows in _declared(tables))
 
 
-def column_types(tables: Tables) -> DataFrame:
-    """Values of wider or untyped input, such as CSV, that their column's declared type cannot hold."""
-    return stack(
-        _findings(table, rows, misfits(table), "column_name").select(
-            "table_name", "column_name", joined_key(table.key).alias("row_key")
+def column_types(staged: DataFrame, table: Table) -> DataFrame:
+    """The values in a text export of a table that are ``unreadable`` as their type or ``overflow`` it.
+
+    ``staged`` has a ``row_id`` and the table's columns as text. Nulls pass. This is one scan without a shuffle.
+    """
+
+    def finding(column: Field) -> Column:
+        text = F.col(column.name)
+        problems = {"unreadable": ~is_readable(text, column.type), "overflow": parsed(text, column.type).isNull()}
+        return F.struct(
+            F.lit(column.name).alias("column_name"), first_label(problems).alias("problem"), text.alias("raw_value")
         )
-        for table, rows in _declared(tables)
-    )
+
+    findings = F.array(*(finding(column) for column in table.fields if column.type != "string"))
+    return staged.select("row_id", F.inline(findings)).where("problem IS NOT NULL AND raw_value IS NOT NULL")
 
 
 def repeated_values(rows: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:

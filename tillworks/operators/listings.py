@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.parsing import parsed
 from tillworks.functions.text import all_labels, first_label
 from tillworks.operators.audits import any_of, broken_checks, missing_values, overlong_texts
 from tillworks.operators.rows import absent_from, assign_ids
@@ -23,13 +24,13 @@ LISTING = Table(
     checks=PRODUCTS.checks,
 )
 
-# The forms that typed values must have. Spark's casts alone would also take "1e3" or "yes".
-FORMS = {
-    "price": r"[+-]?[0-9]+(\.[0-9]+)?",
-    "stock_qty": r"[+-]?[0-9]+",
-    "weight_kg": r"[+-]?[0-9]+(\.[0-9]+)?",
-    "is_active": r"(?i:true|false)",
-}
+TYPED = sorted(column.name for column in LISTING.fields if column.type != "string")
+
+# From the end of the last match: everything up to the next bare JSON number outside a string, and that number.
+UP_TO_A_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,15 +42,8 @@ def conform_listings(updates: DataFrame) -> DataFrame:
     ``['listing']`` if the text is not a JSON object.
     """
     offers = updates.where("listing IS NOT NULL").select("update_id", "listing", "changed_at").distinct()
-    # Spark's reader ignores whatever follows the first value. Inside brackets that is an error.
-    objects = F.from_json(F.concat(F.lit("["), "listing", F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    is_one_object = (F.array_size("objects") == 1) & F.btrim("listing", F.lit(" \t\r\n")).endswith("}")
-    typed = (
-        offers.withColumn("objects", objects)
-        .withColumn("entries", F.when(is_one_object, F.get("objects", 0)))
-        .withColumns({column.name: _value(column) for column in LISTING.fields})
-    )
-    unreadable = {name: F.expr(f"{name} IS NULL AND entries['{name}'] IS NOT NULL") for name in sorted(FORMS)}
+    typed = _with_entries(offers).withColumns({column.name: _value(column) for column in LISTING.fields})
+    unreadable = {name: F.expr(f"{name} IS NULL AND entries['{name}'] IS NOT NULL") for name in TYPED}
     return typed.select(
         "update_id",
         *LISTING.columns,
@@ -59,11 +53,24 @@ def conform_listings(updates: DataFrame) -> DataFrame:
     )
 
 
+def _with_entries(offers: DataFrame) -> DataFrame:
+    """Add ``entries``, a map of the listing's values as written, or null unless it is exactly one JSON object.
+
+    Spark's reader would pass bare numbers through a double, so they are quoted first. It also ignores
+    whatever follows the first value. So the listing is read as the first of two objects in an array, the
+    second being its own checksum, which it cannot have supplied itself.
+    """
+    quoted, checksum = F.regexp_replace("listing", UP_TO_A_NUMBER, '$1"$2"'), F.sha2("listing", 256)
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"checksum":"'), checksum, F.lit('"}]'))
+    is_one_object = F.get("objects", 1)["checksum"] == checksum
+    objects = offers.withColumn("objects", F.from_json(sealed, "array<map<string,string>>", STRICT_JSON))
+    return objects.withColumn("entries", F.when(is_one_object, F.get("objects", 0)))
+
+
 def _value(column: Field) -> Column:
     value = F.col("entries")[column.name]
-    if column.name in FORMS:
-        text = F.trim(value)
-        value = F.when(text.rlike(rf"\A{FORMS[column.name]}\z"), text.try_cast(column.type))
+    if column.name in TYPED:
+        value = parsed(value, column.type)
     if column.default is not None:
         value = F.when(~F.map_contains_key("entries", column.name), column.default).otherwise(value)
     return value

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import audits, hierarchy, settlement
+from tillworks.sources.schema import PRODUCTS
 from tillworks.sources.store import Store, open_store
 
 
@@ -31,6 +32,11 @@ def audit_text_lengths(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     return audits.text_lengths(open_store(spark, data_dir).shop_tables())
 
 
+def audit_column_types(spark: SparkSession, data_dir: str | Store) -> DataFrame:
+    """Report the values in a text export of the products that their columns' types cannot take."""
+    return audits.column_types(open_store(spark, data_dir)["staged_products"], PRODUCTS)
+
+
 def audit_category_roots(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     """Say for each category whether it reaches a root, and if not, which loop or lost parent is to blame."""
     return hierarchy.category_roots(hierarchy.ancestry(open_store(spark, data_dir)["categories"]))
