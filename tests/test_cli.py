@@ -20,7 +20,9 @@ def test_options_take_the_types_of_the_parameters():
     assert mart.months == [date(2025, 1, 1), date(2025, 2, 1)]
     assert parse(["load_store", "in", "--load-time", "2025-01-01T10:00"]).load_time == at("2025-01-01 10:00")
     assert parse(["sample_store", "in", "--share", "0.5", "--output-dir", "out"]).share == 0.5
-    assert parse(["apply_product_updates", "in", "--log-prices"]).log_prices is True
+    assert parse(["load_increments", "in", "--batch-dir", "today", "--batch-no", "7"]).batch_no == 7
+    with pytest.raises(SystemExit):
+        parse(["stream_daily_revenue", "in"])
 
 
 def test_a_result_is_shown_or_saved(spark, shop, output_dir, capsys):

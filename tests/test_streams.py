@@ -11,8 +11,8 @@ from tests.support import arrow_table, assert_like_till, bag, query, read_shop,
 from tillworks import Store
 from tillworks.jobs import definitions
 from tillworks.sources.schema import DECLARED
-from tillworks.streaming import orders, products, revenue
-from tillworks.streaming.feeds import BACKFILL_BATCHES, read_feed
+from tillworks.streaming import feeds, orders, products, revenue
+from tillworks.streaming.feeds import read_feed
 
 
 def deliver(feed_dir, table, batch):
@@ -39,10 +39,9 @@ def stop_after_next_commit(patch):
     """Stop between the store's commit and Spark's, so that Spark will replay the batch."""
     commit = Store.commit
 
-    def commit_and_stop(store, change):
-        commit(store, change)
-        if change.replace:
-            raise RuntimeError("stopped for the test")
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise RuntimeError("stopped for the test")
 
     patch.setattr(Store, "commit", commit_and_stop)
 
@@ -56,10 +55,10 @@ def run_with_a_stop(spark, untidy_dir, output_dir, tmp_path, monkeypatch):
             deliver(feed_dir, table, batches[table][0])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
             stop_after_next_commit(patch)
-            job(spark, untidy_dir, output_dir, feed_dir)
+            job(spark, untidy_dir, feed_dir, output_dir)
         for table in tables:
             deliver(feed_dir, table, batches[table][1])
-        return job(spark, untidy_dir, output_dir, feed_dir)
+        return job(spark, untidy_dir, feed_dir, output_dir)
 
     return run
 
@@ -86,23 +85,29 @@ def test_a_replayed_batch_of_requests_takes_nothing_twice(spark, run_with_a_stop
     assert_like_till(Store(spark, output_dir), shop, one_by_one.place_orders(shop))
 
 
-def test_a_stopped_backfill_of_requests_goes_on(spark, sample_dir, output_dir, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_after_next_commit(patch)
-        orders.stream_place_orders(spark, sample_dir, output_dir)
-    expected = one_by_one.place_orders(read_shop(sample_dir)).outcomes
-    assert 0 < Store(spark, output_dir)["request_outcomes"].count() < len(expected) / 2
-    assert bag(records(orders.stream_place_orders(spark, sample_dir, output_dir))) == bag(expected)
-
-
-def test_a_live_feed_continues_a_backfill(spark, shop, output_dir, tmp_path):
-    folder = shop(shop_orders=[{"total_amount": 10}] * 49)
-    revenue.stream_daily_revenue(spark, folder, output_dir)
-    assert len(list(Path(output_dir, "daily_revenue").iterdir())) == BACKFILL_BATCHES
-
-    deliver(tmp_path, "shop_orders", [{"order_id": 50, "total_amount": 5}])
-    days = revenue.stream_daily_revenue(spark, folder, output_dir, str(tmp_path))
+def test_state_is_kept_in_rocksdb_and_outlives_a_run(spark, shop, output_dir, tmp_path):
+    folder = shop()
+    for batch in ([{"total_amount": 10}] * 49, [{"order_id": 50, "total_amount": 5}]):
+        deliver(tmp_path, "shop_orders", batch)
+        days = revenue.stream_daily_revenue(spark, folder, str(tmp_path), output_dir)
     assert rows(days, "orders_count", "revenue") == [(50, 495)]
+    assert "RocksDBStateStoreProvider" in Path(output_dir, "_streams/daily_revenue/offsets/0").read_text()
+
+
+def test_a_one_row_batch_writes_one_narrow_row_until_compaction(spark, shop, output_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
+    folder = shop(products=[{"price": 10, "description": "long"}] * 50)
+    deliver(tmp_path, "product_updates", [{"product_id": 7, "new_price": 12}])
+    products.stream_product_state(spark, folder, str(tmp_path), output_dir)
+    written = pq.read_table(Path(output_dir, "products"))
+    assert written.num_rows == 1 and "description" not in written.column_names
+
+    deliver(tmp_path, "product_updates", [{"update_id": 2, "product_id": 7, "new_stock": 3}])
+    products.stream_product_state(spark, folder, str(tmp_path), output_dir)
+    store = Store(spark, output_dir)
+    assert store.files["products"].patches is None
+    assert rows(store["products"].where("product_id = 7"), "price", "stock_qty", "description") == [(12, 3, "long")]
+    assert rows(store["price_history"], "old_price", "new_price") == [(10, 12)]
 
 
 def test_two_streams_that_change_the_products_lose_nothing(spark, shop, tmp_path):

@@ -26,6 +26,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag = f"--{parameter.name.replace('_', '-')}"
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.default is parameter.empty:
+        parser.add_argument(flag, type=kind, required=True)
     else:
         count = "+" if get_origin(parameter.annotation) is tuple else None
         convert = CONVERTERS.get(kind, kind)

@@ -2,25 +2,22 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.draws import Draws
+from tillworks.sources import upkeep
 from tillworks.sources.schema import DECLARED
-from tillworks.sources.scratch import discarding_intermediates, materialize, scratch_folder
+from tillworks.sources.scratch import discarding_intermediates, materialize
 from tillworks.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
 
-BACKFILL_BATCHES = 3
+BATCHES_PER_COMPACTION = 50
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in or below a folder, oldest first, in the table's declared schema."""
-    # This option also lets a query go on in another folder, as it does after a backfill.
     reader = spark.readStream.schema(DECLARED[table].ddl).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
@@ -38,63 +35,27 @@ def publish_batches(
     The batch's number is part of its commit, so a batch that Spark replays after a stop is recognised
     and skipped. The query triggers ``every`` so often, such as "1 minute", or else stops when it has
     caught up. Queries that share the ``store`` object take turns, so they may change the same table.
+
+    A batch writes only its own rows and patches. Every ``BATCHES_PER_COMPACTION`` batches they are merged.
     """
     checkpoint = f"{store.root}/_streams/{name}"
 
-    def marked_change(current: Store, rows: DataFrame, number: int) -> Change:
-        change = change_for(current, rows)
-        return replace(change, marks={**change.marks, checkpoint: number})
-
     def publish(batch: DataFrame, number: int) -> None:
         with discarding_intermediates(store.spark):
             # Even a replayed batch is read in full, as Spark saves operator state only then. It is read
             # back in the store's session, because that of a stateful query has adaptive execution off.
             rows = materialize(batch, store.spark)
             if number > store.marks.get(checkpoint, -1):
-                store.update(marked_change, rows, number)
+                store.update(change_for, rows, marks={checkpoint: number}, deferred=True)
             else:
                 log.info("Batch %d of %s is already published", number, name)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            upkeep.compact(store)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def catch_up(
-    start: Callable[..., StreamingQuery],
-    store: Store,
-    tables: Sequence[str],
-    feed_dir: str | None,
-    in_id_order: bool = False,
-) -> None:
-    """Run a streaming job over the files that are new in ``feed_dir/<table>``, for each of its tables.
-
-    Without a ``feed_dir`` this is a backfill: the store's own tables are fed in as a few batches,
-    by ascending id if the job needs that. A backfill that stopped goes on with its next batch.
-    """
-
-    def run(root: str, files: str = "") -> None:
-        start(store, *(read_feed(store.spark, table, f"{root}/{table}{files}") for table in tables)).awaitTermination()
-
-    if feed_dir:
-        run(feed_dir)
-        return
-
-    mark = f"{store.root}/{start.__name__}"
-    if mark not in store.marks:
-        store.commit(Change(marks={mark: _stage_batches(store, tables, in_id_order)}))
-    for delivered in range(1, BACKFILL_BATCHES + 1):
-        run(store.marks[mark], f"/batch=[1-{delivered}]")
-
-
-def _stage_batches(store: Store, tables: Sequence[str], in_id_order: bool) -> str:
-    """Write every row of the tables to ``<table>/batch=<number>`` in a new folder, and return that."""
-    root = scratch_folder(store.spark, "backfill")
-    for table in tables:
-        rows, key = store[table], DECLARED[table].id
-        batch = Draws(0, key).integer("batch", 1, BACKFILL_BATCHES)
-        if in_id_order:
-            shares = [step / BACKFILL_BATCHES for step in range(1, BACKFILL_BATCHES)]
-            cuts = rows.agg(F.percentile_approx(key, shares)).first()[0] or []
-            batch = sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(1))
-        rows.withColumn("batch", batch).write.parquet(f"{root}/{table}", partitionBy="batch")
-    return root
+def catch_up(start: Callable[..., StreamingQuery], store: Store, tables: Sequence[str], feed_dir: str) -> None:
+    """Run a streaming job over the files that are new in ``feed_dir/<table>``, for each of its tables."""
+    start(store, *(read_feed(store.spark, table, f"{feed_dir}/{table}") for table in tables)).awaitTermination()

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +24,11 @@ def start_placing_orders(store: Store, requests: DataFrame, every: str | None =
 
 
 def stream_place_orders(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str | Store, feed_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Place orders as their requests arrive, and give the outcome of every request so far."""
     store = open_store(spark, data_dir).branch(output_dir)
-    catch_up(start_placing_orders, store, ["order_requests"], feed_dir, in_id_order=True)
+    catch_up(start_placing_orders, store, ["order_requests"], feed_dir)
     return store.get("request_outcomes", OUTCOMES_DDL)
 
 
@@ -46,7 +45,7 @@ def start_trending_products(
 
     No request is too late unless a ``lateness`` is given, which lets Spark forget older windows.
     """
-    requests = _thinned(requests.select("request_id", "requested_at", "product_ids"))
+    requests = requests.select("request_id", "requested_at", "product_ids")
     if lateness:
         requests = requests.withWatermark("requested_at", lateness)
     counts = (
@@ -59,17 +58,6 @@ def start_trending_products(
     return publish_batches(counts, store, "trending_products", partial(_rerank, limit=limit), "update", every)
 
 
-def _thinned(requests: DataFrame) -> DataFrame:
-    """Drop the repeats that a task sees together. A stream's ``dropDuplicates`` would shuffle them all to one task."""
-
-    def thin(batches):
-        for batch in batches:
-            _, firsts = np.unique(batch["request_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return requests.mapInArrow(thin, requests.schema)
-
-
 def _rerank(store: Store, raised: DataFrame, limit: int) -> Change:
     """Counts only rise, so a window's new leaders are among its old ones and those that have just risen."""
     leaders = store.get("trending_products", TRENDING_DDL)
@@ -84,7 +72,7 @@ def _rerank(store: Store, raised: DataFrame, limit: int) -> Change:
 
 
 def stream_trending_products(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str | Store, feed_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The ten most wanted products of every day-long window, six hours apart."""
     store = open_store(spark, data_dir).branch(output_dir)

@@ -1,18 +1,17 @@
 """Streams of product updates and reviews."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators import reviews
 from tillworks.operators.edits import EDITED_BY
+from tillworks.operators.rows import near_ids_of
 from tillworks.plans.products import edit_merge, logged_price_changes, price_capture
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, open_store
 from tillworks.streaming.feeds import catch_up, publish_batches
 
-COUNTED_REVIEWS_DDL = "review_id bigint, product_id bigint, customer_id bigint, rating smallint"
+COUNTED_REVIEWS_DDL = "customer_id bigint, product_id bigint, review_id bigint, rating smallint"
 RATINGS_DDL = "product_id bigint, review_count bigint, rating_sum bigint, avg_rating decimal(2,1)"
 
 
@@ -22,23 +21,21 @@ def start_price_changes(store: Store, updates: DataFrame, every: str | None = No
 
 
 def stream_price_changes(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str | Store, feed_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Log price changes as their updates arrive, and give the history so far."""
     store = open_store(spark, data_dir).branch(output_dir)
-    catch_up(start_price_changes, store, ["product_updates"], feed_dir, in_id_order=True)
+    catch_up(start_price_changes, store, ["product_updates"], feed_dir)
     return logged_price_changes(store)
 
 
-def start_product_state(
-    store: Store, updates: DataFrame, every: str | None = None, log_prices: bool = False
-) -> StreamingQuery:
-    """Merge edits into ``products``. They may come late, twice and in any order."""
-    return publish_batches(updates, store, "product_state", partial(edit_merge, log_prices=log_prices), every=every)
+def start_product_state(store: Store, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Merge edits into ``products`` and log the prices that change. They may come late, twice and in any order."""
+    return publish_batches(updates, store, "product_state", edit_merge, every=every)
 
 
 def stream_product_state(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str | Store, feed_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply edits as they arrive, and give every product's price, stock and availability."""
     store = open_store(spark, data_dir).branch(output_dir)
@@ -52,16 +49,19 @@ def start_product_ratings(store: Store, submitted: DataFrame, every: str | None
 
 
 def _rerate(store: Store, arrivals: DataFrame) -> Change:
-    displacing = materialize(reviews.displacing_reviews(arrivals, store.get("counted_reviews", COUNTED_REVIEWS_DDL)))
-    totals = reviews.merge_rating_totals(store.get("product_ratings", RATINGS_DDL), displacing)
+    """The ledger is kept in the order of customers, so only the parts near the batch's reviewers are read."""
+    seen = near_ids_of(store.get("counted_reviews", COUNTED_REVIEWS_DDL), arrivals, "customer_id")
+    displacing = materialize(reviews.displacing_reviews(arrivals, seen))
+    rated = near_ids_of(store.get("product_ratings", RATINGS_DDL), displacing, "product_id")
+    totals = reviews.merge_rating_totals(rated.join(displacing, "product_id", "left_semi"), displacing)
     return Change(
-        replace={"product_ratings": totals.withColumn("avg_rating", reviews.mean_rating())},
-        append={"counted_reviews": displacing.drop("displaced_rating")},
+        patch={"product_ratings": totals.withColumn("avg_rating", reviews.mean_rating())},
+        append={"counted_reviews": displacing.drop("displaced_rating").sortWithinPartitions("customer_id")},
     )
 
 
 def stream_product_ratings(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str | Store, feed_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count reviews as they arrive, and give every reviewed product's mean rating."""
     store = open_store(spark, data_dir).branch(output_dir)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.dates import utc_month
 from tillworks.functions.money import line_revenue, total
 from tillworks.operators import sales
-from tillworks.operators.rows import in_span_of
+from tillworks.operators.rows import near_ids_of
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, TableFiles, open_store
 from tillworks.streaming.feeds import catch_up, publish_batches
@@ -28,7 +28,7 @@ def start_daily_revenue(store: Store, orders: DataFrame, every: str | None = Non
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str | Store, feed_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add up orders as they arrive, and give each day's revenue with its moving average."""
     store = open_store(spark, data_dir).branch(output_dir)
@@ -54,14 +54,14 @@ def _match_lines(store: Store, arrivals: DataFrame) -> Change:
     seen, waiting = store.get("seen_orders", HEADERS_DDL), store.get("waiting_lines", LINES_DDL)
     headers = arrivals.where("is_header").select(*seen.columns)
     lines = arrivals.where("NOT is_header").select(*waiting.columns)
-    known = in_span_of(seen, lines, "order_id").unionByName(headers)
+    known = near_ids_of(seen, lines, "order_id").unionByName(headers)
     matched = materialize(waiting.unionByName(lines).join(known, "order_id", "left"))
     return Change(
         replace={
             "monthly_product_revenue": _with_sales(store, sales.counted(matched)),
             "waiting_lines": matched.where("status IS NULL").select(*waiting.columns),
         },
-        append={"seen_orders": headers},
+        append={"seen_orders": headers.sortWithinPartitions("order_id")},
     )
 
 
@@ -85,7 +85,7 @@ def _with_sales(store: Store, sold: DataFrame) -> TableFiles:
 
 
 def stream_product_revenue(
-    spark: SparkSession, data_dir: str | Store, output_dir: str | None = None, feed_dir: str | None = None
+    spark: SparkSession, data_dir: str | Store, feed_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match lines with their orders as both arrive, and give each product's units and revenue per month."""
     store = open_store(spark, data_dir).branch(output_dir)
