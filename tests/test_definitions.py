@@ -2,12 +2,15 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.support import TINY_TASKS, bag, physical_plan, query, settings, write_shop
 from tillworks.jobs import JOBS, definitions
 
-DEFINITIONS = definitions()
+# The other jobs need more than a folder of extracts, and have tests of their own.
+BATCH_JOBS = [name for name in JOBS if not name.startswith(("stream_", "load_increments", "compact_store"))]
+DEFINITIONS = {name: sql for name, sql in definitions().items() if name in BATCH_JOBS}
 
 
 def run_selected(request, spark, folder):
@@ -38,10 +41,20 @@ def on_nothing(request, spark, tmp_path_factory):
     return run_selected(request, spark, write_shop(tmp_path_factory.mktemp("empty")))
 
 
+def kinds(table):
+    """The columns' types, less the widths, which DuckDB chooses differently. It sums integers as decimals."""
+
+    def kind(of):
+        return ("exact", getattr(of, "scale", 0)) if pa.types.is_integer(of) or pa.types.is_decimal(of) else of.id
+
+    return dict(zip(table.column_names, map(kind, table.schema.types)))
+
+
 def assert_as_defined(result, folder, name):
     expected = query(folder, DEFINITIONS[name])
     assert expected.num_rows
     assert result.column_names == expected.column_names
+    assert kinds(result) == kinds(expected)
     assert bag(result.to_pylist()) == bag(expected.to_pylist())
 
 
@@ -58,7 +71,7 @@ def test_untidy_data_with_hot_groups_split(on_untidy, untidy_dir, name):
     assert_as_defined(result, untidy_dir, name)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_empty_tables(on_nothing, name):
     result, _ = on_nothing[name].result()
     assert result.num_rows == {"run_reports": 10, "publish_views": 5, "generate_store": 13}.get(name, 0)

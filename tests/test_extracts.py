@@ -54,3 +54,11 @@ def test_the_draw_depends_only_on_the_seed_and_the_customer(spark, shop):
         return {row[0] for row in rows(extracts.sample_store(spark, folder, seed=seed))}
 
     assert drawn(range(300), 1) == drawn(range(600, -1, -1), 1) & set(range(300)) != drawn(range(300), 2)
+
+
+def test_late_orders_and_overlapping_spans_count_once(spark, shop, output_dir):
+    first, late = {"created_at": "2025-03-01"}, {"created_at": "2025-02-01"}
+    deliveries = [([first], None, 1), ([first, late], None, 2), ([first, late], date(2025, 2, 15), 2)]
+    for orders, start, expected in deliveries:
+        totals = extracts.refresh_customer_stats(spark, shop(customers=[{}], shop_orders=orders), output_dir, start)
+        assert rows(totals, "orders_count") == [(expected,)]

@@ -10,7 +10,7 @@ from tests.support import at, bag, contents, read_shop, records, rows, settings
 from tillworks import Store
 from tillworks.operators import audits, settlement
 from tillworks.operators.rows import conform, stack
-from tillworks.operators.synthetic import ShopSize
+from tillworks.operators.synthetic import Lookups, ShopSize
 from tillworks.plans import LOADED_AT, loading
 from tillworks.sources.schema import PRODUCTS, SHOP_ORDERS, TABLES
 from tillworks.sources.store import SchemaMismatch
@@ -74,12 +74,24 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
         conform(partial.drop("customer_id"), SHOP_ORDERS, LOADED_AT)
 
 
-def test_untyped_input_is_checked_against_the_declared_types(spark):
-    blank = dict.fromkeys(PRODUCTS.columns)
-    values = [{"product_id": "1", "price": "99999999.99"}, {"product_id": "2", "price": "100000000", "stock_qty": "?"}]
-    text = spark.createDataFrame([blank | row for row in values], ", ".join(f"{name} string" for name in blank))
-    misfits = audits.column_types({"products": text})
-    assert sorted(rows(misfits)) == [("products", "price", "2"), ("products", "stock_qty", "2")]
+def test_untyped_input_is_checked_against_the_declared_types(spark, shop):
+    spellings = {
+        "price": {" 99999999.994 ": None, "99999999.995": "overflow", "0." + "1" * 50: None, "1e3": "unreadable"},
+        "stock_qty": {"-2147483648": None, "2147483648": "overflow", "1.0": "unreadable", "": "unreadable"},
+        "brand_id": {"+" + "0" * 50 + "1": None, "9" * 50: "overflow", "\t1": "unreadable", "1\n": "unreadable"},
+        "is_active": {"FaLsE": None, "yes": "unreadable", None: None},
+        "created_at": {
+            "0001-01-01 00:00:00": None,
+            "2024-02-29 23:59:59": None,
+            "1900-02-29 00:00:00": "unreadable",
+            "0000-01-01 00:00:00": "unreadable",
+            "2025-01-01 24:00:00": "unreadable",
+        },
+    }
+    cases = [(column, problem, text) for column, texts in spellings.items() for text, problem in texts.items()]
+    staged = Store(spark, shop(staged_products=[{column: text} for column, _, text in cases]))["staged_products"]
+    expected = [(row_id, *case) for row_id, case in enumerate(cases, 1) if case[1]]
+    assert sorted(rows(audits.column_types(staged, PRODUCTS))) == expected
 
 
 def test_a_stored_review_is_never_replaced(spark, shop, output_dir):
@@ -125,3 +137,11 @@ def test_generation_depends_on_the_seed_and_not_on_partitioning(spark):
         return contents(store)
 
     assert generated(1, "3") == generated(1, "8") != generated(2, "8")
+
+
+def test_generated_lookup_tables_have_the_requested_shape(spark):
+    store = Store(spark)
+    loading.seed_store(store, lookups=Lookups(promo_codes=7, roots=2, fan_out=3, depth=3))
+    children = Counter(parent for (parent,) in rows(store["categories"], "parent_id"))
+    assert children == {None: 2} | dict.fromkeys(range(1, 9), 3)
+    assert len(set(rows(store["promo_codes"], "code"))) == 7

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, physical_plan, records, rows
+from tests.support import bag, physical_plan, records, rows, write_shop
 from tillworks import Store
 from tillworks.plans import insights, reports, views
 
@@ -182,3 +182,10 @@ def test_reports_are_redone_for_other_input(spark, shop, output_dir):
         assert rows(counts) == [("never_purchased", products)]
     with pytest.raises(ValueError, match="No such reports: typo"):
         reports.run_reports(spark, shop(), names=("typo",))
+
+
+def test_reports_are_redone_when_a_file_is_replaced_in_place(spark, tmp_path_factory, output_dir):
+    folder = tmp_path_factory.mktemp("shop")
+    for products in (1, 3):
+        write_shop(folder, products=[{}] * products)
+        assert rows(reports.run_reports(spark, str(folder), output_dir, names=("never_purchased",)))[0][1] == products

@@ -9,6 +9,7 @@ import random
 from datetime import timedelta
 
 from tests.support import at
+from tillworks.sources.schema import PRODUCTS
 
 UNKNOWN = 9_999
 FIRST_ID = 2**33
@@ -18,6 +19,8 @@ EMAILS = ["{}@é.example", " {}@É.example", "{}@b.example", "{}@c.example", " "
 PHONES = ["n/a", "555-01{}", "+0 (555) 010{}", "0555010{}"]
 NAMES = ["Zoë", "zoë ", "Ярослав", "", "Ann", "Ann", "🙂" * 60, "x" * 61]
 EDGES_OF_DAYS = ["2024-12-31", "2025-01-01", "2025-03-01", "2025-07-01", "2025-10-01", "2025-12-04", "2026-01-01"]
+SPELLINGS = [None, "", " 7 ", "\t7", "+007", "1,5", "1e3", "９", "TRUE", "yes", "2147483648", "9999.9995", "9" * 41]
+SPELLINGS += ["99999999.994", "-99999999.995", "2025-03-01 14:00:00", "2025-02-29 14:00:00", "2025-03-01T14:00:00"]
 
 # Each category's parent: a root with a deep chain, a loop with a tail, a self-parent and a lost parent.
 PARENTS = {1: None, 2: 30, 30: 1, 3: 4, 4: 5, 5: 3, 6: 5, 7: 7, 8: UNKNOWN, 9: 8, 10: None, 11: 2}
@@ -103,6 +106,7 @@ def untidy_shop(seed):
             "status": pick(STATUSES),
             "total_amount": pick(["-30.00", "9999999999.99", *PRICES]),
             "created_at": created,
+            "shipped_at": [None, *(created + timedelta(days) for days in (-2, 0, 1, 30))][order_id % 5],
             "delivered_at": pick([None, *(created + timedelta(seconds=gap) for gap in (-1, 0, 0.999999, 60, 86_400))]),
         }
 
@@ -197,4 +201,10 @@ def untidy_shop(seed):
         ),
         "order_requests": redelivered([request(request_id) for request_id in ids(250)]),
         "product_updates": redelivered([update(update_id) for update_id in ids(400)]),
+        "order_cancellations": redelivered(
+            [{"cancellation_id": number, "order_id": one_of(orders, None)} for number in ids(120)]
+        ),
+        "staged_products": [
+            {"row_id": row_id} | {column: pick(SPELLINGS) for column in PRODUCTS.columns} for row_id in ids(150)
+        ],
     }

@@ -20,6 +20,7 @@ JOB_MODULES = {
         "audits",
         "deletes",
         "extracts",
+        "housekeeping",
     ),
     "tillworks.streaming": ("orders", "products", "revenue"),
 }

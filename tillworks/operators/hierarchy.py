@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import line_revenue, or_zero, total
 from tillworks.functions.text import first_label
 from tillworks.operators.sales import sold_lines
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 
 # What stands between the names in a path, and before a name for each level of an indented tree.
 PATH_SEPARATOR = " → "
@@ -35,10 +35,9 @@ def ancestry(categories: DataFrame) -> DataFrame:
         "parent_id AS next_id",
         "parent_id IS NOT NULL AS unfinished",
     )
-    while True:
-        walks = materialize(_without_repeats(_extended(walks)))
-        if walks.where("unfinished").isEmpty():
-            break
+    unfinished = True
+    while unfinished:
+        walks, unfinished = materialize_counted(_without_repeats(_extended(walks)), "unfinished")
     states = {
         "rooted": F.isnull("next_id"),
         "on_loop": F.expr("next_id = category_id"),

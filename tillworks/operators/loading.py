@@ -17,13 +17,15 @@ from tillworks.sources.scratch import materialize
 LOADED = "loaded"
 
 
-def judge_rows(rows: DataFrame, table: Table, parents: Tables, load_time: datetime) -> DataFrame:
+def judge_rows(
+    rows: DataFrame, table: Table, parents: Tables, load_time: datetime, stored: DataFrame | None = None
+) -> DataFrame:
     """Every input row with its ``outcome``, the first of these that applies:
 
     * ``repeated``: a further copy of an identical row.
     * ``not_null``, ``too_long``, ``check``: it breaks a rule on its own.
     * ``orphan``: it points at a row that is not among the loaded ``parents``.
-    * ``duplicate``: a senior row that has passed so far holds one of its unique keys.
+    * ``duplicate``: a ``stored`` row, or a senior one that has passed so far, holds one of its unique keys.
     * ``loaded``.
 
     A wish that its sender left undated takes ``load_time``.
@@ -43,6 +45,9 @@ def judge_rows(rows: DataFrame, table: Table, parents: Tables, load_time: dateti
         repeats = [_surplus_copies(judged, table)]
         keys, seniority = (table.key, *table.unique), F.struct(table.senior_by, "fingerprint")
 
+    for key in () if stored is None else (table.key, *table.unique):
+        taken = stored.select(*key, F.lit(True).alias("is_taken")).distinct()
+        judged = _failing(judged.join(taken, list(key), "left"), F.col("is_taken"), "duplicate").drop("is_taken")
     for key in keys:
         judged = _with_duplicates(judged, table, key, seniority)
     return stack([judged.select(*table.columns, F.coalesce("outcome", F.lit(LOADED)).alias("outcome")), *repeats])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import on_days, utc_date, utc_month
-from tillworks.functions.money import line_revenue, percent, ratio, total
+from tillworks.functions.money import AMOUNT, line_revenue, percent, ratio, total
 from tillworks.functions.text import first_label
 from tillworks.operators import windows
 from tillworks.sources.scratch import materialize
@@ -63,8 +63,9 @@ def rank_in_category(revenue: DataFrame) -> DataFrame:
 
 def share_of_category(revenue: DataFrame) -> DataFrame:
     """``product_revenue`` as a percentage of the category's, null where that is 0."""
+    wholes = revenue.groupBy("category_id").agg(F.sum("revenue").alias("whole"))
     return (
-        windows.over(revenue, by=["category_id"], tiebreak="product_id", whole=windows.group_sum("revenue"))
+        revenue.join(materialize(wholes), "category_id")
         .select(*revenue.columns, percent(F.col("revenue"), F.col("whole"), 2).alias("pct_of_category"))
         .orderBy("category", F.desc("revenue"), "product_id")
     )
@@ -159,3 +160,37 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
         .withColumn("growth_pct", F.when(previous > 0, percent(F.col("revenue") - previous, previous, 1)))
         .orderBy("month")
     )
+
+
+def allocate_totals(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each sold line's ``net_amount``: its share of the order's stored total, by the largest remainder method.
+
+    Shares follow the lines' gross amounts, of which a negative one counts as 0. If none is above 0 they are
+    equal. The cents left by rounding down go to the largest remainders, and on ties to the lower ids.
+    """
+    lines = materialize(
+        sold_lines(order_items, orders, "total_amount").select(
+            "item_id",
+            "order_id",
+            "product_id",
+            line_revenue().cast(AMOUNT).alias("gross_amount"),
+            F.greatest(line_revenue() * 100, F.lit(0)).cast("decimal(21)").alias("weight"),
+            F.expr("CAST(total_amount * 100 AS decimal(16)) AS cents"),
+        )
+    )
+    sums = materialize(lines.groupBy("order_id").agg(F.sum("weight").alias("weights"), F.count("*").alias("lines")))
+    exact, whole = "abs(cents) * if(weights > 0, weight, 1)", "if(weights > 0, weights, lines)"
+    shares = lines.join(sums, "order_id").selectExpr(
+        *lines.columns, f"{exact} DIV {whole} AS share", f"{exact} % {whole} AS remainder"
+    )
+    ranked = windows.over(
+        materialize(shares),
+        by=["order_id"],
+        order=[-F.col("remainder")],
+        tiebreak="item_id",
+        place=windows.row_number(),
+        shared=windows.group_sum("share"),
+    )
+    net = "CAST(share + int(place <= abs(cents) - shared) AS decimal(16)) * if(cents < 0, -0.01, 0.01)"
+    in_type_of_total = F.expr(net).cast(orders.schema["total_amount"].dataType)
+    return ranked.select("item_id", "order_id", "product_id", "gross_amount", in_type_of_total.alias("net_amount"))

@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.dates import before, utc_month
 from tillworks.operators import customers, extracts
+from tillworks.operators.rows import unseen
 from tillworks.plans import SEED
+from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, open_store
 
 CUSTOMER_TOTALS_DDL = "customer_id bigint, orders_count bigint, total_spent decimal(38,2), last_order_at timestamp"
@@ -30,12 +33,15 @@ def build_sales_mart(
     return output["sales_mart"]
 
 
-def merge_order_batch(store: Store, batch: str, orders: DataFrame) -> None:
-    """Add a named batch of orders to ``customer_totals``, unless that batch is already in."""
-    mark = f"customer_totals/{batch}"
-    if mark not in store.marks:
-        totals = customers.merge_order_totals(store.get("customer_totals", CUSTOMER_TOTALS_DDL), orders)
-        store.commit(Change(replace={"customer_totals": totals}, marks={mark: True}))
+def order_batch_merge(store: Store, batch: str, orders: DataFrame) -> Change:
+    """Add to ``customer_totals`` those of a batch's orders that it does not hold yet.
+
+    ``totalled_orders`` records which batch brought each order in.
+    """
+    fresh = materialize(unseen(orders, store.get("totalled_orders", "order_id bigint, batch string"), "order_id"))
+    totals = customers.merge_order_totals(store.get("customer_totals", CUSTOMER_TOTALS_DDL), fresh)
+    ledger = fresh.select("order_id", F.lit(batch).alias("batch"))
+    return Change(replace={"customer_totals": totals}, append={"totalled_orders": ledger})
 
 
 def refresh_customer_stats(
@@ -47,15 +53,15 @@ def refresh_customer_stats(
 ) -> DataFrame:
     """Merge the orders from ``start`` up to ``end`` into stored totals, and give those of all open accounts.
 
-    Spans may come in any order and more than once, but different ones must not overlap.
+    Spans may come in any order, overlap and repeat. Each order counts once, however late it was entered.
     """
     source, output = open_store(spark, data_dir), Store(spark, output_dir)
-    orders = source["shop_orders"]
+    orders = source["shop_orders"].select("order_id", "customer_id", "total_amount", "created_at")
     if start:
         orders = orders.where(~before("created_at", start))
     if end:
         orders = orders.where(before("created_at", end))
-    merge_order_batch(output, f"{start or ''}..{end or ''}", orders)
+    output.update(order_batch_merge, f"{start or ''}..{end or ''}", orders)
     accounts = customers.open_accounts(source["customers"]).select("customer_id")
     return customers.with_order_totals(accounts, output["customer_totals"])
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import cohorts, customers, hierarchy, promos, reviews, rfm, sales, stock, wishlists
+from tillworks.operators import cohorts, customers, fulfilment, hierarchy, promos, reviews, rfm, sales, stock, wishlists
 from tillworks.plans import AS_OF
 from tillworks.sources.store import Store, open_store
 
@@ -48,6 +48,17 @@ def delivery_times(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     return customers.delivery_times(store["shop_orders"], store["addresses"])
 
 
+def order_backlog(spark: SparkSession, data_dir: str | Store) -> DataFrame:
+    """Day by day, the orders that wait to be shipped, their value and greatest age, and those in transit."""
+    return fulfilment.order_backlog(open_store(spark, data_dir)["shop_orders"])
+
+
+def allocate_order_totals(spark: SparkSession, data_dir: str | Store) -> DataFrame:
+    """Spread each order's total over its lines to the cent, so that product revenue adds up to the shop's."""
+    store = open_store(spark, data_dir)
+    return sales.allocate_totals(store["order_items"], store["shop_orders"])
+
+
 def customer_delivery_address(spark: SparkSession, data_dir: str | Store) -> DataFrame:
     """The address to ship to for each customer who has one."""
     store = open_store(spark, data_dir)

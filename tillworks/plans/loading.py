@@ -1,4 +1,4 @@
-"""Filling a store: from raw extracts, from feeds of reviews and wishes, or from a seed."""
+"""Filling a store: from raw extracts, from later batches of rows, from feeds of reviews and wishes, or from a seed."""
 
 from dataclasses import fields
 from datetime import date, datetime
@@ -10,13 +10,18 @@ from tillworks.functions.dates import before
 from tillworks.operators import reviews, wishlists
 from tillworks.operators.loading import LOADED, judge_rows
 from tillworks.operators.rows import Tables, absent_from, insertable, row_counts, stack
-from tillworks.operators.synthetic import ShopSize, SyntheticShop
+from tillworks.operators.synthetic import Lookups, ShopSize, SyntheticShop
 from tillworks.plans import AS_OF, LOADED_AT, SEED
 from tillworks.session import side_by_side
 from tillworks.sources.schema import DERIVED, TABLES, TIERS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, TableFiles, open_store
 
+# The tables that get new rows every day, parents first.
+GROWING_TABLES = ("customers", "addresses", "shop_orders", "order_items")
+
+LOAD_OUTCOMES_DDL = "table_name string, row_id bigint, batch_no int, outcome string"
+
 
 def full_load(store: Store, extracts: Tables, load_time: datetime) -> Change:
     """Replace each table with the sound rows of its extract, and its quarantine with the others."""
@@ -30,7 +35,7 @@ def full_load(store: Store, extracts: Tables, load_time: datetime) -> Change:
         judged = judge_rows(extracts[name], table, parents, load_time).sortWithinPartitions("outcome", *table.key)
         files = store.stage(name, judged, partition_by="outcome")
         folders = files.partitions()
-        staged[name] = TableFiles(table.ddl, [folders.pop(LOADED)] if LOADED in folders else [])
+        staged[name] = TableFiles(extracts[name].schema.toDDL(), [folders.pop(LOADED)] if LOADED in folders else [])
         staged[f"{name}_quarantine"] = TableFiles(files.ddl, list(folders.values()), "outcome")
 
     for tier in TIERS:
@@ -57,9 +62,47 @@ def load_store(
     return stack(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
-def seed_store(store: Store, size: ShopSize = ShopSize(), seed: int = SEED, as_of: date = AS_OF) -> None:
+def incremental_load(store: Store, batch: Tables, batch_no: int, load_time: datetime = LOADED_AT) -> Change:
+    """Append a batch's sound rows to their tables, and the others to ``refused_<table>``.
+
+    A row may point at stored rows and at sound rows of its own batch. ``load_outcomes`` says what became
+    of each. A batch whose number the store has seen adds nothing.
+    """
+    if unknown := set(batch) - set(GROWING_TABLES):
+        raise ValueError(f"These tables are not loaded in batches: {', '.join(sorted(unknown))}")
+    mark = f"load_batch/{batch_no}"
+    if mark in store.marks or not batch:
+        return Change()
+    appended, outcomes = {}, []
+
+    def with_batch(name: str) -> DataFrame:
+        return store.get(name).unionByName(appended[name]) if name in appended else store.get(name)
+
+    for table in (TABLES[name] for name in GROWING_TABLES if name in batch):
+        parents = {parent: with_batch(parent) for parent in table.parents}
+        judged = judge_rows(batch[table.name], table, parents, load_time, stored=store.get(table.name))
+        judged = materialize(judged.replace(LOADED, "inserted", "outcome").withColumn("batch_no", F.lit(batch_no)))
+        appended[table.name] = judged.where("outcome = 'inserted'").select(*table.columns)
+        appended[f"refused_{table.name}"] = judged.where("outcome != 'inserted'")
+        outcomes.append(judged.selectExpr(f"'{table.name}' table_name", f"{table.id} row_id", "batch_no", "outcome"))
+    return Change(append=appended | {"load_outcomes": stack(outcomes)}, marks={mark: True})
+
+
+def load_increments(
+    spark: SparkSession, data_dir: str | Store, batch_dir: str, batch_no: int, output_dir: str | None = None
+) -> DataFrame:
+    """Check a folder of new customers, addresses, orders and lines into a store, and give every outcome so far."""
+    store, extracts = open_store(spark, data_dir).branch(output_dir), Store(spark, batch_dir)
+    batch = {name: extracts.checked(name) for name in GROWING_TABLES if name in extracts}
+    store.update(incremental_load, batch, batch_no)
+    return store.get("load_outcomes", LOAD_OUTCOMES_DDL)
+
+
+def seed_store(
+    store: Store, size: ShopSize = ShopSize(), seed: int = SEED, as_of: date = AS_OF, lookups: Lookups = Lookups()
+) -> None:
     """Replace all thirteen tables with those of a made-up shop."""
-    store.update(lambda _: Change(replace=SyntheticShop(store.spark, size, seed, as_of).tables()))
+    store.update(lambda _: Change(replace=SyntheticShop(store.spark, size, seed, as_of, lookups).tables()))
 
 
 def generate_store(

@@ -2,7 +2,6 @@
 
 from datetime import date
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,8 +108,7 @@ def run_reports(
         raise ValueError(f"No such reports: {', '.join(sorted(unknown))}")
     source, output = open_store(spark, data_dir), Store(spark, output_dir)
     reports = REPORTS | {"rfm_segments": partial(rfm_segments, as_of=as_of)}
-    inputs = sorted((name, files.folders) for name, files in source.files.items() if name not in REPORTS)
-    edition = sha256(f"{as_of} {inputs}".encode()).hexdigest()
+    edition = f"{as_of} {source.edition(source.shop_tables())}"
 
     def is_done(name: str) -> bool:
         return output.marks.get(name) == edition

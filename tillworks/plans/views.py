@@ -82,10 +82,24 @@ def register_views(store: Store, prefix: str = "store_") -> None:
 
     These are every table under its prefixed name; ``v_product_catalog``, ``v_customer_stats`` and
     ``v_category_tree``; ``fn_category_path(id)``; and
-    ``fn_top_products_by_revenue(first_day, last_day, top => 10)``. They show the store's present
-    snapshot until they are registered again.
+    ``fn_top_products_by_revenue(first_day, last_day, top => 10)``. They follow every commit that
+    this process makes to the store's folder, until another store is registered.
     """
-    walks = hierarchy.ancestry(store["categories"])
+    categories = walks = None
+
+    def refresh(current: Store) -> None:
+        nonlocal categories, walks
+        if current.files["categories"] != categories:
+            categories, walks = current.files["categories"], hierarchy.ancestry(current["categories"])
+        _define_views(current, walks, prefix)
+
+    refresh(store)
+    store.follow((store.spark, "views"), refresh)
+    for definition in (CATEGORY_PATH_FUNCTION, TOP_PRODUCTS_FUNCTION):
+        store.spark.sql(definition.format(prefix=prefix, day=SECONDS_PER_DAY))
+
+
+def _define_views(store: Store, walks: DataFrame, prefix: str) -> None:
     prefixed = {name: store[name] for name in store.files} | {
         "category_paths": hierarchy.category_paths(walks, walks),
         "sold_lines": sales.sold_lines(store["order_items"], store["shop_orders"], "created_at"),
@@ -97,8 +111,6 @@ def register_views(store: Store, prefix: str = "store_") -> None:
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    for definition in (CATEGORY_PATH_FUNCTION, TOP_PRODUCTS_FUNCTION):
-        store.spark.sql(definition.format(prefix=prefix, day=SECONDS_PER_DAY))
 
 
 def publish_views(spark: SparkSession, data_dir: str | Store, prefix: str = "store_") -> DataFrame:
