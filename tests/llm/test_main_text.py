@@ -73,6 +73,15 @@ def test_copies_of_a_page_do_not_erase_each_other():
     assert extracted(*map(unmarked_page, numbers)) == ["\n".join(article(number)) for number in numbers]
 
 
+def test_unmarked_comments_go_even_where_they_outweigh_the_article():
+    def page(number):
+        title, first, second = article(number)
+        remarks = "".join(f"<div class='c'><p>{prose((number, 'remark', n), 30)}</p></div>" for n in range(number % 5))
+        return f"<div class='w'><div class='a'><h1>{title}</h1><p>{first}<p>{second}</div><div>{remarks}</div></div>"
+
+    assert extracted(*map(page, range(10))) == ["\n".join(article(number)) for number in range(10)]
+
+
 def test_a_lone_page_is_read_by_its_markup():
     page = """<!DOCTYPE html><title>Tab</title><style>p{}</style><script>let s = "</p>x";</script>
         <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>

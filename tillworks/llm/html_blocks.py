@@ -1,6 +1,7 @@
 """Reading a web page as a stream of tag and word tokens, and as the blocks of text that those words form."""
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -27,10 +28,14 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element and the range of the page's blocks, from ``first`` up to ``end``, that lie in it."""
+    """An element and the range of the page's blocks, from ``first`` up to ``end``, that lie in it.
+
+    Elements have the same ``path`` if they and their ancestors have the same tags and classes.
+    """
 
     tag: str
     first: int
+    path: int = 0
     end: int = 0
     hidden: bool = False
     link: bool = False
@@ -76,16 +81,18 @@ class Page(HTMLParser):
         hidden = bool(hidden) or self._open[-1].hidden
         names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
         furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_PART.findall(names)))
-        breaks = tag not in INLINE_TAGS and not hidden
+        breaks, markup = tag not in INLINE_TAGS and not hidden, f"<{tag} {attributes.get('class', '')}>"
         if breaks:
             if self._open_tags["p"] and tag != "br":
                 self._close("p")
             if self._open[-1].tag in SIBLING_TAGS.get(tag, ()):
                 self._close(self._open[-1].tag)
-            self._end_block(f"<{tag} {attributes.get('class', '')}>")
+            self._end_block(markup)
         if tag in VOID_TAGS:
             return
-        element = Element(tag, len(self.blocks), hidden=hidden, link="href" in attributes or self._open[-1].link)
+        parent = self._open[-1]
+        path = zlib.crc32(markup.encode(), parent.path)
+        element = Element(tag, len(self.blocks), path, hidden=hidden, link="href" in attributes or parent.link)
         self._open.append(element)
         self._open_tags[tag] += 1
         if breaks:

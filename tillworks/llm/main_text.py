@@ -7,6 +7,7 @@ Repetition cannot expose reader comments, rotating adverts or anything on a host
 runs are then confined to the page's article, and what the markup itself calls furniture is left out.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_template
 PAGE_OVERHEAD_BYTES = 256
 # A block belongs to the template if repeats cover this share of its words, and is a menu if links make up as much.
 MOSTLY = 0.8
+# The elements that can hold an article without saying so. The page itself has no tag.
+CONTAINER_TAGS = ("", "div", "section", "td")
 
 
 @dataclass(frozen=True)
@@ -84,11 +87,17 @@ def main_texts(htmls: list[str], repeats: Repeats) -> list[tuple[str, int]]:
     limits = max(2, repeats.min_share * len(numbers)), max(5, repeats.min_share_in_article * len(numbers))
     covered_before = np.stack([offsets_of(sharing >= limit) for limit in limits])
 
-    results = []
+    covered, guesses = [], []
     for page, sizes, offset in zip(pages, contents, offsets_of(lengths)):
         starts, ends = np.array([(block.start, block.end) for block in page.blocks], np.int64).reshape(-1, 2).T + offset
-        template, everywhere = covered_before[:, ends] - covered_before[:, starts] >= MOSTLY * (ends - starts)
-        article = _article(page, sizes, sizes * ~template)
+        covered.append(covered_before[:, ends] - covered_before[:, starts] >= MOSTLY * (ends - starts))
+        guesses.append(_likely_article(page, sizes, sizes * ~covered[-1][0]))
+    votes = Counter(guess.path for guess in guesses)
+    usual_paths = {path for path, count in votes.items() if count > max(2, len(pages) / 4)}
+
+    results = []
+    for page, sizes, (template, everywhere), guess in zip(pages, contents, covered, guesses):
+        article = _article_blocks(page, guess, usual_paths)
         template[article] = everywhere[article]
         kept = np.flatnonzero((sizes * ~template)[article]) + article.start
         results.append(("\n".join(page.blocks[position].text for position in kept), int(template.sum())))
@@ -129,29 +138,35 @@ def _gist(page: Page, sizes: np.ndarray) -> tuple[str, ...]:
     return tuple(page.blocks[position].text for position in longest[needed])
 
 
-def _article(page: Page, sizes: np.ndarray, unique: np.ndarray) -> slice:
-    """The range of blocks that is the page's article, given the length of its content and of its unique content.
+def _likely_article(page: Page, sizes: np.ndarray, unique: np.ndarray) -> Element:
+    """The element that seems to be the article, given the length of each block's content and unique content.
 
-    This is the innermost article element with most of the text that such elements hold. On a page without
-    any it is the innermost element that holds the headline and most of the unique text. The first wins a tie.
+    This is the article element around the headline, or else the largest. On a page without any it is the
+    innermost container that holds the headline, if there is one, and most of the unique text.
     """
+    titles = [element.first for element in page.elements if element.tag == "h1" and unique[element.blocks].any()]
+
+    def titled(elements: list[Element]) -> list[Element]:
+        return [element for element in elements if titles and element.first <= titles[0] < element.end - 1]
 
-    def innermost(elements: list[Element], weights: np.ndarray) -> slice:
-        before = offsets_of(weights)
-        held = [before[element.end] - before[element.first] for element in elements]
-        most = max(held, default=0)
-        heavy = [element for element, weight in zip(elements, held) if 2 * weight > most]
-        if not heavy:
-            return slice(0, 0)
-        nested = [element for element in heavy if element.end <= heavy[0].end]
-        return min(nested, key=lambda element: element.end - element.first).blocks
-
-    def around_headline(elements: list[Element], weights: np.ndarray) -> list[Element]:
-        titles = [element.first for element in page.elements if element.tag == "h1" and weights[element.blocks].any()]
-        return [element for element in elements if titles and element.first <= titles[0] < element.end - 1] or elements
-
-    declared = [element for element in page.elements if element.article and sizes[element.blocks].any()]
-    if declared:
-        return innermost(around_headline(declared, unique), sizes)
-    containers = [element for element in page.elements if element.end - element.first > 1 or not element.tag]
-    return innermost(around_headline(containers, unique), unique)
+    if declared := [element for element in page.elements if element.article and sizes[element.blocks].any()]:
+        largest = max(declared, key=lambda element: (element.tag == "article", sizes[element.blocks].sum()))
+        return [largest, *titled(declared)][-1]
+    before = offsets_of(unique)
+    containers = [element for element in page.elements if element.tag in CONTAINER_TAGS]
+    heavy = [element for element in containers if 2 * (before[element.end] - before[element.first]) > before[-1]]
+    return (titled(heavy) or heavy or containers[:1])[-1]
+
+
+def _article_blocks(page: Page, guess: Element, usual_paths: set[int]) -> slice:
+    """The range of blocks that is the page's article.
+
+    Long comments can widen the guess of an unmarked article, so it is narrowed to where the host's other
+    pages usually have theirs. It then spans all the elements of that path, such as the sections of a text.
+    """
+    if guess.article:
+        return guess.blocks
+    inside = [element for element in page.elements if guess.first <= element.first < element.end <= guess.end]
+    path = [guess, *(element for element in inside if element.path in usual_paths)][-1].path
+    parts = [element for element in page.elements if element.path == path]
+    return slice(parts[0].first, parts[-1].end)
