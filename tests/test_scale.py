@@ -59,3 +59,8 @@ def test_a_top_list_per_product_is_cut_before_its_shuffle(spark, sample_dir):
 @pytest.mark.parametrize("job", [reports.customer_running_totals, reports.rfm_segments, insights.product_abc_classes])
 def test_large_groups_are_windowed_in_blocks(spark, untidy_dir, tiny_tasks, job):
     assert "_block" in physical_plan(job(spark, untidy_dir))
+
+
+def test_a_result_can_be_collected_again_after_its_shuffle_files_are_freed(spark):
+    counts = spark.range(1000).selectExpr("id % 7 AS key").groupBy("key").count()
+    assert sorted(counts.collect()) == sorted(counts.collect()) == sorted(counts.collect())

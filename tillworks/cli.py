@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
@@ -24,9 +24,7 @@ CONVERTERS = {date: date.fromisoformat, datetime: _instant}
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
     flag = f"--{parameter.name.replace('_', '-')}"
-    if kind is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-    elif parameter.default is parameter.empty:
+    if parameter.default is parameter.empty:
         parser.add_argument(flag, type=kind, required=True)
     else:
         count = "+" if get_origin(parameter.annotation) is tuple else None
@@ -34,10 +32,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=convert, nargs=count, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Run one of the shop's jobs on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillworks", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="a store, or a folder with one NAME.parquet per table")
@@ -48,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     spark = build_session()

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,13 +26,17 @@ JOB_MODULES = {
     "tillworks.streaming": ("orders", "products", "revenue"),
 }
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for package, modules in JOB_MODULES.items()
-    for module in modules
-    for name, job in vars(import_module(f"{package}.{module}")).items()
-    if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*(import_module(f"{package}.{name}") for package, names in JOB_MODULES.items() for name in names))
 
 
 def definitions() -> dict[str, str]:

@@ -49,7 +49,7 @@ def start_product_ratings(store: Store, submitted: DataFrame, every: str | None
 
 
 def _rerate(store: Store, arrivals: DataFrame) -> Change:
-    """The ledger is kept in the order of customers, so only the parts near the batch's reviewers are read."""
+    """The ledger is kept in the order of customers, so only the parts near those of the batch are read."""
     seen = near_ids_of(store.get("counted_reviews", COUNTED_REVIEWS_DDL), arrivals, "customer_id")
     displacing = materialize(reviews.displacing_reviews(arrivals, seen))
     rated = near_ids_of(store.get("product_ratings", RATINGS_DDL), displacing, "product_id")
