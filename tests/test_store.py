@@ -81,6 +81,15 @@ def test_patches_set_values_and_whole_rows_are_added(spark, output_dir, deferred
     assert sorted(rows(Store(spark, output_dir)["brands"])) == expected
 
 
+def test_a_patch_on_a_branch_overrides_those_of_its_source(spark):
+    store = Store(spark)
+    store.commit(Change(replace={"brands": brands(spark, 1)}))
+    for name in ("older", "newer"):
+        store.commit(Change(patch={"brands": spark.sql(f"SELECT 1L AS brand_id, '{name}' AS name")}), deferred=True)
+        store = store.branch()
+    assert rows(store["brands"], "name") == [("newer",)]
+
+
 def test_only_the_intermediates_of_a_block_are_discarded(spark):
     earlier, store = materialize(brands(spark, 1)), Store(spark)
     with discarding_intermediates(spark):

@@ -137,8 +137,8 @@ def similar_products(order_items: DataFrame, orders: DataFrame, min_buyers: int
 
     The search is exact: it misses no pair of products that have ``min_buyers`` buyers each.
     """
-    purchases = sold_lines(order_items, orders, "customer_id").select("customer_id", "product_id").distinct()
-    purchases = materialize(purchases)
+    lines = sold_lines(order_items, orders, "customer_id")
+    purchases = materialize(lines.select("customer_id", "product_id").distinct())
     popular = materialize(purchases.groupBy("product_id").count().where(F.col("count") >= min_buyers))
     considered = purchases.join(popular, "product_id", "left_semi").select(*purchases.columns)
 

@@ -126,6 +126,7 @@ def order_cancellation(store: Store, incoming: DataFrame) -> Change:
     cancelled = materialize(orders.join(judged.where("outcome = 'cancelled'"), "order_id", "left_semi"))
     stocks = materialize(cancellations.restored_stock(cancelled, store["order_items"], store["products"]))
     uses = materialize(cancellations.restored_uses(cancelled, store["promo_codes"]))
+    batch = store.marks.get("cancellation_batches", 0) + 1
     return Change(
         patch={
             "shop_orders": cancelled.selectExpr("order_id", "'cancelled' AS status"),
@@ -135,8 +136,9 @@ def order_cancellation(store: Store, incoming: DataFrame) -> Change:
         append={
             "cancellation_outcomes": judged.select(*answered.columns),
             "refused_cancellations": judged.where("outcome != 'cancelled'"),
-            "restorations": stocks.unionByName(uses).withColumn("version", F.lit(store.version + 1)),
+            "restorations": stocks.unionByName(uses).withColumn("batch", F.lit(batch)),
         },
+        marks={"cancellation_batches": batch},
     )
 
 
@@ -150,7 +152,7 @@ def cancel_orders(
     """
     store = open_store(spark, data_dir).branch(output_dir)
     store.update(order_cancellation, _feed(store, "order_cancellations", cancellations_path))
-    ends = F.min_by("old_value", "version").alias("old_value"), F.max_by("new_value", "version").alias("new_value")
+    ends = F.min_by("old_value", "batch").alias("old_value"), F.max_by("new_value", "batch").alias("new_value")
     restored = store["restorations"].groupBy("table_name", "row_id").agg(F.lit("restored").alias("outcome"), *ends)
     answers = store["cancellation_outcomes"].selectExpr(
         "'order_cancellations' AS table_name", "cancellation_id AS row_id", "outcome"

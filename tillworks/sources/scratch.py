@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     join with them, which it cannot do while one side is still an aggregation on that key.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     _materialized.get([]).append(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 

@@ -47,7 +47,7 @@ class SchemaMismatch(ValueError):
 class TableFiles:
     """Where a table's rows are. If ``partitioned_by`` is set, each folder is named ``column=value``.
 
-    ``patches`` holds new values that are not worked into the folders yet, each row with its ``_version``.
+    ``patches`` holds new values that are not worked into the folders yet, each row with its ``_turn``.
     """
 
     ddl: str
@@ -67,8 +67,8 @@ class TableFiles:
         if not self.patches:
             return self._unpatched(spark)
         patches = self.patches.read(spark)
-        key, *columns = patches.drop("_version").columns
-        newest = (F.max_by(name, F.when(F.isnotnull(name), F.col("_version"))).alias(name) for name in columns)
+        key, *columns = patches.drop("_turn").columns
+        newest = (F.max_by(name, F.when(F.isnotnull(name), F.col("_turn"))).alias(name) for name in columns)
         return _patched(self._unpatched(spark), patches.groupBy(key).agg(*newest))
 
     def _unpatched(self, spark: SparkSession) -> DataFrame:
@@ -176,7 +176,7 @@ class Store:
         If that folder already has snapshots, they are continued.
         """
         other = Store(self.spark, root)
-        if (other.root, other.version) == (self.root, self.version):
+        if (other.root, other.version) == (self.root, self.version) and not without:
             return self
         if not other.version:
             other.files = {name: files for name, files in self.files.items() if name not in without}
@@ -216,7 +216,8 @@ class Store:
                 patch = patch.withColumn("_adds", F.lit(True))
             if deferred and name in self:
                 kept_apart.add(name)
-                contents[name] = patch.withColumn("_version", F.lit(self.version))
+                earlier = self.files[name].patches
+                contents[name] = patch.withColumn("_turn", F.lit(len(earlier.folders) if earlier else 0))
             else:
                 contents[name] = _patched(self[name], patch) if name in self else patch
         unwritten = [name for name, rows in contents.items() if isinstance(rows, DataFrame)]
