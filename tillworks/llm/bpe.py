@@ -81,7 +81,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        split = [self._pattern.findall(text) for text in texts.to_numpy(zero_copy_only=False)]
+        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_numpy(zero_copy_only=False)]
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         distinct = zip(pieces.dictionary.to_numpy(zero_copy_only=False), self.whole_ids(pieces.dictionary).tolist())
         resolved = [(rank,) if rank >= 0 else self._merged.get(piece) or self._merge(piece) for piece, rank in distinct]
