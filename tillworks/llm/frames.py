@@ -12,6 +12,8 @@ from tillworks.llm.arrays import chunks
 
 # A pool that repeated rows have swollen is worked off in loads of at most this size.
 MAX_LOAD_BYTES = 24 << 20
+# A Bloom filter has at most this many words of 64 bits, however many keys go into it.
+FILTER_WORDS = 1 << 20
 
 
 def text_of(name: str = "text") -> Column:
@@ -47,6 +49,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*kept, fields)
 
 
+def perhaps_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among the keys, and some others: a Bloom filter that spares a join most of its shuffle.
+
+    Its size is fixed, so with very many keys it lets more and more of the other rows through.
+    """
+    word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), schema=schema)
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import lists
-from tillworks.llm.frames import fingerprint, map_chunks, text_of, unused_name
+from tillworks.llm.frames import fingerprint, map_chunks, perhaps_among, text_of, unused_name
 from tillworks.llm.shingles import RarityOrder, Tile, shingle_sets
 from tillworks.operators.components import component_leaders
 from tillworks.operators.windows import top_per_group
@@ -198,7 +198,8 @@ def _neighbours(profiles: DataFrame) -> DataFrame:
     postings = profiles.select(short, "rarest").select("short", F.explode("rarest").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("short").alias("leader"), F.max("short").alias("last"))
     shared = materialize(holders.where("leader != last").drop("last"))
-    ties = postings.join(shared, "shingle").groupBy("leader", "short").agg(F.count("*").alias("ties"))
+    led = perhaps_among(postings, shared, "shingle").join(shared, "shingle")
+    ties = led.groupBy("leader", "short").agg(F.count("*").alias("ties"))
 
     summary = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     texts = profiles.groupBy("digest", "size", "spare").agg(*summary)
@@ -229,7 +230,8 @@ def _band_members(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
     """``digest`` and ``text`` of the band members, once each."""
     texts = docs.select(fingerprint(text_of()).alias("digest"), text_of().alias("text"))
-    return materialize(texts.join(members.select("digest"), "digest", "left_semi").distinct())
+    wanted = members.select("digest")
+    return materialize(perhaps_among(texts, wanted, "digest").join(wanted, "digest", "left_semi").distinct())
 
 
 def _blocks(counted: Column, similarity: Similarity) -> Column:
