@@ -19,11 +19,13 @@ def weights():
 def test_the_gradient_equals_finite_differences(weights):
     cells = np.array([EDGE, EDGE, 5, 700, 5, EDGE, EDGE, 4095, 64, EDGE, EDGE])
     gradient = np.zeros(network.SIZE)
-    network.Batch(network.layers(weights), cells).backpropagate(network.layers(gradient))
+    by_layer, seen = network.Batch(network.layers(weights), cells).backpropagate()
+    for name, values in by_layer.items():
+        network.layers(gradient)[name][seen if name == "embeddings" else ...] = values
     for name in network.SHAPES:
         step = np.zeros(network.SIZE)
         network.layers(step)[name][:] = np.random.default_rng(1).normal(0, 1e-5, network.SHAPES[name])
-        above, below = (-network.log_probabilities(weights + sign * step, cells).sum() / 7 for sign in (1, -1))
+        above, below = (-network.log_probabilities(weights + sign * step, cells).sum() for sign in (1, -1))
         assert gradient @ step == pytest.approx((above - below) / 2, rel=1e-3), name
 
 

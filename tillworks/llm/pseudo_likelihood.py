@@ -84,7 +84,8 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
 def _tokenize(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of the texts, and the token id of each in reading order."""
     words = split_words(pc.utf8_lower(texts))
-    shared_cell = hash_strings(pc.utf8_slice_codeunits(words.distinct, 0, BEGINNING_CHARS)) % SHARED_CELLS
+    beginnings = pc.utf8_slice_codeunits(words.distinct, 0, BEGINNING_CHARS).dictionary_encode()
+    shared_cell = (hash_strings(beginnings.dictionary) % SHARED_CELLS)[beginnings.indices.to_numpy()]
     ids = shared_cell * TOKENS_PER_SHARED_CELL + (hash_strings(words.distinct) >> 32) % TOKENS_PER_SHARED_CELL
     return words, ids.astype(np.int64)[words.index]
 

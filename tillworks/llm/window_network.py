@@ -31,6 +31,8 @@ NEIGHBOURS = [shift for shift in range(2 * REACH + 1) if shift != REACH]
 
 BATCH_TOKENS = 1024
 LEARNING_RATE = 0.01
+MIN_ENERGY = 1e-4
+MAX_LOGIT = 60
 
 
 def layers(weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -56,56 +58,69 @@ class Batch:
     def __init__(self, net: dict[str, np.ndarray], cells: np.ndarray):
         self._net, self._cells = net, cells
         targets = cells[REACH:-REACH]
-        self._each, self._real = np.arange(len(targets)), targets != EDGE
-        self._rows, self._columns = np.divmod(targets % CELLS, SIDE)
+        self._real, self._rows, columns = targets != EDGE, targets // SIDE & (SIDE - 1), targets & (SIDE - 1)
 
         embedded = net["embeddings"].take(cells, axis=0)
         self._window = np.concatenate([embedded[shift : shift + len(targets)] for shift in NEIGHBOURS], axis=1)
         context = self._window @ net["context"]
         self._row_state = np.tanh(context)
         self._column_state = np.tanh(context + net["row_embeddings"].take(self._rows, axis=0))
-        self._row_odds = _softmax(self._row_state @ net["row_weights"], net["row_bias"])
-        self._column_odds = _softmax(self._column_state @ net["column_weights"], net["column_bias"].take(self._rows, 0))
+        row_logits, column_logits = self._row_state @ net["row_weights"], self._column_state @ net["column_weights"]
+        self._row = _Softmax(row_logits, net["row_bias"], self._rows)
+        self._column = _Softmax(column_logits, net["column_bias"].take(self._rows, axis=0), columns)
 
     def log_probabilities(self) -> np.ndarray:
-        chosen = self._row_odds[self._each, self._rows], self._column_odds[self._each, self._columns]
-        return np.where(self._real, np.log(chosen[0]) + np.log(chosen[1]), 0)
-
-    def backpropagate(self, gradient: dict[str, np.ndarray]) -> None:
-        """Fill in the gradient of the mean negative log-probability. This uses the batch up."""
-        net, count = self._net, len(self._each)
-        row_error, column_error = self._row_odds, self._column_odds
-        for error, targets in ((row_error, self._rows), (column_error, self._columns)):
-            error[self._each, targets] -= 1
-            error[~self._real] = 0
+        return np.where(self._real, self._row.log_probabilities() + self._column.log_probabilities(), 0)
+
+    def backpropagate(self) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The gradient of the summed negative log-probability, by layer. This uses the batch up.
+
+        That of the embeddings has rows only for the cells in the batch, which are returned with it.
+        """
+        net, count = self._net, len(self._rows)
+        row_error, column_error = self._row.errors(self._real), self._column.errors(self._real)
         in_row = np.zeros((SIDE, count), np.float32)
-        in_row[self._rows, self._each] = 1
+        in_row[self._rows, np.arange(count)] = 1
 
         column_input = column_error @ net["column_weights"].T * (1 - self._column_state**2)
         context = row_error @ net["row_weights"].T * (1 - self._row_state**2) + column_input
-        window = net["context"] @ context.T
-        embedded = np.zeros((EMBEDDING, len(self._cells)), np.float32)
-        for part, shift in zip(np.split(window, len(NEIGHBOURS)), NEIGHBOURS):
-            embedded[:, shift : shift + count] += part
-        sums = {
-            "embeddings": np.stack([np.bincount(self._cells, part, CELLS + 1) for part in embedded], dtype="f4").T,
+        embedded = np.zeros((len(self._cells), EMBEDDING), np.float32)
+        for part, shift in zip(net["context"].reshape(-1, EMBEDDING, HIDDEN), NEIGHBOURS):
+            embedded[shift : shift + count] += context @ part.T
+        present = np.bincount(self._cells) > 0
+        slots = (np.cumsum(present) - 1)[self._cells, None] * EMBEDDING + np.arange(EMBEDDING)
+        gradients = {
+            "embeddings": np.bincount(slots.ravel(), embedded.ravel()).astype(np.float32).reshape(-1, EMBEDDING),
             "context": self._window.T @ context,
             "row_weights": self._row_state.T @ row_error,
-            "row_bias": row_error.sum(axis=0),
+            "row_bias": np.ones(count, np.float32) @ row_error,
             "row_embeddings": in_row @ column_input,
             "column_weights": self._column_state.T @ column_error,
             "column_bias": in_row @ column_error,
         }
-        for name, total in sums.items():
-            np.divide(total, count, out=gradient[name])
+        return gradients, np.flatnonzero(present)
 
 
-def _softmax(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """In place. Clipping keeps every probability and every sum within the range of 32-bit floats."""
-    logits += bias
-    odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-    odds *= 1 / (odds @ np.ones((SIDE, 1), np.float32))
-    return odds
+class _Softmax:
+    """Works in the memory of the logits. Capping them keeps every sum within the range of 32-bit floats."""
+
+    def __init__(self, logits: np.ndarray, bias: np.ndarray, targets: np.ndarray):
+        logits += bias
+        if logits.max() > MAX_LOGIT:
+            np.minimum(logits, MAX_LOGIT, out=logits)
+        self._at = np.arange(len(targets)) * SIDE + targets
+        self._target_logits = logits.take(self._at)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = self._odds @ np.ones(SIDE, np.float32)
+
+    def log_probabilities(self) -> np.ndarray:
+        return self._target_logits - np.log(self._totals)
+
+    def errors(self, counted: np.ndarray) -> np.ndarray:
+        """The probabilities less one for each target, in the rows that are counted."""
+        self._odds.ravel()[self._at] -= self._totals
+        self._odds *= (counted / self._totals)[:, None]
+        return self._odds
 
 
 def _stretches(cells: np.ndarray) -> list[np.ndarray]:
@@ -119,11 +134,22 @@ def log_probabilities(weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def train(weights: np.ndarray, cells: np.ndarray, seed: int) -> np.ndarray:
-    """The weights after one pass of RMSProp over such a stream, in random order and at a falling rate."""
-    weights, (gradient, energy) = weights.copy(), np.zeros((2, SIZE), np.float32)
-    net, gradients, stretches = layers(weights), layers(gradient), _stretches(cells)
+    """The weights after one pass of RMSProp over such a stream, in random order and at a falling rate.
+
+    The embedding of a cell has one step size for all its values, and moves only when the cell occurs.
+    """
+    weights = weights.copy()
+    net, stretches = layers(weights), _stretches(cells)
+    energy = layers(np.zeros(SIZE, np.float32)) | {"embeddings": np.zeros(CELLS + 1, np.float32)}
     for step, chosen in enumerate(np.random.default_rng(seed).permutation(len(stretches))):
-        Batch(net, stretches[chosen]).backpropagate(gradients)
-        energy += (gradient**2 + 1e-10 - energy) / min(step + 1, 100)
-        weights -= LEARNING_RATE * (1 - step / len(stretches)) * gradient / np.sqrt(energy)
+        gradients, seen = Batch(net, stretches[chosen]).backpropagate()
+        rate, memory = LEARNING_RATE * (1 - step / len(stretches)), min(step + 1, 100)
+        of_seen, squares = gradients.pop("embeddings"), np.zeros(CELLS + 1, np.float32)
+        squares[seen] = np.einsum("ij,ij->i", of_seen, of_seen) / EMBEDDING
+        energy["embeddings"] += (squares + MIN_ENERGY - energy["embeddings"]) / memory
+        moves = of_seen * (rate / np.sqrt(energy["embeddings"][seen]))[:, None]
+        net["embeddings"][seen] = net["embeddings"].take(seen, axis=0) - moves
+        for name, gradient in gradients.items():
+            energy[name] += (gradient**2 + MIN_ENERGY - energy[name]) / memory
+            net[name] -= rate * gradient / np.sqrt(energy[name])
     return weights
