@@ -35,6 +35,15 @@ def test_the_masked_token_is_not_seen_so_its_probabilities_add_up_to_one(weights
     assert np.exp(masked).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("offset", [-200, 200])
+def test_extreme_logits_give_the_same_probabilities(weights, offset):
+    cells, shifted = np.array([EDGE, EDGE, 5, 700, 4095, EDGE, EDGE]), weights.astype(np.float32)
+    for name in ("row_bias", "column_bias"):
+        network.layers(shifted)[name] += offset
+    expected = network.log_probabilities(weights, cells)
+    assert network.log_probabilities(shifted, cells) == pytest.approx(expected, abs=1e-3)
+
+
 def sentences(seed, count):
     """Made-up sentences whose three words agree in their number."""
     numbers = random.Random(seed).choices(range(20), k=count)

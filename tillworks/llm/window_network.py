@@ -2,12 +2,15 @@
 
 Tokens sit in the cells of a square table, as in Li et al., "LightRNN" (2016). The network predicts the row
 of the masked token and then its column, so two narrow softmaxes stand in for one over the whole table.
+The hidden units are rectifiers, which cost less than tanh and, as they do not saturate, learn more in one pass.
 """
 
 import math
 
 import numpy as np
 
+from tillworks.llm.arrays import sum_runs
+
 SIDE = 64
 CELLS = SIDE * SIDE
 # Stands before and after every document. It is context, but is never predicted.
@@ -63,8 +66,8 @@ class Batch:
         embedded = net["embeddings"].take(cells, axis=0)
         self._window = np.concatenate([embedded[shift : shift + len(targets)] for shift in NEIGHBOURS], axis=1)
         context = self._window @ net["context"]
-        self._row_state = np.tanh(context)
-        self._column_state = np.tanh(context + net["row_embeddings"].take(self._rows, axis=0))
+        self._row_state = context.clip(0, np.inf)
+        self._column_state = (context + net["row_embeddings"].take(self._rows, axis=0)).clip(0, np.inf)
         row_logits, column_logits = self._row_state @ net["row_weights"], self._column_state @ net["column_weights"]
         self._row = _Softmax(row_logits, net["row_bias"], self._rows)
         self._column = _Softmax(column_logits, net["column_bias"].take(self._rows, axis=0), columns)
@@ -79,11 +82,10 @@ class Batch:
         """
         net, count = self._net, len(self._rows)
         row_error, column_error = self._row.errors(self._real), self._column.errors(self._real)
-        in_row = np.zeros((SIDE, count), np.float32)
-        in_row[self._rows, np.arange(count)] = 1
+        by_row, per_row = self._rows.astype(np.uint8).argsort(kind="stable"), np.bincount(self._rows, minlength=SIDE)
 
-        column_input = column_error @ net["column_weights"].T * (1 - self._column_state**2)
-        context = row_error @ net["row_weights"].T * (1 - self._row_state**2) + column_input
+        column_input = column_error @ net["column_weights"].T * (self._column_state > 0)
+        context = row_error @ net["row_weights"].T * (self._row_state > 0) + column_input
         embedded = np.zeros((len(self._cells), EMBEDDING), np.float32)
         for part, shift in zip(net["context"].reshape(-1, EMBEDDING, HIDDEN), NEIGHBOURS):
             embedded[shift : shift + count] += context @ part.T
@@ -94,20 +96,20 @@ class Batch:
             "context": self._window.T @ context,
             "row_weights": self._row_state.T @ row_error,
             "row_bias": np.ones(count, np.float32) @ row_error,
-            "row_embeddings": in_row @ column_input,
+            "row_embeddings": sum_runs(column_input.take(by_row, axis=0), per_row),
             "column_weights": self._column_state.T @ column_error,
-            "column_bias": in_row @ column_error,
+            "column_bias": sum_runs(column_error.take(by_row, axis=0), per_row),
         }
         return gradients, np.flatnonzero(present)
 
 
 class _Softmax:
-    """Works in the memory of the logits. Capping them keeps every sum within the range of 32-bit floats."""
+    """Works in the memory of the logits. They are shifted only if a sum could leave the range of 32-bit floats."""
 
     def __init__(self, logits: np.ndarray, bias: np.ndarray, targets: np.ndarray):
         logits += bias
-        if logits.max() > MAX_LOGIT:
-            np.minimum(logits, MAX_LOGIT, out=logits)
+        if max(logits.max(), -logits.min()) > MAX_LOGIT:
+            logits -= logits.max(axis=1, keepdims=True)
         self._at = np.arange(len(targets)) * SIDE + targets
         self._target_logits = logits.take(self._at)
         self._odds = np.exp(logits, out=logits)
