@@ -48,13 +48,14 @@ def shortages(claims: DataFrame) -> DataFrame:
     contested, open_claims = materialize_counted(claims.join(materialize(tight), "pool", "left_semi"), "eligible")
     waiting = contested.where("eligible").select("request_id", "turn", "pool", "amount", "wanted", "capacity")
     judged = flag_known(contested, "request_id", _refused(waiting, open_claims), "refused")
-    served = materialize(judged.withColumn("taken", F.expr("if(eligible AND NOT refused, amount, 0)")))
-    return _in_turn(served, "taken").where("taken = 0 AND wanted > capacity - so_far").select(*claims.columns)
+    served, count = materialize_counted(judged.withColumn("taken", F.expr("if(eligible AND NOT refused, amount, 0)")))
+    return _in_turn(served, count, "taken").where("taken = 0 AND wanted > capacity - so_far").select(*claims.columns)
 
 
-def _in_turn(claims: DataFrame, amount: str) -> DataFrame:
-    """Add ``so_far``, the sum of a column over the pool's claims up to this one."""
-    return windows.over(claims, by=["pool"], order=["turn"], tiebreak="request_id", so_far=windows.running_sum(amount))
+def _in_turn(claims: DataFrame, count: int, amount: str) -> DataFrame:
+    """Add to the ``count`` claims ``so_far``, the sum of a column over the pool's claims up to this one."""
+    so_far = windows.running_sum(amount)
+    return windows.over(claims, by=["pool"], order=["turn"], tiebreak="request_id", row_count=count, so_far=so_far)
 
 
 def _refused(waiting: DataFrame, remaining: int) -> DataFrame:
@@ -66,7 +67,7 @@ def _refused(waiting: DataFrame, remaining: int) -> DataFrame:
     refused = [waiting.select("request_id").limit(0)]
     stalled, steps = False, 1
     while remaining:
-        judged = _judge_chains(waiting, steps) if stalled else _judge_in_parallel(waiting)
+        judged = _judge_chains(waiting, steps) if stalled else _judge_in_parallel(waiting, remaining)
         judged, undecided = materialize_counted(judged, "granted IS NULL")
         refused.append(judged.where("NOT granted").select("request_id"))
         if undecided:
@@ -79,10 +80,10 @@ def _refused(waiting: DataFrame, remaining: int) -> DataFrame:
     return stack(refused).distinct()
 
 
-def _judge_in_parallel(waiting: DataFrame) -> DataFrame:
+def _judge_in_parallel(waiting: DataFrame, count: int) -> DataFrame:
     """The claims, with ``granted`` true where that is certain and null elsewhere."""
     fits = F.min(F.expr("so_far <= capacity")).over(Window.partitionBy("request_id"))
-    return _in_turn(waiting, "amount").select(*waiting.columns, F.when(fits, True).alias("granted"))
+    return _in_turn(waiting, count, "amount").select(*waiting.columns, F.when(fits, True).alias("granted"))
 
 
 def _judge_chains(waiting: DataFrame, steps: int) -> DataFrame:
@@ -106,9 +107,11 @@ def _schedule(waiting: DataFrame) -> DataFrame:
     requests = waiting.groupBy("request_id", "turn").agg(F.collect_list("pool").alias("pools"))
     requests = requests.withColumn("node", F.array_min("pools"))
     chained = requests.join(component_leaders(requests.select("node", F.explode("pools"))), "node", "left")
-    queued = materialize(chained.selectExpr("request_id", "turn", "size(pools) claims", "coalesce(leader, node) chain"))
+    queued, count = materialize_counted(
+        chained.selectExpr("request_id", "turn", "size(pools) AS claims", "coalesce(leader, node) AS chain")
+    )
     end = windows.running_sum("claims")
-    placed = windows.over(queued, by=["chain"], order=["turn"], tiebreak="request_id", end=end)
+    placed = windows.over(queued, by=["chain"], order=["turn"], tiebreak="request_id", row_count=count, end=end)
     return placed.selectExpr("request_id", "chain", f"(end - claims) DIV {task_rows(waiting.sparkSession)} AS step")
 
 

@@ -138,13 +138,14 @@ def over(
     by: Sequence[str] = (),
     order: Sequence[Column | str] = (),
     tiebreak: str,
+    row_count: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed within the groups ``by``.
 
     Rows are sorted ascending, nulls first, by ``order`` and then by the id column ``tiebreak``;
     negate a number to sort it descending. ``rows`` is read several times, so pass a table or a
-    materialized result.
+    materialized result. A caller that knows the ``row_count`` spares one of those passes.
     """
     names = [f"_order_{index}" for index in range(len(order))]
     sort_keys = {name: F.col(key) if isinstance(key, str) else key for name, key in zip(names, order)}
@@ -152,7 +153,7 @@ def over(
         F.xxhash64(F.lit(0), *by).alias("group"), *names, F.col(tiebreak).cast("bigint").alias("tiebreak")
     )
     placed = rows.withColumns(sort_keys).withColumn("_position", position)
-    cuts = _cuts(placed.select("_position"), always=not by)
+    cuts = _cuts(placed.select("_position"), rows.count() if row_count is None else row_count, always=not by)
     if not cuts:
         frames = _frames(by, names, tiebreak)
         return placed.select(*rows.columns, *(part.within(frames).alias(name) for name, part in measures.items()))
@@ -183,13 +184,13 @@ def _frames(by: Sequence[str], order: Sequence[str], tiebreak: str) -> Frames:
     return Frames(whole, whole.orderBy(*order), whole.orderBy(*order, tiebreak))
 
 
-def _cuts(positions: DataFrame, always: bool) -> list[Row]:
+def _cuts(positions: DataFrame, count: int, always: bool) -> list[Row]:
     """Where to cut the groups that are larger than one block, in ascending order.
 
     Each cut has its ``group`` and three positions as JSON: its own, ``at``, and those ``before`` and
     ``after`` all rows that tie with it. Rows that fit one task are not cut, unless ``always``.
     """
-    spark, count = positions.sparkSession, positions.count()
+    spark = positions.sparkSession
     tasks = max(min(count // task_rows(spark), shuffle_partitions(spark)), int(always))
     blocks = min(tasks * BLOCKS_PER_TASK, MAX_BLOCKS, count)
     if blocks < 2:
