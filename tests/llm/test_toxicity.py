@@ -42,6 +42,19 @@ def test_an_insult_with_a_group_is_learned_where_linear_weights_fail(spark):
     assert held_out_accuracy(rank=0) < 0.85
 
 
+def test_dwelling_on_a_word_is_told_from_mentioning_it(spark):
+    def text(number, words, insults):
+        return prose(number, words) + " blorg" * insults
+
+    truth = [(number, int(number % 4 == 0)) for number in range(1, 401)]
+    # Both kinds come in every length, so that length says nothing about the label.
+    shapes = {0: [(40, 1), (300, 2), (900, 5)], 1: [(40, 3), (300, 25), (900, 70)]}
+    docs = documents(spark, [text(number, *shapes[toxic][number % 3]) for number, toxic in truth])
+    model = toxicity.fit(docs, labelled(spark, truth))
+    probes = documents(spark, [text(501, 40, 3), text(502, 600, 3), text(503, 3000, 240), text(504, 10, 1)])
+    assert rows(toxicity.score(probes, model).orderBy("doc_id"), "predicted") == [(1,), (0,), (1,), (0,)]
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
     folder = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read(folder, "labels")}

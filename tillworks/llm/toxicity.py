@@ -3,8 +3,10 @@
 Besides a weight, each term has a short vector, and every pair of terms in a document adds the dot product
 of its vectors to the score. So an insult can count for more next to the mention of a group than alone.
 
-The terms of a word are the word itself and its beginnings, which lets inflected forms share what is learned.
-Spark counts the terms of the labelled sample and keeps those that go with the label.
+The stems of a word are the word itself and its beginnings, which lets inflected forms share what is learned.
+A stem gives one term by occurring and one more for each share of the text's words that it reaches, so a text that
+dwells on it differs from a long one that merely mentions it. Spark counts the terms of the labelled sample and keeps
+those that go with the label.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from tillworks.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    run_starts,
     sorted_distinct,
     split_letters,
 )
@@ -30,6 +33,9 @@ from tillworks.llm.frames import map_chunks, sample_texts, text_of, with_compute
 from tillworks.sources.scratch import materialize
 
 BEGINNING_LENGTHS = range(3, 9)
+SHARES = (1 / 128, 1 / 64, 1 / 32, 1 / 16, 1 / 8)
+# A term is the hash of its stem, with the number of shares that it stands for in these bits.
+LEVEL_MASK = 0b111
 # A term is kept if its G-statistic reaches this value, which chance alone does about once in a thousand times.
 MIN_EVIDENCE = 10.83
 DENSE_ROWS = 1024
@@ -77,8 +83,8 @@ def fit(
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``predicted``, which is 1 from 0.5 on.
 
-    A term counts once however long the text is. A null or empty text scores like one without any known
-    term. Every row is scored by itself, so equal texts tie, and an empty table stays empty.
+    A single occurrence of a stem counts however long the text is. A null or empty text scores like one without
+    any known term. Every row is scored by itself, so equal texts tie, and an empty table stays empty.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -90,10 +96,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, text_of(), compute, "score double, predicted int")
 
 
-def _terms_in(texts: pa.Array, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which texts have which terms of a sorted table, by default of all their terms.
+def _stems_in(texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each stem of each text: the text's position, the stem's hash and the number of ``SHARES`` that it reaches.
 
-    This gives the table and, for each distinct pair, the position of the text and that of the term.
+    A stem that occurs once reaches none, however short the text. ``wanted`` narrows the search to some sorted hashes.
     """
     words = split_letters(texts)
     lengths = pc.utf8_length(words.distinct).to_numpy()
@@ -101,25 +107,36 @@ def _terms_in(texts: pa.Array, table: np.ndarray | None = None) -> tuple[np.ndar
     for length in BEGINNING_LENGTHS:
         holders.append(np.flatnonzero(lengths >= length))
         hashes.append(hash_strings(pc.utf8_slice_codeunits(words.distinct.take(holders[-1]), 0, length)))
-    holders, hashes = np.concatenate(holders), np.concatenate(hashes).view(np.int64)
-    table = sorted_distinct(hashes) if table is None else table
+    holders, hashes = np.concatenate(holders), np.concatenate(hashes).view(np.int64) & ~LEVEL_MASK
+    table = sorted_distinct(hashes) if wanted is None else wanted
 
-    terms = find_sorted(table, hashes)
-    holders, terms = holders[terms >= 0], terms[terms >= 0]
+    stems = find_sorted(table, hashes)
+    holders, stems = holders[stems >= 0], stems[stems >= 0]
     per_word = np.bincount(holders, minlength=len(lengths))
     per_occurrence = per_word[words.index]
-    found = terms[np.argsort(holders, kind="stable")][ranges(offsets_of(per_word)[words.index], per_occurrence)]
-    pairs = sorted_distinct(np.repeat(owners(words.counts), per_occurrence) << 32 | found)
-    return table, pairs >> 32, pairs & 0xFFFFFFFF
+    found = stems[np.argsort(holders, kind="stable")][ranges(offsets_of(per_word)[words.index], per_occurrence)]
+    pairs = np.sort(np.repeat(owners(words.counts), per_occurrence) << 32 | found)
+    firsts = np.flatnonzero(run_starts(pairs))
+    rows, counts = pairs[firsts] >> 32, np.diff(firsts, append=len(pairs))
+    reached = np.searchsorted(SHARES, counts / words.counts[rows], "right") * (counts > 1)
+    return rows, table[pairs[firsts] & 0xFFFFFFFF], reached
+
+
+def _terms_in(texts: pa.Array, stems: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct term of each text, by default from all stems: the text's position and the term."""
+    rows, found, reached = _stems_in(texts, stems)
+    return np.repeat(rows, reached + 1), ranges(found, reached + 1)
 
 
 def _presence(texts: pa.Array, table: np.ndarray) -> Iterator[np.ndarray]:
     """Matrices with a row for each text and a column for each term of the table."""
+    stems = sorted_distinct(table & ~LEVEL_MASK)
     for first in range(0, len(texts), DENSE_ROWS):
         part = texts[first : first + DENSE_ROWS]
-        _, rows, terms = _terms_in(part, table)
+        rows, terms = _terms_in(part, stems)
+        columns = find_sorted(table, terms)
         present = np.zeros((len(part), len(table)), bool)
-        present[rows, terms] = True
+        present[rows[columns >= 0], columns[columns >= 0]] = True
         yield present
 
 
@@ -128,7 +145,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            table, rows, terms = _terms_in(batch["text"])
+            rows, found = _terms_in(batch["text"])
+            table, terms = np.unique(found, return_inverse=True)
             in_toxic = batch["label"].to_numpy(zero_copy_only=False)[rows]
             yield [table, *(np.bincount(terms[side], minlength=len(table)) for side in (in_toxic, ~in_toxic))]
 
