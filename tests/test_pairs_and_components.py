@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows, settings
 from tillworks.operators import baskets
-from tillworks.operators.components import connected_components
+from tillworks.operators.components import combine_links, connected_components
 from tillworks.operators.pairs import SMALL_GROUP_SETTING, Groups
 from tillworks.sources.scratch import materialize
 
@@ -80,3 +80,15 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     found = sorted(rows(connected_components(links)))
     spans = [range(-3, 0), range(401), range(900, 1_001)]
     assert found == [(node, span[0], len(span)) for span in spans for node in span]
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_combined_links_are_fewer_and_keep_the_components(spark, id_type):
+    dice = random.Random(0)
+    drawn = [dice.choices(range(first, first + 20), k=2) for first in range(0, 180, 20) for _ in range(45)]
+    links = spark.createDataFrame([*drawn, (None, 1), (999, 999)], "a long, b long")
+    links = materialize(links.select(F.col("a").cast(id_type), F.col("b").cast(id_type)))
+    combined = materialize(combine_links(links))
+    assert combined.count() < len(drawn) * 0.7
+    assert sorted(rows(connected_components(combined))) == sorted(rows(connected_components(links)))
+    assert combine_links(links.where("a IS NULL")).isEmpty()

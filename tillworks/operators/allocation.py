@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators import windows
-from tillworks.operators.components import component_leaders
+from tillworks.operators.components import combine_links, component_leaders
 from tillworks.operators.rows import flag_known, stack
 from tillworks.session import task_rows
 from tillworks.sources.scratch import materialize, materialize_counted
@@ -106,7 +106,8 @@ def _schedule(waiting: DataFrame) -> DataFrame:
     """For each request, the ``chain`` that shared pools tie it to and the ``step`` in which its turn comes."""
     requests = waiting.groupBy("request_id", "turn").agg(F.collect_list("pool").alias("pools"))
     requests = requests.withColumn("node", F.array_min("pools"))
-    chained = requests.join(component_leaders(requests.select("node", F.explode("pools"))), "node", "left")
+    links = combine_links(requests.select("node", F.explode("pools")))
+    chained = requests.join(component_leaders(links), "node", "left")
     queued, count = materialize_counted(
         chained.selectExpr("request_id", "turn", "size(pools) AS claims", "coalesce(leader, node) AS chain")
     )

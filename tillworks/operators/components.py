@@ -4,7 +4,11 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 """
 
 import logging
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +51,29 @@ def component_leaders(links: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
+def combine_links(links: DataFrame) -> DataFrame:
+    """No more links than before, with the same components: a partial aggregation ahead of ``component_leaders``.
+
+    Within each Arrow batch, every node is linked straight to the lowest id that the batch connects it with.
+    That needs no shuffle, and spares passes where many links run between few nodes.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.concat_arrays(batch.columns)
+            nodes = ids.unique().sort()
+            ends, lowest = pc.index_in(ids, nodes).to_numpy().reshape(2, len(batch)), np.arange(len(nodes))
+            while np.diff(roots := np.sort(lowest[ends], axis=0), axis=0).any():
+                np.minimum.at(lowest, roots[1], roots[0])
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+            led = np.flatnonzero(lowest != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(lowest[led]), nodes.take(led)], schema=batch.schema)
+
+    edges = links.toDF("a", "b").where("a != b")
+    return edges.mapInArrow(stars, edges.schema)
+
+
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     def priority(node: str) -> str:
         return f"xxhash64({step}, {node})" if step else node
