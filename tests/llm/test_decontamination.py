@@ -43,6 +43,20 @@ def test_the_filter_and_the_bands_lose_no_match_of_the_full_table(monkeypatch, m
         assert {probe: found.edits[found.probes == probe].min() for probe in found.probes} == expected
 
 
+@pytest.mark.parametrize("max_hits", [50, 1 << 19])
+def test_sliding_probes_lose_no_match_of_the_full_table(monkeypatch, max_hits):
+    monkeypatch.setattr(qgrams, "MAX_HITS", max_hits)
+    dice = random.Random(0)
+    strings = ["".join(dice.choices("ab c", k=length)) for length in (31, 55)]
+    index = qgrams.ProbeIndex(list(map(code_points, strings)), np.array([3, 3]), q=5, widths=np.array([30, 30]))
+    for _ in range(60):
+        text = edited("".join(strings)[dice.randrange(55) :][:40], dice.randrange(6), dice)
+        found = index.search(np.pad(code_points(text), index.reach))
+        distances = [min(fewest_edits(own[at : at + 30], text) for at in range(len(own) - 29)) for own in strings]
+        expected = {number: edits for number, edits in enumerate(distances) if edits <= 3}
+        assert {probe: found.edits[found.probes == probe].min() for probe in found.probes} == expected
+
+
 def items(spark, texts):
     return spark.createDataFrame(texts, "item_id bigint, text string")
 
@@ -59,15 +73,33 @@ def test_exact_edited_restyled_and_partial_leaks_are_located(spark, block_chars)
         prose("nameless", 12),
         f"Yes. {long[200:260]} {prose(3)} {short[: len(short) // 2]}",
         short[len(short) // 2 :],
+        f"Yes. {long[200:235]} {prose(3)} {short[: len(short) // 2]}",
     ]
     searched = decontamination.find_leaks(documents(spark, texts), benchmark, block_chars=block_chars)
     found = records(searched.orderBy("doc_id"))
-    assert [[match["item_id"] for match in row["matches"]] for row in found] == [[1], [1], [1], [1, 2], [None], [], []]
-    assert [row["contaminated"] for row in found] == [True] * 5 + [False] * 2
+    quoted = [[match["item_id"] for match in row["matches"]] for row in found]
+    assert quoted == [[1], [1], [1], [1, 2], [None], [2], [], []]
+    assert [row["contaminated"] for row in found] == [True] * 6 + [False] * 2
     assert found[0]["matches"] == [{"item_id": 1, "start": 6, "end": 6 + len(short), "edits": 0}]
     assert 0 < found[1]["matches"][0]["edits"] <= 4
 
 
+def test_short_quotes_are_found_at_every_offset_of_an_item(spark):
+    item = prose("long", 120)
+    words = item.split()
+    quotes = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    quotes += [item[at : at + 45] for at in range(len(item) - 44)]
+    docs = documents(spark, [f"{prose(1, lang='bb')} {quote} {prose(2, lang='bb')}" for quote in quotes])
+    assert decontamination.find_leaks(docs, items(spark, [(1, item)])).where("contaminated").count() == len(quotes)
+
+
+def test_a_short_item_has_its_whole_budget_for_edits_in_its_middle(spark):
+    item = prose("middle").replace(" ", "")[:80]
+    # Made-up text, corrupted on purpose.
+    docs = documents(spark, [item[:36] + "q" * edits + item[36 + edits :] for edits in (8, 9)])
+    assert rows(decontamination.find_leaks(docs, items(spark, [(1, item)])).where("contaminated"), "doc_id") == [(1,)]
+
+
 def test_the_sample_is_searched_without_a_shuffle(spark, sample_dir):
     passages = [row["text"] for row in read(sample_dir, "benchmark")]
     texts = {row["doc_id"]: row["text"] for row in read(sample_dir, "documents")}

@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, even where they were lightly edited.
 
-Texts are compared by their letters and digits in lower case, with one space for anything in between. Each
-item is cut into overlapping probes, so that a quoted part of a long item is found too. The probes are
+Texts are compared by their letters and digits in lower case, with one space for anything in between. A probe
+starts at every offset of an item, so that a quoted part is found wherever in the item it lies. The items are
 indexed in blocks of a bounded size, and every task searches its own documents for them (see ``qgrams``).
 """
 
@@ -15,9 +15,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import code_points, lists, offsets_of, owners, ranges
+from tillworks.llm.arrays import code_points, lists, offsets_of
 from tillworks.llm.frames import fingerprint, text_of, unused_name, with_computed
-from tillworks.llm.qgrams import ProbeIndex
+from tillworks.llm.qgrams import ProbeIndex, join_overlaps
 from tillworks.operators import windows
 from tillworks.sources.scratch import materialize
 
@@ -30,12 +30,13 @@ WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}]")
 class Tolerance:
     """What counts as a leak: a piece of a document within ``edit_percent`` edits per 100 characters of a probe.
 
-    Probes have ``probe_chars`` characters and overlap by half; a shorter item is one probe. Items under
-    ``min_chars`` characters, such as a bare "yes", are in clean texts too and are not searched for.
+    Every ``probe_chars`` characters in a row of an item are a probe, so a verbatim quote is always found if it is
+    that long less the edits: 45 characters by default. An item shorter than two probes is also a probe as a whole.
+    Items under ``min_chars`` characters, such as a bare "yes", are in clean texts too and are not searched for.
     ``q`` changes only the speed.
     """
 
-    probe_chars: int = 100
+    probe_chars: int = 50
     edit_percent: int = 10
     min_chars: int = 25
     q: int = 7
@@ -91,8 +92,8 @@ def _search(docs: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFram
         stream = _Stream(texts, index.reach)
         found = index.search(stream.characters)
         rows, starts, ends = stream.locate(found.starts, found.ends)
-        passages = _join_overlaps(np.column_stack([rows, item_of_probe[found.probes], starts, ends, found.edits]))
-        rows, item, *numbers = np.array(passages, np.int32).reshape(-1, 5).T
+        keys, *numbers = join_overlaps(rows << 32 | item_of_probe[found.probes], starts, ends, found.edits)
+        rows, item, *numbers = np.array([*np.divmod(keys, 1 << 32), *numbers], np.int32)
         matches = pa.StructArray.from_arrays([item_ids.take(item), *numbers], ["item_id", "start", "end", "edits"])
         return [lists(matches, np.bincount(rows, minlength=len(texts)))]
 
@@ -133,23 +134,14 @@ class _Stream:
 
 
 def _index_probes(texts: pa.Array, tolerance: Tolerance) -> tuple[ProbeIndex, np.ndarray]:
-    """An index of the probes of the texts, and for each probe the text that it is from."""
-    width, stride = tolerance.probe_chars, tolerance.probe_chars // 2
-    stream = _Stream(texts, width)
-    last_start = np.maximum(stream.lengths - width, 0)
-    counts = np.where(stream.lengths >= tolerance.min_chars, -(-last_start // stride) + 1, 0)
-    source = owners(counts)
-    starts = stream.starts[source] + np.minimum(ranges(np.zeros_like(counts), counts) * stride, last_start[source])
-    budgets = np.minimum(stream.lengths[source], width) * tolerance.edit_percent // 100
-    return ProbeIndex(stream.characters[starts[:, None] + np.arange(width)], budgets, tolerance.q), source
-
-
-def _join_overlaps(matches: np.ndarray) -> list[list[int]]:
-    """Sort rows of (text, item, start, end, edits), and join those of one text and item that overlap."""
-    joined = []
-    for row, item, start, end, edits in sorted(matches.tolist()):
-        if joined and joined[-1][:2] == [row, item] and start <= joined[-1][3]:
-            joined[-1][3:] = max(joined[-1][3], end), min(joined[-1][4], edits)
-        else:
-            joined.append([row, item, start, end, edits])
-    return joined
+    """An index of the probes of the texts, and for each of its strings the text that it is.
+
+    In a text shorter than two probes, edits in the middle count against all of them, so it is also indexed whole.
+    """
+    stream, width = _Stream(texts, 0), tolerance.probe_chars
+    searched = stream.lengths >= tolerance.min_chars
+    sliding = np.flatnonzero(searched & (stream.lengths > width))
+    whole = np.flatnonzero(searched & (stream.lengths < 2 * width))
+    source, widths = np.append(sliding, whole), np.append(np.full(len(sliding), width), stream.lengths[whole])
+    strings = [stream.characters[stream.starts[text] : stream.starts[text + 1]] for text in source]
+    return ProbeIndex(strings, widths * tolerance.edit_percent // 100, tolerance.q, widths), source

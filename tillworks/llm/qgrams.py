@@ -3,19 +3,25 @@
 If a probe of m characters is at most k edits from a piece of text, the two share at least m + 1 - q(k + 1)
 q-grams, all on k + 1 neighbouring diagonals. Counting shared q-grams in overlapping bands of diagonals thus
 finds every region that can hold a match (Rasmussen, Stoye and Myers, 2006), and only those are aligned.
+The count slides along each string, so a probe can start at any offset while each q-gram is indexed once.
 
 Strings are arrays of code points, in which 0 is a blank that matches nothing.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from tillworks.llm.arrays import offsets_of, ranges, run_starts, sorted_distinct, spans
+from tillworks.llm.arrays import offsets_of, owners, ranges, run_starts, spans
 
 # The q-gram hits that are held at once, and the regions that are aligned at once.
 MAX_HITS = 1 << 19
 MAX_REGIONS = 4096
+# Alignments that are over their budget are given up after every so many characters.
+PRUNE_EVERY = 8
+# Up to so many neighbouring probes are first tried by the part that they all share.
+NEIGHBOURS = 20
 
 
 def _hash_qgrams(characters: np.ndarray, q: int, bits: int) -> np.ndarray:
@@ -30,7 +36,7 @@ def _hash_qgrams(characters: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Matches:
-    """For each match, its probe, where in the text it starts and ends, and its number of edits."""
+    """For each match, the string that its probe is from, where in the text it starts and ends, and its number of edits."""
 
     probes: np.ndarray
     starts: np.ndarray
@@ -39,76 +45,129 @@ class Matches:
 
 
 class ProbeIndex:
-    """Probes, as the rows of a matrix padded with blanks, with the places of each of their q-grams."""
+    """Strings, which may be padded with blanks, with the places of each of their q-grams.
 
-    def __init__(self, probes: np.ndarray, budgets: np.ndarray, q: int):
-        self._probes, self._budgets, self._q = probes, budgets, q
-        self._lengths = np.count_nonzero(probes, axis=1)
-        self._needed = self._lengths + 1 - q * (budgets + 1)
+    Every window of a string's width is a probe with that string's budget. By default a string is one probe.
+    """
+
+    def __init__(self, strings: Sequence[np.ndarray], budgets: np.ndarray, q: int, widths: np.ndarray | None = None):
+        lengths = np.array([np.count_nonzero(string) for string in strings], np.int64)
+        self._source = np.concatenate([np.zeros(0, np.uint32), *(string[:n] for string, n in zip(strings, lengths))])
+        self._bounds, self._string_at = offsets_of(lengths), owners(lengths).astype(np.int32)
+        self._widths, self._budgets, self._q = lengths if widths is None else widths, budgets, q
+        self._needed = self._widths + 1 - q * (budgets + 1)
         if (self._needed < 1).any():
             raise ValueError("q is too large for the edit budget: a match need not share any q-gram")
         # A band is two bins wide and starts at every bin, so any k + 1 neighbouring diagonals lie in one band.
         self._bin_bits = int(budgets.max(initial=1)).bit_length()
         self._band = 2 << self._bin_bits
-        self._hash_bits = min(probes.size.bit_length() + 4, 23)
+        # Added to diagonals, so that none of a band is negative.
+        self._lift = len(self._source) + self._band
+        self._hash_bits = min(len(self._source).bit_length() + 5, 23)
 
-        hashes = _hash_qgrams(probes, q, self._hash_bits)
-        probe, position = np.nonzero(np.arange(hashes.shape[1]) <= self._lengths[:, None] - q)
-        hashes = hashes[probe, position]
+        positions = ranges(self._bounds[:-1], lengths - q + 1)
+        hashes = _hash_qgrams(self._source, q, self._hash_bits)[positions]
         self._starts = offsets_of(np.bincount(hashes, minlength=1 << self._hash_bits)).astype(np.int32)
-        # Adding a position of the text gives the probe in the high half and the diagonal, plus the reach, in the low.
-        self._entries = ((probe << 32) + self.reach - position)[np.argsort(hashes)]
+        self._entries = positions[np.argsort(hashes)]
 
     @property
     def reach(self) -> int:
         """No region is longer than this. A text must start and end with as many blanks."""
-        return self._probes.shape[1] + self._band
+        return int(self._widths.max(initial=0)) + self._band
 
     def search(self, text: np.ndarray) -> Matches:
-        """The best match in every region that has one. Neighbouring regions may give the same."""
-        probes, diagonals = self.regions(text)
-        parts = (slice(at, at + MAX_REGIONS) for at in range(0, len(probes) + 1, MAX_REGIONS))
-        return Matches(*np.concatenate([self._align(text, probes[part], diagonals[part]) for part in parts], axis=1))
-
-    def regions(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probe and the first diagonal of each band that shares enough q-grams."""
+        """The best match in every region that has one. Those of one string may be joined where they overlap."""
+        found = [np.zeros((4, 0), np.int64)]
+        for probes, origins in self.regions(text):
+            probes, origins = self._hopeful(text, probes, origins)
+            strings = self._string_at[probes]
+            matched, *numbers = self._align(text, probes, origins, self._widths[strings])
+            found.append(join_overlaps(strings[matched], *numbers))
+        return Matches(*np.concatenate(found, axis=1))
+
+    def regions(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where each probe starts that shares enough q-grams with a band, and where in the text that band starts."""
         hashes = _hash_qgrams(text, self._q, self._hash_bits)
         firsts = self._starts[hashes]
         counts = self._starts[1:][hashes] - firsts
         places = np.flatnonzero((counts > 0) & (text[: len(counts)] > 0))
         firsts, counts = firsts[places], counts[places]
 
-        found = [np.zeros(0, np.int64)]
         for span in spans(counts, MAX_HITS):
-            # Each part reaches so far into the next that every band is whole in one of them.
+            # Each part reaches so far into the next that every region is whole in one of them.
             part = slice(span.start, np.searchsorted(places, places[span.stop - 1] + self.reach))
-            hits = self._entries[ranges(firsts[part], counts[part])] + np.repeat(places[part], counts[part])
-            found.append(self._full_bands(np.sort(hits >> self._bin_bits)))
-        bands = sorted_distinct(np.concatenate(found)) << self._bin_bits
-        return bands >> 32, (bands & 0xFFFFFFFF) - self.reach
-
-    def _full_bands(self, hits: np.ndarray) -> np.ndarray:
-        """The bins that hold enough of the sorted hits together with the next bin."""
-        starts = np.flatnonzero(run_starts(hits))
-        bins, counts = hits[starts], np.diff(starts, append=len(hits))
-        counts[:-1] += counts[1:] * (np.diff(bins) == 1)
-        return bins[counts >= self._needed[bins >> (32 - self._bin_bits)]]
-
-    def _align(self, text: np.ndarray, probes: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align each probe within its band, free to start and end anywhere in the text, and keep those in budget.
-
-        All regions advance one character of the probe at a time. A cell holds the edits so far times the
-        width of the band, plus the diagonal on which its alignment began.
+            positions = self._entries[ranges(firsts[part], counts[part])]
+            bins = (np.repeat(places[part] + self._lift, counts[part]) - positions) >> self._bin_bits
+            hits = np.sort(bins << 32 | positions)
+            # A hit counts in the band that starts at its bin and in the one before. The stable sort is a merge.
+            yield self._full_windows(np.sort(np.concatenate([hits - (1 << 32), hits]), kind="stable"))
+
+    def _full_windows(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The regions of sorted hits, which have their band in the high half and their position in the low.
+
+        A probe is found from the first hit that it holds, if the last one that it needs is near enough.
+        """
+        further = hits[self._needed.min() - 1 :]
+        first = np.flatnonzero(further - hits[: len(further)] <= self._widths.max() - self._q)
+        strings = self._string_at[hits[first] & 0xFFFFFFFF]
+        band, widths = hits[first] >> 32 << 32, self._widths[strings]
+        fenced = np.concatenate([[-1], hits, [1 << 62]])
+        before, last = fenced[first] - band, fenced.take(first + self._needed[strings], mode="clip") - band
+        lowest = np.maximum.reduce([before + 1, last + self._q - widths, self._bounds[strings]])
+        highest = np.minimum(hits[first] - band, self._bounds[strings + 1] - widths)
+        counts = np.maximum(highest - lowest + 1, 0)
+        probes = ranges(lowest, counts)
+        return probes, probes + np.repeat((band >> 32 << self._bin_bits) - self._lift, counts)
+
+    def _hopeful(self, text: np.ndarray, probes: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Drop each group of neighbouring probes in a band whose common part alone is over the budget."""
+        strings = self._string_at[probes]
+        firsts = np.flatnonzero(run_starts(probes - origins) | run_starts(probes // NEIGHBOURS) | run_starts(strings))
+        sizes = np.diff(firsts, append=len(probes))
+        lasts = firsts + sizes - 1
+        common = np.maximum(probes[firsts] + self._widths[strings[firsts]] - probes[lasts], 0)
+        groups = self._align(text, probes[lasts], origins[lasts], common)[0]
+        kept = ranges(firsts[groups], sizes[groups])
+        return probes[kept], origins[kept]
+
+    def _align(self, text: np.ndarray, probes: np.ndarray, origins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Align each probe within its band, free to start and end anywhere in the text.
+
+        Gives the number, start, end and edits of those in budget. Regions advance one character of the probe at a
+        time. A cell holds the edits so far times the width of the band, plus the diagonal on which its alignment began.
         """
-        width, lanes = self._band, np.arange(self._band, dtype=np.int32)[:, None]
-        window = text.take(diagonals + np.arange(self.reach)[:, None], mode="clip")
-        wanted, lengths = self._probes[probes].T, self._lengths[probes]
-        cells = np.repeat(lanes, len(probes), axis=1)
-        for row in range(lengths.max(initial=0)):
-            step = cells + np.int32(width) * (window[row : row + width] != wanted[row])
-            np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
-            step = np.minimum.accumulate(step - width * lanes) + width * lanes
-            cells = np.where(row < lengths, step, cells)
-        edits, first_lane = np.divmod(cells.min(axis=0), width)
-        matches = np.stack([probes, diagonals + first_lane, diagonals + cells.argmin(axis=0) + lengths, edits])
-        return matches[:, edits <= self._budgets[probes]]
+        width, budgets = self._band, self._budgets[self._string_at[probes]]
+        lanes = np.arange(width, dtype=np.min_scalar_type(-width * (self.reach + 1)))[:, None]
+        found = [np.zeros((4, 0), np.int64)]
+        for first in range(0, len(probes), MAX_REGIONS):
+            live = np.arange(first, min(first + MAX_REGIONS, len(probes)))
+            cells, row = np.repeat(lanes, len(live), axis=1), 0
+            while len(live):
+                rows = min(PRUNE_EVERY, lengths[live].min() - row)
+                window = text.take(origins[live] + np.arange(row, row + rows + width)[:, None], mode="clip")
+                for shift, wanted in enumerate(self._source[probes[live] + np.arange(row, row + rows)[:, None]]):
+                    step = cells + lanes.dtype.type(width) * (window[shift : shift + width] != wanted)
+                    np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
+                    for gap in (1 << bit for bit in range(self._bin_bits + 1)):
+                        np.minimum(step[gap:], step[:-gap] + gap * width, out=step[gap:])
+                    cells = step
+                row += rows
+                edits, first_lane = np.divmod(cells.min(axis=0), width)
+                in_budget = edits <= budgets[live]
+                done, going = in_budget & (lengths[live] == row), in_budget & (lengths[live] > row)
+                origin, last_lane = origins[live[done]], cells[:, done].argmin(axis=0)
+                found.append(np.stack([live[done], origin + first_lane[done], origin + last_lane + row, edits[done]]))
+                live, cells = live[going], cells.compress(going, axis=1)
+        return np.concatenate(found, axis=1)
+
+
+def join_overlaps(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Sort matches by key and start, and join those of one key that overlap or touch, keeping the fewest edits."""
+    matches = np.stack([keys, starts, ends, edits])[:, np.lexsort((starts, keys))]
+    if not len(keys):
+        return matches
+    keys, starts, ends, edits = matches
+    apart = np.cumsum(np.diff(keys, prepend=keys[0]) != 0) << 32
+    firsts = np.flatnonzero(np.append(True, (apart + starts)[1:] > np.maximum.accumulate(apart + ends)[:-1]))
+    last_ends, fewest = np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    return np.stack([keys[firsts], starts[firsts], last_ends, fewest])
