@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, read
+from tests.llm.support import documents, prose, read
 from tests.support import records, rows
 from tillworks.llm import pseudo_likelihood, queries
 from tillworks.llm import window_network as network
@@ -63,6 +63,26 @@ def test_held_out_text_is_predicted_from_both_sides_in_any_layout(spark):
     assert (pseudo_likelihood.fit(corpus.repartition(3), 2, 1_200_000).weights == model.weights).all()
 
 
+def test_rare_words_that_begin_alike_keep_their_own_counts(spark):
+    once = [f"the{number}" for number in range(20_000)]
+    frequent = [f"the{number}x" for number in range(CELLS)]
+    corpus = documents(spark, [" ".join(once + frequent * 5 + ["thethrice"] * 3)])
+    probes = documents(spark, ["theunseen", "thethrice", *once[:200]])
+    scored = pseudo_likelihood.score(probes, pseudo_likelihood.fit(corpus, averagings=1)).orderBy("doc_id")
+    unseen, thrice, *singles = (total for (total,) in rows(scored, "log_likelihood"))
+    smoothing = pseudo_likelihood.SMOOTHING
+    assert singles == pytest.approx([unseen + math.log1p(1 / smoothing)] * 200, abs=1e-4)
+    assert thrice == pytest.approx(unseen + math.log1p(3 / smoothing), abs=1e-4)
+
+
+def test_joined_counts_score_like_those_sent_to_tasks(spark):
+    corpus = documents(spark, [prose(number % 20, 2000) for number in range(22)])
+    sent, joined = (pseudo_likelihood.fit(corpus, averagings=1, sent_tokens=limit) for limit in (1 << 20, 100))
+    assert sent.rare.isEmpty() and 0 < len(joined.common_tokens) <= 100
+    totals = [dict(rows(pseudo_likelihood.score(corpus, own), "doc_id", "log_likelihood")) for own in (sent, joined)]
+    assert totals[1] == pytest.approx(totals[0], abs=1e-3)
+
+
 def test_every_word_of_the_sample_is_scored(spark, sample_dir):
     scores = rows(queries.likelihood_scores(spark, sample_dir))
     expected = {row["doc_id"]: len(row["text"].encode().split()) for row in read(sample_dir, "documents")}

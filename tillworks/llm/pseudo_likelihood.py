@@ -4,9 +4,9 @@ Every word is masked in turn and predicted from both sides, and the log-probabil
 model learns from the whole corpus. Spark counts all words and deals the documents to pools; tasks train
 copies of the network on one pool each, and Spark averages the copies before the next share of the pools.
 
-Words are hashed to a fixed number of token ids, so the model has the same size for any corpus. The most
-frequent tokens have a cell of the network's table to themselves. The others share one with tokens that
-begin alike, and divide its probability by their counts.
+A word's token is its 64-bit hash. The most frequent tokens have a cell of the network's table to themselves.
+The others share one with tokens that begin alike, and divide its probability by their counts. The counts are
+a table that grows with the corpus: tasks are sent those of the common tokens, and the rest are joined in.
 """
 
 import math
@@ -19,49 +19,73 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import Words, hash_strings, offsets_of, ranges, split_words, sum_runs
-from tillworks.llm.frames import map_chunks, map_pools, text_of, with_computed
+from tillworks.llm.arrays import Words, find_sorted, hash_strings, lists, offsets_of, ranges, split_words, sum_runs
+from tillworks.llm.frames import fingerprint, map_chunks, map_pools, text_of, unused_name, with_computed, with_fields
 from tillworks.llm.window_network import CELLS, EDGE, REACH, initial_weights, log_probabilities, train
+from tillworks.sources.scratch import materialize
 
 SHARED_CELLS = 1024
-TOKENS_PER_SHARED_CELL = 2048
-TOKENS = SHARED_CELLS * TOKENS_PER_SHARED_CELL
 BEGINNING_CHARS = 3
-# The count given to every token on top of its own, so that unseen ones are possible.
+# The count given to every token on top of its own, and to an unseen one in each shared cell.
 SMOOTHING = 0.01
-# Weights are averaged as multiples of this, since sums of integers do not depend on their order.
+# Weights and log-probabilities are added up as multiples of these, since sums of integers do not depend on their order.
 WEIGHT_STEP = 2.0**-16
+LOG_STEP = 2.0**-26
+# A task hands its counts on to Spark whenever it holds this many.
+MAX_TALLY = 1 << 20
+
+
+@dataclass(frozen=True)
+class Head:
+    """The most frequent ``tokens``, sorted, and the cell that each has to itself."""
+
+    tokens: np.ndarray
+    cells: np.ndarray
+
+    def cells_of(self, tokens: np.ndarray, shared_cells: np.ndarray) -> np.ndarray:
+        at = find_sorted(self.tokens, tokens)
+        return np.where(at < 0, shared_cells, np.append(self.cells, 0)[at])
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The network's ``weights``, and for each token id its cell and the log of its share of that cell."""
+    """The network's ``weights``, the smoothed count of each of its cells, and the count of every token.
+
+    That of a token is either in ``common_counts``, in the order of the sorted ``common_tokens``, or in ``rare``.
+    """
 
     weights: np.ndarray
-    cell_of: np.ndarray
-    log_share: np.ndarray
+    head: Head
+    cell_counts: np.ndarray
+    common_tokens: np.ndarray
+    common_counts: np.ndarray
+    rare: DataFrame
 
 
-def fit(docs: DataFrame, averagings: int = 4, pool_bytes: int = 6 << 20, seed: int = 0) -> MaskedModel:
+def fit(
+    docs: DataFrame, averagings: int = 4, pool_bytes: int = 6 << 20, seed: int = 0, sent_tokens: int = 1 << 20
+) -> MaskedModel:
     """Learn a model in one pass over all documents, averaging the tasks' weights ``averagings`` times.
 
     A pool holds about ``pool_bytes`` of text. The model depends on the rows and the seed, but not on their
     order or partitioning. Repeated rows count as often as they occur, null and empty texts add nothing,
-    and without any words the model finds all tokens equally likely.
+    and without any words the model finds all tokens equally likely. Tasks are sent the counts of at most
+    ``sent_tokens`` tokens, which changes only the speed.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", text_of())
     texts = docs.select(draw.alias("draw"), text_of().alias("text"))
     counts, text_bytes = _count_tokens(texts)
-    cell_of = (np.arange(TOKENS) // TOKENS_PER_SHARED_CELL).astype(np.int16)
-    cell_of[np.argsort(-counts, kind="stable")[: CELLS - SHARED_CELLS]] = np.arange(SHARED_CELLS, CELLS)
-    cell_counts = np.bincount(cell_of, counts + SMOOTHING, CELLS)
+    head, cell_counts = _assign_cells(counts)
 
-    weights = initial_weights(np.maximum(cell_counts, 1e-9), seed)
+    weights = initial_weights(cell_counts, seed)
     pools = averagings * max(1, math.ceil(text_bytes / pool_bytes / averagings))
     pooled = texts.withColumn("pool", F.pmod("draw", F.lit(pools)))
     for share in range(averagings):
-        weights = _train_and_average(pooled.where(F.col("pool") % averagings == share), weights, cell_of, seed)
-    return MaskedModel(weights, cell_of, np.log((counts + SMOOTHING) / cell_counts[cell_of]).astype(np.float32))
+        weights = _train_and_average(pooled.where(F.col("pool") % averagings == share), weights, head, seed)
+
+    is_rare = F.col("count") <= _highest_rare_count(counts, sent_tokens)
+    common = counts.where(~is_rare).select("token", "count").toArrow().sort_by("token")
+    return MaskedModel(weights, head, cell_counts, *_columns(common), counts.where(is_rare))
 
 
 def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -71,23 +95,47 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
     n_tokens), and lower for more predictable texts. A null text or one without words has 0, 0 and null.
     Every row is scored whole and by itself, so equal texts tie, and an empty table stays empty.
     """
+    texts = docs.select(fingerprint(text_of()).alias("key"), text_of().alias("text"))
+    drafts = materialize(_score_without_rare(texts, model).withColumn("row", F.monotonically_increasing_id()))
+    gain = F.round(F.log1p(F.col("count") / SMOOTHING) / LOG_STEP).cast("bigint")
+    found = drafts.select("row", F.explode("missing").alias("token")).join(model.rare, "token")
+    gains = materialize(found.groupBy("row").agg(F.sum(gain).alias("gain")))
+    total = F.col("total") + F.coalesce("gain", F.lit(0)) * LOG_STEP
+    tokens, total = F.min("n_tokens"), F.min(total)
+    perplexity = F.exp(F.try_divide(-total, tokens))
+    scores = F.struct(tokens.alias("n_tokens"), total.alias("log_likelihood"), perplexity.alias("pseudo_perplexity"))
+
+    key, scored = unused_name(docs, "key"), unused_name(docs, "scored")
+    by_text = materialize(drafts.join(gains, "row", "left").groupBy("key").agg(scores).toDF(key, scored))
+    joined = docs.withColumn(key, fingerprint(text_of())).join(by_text, key, "left")
+    return with_fields(joined, F.col(scored)).drop(key, scored)
+
+
+def _score_without_rare(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Replace each text with its ``n_tokens``, and its ``total`` if the ``missing`` tokens had never been seen."""
+    weights, head, cell_counts = model.weights, model.head, model.cell_counts
+    common_tokens, common_counts = model.common_tokens, np.append(model.common_counts, 0)
 
     def compute(texts: pa.Array) -> list:
-        words, tokens = _tokenize(texts)
-        cells, places = _stream(model.cell_of[tokens], words.counts)
-        totals = sum_runs(log_probabilities(model.weights, cells)[places] + model.log_share[tokens], words.counts)
-        return [words.counts, totals, pa.array(np.exp(-totals / np.maximum(words.counts, 1)), mask=words.counts == 0)]
+        words, tokens, shared_cells = _tokenize(texts)
+        cells, at = head.cells_of(tokens, shared_cells), find_sorted(common_tokens, tokens)
+        log_shares = np.log((common_counts[at] + SMOOTHING) / cell_counts[cells])
+        stream, places = _stream(cells[words.index], words.counts)
+        totals = sum_runs(log_probabilities(weights, stream)[places] + log_shares[words.index], words.counts)
+        missing = (at < 0)[words.index]
+        per_text = np.diff(offsets_of(missing)[offsets_of(words.counts)])
+        return [words.counts, totals, lists(tokens[words.index[missing]], per_text)]
 
-    return with_computed(docs, text_of(), compute, "n_tokens bigint, log_likelihood double, pseudo_perplexity double")
+    ddl = "n_tokens bigint, total double, missing array<bigint>"
+    return with_computed(texts, F.col("text"), compute, ddl).drop("text")
 
 
-def _tokenize(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words of the texts, and the token id of each in reading order."""
+def _tokenize(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of the texts, and the token and the shared cell of each distinct one."""
     words = split_words(pc.utf8_lower(texts))
     beginnings = pc.utf8_slice_codeunits(words.distinct, 0, BEGINNING_CHARS).dictionary_encode()
-    shared_cell = (hash_strings(beginnings.dictionary) % SHARED_CELLS)[beginnings.indices.to_numpy()]
-    ids = shared_cell * TOKENS_PER_SHARED_CELL + (hash_strings(words.distinct) >> 32) % TOKENS_PER_SHARED_CELL
-    return words, ids.astype(np.int64)[words.index]
+    shared_cells = (hash_strings(beginnings.dictionary) % SHARED_CELLS).astype(np.int16)[beginnings.indices.to_numpy()]
+    return words, hash_strings(words.distinct).view(np.int64), shared_cells
 
 
 def _stream(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,27 +146,61 @@ def _stream(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return stream, places
 
 
-def _count_tokens(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """How often each token id occurs, and the size of all texts, which is tallied under one more id."""
+def _columns(table: pa.Table) -> list[np.ndarray]:
+    return [column.to_numpy() for column in table.columns]
 
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tally = np.zeros(TOKENS + 1, np.int64)
-        for batch in batches:
-            np.add.at(tally, _tokenize(batch["text"])[1], 1)
-            tally[TOKENS] += pc.sum(pc.binary_length(batch["text"])).as_py()
-        yield [np.flatnonzero(tally), tally[tally > 0]]
 
-    tallies = map_chunks(texts.select("text"), count_tokens, "token int, count bigint")
-    totals = tallies.groupBy("token").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(TOKENS + 1, np.int64)
-    counts[totals["token"].to_numpy()] = totals["count"].to_numpy()
-    return counts[:TOKENS], int(counts[TOKENS])
+def _count_tokens(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``token`` with its shared ``cell`` and ``count``, and the size of all texts, tallied under cell -1."""
 
+    def added_up(tallies: list[pa.Table]) -> list:
+        totals = pa.concat_tables(tallies).group_by(["token", "cell"], use_threads=False).aggregate([("count", "sum")])
+        return _columns(totals.select(["token", "cell", "count_sum"]))
 
-def _train_and_average(pooled: DataFrame, weights: np.ndarray, cell_of: np.ndarray, seed: int) -> np.ndarray:
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        tallies, size = [], 0
+        for batch in batches:
+            words, tokens, cells = _tokenize(batch["text"])
+            tallies.append(pa.table({"token": tokens, "cell": cells, "count": np.bincount(words.index)}))
+            size += pc.sum(pc.binary_length(batch["text"])).as_py()
+            if sum(map(len, tallies)) >= MAX_TALLY:
+                yield added_up(tallies)
+                tallies = []
+        if tallies:
+            yield added_up(tallies)
+        yield [[0], [-1], [size]]
+
+    tallies = map_chunks(texts.select("text"), count_tokens, "token bigint, cell smallint, count bigint")
+    totals = materialize(tallies.groupBy("token", "cell").agg(F.sum("count").alias("count")))
+    return totals.where("cell >= 0"), totals.where("cell < 0").select(F.sum("count")).first()[0] or 0
+
+
+def _assign_cells(counts: DataFrame) -> tuple[Head, np.ndarray]:
+    """The tokens that get a cell of their own, and the smoothed count of every cell."""
+    top = counts.orderBy(F.desc("count"), "token").limit(CELLS - SHARED_CELLS)
+    tokens, left_cells, own_counts = _columns(top.toArrow())
+    cells, sums, sizes = _columns(counts.groupBy("cell").agg(F.sum("count"), F.count("*")).toArrow())
+    own_cells, cell_counts = SHARED_CELLS + np.arange(len(tokens)), np.zeros((2, CELLS), np.int64)
+    cell_counts[:, cells] = sums, sizes
+    for tally, moved in zip(cell_counts, (own_counts, 1)):
+        np.subtract.at(tally, left_cells, moved)
+        tally[own_cells] = moved
+    order = np.argsort(tokens)
+    return Head(tokens[order], own_cells[order]), cell_counts[0] + SMOOTHING * (cell_counts[1] + 1)
+
+
+def _highest_rare_count(counts: DataFrame, limit: int) -> int:
+    """The lowest count that no more than ``limit`` tokens exceed."""
+    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
+    values, tokens = _columns(histogram.sort_by([("count", "descending")]))
+    return int(values[np.cumsum(tokens) > limit].max(initial=0))
+
+
+def _train_and_average(pooled: DataFrame, weights: np.ndarray, head: Head, seed: int) -> np.ndarray:
     def train_on_pool(pool: pa.Table, _load: int) -> list:
-        words, tokens = _tokenize(pool.sort_by("draw")["text"].combine_chunks())
-        change = train(weights, _stream(cell_of[tokens], words.counts)[0], seed) - weights
+        words, tokens, shared_cells = _tokenize(pool.sort_by("draw")["text"].combine_chunks())
+        cells = head.cells_of(tokens, shared_cells)[words.index]
+        change = train(weights, _stream(cells, words.counts)[0], seed) - weights
         return [np.arange(len(change)), np.rint(change / WEIGHT_STEP).astype(np.int64)]
 
     changes = map_pools(pooled, ["pool"], train_on_pool, "weight int, steps bigint")
