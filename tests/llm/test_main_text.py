@@ -68,6 +68,30 @@ def test_repetition_within_a_host_removes_what_no_markup_gives_away(spark, cohor
     assert texts == {number: "\n".join(article(number)) for number in range(200)}
 
 
+@pytest.mark.parametrize("cohort_bytes", [1_000, 30_000])
+def test_cohorts_give_the_result_of_the_whole_host(spark, cohort_bytes):
+    def commented(number):
+        title, first, second = article(number)
+        remarks = "".join(f"<div class='c'><p>{prose((number, 'remark', n), 30)}</p></div>" for n in range(number % 5))
+        return f"<div class='w'><div class='a'><h1>{title}</h1><p>{first}<p>{second}</div><div>{remarks}</div></div>"
+
+    def near_the_limits(number):
+        inside, outside = ("".join(f"<p>{prose(n, 12)}" for n in ns if number < n) for ns in [(99, 100), (2, 3)])
+        return f"<article><p>{prose((number, 'own'))}{inside}</article>{outside}"
+
+    hosts = {
+        "copies": [unmarked_page(number) for number in [0] * 12 + [1, 2, 3, 4]],
+        "comments": list(map(commented, range(10))),
+        "limits": list(map(near_the_limits, range(150))),
+    }
+    entries = [(number, f"//{host}", page) for host, own in hosts.items() for number, page in enumerate(own)]
+    result = main_text.extract(pages(spark, entries), cohort_bytes=cohort_bytes).orderBy("page_id")
+    found = rows(result, "url", "text", "n_template_blocks")
+    for host, own in hosts.items():
+        assert [row[1:] for row in found if row[0] == f"//{host}"] == main_text.main_texts(own, main_text.Repeats())
+    assert [sum(part in row[1] for row in found) for part in ("biscuits", prose(100, 12), prose(99, 12))] == [0, 0, 99]
+
+
 def test_copies_of_a_page_do_not_erase_each_other():
     numbers = [0, 0, 0, 0, 0, 0, 1, 2, 3, 4]
     assert extracted(*map(unmarked_page, numbers)) == ["\n".join(article(number)) for number in numbers]

@@ -1,10 +1,12 @@
 """Reading a web page as a stream of tag and word tokens, and as the blocks of text that those words form."""
 
+import json
 import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from operator import attrgetter
 
 # Elements of HTML by kind: without content, within a line of text, not shown as text, and around the content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -75,6 +77,25 @@ class Page(HTMLParser):
             self.close()
         self._close("")
 
+    def pack(self) -> bytes:
+        """A compact form that ``unpack`` reads much faster than the HTML is parsed."""
+        blocks = [(block.start, block.end, block.link_chars) for block in self.blocks]
+        elements = list(zip(*map(attrgetter(*Element.__slots__), self.elements)))
+        parts = json.dumps([self.tokens, blocks, elements], ensure_ascii=False, separators=(",", ":"))
+        return zlib.compress(parts.encode(), 4)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Page":
+        page = cls.__new__(cls)
+        page.tokens, blocks, elements = json.loads(zlib.decompress(packed))
+        page.blocks = [Block(" ".join(page.tokens[start:end]), start, end, links) for start, end, links in blocks]
+        page.elements = list(map(Element, *elements))
+        return page
+
+    @staticmethod
+    def unpack_tokens(packed: bytes) -> list[str]:
+        return json.loads(zlib.decompress(packed))[0]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
         hidden = tag in HIDDEN_TAGS or "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style", ""))

@@ -2,23 +2,29 @@
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings that
 recur on different pages. Blocks that they cover are the site's template and go; the unique runs stay.
+A large host is worked on in cohorts, but every limit is applied to counts over all of its pages.
 
 Repetition cannot expose reader comments, rotating adverts or anything on a host's only page. So the unique
 runs are then confined to the page's article, and what the markup itself calls furniture is left out.
 """
 
 from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillworks.llm.arrays import offsets_of
-from tillworks.llm.frames import map_pools, text_of
+from tillworks.llm.arrays import find_sorted, hash_strings, offsets_of, owners, run_starts, sorted_distinct, spans
+from tillworks.llm.frames import text_of, with_computed
 from tillworks.llm.html_blocks import Element, Page
-from tillworks.llm.suffix_array import sharing_streams
+from tillworks.llm.suffix_array import covering, sharing_streams, substring_counts
 from tillworks.sources.scratch import materialize
 
 EXTRACTED = "page_id bigint, url string, text string, n_chars bigint, n_template_blocks int"
@@ -42,6 +48,11 @@ class Repeats:
     min_share: float = 0.02
     min_share_in_article: float = 2 / 3
 
+    @property
+    def rules(self) -> list[tuple[int, float]]:
+        """The fewest pages and the least share of them, outside the article and within it."""
+        return [(2, self.min_share), (5, self.min_share_in_article)]
+
 
 def extract(pages: DataFrame, repeats: Repeats = Repeats(), cohort_bytes: int = 2 << 20) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, the main ``text`` and its ``n_chars``.
@@ -49,59 +60,204 @@ def extract(pages: DataFrame, repeats: Repeats = Repeats(), cohort_bytes: int =
     ``n_template_blocks`` counts the blocks that were removed as repeats. Character references are decoded,
     white space inside a block becomes one space, and blocks are joined by newlines. Pages of any length are
     read whole. A host of more than ``cohort_bytes`` is dealt at random into cohorts of about that size, each
-    with a suffix array of its own; a template's share of the pages is the same in a cohort as in the host.
+    with a suffix array of its own. Their counts are added up, so ``cohort_bytes`` never changes a result.
 
     Null or empty HTML, and a page without an article, give an empty text. Pages without a readable host
     count as one host, and null ids and urls are carried along. Repeated rows and other copies of a page count
     as one page, and each keeps its row and its text. Other columns are ignored, and an empty table stays empty.
     """
     carried = F.col("page_id").cast("bigint"), F.col("url").cast("string")
-    hosted = pages.select(*carried, text_of("html").alias("html"), _host().alias("host"))
-    size = F.sum(F.octet_length("html").cast("bigint") + PAGE_OVERHEAD_BYTES)
-    large = materialize(hosted.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts")).where("cohorts > 1"))
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    hosted = pages.select(*carried, text_of("html").alias("html"), F.xxhash64(_host()).alias("host"))
+    sized = hosted.withColumn("size", F.octet_length("html").cast("bigint") + PAGE_OVERHEAD_BYTES)
+    parsed = with_computed(sized, F.col("html"), _parse, "page binary, gist bigint, marked boolean")
+    parsed = materialize(parsed.drop("html"))
+    totals = ["sum(size) AS bytes", "count(*) AS rows", "count(DISTINCT gist) AS pages", "min(marked) AS all_marked"]
+    hosts = materialize(parsed.groupBy("host").agg(*map(F.expr, totals)))
+    cohorts = _Cohorts(parsed.drop("marked"), cohort_bytes)
+    hosts = _with_usual_paths(cohorts, _with_templates(cohorts, hosts, repeats), repeats)
 
-    def extract_cohort(rows: pa.Table, _load: int) -> list:
-        texts, removed = zip(*main_texts(rows["html"].to_pylist(), repeats))
-        return [rows["page_id"].combine_chunks(), rows["url"].combine_chunks(), texts, list(map(len, texts)), removed]
+    def extract_cohort(rows: pa.RecordBatch, host: dict) -> list:
+        paths = set(host["paths"] or ())
+        texts, removed = zip(*(draft.finish(paths) for draft in _cohort_drafts(rows, host, repeats)))
+        return [rows["page_id"], rows["url"], texts, list(map(len, texts)), removed]
 
-    dealt = hosted.join(large, "host", "left").withColumn("cohort", cohort).drop("cohorts")
-    return map_pools(dealt, ["host", "cohort"], extract_cohort, EXTRACTED)
+    return cohorts.map(hosts, extract_cohort, EXTRACTED)
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(text_of("url"), r"^\s*(?:[^:/?#]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def main_texts(htmls: list[str], repeats: Repeats) -> list[tuple[str, int]]:
-    """The main text and the number of template blocks of each of one host's pages."""
-    pages = [Page(html) for html in htmls]
-    contents = [_content_sizes(page) for page in pages]
-    numbers: dict[tuple[str, ...], int] = {}
-    distinct = [numbers.setdefault(_gist(page, sizes), len(numbers)) for page, sizes in zip(pages, contents)]
+def _parse(htmls: pa.Array) -> list:
+    """Each page in packed form, the hash of its gist, and whether its markup says where its article is."""
+    packed, gists, marked = [], [], []
+    for page in map(Page, htmls.to_pylist()):
+        sizes = _content_sizes(page)
+        packed.append(page.pack())
+        gists.append(xxhash.xxh3_64_intdigest("\n".join(_gist(page, sizes)).encode()))
+        marked.append(bool(_declared_articles(page, sizes)))
+    return [packed, np.array(gists, np.uint64).view(np.int64), marked]
 
-    streams = [pa.array([*page.tokens, f"end {position}"], pa.string()) for position, page in enumerate(pages)]
-    lengths = list(map(len, streams))
-    tokens = pa.concat_arrays(streams).dictionary_encode().indices.to_numpy()
-    sharing = sharing_streams(tokens, np.repeat(distinct, lengths), repeats.min_tokens)
-    limits = max(2, repeats.min_share * len(numbers)), max(5, repeats.min_share_in_article * len(numbers))
-    covered_before = np.stack([offsets_of(sharing >= limit) for limit in limits])
 
-    covered, guesses = [], []
-    for page, sizes, offset in zip(pages, contents, offsets_of(lengths)):
-        starts, ends = np.array([(block.start, block.end) for block in page.blocks], np.int64).reshape(-1, 2).T + offset
-        covered.append(covered_before[:, ends] - covered_before[:, starts] >= MOSTLY * (ends - starts))
-        guesses.append(_likely_article(page, sizes, sizes * ~covered[-1][0]))
-    votes = Counter(guess.path for guess in guesses)
-    usual_paths = {path for path, count in votes.items() if count > max(2, len(pages) / 4)}
-
-    results = []
-    for page, sizes, (template, everywhere), guess in zip(pages, contents, covered, guesses):
-        article = _article_blocks(page, guess, usual_paths)
+@dataclass(frozen=True)
+class _Cohorts:
+    """Parsed pages, to be worked on in parts of one host that hold at most ``size`` bytes of HTML or a single page."""
+
+    parsed: DataFrame
+    size: int
+
+    def map(self, hosts: DataFrame, work: Callable[[pa.RecordBatch, dict], Sequence], ddl: str) -> DataFrame:
+        """Call ``work(rows, host)``, which returns the columns ``ddl``, on each part of these hosts.
+
+        A host's row travels once to each of its cohorts, and is sorted ahead of the pages.
+        """
+        schema, size = to_arrow_schema(StructType.fromDDL(ddl)), self.size
+        counted = hosts.select("host", F.ceil(F.col("bytes") / size).alias("cohorts"), F.struct("*").alias("facts"))
+        facts = counted.withColumn("cohort", F.explode(F.sequence(F.lit(0), F.col("cohorts") - 1)))
+        cohort = F.pmod(F.xxhash64("page_id", "url", "page"), "cohorts")
+        dealt = self.parsed.join(counted.drop("facts"), "host").withColumn("cohort", cohort)
+        together = dealt.unionByName(facts, allowMissingColumns=True).drop("cohorts").repartition("host", "cohort")
+
+        def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            host = {}
+            for batch in batches:
+                is_page = batch["page"].is_valid().to_numpy(zero_copy_only=False)
+                for start, end in pairwise([*np.flatnonzero(run_starts(is_page)), len(batch)]):
+                    rows = batch[start:end]
+                    if not is_page[start]:
+                        host = rows["facts"][-1].as_py()
+                        continue
+                    for part in spans(rows["size"].to_numpy(), size):
+                        yield pa.record_batch(list(work(rows[part], host)), schema=schema)
+
+        mapped.__name__ = work.__name__
+        return together.sortWithinPartitions("host", F.col("page").isNotNull()).mapInArrow(mapped, ddl)
+
+
+class _Streams:
+    """The ``tokens`` of several pages, each closed by one of its own, with the ``page`` that each is on.
+
+    ``hashes`` identifies the substring of ``length`` tokens from each on, if it is ``whole`` within its page.
+    """
+
+    def __init__(self, pages: list[list[str]], length: int):
+        closed = chain.from_iterable([*tokens, f"end {position}"] for position, tokens in enumerate(pages))
+        encoded = pa.array(list(closed), pa.string()).dictionary_encode()
+        lengths = np.array([len(tokens) + 1 for tokens in pages])
+        self.tokens, self.page = encoded.indices.to_numpy(), owners(lengths)
+        self.whole = np.arange(len(self.page)) + length < offsets_of(lengths)[1:][self.page]
+        of_tokens = np.pad(hash_strings(encoded.dictionary)[self.tokens], (0, length))
+        hashes = np.zeros(len(self.page), np.uint64)
+        for shift in range(length):
+            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes += of_tokens[shift : shift + len(hashes)]
+        self.hashes = hashes.view(np.int64)
+
+    def find(self, substrings: list[int] | None) -> np.ndarray:
+        """For each token, the position of its substring among these sorted hashes, or -1."""
+        return np.where(self.whole, find_sorted(np.array(substrings or (), np.int64), self.hashes), -1)
+
+
+def _with_templates(cohorts: _Cohorts, hosts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Add the sorted hashes of the ``substrings`` that reach a limit of their host, and the pages ``sharing`` each.
+
+    A part that holds a share of the host's bytes reports what is on more than that share of half the limit, which
+    may be a single page. All that goes unreported of a substring thus adds up to at most half the limit, so one
+    that reaches it is reported on at least the other half. Those are then counted exactly, with copies as one page.
+    """
+    lowest = F.least(*(F.greatest(F.lit(floor), share * F.col("pages")) for floor, share in repeats.rules))
+    hosts = hosts.withColumn("lowest", lowest)
+
+    def streams_of(rows: pa.RecordBatch) -> _Streams:
+        return _Streams(list(map(Page.unpack_tokens, rows["page"].to_pylist())), repeats.min_tokens)
+
+    def report_repeats(rows: pa.RecordBatch, host: dict) -> list:
+        streams, distinct = streams_of(rows), rows["gist"].dictionary_encode().indices.to_numpy()
+        counts, starts = substring_counts(streams.tokens, distinct[streams.page], repeats.min_tokens)
+        needed = host["lowest"] / 2 * rows["size"].to_numpy().sum() / host["bytes"]
+        starts = starts[streams.whole[starts] & (counts[starts] > needed)]
+        return [np.full(len(starts), host["host"]), streams.hashes[starts], counts[starts]]
+
+    def find_candidates(rows: pa.RecordBatch, host: dict) -> list:
+        streams = streams_of(rows)
+        at = streams.find(host["substrings"])
+        page, at = np.divmod(sorted_distinct((streams.page << 32 | at)[at >= 0]), 1 << 32)
+        return [np.full(len(at), host["host"]), np.array(host["substrings"])[at], rows["gist"].to_numpy()[page]]
+
+    def reaching(found: DataFrame, count: Column, limit: Column) -> DataFrame:
+        counted = materialize(found.groupBy("host", "substring").agg(count.alias("count")))
+        listed = F.sort_array(F.collect_list(F.struct("substring", "count")))
+        per_host = counted.join(hosts, "host").where(F.col("count") >= limit).groupBy("host")
+        return materialize(per_host.agg(listed["substring"].alias("substrings"), listed["count"].alias("sharing")))
+
+    reported = cohorts.map(hosts, report_repeats, "host bigint, substring bigint, count bigint")
+    candidates = hosts.join(reaching(reported, F.sum("count"), F.col("lowest") / 2).drop("sharing"), "host")
+    found = cohorts.map(candidates, find_candidates, "host bigint, substring bigint, gist bigint")
+    return materialize(hosts.join(reaching(found, F.count_distinct("gist"), F.col("lowest")), "host", "left"))
+
+
+def _with_usual_paths(cohorts: _Cohorts, hosts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Add the ``paths`` at which a host's pages usually have their article. Only unmarked pages ask for them."""
+
+    def vote(rows: pa.RecordBatch, host: dict) -> list:
+        votes = Counter(draft.guess.path for draft in _cohort_drafts(rows, host, repeats))
+        return [[host["host"]] * len(votes), [_vote_limit(host["rows"])] * len(votes), [*votes], [*votes.values()]]
+
+    votes = cohorts.map(hosts.where("NOT all_marked"), vote, "host bigint, needed double, path bigint, votes bigint")
+    usual = votes.groupBy("host", "needed", "path").agg(F.sum("votes").alias("votes")).where("votes > needed")
+    return materialize(hosts.join(usual.groupBy("host").agg(F.collect_list("path").alias("paths")), "host", "left"))
+
+
+def _vote_limit(rows: int) -> float:
+    return max(2, rows / 4)
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """A page with the content ``sizes`` of its blocks, those ``covered`` under either limit, and its likely article."""
+
+    page: Page
+    sizes: np.ndarray
+    covered: np.ndarray
+    guess: Element
+
+    def finish(self, usual_paths: set[int]) -> tuple[str, int]:
+        """The main text and the number of template blocks."""
+        article = _article_blocks(self.page, self.guess, usual_paths)
+        template, everywhere = self.covered.copy()
         template[article] = everywhere[article]
-        kept = np.flatnonzero((sizes * ~template)[article]) + article.start
-        results.append(("\n".join(page.blocks[position].text for position in kept), int(template.sum())))
-    return results
+        kept = np.flatnonzero((self.sizes * ~template)[article]) + article.start
+        return "\n".join(self.page.blocks[position].text for position in kept), int(template.sum())
+
+
+def _drafts(pages: list[Page], sharing: np.ndarray, host_pages: int, repeats: Repeats) -> Iterator[_Draft]:
+    """``sharing`` has, for each token of the pages' streams, the most pages that share a substring over it."""
+    covered_before = np.stack([offsets_of(sharing >= max(floor, share * host_pages)) for floor, share in repeats.rules])
+    for page, offset in zip(pages, offsets_of([len(page.tokens) + 1 for page in pages])):
+        sizes = _content_sizes(page)
+        starts, ends = np.array([(block.start, block.end) for block in page.blocks], np.int64).reshape(-1, 2).T + offset
+        covered = covered_before[:, ends] - covered_before[:, starts] >= MOSTLY * (ends - starts)
+        yield _Draft(page, sizes, covered, _likely_article(page, sizes, sizes * ~covered[0]))
+
+
+def _cohort_drafts(rows: pa.RecordBatch, host: dict, repeats: Repeats) -> Iterator[_Draft]:
+    pages = list(map(Page.unpack, rows["page"].to_pylist()))
+    at = _Streams([page.tokens for page in pages], repeats.min_tokens).find(host["substrings"])
+    from_here = np.array([*(host["sharing"] or ()), 1])[at]
+    return _drafts(pages, covering(from_here, repeats.min_tokens), host["pages"], repeats)
+
+
+def main_texts(htmls: list[str], repeats: Repeats) -> list[tuple[str, int]]:
+    """The main text and the number of template blocks of each page of a host that fits in memory."""
+    pages = [Page(html) for html in htmls]
+    numbers: dict[tuple[str, ...], int] = {}
+    distinct = np.array([numbers.setdefault(_gist(page, _content_sizes(page)), len(numbers)) for page in pages])
+    streams = _Streams([page.tokens for page in pages], repeats.min_tokens)
+    sharing = sharing_streams(streams.tokens, distinct[streams.page], repeats.min_tokens)
+    drafts = list(_drafts(pages, sharing, len(numbers), repeats))
+    votes = Counter(draft.guess.path for draft in drafts)
+    usual_paths = {path for path, count in votes.items() if count > _vote_limit(len(pages))}
+    return [draft.finish(usual_paths) for draft in drafts]
 
 
 def _content_sizes(page: Page) -> np.ndarray:
@@ -138,6 +294,10 @@ def _gist(page: Page, sizes: np.ndarray) -> tuple[str, ...]:
     return tuple(page.blocks[position].text for position in longest[needed])
 
 
+def _declared_articles(page: Page, sizes: np.ndarray) -> list[Element]:
+    return [element for element in page.elements if element.article and sizes[element.blocks].any()]
+
+
 def _likely_article(page: Page, sizes: np.ndarray, unique: np.ndarray) -> Element:
     """The element that seems to be the article, given the length of each block's content and unique content.
 
@@ -149,7 +309,7 @@ def _likely_article(page: Page, sizes: np.ndarray, unique: np.ndarray) -> Elemen
     def titled(elements: list[Element]) -> list[Element]:
         return [element for element in elements if titles and element.first <= titles[0] < element.end - 1]
 
-    if declared := [element for element in page.elements if element.article and sizes[element.blocks].any()]:
+    if declared := _declared_articles(page, sizes):
         largest = max(declared, key=lambda element: (element.tag == "article", sizes[element.blocks].sum()))
         return [largest, *titled(declared)][-1]
     before = offsets_of(unique)

@@ -25,23 +25,32 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def sharing_streams(tokens: np.ndarray, streams: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most streams that share a substring of ``min_length`` or more tokens over it.
+def substring_counts(tokens: np.ndarray, streams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the streams that hold the ``length`` tokens from it on; and one start of each such substring.
 
     ``streams`` numbers the stream of each token. Every stream must end with a token that occurs nowhere else.
     Suffixes that begin with the same substring are neighbours in the suffix array, so each run of neighbours
-    with a long enough common prefix is one repeated substring.
+    with a long enough common prefix is one substring.
     """
     order = suffix_array(tokens)
-    padded = np.append(tokens, np.full(min_length, -1, tokens.dtype))
+    padded = np.append(tokens, np.full(length, -1, tokens.dtype))
     differs = np.zeros(len(tokens), bool)
-    for shift in range(min_length):
+    for shift in range(length):
         differs |= run_starts(padded[order + shift])
     substring = np.cumsum(differs) - 1
     from_here = np.zeros(len(tokens), np.int64)
     from_here[order] = np.bincount(sorted_distinct(substring << 32 | streams[order]) >> 32)[substring]
+    return from_here, order[differs]
+
+
+def covering(from_here: np.ndarray, length: int) -> np.ndarray:
+    """Given a value for the substring of this length at each token, the highest of those that lie over each."""
+    highest = from_here.copy()
+    for shift in range(1, length):
+        np.maximum(highest[shift:], from_here[:-shift], out=highest[shift:])
+    return highest
 
-    covering = from_here.copy()
-    for shift in range(1, min_length):
-        np.maximum(covering[shift:], from_here[:-shift], out=covering[shift:])
-    return covering
+
+def sharing_streams(tokens: np.ndarray, streams: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token, the most streams that share a substring of ``min_length`` or more tokens over it."""
+    return covering(substring_counts(tokens, streams, min_length)[0], min_length)
