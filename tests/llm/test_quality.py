@@ -41,6 +41,15 @@ def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
         assert judged.where("n_removed_lines = 1").count() == removed
 
 
+def test_a_long_line_keeps_the_absolute_limit_in_a_large_host(spark, tmp_path, defined):
+    shared = ["a" * 25] * 5 + ["b" * 24 + "!!!"] * 5 + ["c" * 25] * 4
+    texts = [f"{prose(number)}\n{line}" for number, line in enumerate(shared)]
+    folder = write_corpus(tmp_path, texts + [f"filler {number}" for number in range(3000)])
+    judged = records(queries.quality_verdicts(spark, folder))
+    assert sorted(row["doc_id"] for row in judged if row["n_removed_lines"]) == [1, 2, 3, 4, 5]
+    assert bag(judged) == bag(defined("quality_verdicts", folder))
+
+
 def test_verdicts_equal_their_definition_without_python(spark, sample_dir, tmp_path, defined):
     for folder in (sample_dir, write_corpus(tmp_path, odd_rows()[:7])):
         result = queries.quality_verdicts(spark, folder)

@@ -22,7 +22,8 @@ class Limits:
     """What a document and its lines must keep to.
 
     A document needs ``min_words`` words, of which at most ``max_repeat_percent`` may lie in repeated windows.
-    A line is removed if it is in more than ``max_line_documents`` documents of its host and in more than
+    A line is removed if it is in more than ``max_line_documents`` documents of its host. One whose normal form
+    is under ``long_line_chars`` characters can recur by chance, so it must also be in more than
     ``max_line_share`` of them. A document that loses lines is depleted if they are more than
     ``max_removed_percent`` of its characters or leave fewer than ``min_chars_left``.
     """
@@ -33,6 +34,7 @@ class Limits:
     max_line_share: float = 0.002
     max_removed_percent: int = 70
     min_chars_left: int = 40
+    long_line_chars: int = 25
 
 
 def apply_rules(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -52,7 +54,7 @@ def apply_rules(docs: DataFrame, limits: Limits = Limits(), host: str = "source"
     key, removal = unused_name(docs, "key"), unused_name(docs, "removal")
     host_key = F.xxhash64(F.col(host).cast("string"))
     document_key = fingerprint(F.concat(host_key.cast("string"), F.lit(" "), text_of()))
-    lines = materialize(docs.select(host_key.alias("host"), document_key.alias("key"), _lines().alias("lines")))
+    lines = materialize(docs.select(host_key.alias("host"), document_key.alias("key"), _lines(limits).alias("lines")))
     removals = materialize(_removals(lines, limits)).toDF(key, removal)
 
     measured = with_fields(docs.withColumn(key, document_key), text_statistics(text_of()))
@@ -110,13 +112,17 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(let(ordered, repeated)), covered)
 
 
-def _lines() -> Column:
-    """For each line of the text, its length and the hash of its normal form, which is null if that is empty."""
+def _lines(limits: Limits) -> Column:
+    """For each line of the text, its length, the hash of its normal form (null if empty) and whether that is long."""
 
     def describe(line: Column) -> Column:
         normal = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
-        hashed = let(normal, lambda form: F.when(form != "", F.xxhash64(form)))
-        return F.struct(hashed.alias("line"), F.length(line).alias("chars"))
+
+        def described(form: Column) -> Column:
+            hashed, is_long = F.when(form != "", F.xxhash64(form)), F.length(form) >= limits.long_line_chars
+            return F.struct(hashed.alias("line"), is_long.alias("is_long"), F.length(line).alias("chars"))
+
+        return let(normal, described)
 
     return F.transform(F.split(text_of(), "\n"), describe)
 
@@ -131,11 +137,11 @@ def _removals(documents: DataFrame, limits: Limits) -> DataFrame:
         .where("line IS NOT NULL")
     )
     host_sizes = materialize(documents.groupBy("host").agg(F.count_distinct("key").alias("host_documents")))
-    common = lines.groupBy("host", "line").agg(F.count_distinct("key").alias("documents"))
+    common = lines.groupBy("host", "line", "is_long").agg(F.count_distinct("key").alias("documents"))
     frequent = (
         common.where(F.col("documents") > limits.max_line_documents)
         .join(host_sizes, "host")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        .where(F.col("is_long") | (F.col("documents") > limits.max_line_share * F.col("host_documents")))
     )
     removed = lines.join(materialize(frequent.select("host", "line")), ["host", "line"], "left_semi")
     summary = F.struct(F.collect_list("position").alias("positions"), F.sum("chars").alias("chars"), "text_chars")

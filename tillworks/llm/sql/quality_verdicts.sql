@@ -18,7 +18,8 @@ WITH texts AS (
     SELECT source, count(DISTINCT text) AS host_documents FROM texts GROUP BY source
 ), judged_lines AS (
     SELECT doc_id, line, regexp_matches(line, '[^\x20\x09-\x0D]') AS worded,
-        normal != '' AND count(DISTINCT digest) OVER (PARTITION BY l.source, normal) > greatest(4, 0.002 * host_documents) AS removed
+        normal != '' AND count(DISTINCT digest) OVER (PARTITION BY l.source, normal)
+            > greatest(4, if(length(normal) < 25, 0.002 * host_documents, 0)) AS removed
     FROM lines l JOIN hosts h ON l.source IS NOT DISTINCT FROM h.source
 ), by_line AS (
     SELECT doc_id, count(*) FILTER (worded) - count(DISTINCT line) FILTER (worded) AS n_dup_lines,
