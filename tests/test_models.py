@@ -133,6 +133,18 @@ def test_products_at_both_ends_of_a_long_basket_recommend_each_other(spark, shop
     assert rows(offers, "product_id") == [(99,)]
 
 
+@pytest.mark.parametrize("active", [True, False])
+def test_a_rule_counts_however_many_companions_outrank_it(spark, shop, active):
+    baskets = [range(1, 14), range(1, 14), range(1, 13), range(1, 13) if active else [1]]
+    folder = shop(
+        products=[{}] + [{"is_active": active}] * 11 + [{}],
+        shop_orders=[{"customer_id": customer} for customer in range(1, 5)],
+        order_items=[{"order_id": order, "product_id": item} for order, own in enumerate(baskets, 1) for item in own],
+    )
+    offers = predictions.recommend_products(spark, folder).where("customer_id = 4")
+    assert rows(offers, "product_id", "score") == [(13, 0.5 + 0.25 * len(baskets[3]))]
+
+
 def test_complaints_are_recognised(spark, sample_dir):
     found = table(predictions.score_review_comments(spark, sample_dir))
     assert found.probability.between(0, 1).all()

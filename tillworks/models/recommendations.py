@@ -27,7 +27,7 @@ def recommend_products(order_items: DataFrame, history: DataFrame, products: Dat
     bought = materialize(lines.select(*PURCHASE).distinct())
     purchases = materialize(windows.over(bought, by=["customer_id"], tiebreak="product_id", nth=windows.row_number()))
     offered = materialize(_by_popularity(purchases, products))
-    rules = _rules(lines, offered, limit)
+    rules = _rules(lines, offered)
     suggested = purchases.selectExpr("customer_id", "product_id AS trigger").join(rules, "trigger")
     # A buyer of n products has not bought at least `limit` of the n + limit most popular ones.
     popular = purchases.selectExpr(
@@ -58,15 +58,14 @@ def _by_popularity(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _rules(lines: DataFrame, offered: DataFrame, limit: int) -> DataFrame:
-    """From a ``trigger`` product to those of its ``limit`` most frequent companions that are on offer.
+def _rules(lines: DataFrame, offered: DataFrame) -> DataFrame:
+    """From a ``trigger`` product to each of its companions that is on offer and meets ``MIN_CONFIDENCE``.
 
     Every basket counts in full. The first one that two products share is put down to chance.
     """
     baskets = Groups.of(lines.select("order_id", "product_id"))
-    pairs = both_ways(baskets.frequent_pairs(at_least=2, best=limit), "together")
     return materialize(
-        windows.top_per_group(pairs, ["a"], [F.desc("together"), "b"], limit)
+        both_ways(baskets.frequent_pairs(at_least=2), "together")
         .join(baskets.supports.toDF("a", "support"), "a")
         .selectExpr("a AS trigger", "b AS product_id", f"(together - 1) * {SCALE} DIV support AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE * SCALE)
