@@ -2,6 +2,8 @@
 
 import html
 import re
+from dataclasses import astuple
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -9,12 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import prose, read, with_clashing_columns
-from tests.support import rows
+from tests.support import physical_plan, rows
+from tests.support import settings as spark_settings
 from tillworks.llm import main_text, queries
+from tillworks.llm.html_blocks import Page
 from tillworks.llm.suffix_array import sharing_streams, suffix_array
 
 REPEATABLE = settings(deadline=None, database=None, derandomize=True)
 FRAGMENTS = "<p> </p> <article> </div> <a href=x> <h1> <![ <!-- < > & &#x0; <li> word </ <nav>".split()
+TAGS = ['<div class="a b" id="">', '<p class="x\ny">', '<a href="?a&amp;b">', '<b hidden="">', "<P>", "<br/>", "</b>"]
+TAGS += ["<script>", "</script>", "<title>", "</title>", '<div style="display: none">', '<td role="main">']
 
 
 @REPEATABLE
@@ -23,6 +29,10 @@ def test_suffixes_are_sorted(tokens):
     assert suffix_array(np.array(tokens, np.int64)).tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at:])
 
 
+def test_suffixes_of_very_large_tokens_are_sorted():
+    assert suffix_array(np.array([1 << 62, 1, 1 << 62, 0])).tolist() == [3, 1, 2, 0]
+
+
 @REPEATABLE
 @given(st.lists(st.text("ab", max_size=15), min_size=1, max_size=5), st.integers(1, 4))
 def test_repeats_are_counted_once_per_stream(texts, length):
@@ -92,6 +102,25 @@ def test_cohorts_give_the_result_of_the_whole_host(spark, cohort_bytes):
     assert [sum(part in row[1] for row in found) for part in ("biscuits", prose(100, 12), prose(99, 12))] == [0, 0, 99]
 
 
+def test_pages_are_parsed_once_and_reach_the_disk_once(spark, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), main_text._parse
+
+    def counting(htmls):
+        parsed.add(len(htmls))
+        return parse(htmls)
+
+    monkeypatch.setattr(main_text, "_parse", counting)
+    entries = [(number, f"//{number % 2}.example", unmarked_page(number)) for number in range(200)]
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = main_text.extract(pages(spark, entries), cohort_bytes=40_000)
+        texts = {row.page_id: row.text for row in result.collect()}
+    assert texts == {number: "\n".join(article(number)) for number in range(200)}
+    assert parsed.value == 200
+    plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert "page:binary" not in plan and plan.count("ArrowEvalPython") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(host#\w+, cohort#", plan)) == 1
+
+
 def test_copies_of_a_page_do_not_erase_each_other():
     numbers = [0, 0, 0, 0, 0, 0, 1, 2, 3, 4]
     assert extracted(*map(unmarked_page, numbers)) == ["\n".join(article(number)) for number in numbers]
@@ -130,6 +159,21 @@ def test_no_tag_soup_raises(parts):
     assert all(line == " ".join(line.split()) for line in text.split("\n"))
 
 
+class PageWithoutShortcuts(Page):
+    parse_starttag, parse_endtag = HTMLParser.parse_starttag, HTMLParser.parse_endtag
+
+
+@REPEATABLE
+@given(st.lists(st.sampled_from(FRAGMENTS + TAGS)))
+def test_neither_plain_tags_nor_packing_change_a_page(parts):
+    def contents(page):
+        return page.stream, page.n_tokens, page.blocks, list(map(astuple, page.elements))
+
+    page = Page("".join(parts))
+    assert contents(page) == contents(Page.unpack(page.pack())) == contents(PageWithoutShortcuts("".join(parts)))
+    assert Page.unpack_stream(page.pack()) == page.stream and len(page.stream.split(b" ")) == page.n_tokens
+
+
 def test_sample_articles_are_extracted_exactly(spark, sample_dir):
     def marked_article(page):
         parts = re.split("<[^>]*>", re.search("<article>(.*?)(</article>|$)", page, re.DOTALL)[1])

@@ -3,11 +3,13 @@
 import json
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from operator import attrgetter
 
+import pyarrow as pa
+
 # Elements of HTML by kind: without content, within a line of text, not shown as text, and around the content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -26,6 +28,11 @@ FURNITURE_WORDS = frozenset(
 )
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Most tags are written this plainly, and need none of the parser's slow repairs. Those that open raw text do.
+PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z-]+="[^"&<>]*")*)>')
+PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -59,15 +66,28 @@ class Block:
     link_chars: int
 
 
+def _named_as_furniture(attributes: dict[str, str]) -> bool:
+    names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
+    return not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_PART.findall(names)))
+
+
+def _decompressed(packed: bytes) -> bytes:
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+
+
 class Page(HTMLParser):
-    """The ``tokens``, ``blocks`` and block-level ``elements`` of some HTML, which need not be well formed."""
+    """The ``blocks`` and block-level ``elements`` of some HTML, which need not be well formed.
+
+    ``stream`` holds its ``n_tokens`` tags and words, with a space between them.
+    """
 
     def __init__(self, html: str):
         super().__init__()
-        self.tokens: list[str] = []
+        self.n_tokens = 0
         self.blocks: list[Block] = []
         self.elements = [Element("", 0)]
-        self._open, self._open_tags = list(self.elements), Counter([""])
+        self._open, self._open_tags = list(self.elements), defaultdict(int, {"": 1})
+        self._lines: list[str] = []
         self._parts: list[str] = []
         self._link_chars = 0
         # Browsers read a marked section as a comment, while this parser raises on most.
@@ -77,31 +97,56 @@ class Page(HTMLParser):
             self.close()
         self._close("")
 
+    @property
+    def stream(self) -> bytes:
+        return " ".join(self._lines).encode()
+
     def pack(self) -> bytes:
-        """A compact form that ``unpack`` reads much faster than the HTML is parsed."""
-        blocks = [(block.start, block.end, block.link_chars) for block in self.blocks]
+        """A compact form that ``unpack`` reads much faster than the HTML is parsed.
+
+        Its first line is the layout, and each of the others is a tag or the text of a block.
+        """
+        blocks = list(zip(*map(attrgetter("start", "end", "link_chars"), self.blocks)))
         elements = list(zip(*map(attrgetter(*Element.__slots__), self.elements)))
-        parts = json.dumps([self.tokens, blocks, elements], ensure_ascii=False, separators=(",", ":"))
-        return zlib.compress(parts.encode(), 4)
+        lines = "\n".join([json.dumps([blocks, elements], separators=(",", ":")), *self._lines]).encode()
+        return len(lines).to_bytes(4) + pa.Codec("zstd", 3).compress(lines, asbytes=True)
 
     @classmethod
     def unpack(cls, packed: bytes) -> "Page":
         page = cls.__new__(cls)
-        page.tokens, blocks, elements = json.loads(zlib.decompress(packed))
-        page.blocks = [Block(" ".join(page.tokens[start:end]), start, end, links) for start, end, links in blocks]
+        layout, *page._lines = _decompressed(packed).decode().split("\n")
+        blocks, elements = json.loads(layout)
+        page.blocks = list(map(Block, [line for line in page._lines if line[0] != "\t"], *blocks))
         page.elements = list(map(Element, *elements))
+        page.n_tokens = len(page._lines) + sum(block.end - block.start - 1 for block in page.blocks)
         return page
 
     @staticmethod
-    def unpack_tokens(packed: bytes) -> list[str]:
-        return json.loads(zlib.decompress(packed))[0]
+    def unpack_stream(packed: bytes) -> bytes:
+        return _decompressed(packed).partition(b"\n")[2].replace(b"\n", b" ")
+
+    def parse_starttag(self, at: int) -> int:
+        plain = PLAIN_START.match(self.rawdata, at)
+        if not plain or plain[1] in RAW_TEXT_TAGS:
+            return super().parse_starttag(at)
+        self.handle_starttag(plain[1], PLAIN_ATTRIBUTE.findall(plain[2]) if plain[2] else [])
+        return plain.end()
+
+    def parse_endtag(self, at: int) -> int:
+        plain = PLAIN_END.match(self.rawdata, at)
+        if not plain or plain[1] in RAW_TEXT_TAGS:
+            return super().parse_endtag(at)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Nothing here asks for line numbers, so they are not counted."""
+        return end
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
-        hidden = tag in HIDDEN_TAGS or "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style", ""))
-        hidden = bool(hidden) or self._open[-1].hidden
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-        furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_PART.findall(names)))
+        attributes = {name: value or "" for name, value in attrs} if attrs else {}
+        hidden = self._open[-1].hidden or tag in HIDDEN_TAGS or "hidden" in attributes
+        hidden = hidden or "style" in attributes and bool(INVISIBLE_STYLE.search(attributes["style"]))
         breaks, markup = tag not in INLINE_TAGS and not hidden, f"<{tag} {attributes.get('class', '')}>"
         if breaks:
             if self._open_tags["p"] and tag != "br":
@@ -113,10 +158,11 @@ class Page(HTMLParser):
             return
         parent = self._open[-1]
         path = zlib.crc32(markup.encode(), parent.path)
-        element = Element(tag, len(self.blocks), path, hidden=hidden, link="href" in attributes or parent.link)
+        element = Element(tag, len(self.blocks), path, 0, hidden, "href" in attributes or parent.link)
         self._open.append(element)
         self._open_tags[tag] += 1
         if breaks:
+            furniture = tag in FURNITURE_TAGS or bool(attrs) and _named_as_furniture(attributes)
             element.furniture = furniture and tag not in ("html", "body")
             element.article = tag in ("article", "main") or attributes.get("role") == "main"
             self.elements.append(element)
@@ -142,11 +188,12 @@ class Page(HTMLParser):
                 return
 
     def _end_block(self, markup: str) -> None:
-        """End the current block at a tag, whose token holds a space so that it equals no word."""
+        """End the current block at a tag, whose token starts with a tab so that it equals no word."""
         if self._parts:
             if words := "".join(self._parts).split():
-                start = len(self.tokens)
-                self.blocks.append(Block(" ".join(words), start, start + len(words), self._link_chars))
-                self.tokens += words
+                self._lines.append(" ".join(words))
+                self.blocks.append(Block(self._lines[-1], self.n_tokens, self.n_tokens + len(words), self._link_chars))
+                self.n_tokens += len(words)
             self._parts, self._link_chars = [], 0
-        self.tokens.append(markup)
+        self._lines.append("\t" + markup.replace("%", "%%").replace(" ", "%s").replace("\n", "%n"))
+        self.n_tokens += 1

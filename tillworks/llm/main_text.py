@@ -11,17 +11,27 @@ runs are then confined to the page's article, and what the markup itself calls f
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.llm.arrays import find_sorted, hash_strings, offsets_of, owners, run_starts, sorted_distinct, spans
+from tillworks.llm.arrays import (
+    find_sorted,
+    hash_strings,
+    lists,
+    offsets_of,
+    owners,
+    run_starts,
+    sorted_distinct,
+    spans,
+)
 from tillworks.llm.frames import text_of, with_computed
 from tillworks.llm.html_blocks import Element, Page
 from tillworks.llm.suffix_array import covering, sharing_streams, substring_counts
@@ -34,6 +44,7 @@ PAGE_OVERHEAD_BYTES = 256
 MOSTLY = 0.8
 # The elements that can hold an article without saying so. The page itself has no tag.
 CONTAINER_TAGS = ("", "div", "section", "td")
+LOW_BITS = (1 << 17) - 1
 
 
 @dataclass(frozen=True)
@@ -61,6 +72,7 @@ def extract(pages: DataFrame, repeats: Repeats = Repeats(), cohort_bytes: int =
     white space inside a block becomes one space, and blocks are joined by newlines. Pages of any length are
     read whole. A host of more than ``cohort_bytes`` is dealt at random into cohorts of about that size, each
     with a suffix array of its own. Their counts are added up, so ``cohort_bytes`` never changes a result.
+    The pages are parsed and shuffled once per action, so write the result before using it several times.
 
     Null or empty HTML, and a page without an article, give an empty text. Pages without a readable host
     count as one host, and null ids and urls are carried along. Repeated rows and other copies of a page count
@@ -69,12 +81,8 @@ def extract(pages: DataFrame, repeats: Repeats = Repeats(), cohort_bytes: int =
     carried = F.col("page_id").cast("bigint"), F.col("url").cast("string")
     hosted = pages.select(*carried, text_of("html").alias("html"), F.xxhash64(_host()).alias("host"))
     sized = hosted.withColumn("size", F.octet_length("html").cast("bigint") + PAGE_OVERHEAD_BYTES)
-    parsed = with_computed(sized, F.col("html"), _parse, "page binary, gist bigint, marked boolean")
-    parsed = materialize(parsed.drop("html"))
-    totals = ["sum(size) AS bytes", "count(*) AS rows", "count(DISTINCT gist) AS pages", "min(marked) AS all_marked"]
-    hosts = materialize(parsed.groupBy("host").agg(*map(F.expr, totals)))
-    cohorts = _Cohorts(parsed.drop("marked"), cohort_bytes)
-    hosts = _with_usual_paths(cohorts, _with_templates(cohorts, hosts, repeats), repeats)
+    cohorts = _Cohorts(_dealt(sized, cohort_bytes), cohort_bytes)
+    hosts = _with_usual_paths(cohorts, _with_templates(cohorts, cohorts.hosts(), repeats), repeats)
 
     def extract_cohort(rows: pa.RecordBatch, host: dict) -> list:
         paths = set(host["paths"] or ())
@@ -89,49 +97,78 @@ def _host() -> Column:
 
 
 def _parse(htmls: pa.Array) -> list:
-    """Each page in packed form, the hash of its gist, and whether its markup says where its article is."""
-    packed, gists, marked = [], [], []
+    """Each page in packed form, its content sizes, the hash of its gist, and whether its markup names its article."""
+    packed, contents, gists, marked = [], [], [], []
     for page in map(Page, htmls.to_pylist()):
         sizes = _content_sizes(page)
         packed.append(page.pack())
+        contents.append(sizes)
         gists.append(xxhash.xxh3_64_intdigest("\n".join(_gist(page, sizes)).encode()))
         marked.append(bool(_declared_articles(page, sizes)))
-    return [packed, np.array(gists, np.uint64).view(np.int64), marked]
+    return [packed, contents, np.array(gists, np.uint64).view(np.int64), marked]
+
+
+def _dealt(pages: DataFrame, cohort_bytes: int) -> DataFrame:
+    """The pages, parsed and partitioned by ``host`` and ``cohort``.
+
+    Only the hosts with several cohorts are broadcast, which is at most one short row per ``cohort_bytes`` of HTML.
+    """
+    counted = pages.groupBy("host").agg(F.ceil(F.sum("size") / cohort_bytes).alias("cohorts"))
+    large = F.broadcast(materialize(counted.where("cohorts > 1")))
+    ddl = "page binary, content array<bigint>, gist bigint, marked boolean"
+    parsed = with_computed(pages, F.col("html"), _parse, ddl).join(large, "host", "left")
+    cohort = F.pmod(F.xxhash64("page_id", "url", "page"), F.coalesce("cohorts", F.lit(1)))
+    return parsed.withColumn("cohort", cohort).drop("html", "cohorts").repartition("host", "cohort")
 
 
 @dataclass(frozen=True)
 class _Cohorts:
-    """Parsed pages, to be worked on in parts of one host that hold at most ``size`` bytes of HTML or a single page."""
+    """Parsed pages, to be worked on in parts of one host that hold at most ``size`` bytes of HTML or a single page.
+
+    The shuffle behind ``dealt`` is the only copy of the pages on disk. Spark reuses it for every pass, provided that
+    all passes are in one plan and none pushes a filter or a projection below it. So results of passes must not be
+    materialized, and the rows and columns that a pass does not need are left out in Python.
+    """
 
-    parsed: DataFrame
+    dealt: DataFrame
     size: int
 
+    def hosts(self) -> DataFrame:
+        """Each host's ``bytes``, ``rows``, distinct ``pages``, ``last_cohort`` and whether it is ``all_marked``."""
+        schema = self.dealt.select("host", "cohort", "size", "gist", "marked").schema
+
+        def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.select(schema.names) for batch in batches)
+
+        totals = ["sum(size) AS bytes", "count(*) AS rows", "count(DISTINCT gist) AS pages"]
+        totals += ["max(cohort) AS last_cohort", "min(marked) AS all_marked"]
+        return self.dealt.mapInArrow(narrowed, schema).groupBy("host").agg(*map(F.expr, totals))
+
     def map(self, hosts: DataFrame, work: Callable[[pa.RecordBatch, dict], Sequence], ddl: str) -> DataFrame:
         """Call ``work(rows, host)``, which returns the columns ``ddl``, on each part of these hosts.
 
-        A host's row travels once to each of its cohorts, and is sorted ahead of the pages.
+        A host's row travels once to each of its cohorts, and is joined to the first page there.
         """
         schema, size = to_arrow_schema(StructType.fromDDL(ddl)), self.size
-        counted = hosts.select("host", F.ceil(F.col("bytes") / size).alias("cohorts"), F.struct("*").alias("facts"))
-        facts = counted.withColumn("cohort", F.explode(F.sequence(F.lit(0), F.col("cohorts") - 1)))
-        cohort = F.pmod(F.xxhash64("page_id", "url", "page"), "cohorts")
-        dealt = self.parsed.join(counted.drop("facts"), "host").withColumn("cohort", cohort)
-        together = dealt.unionByName(facts, allowMissingColumns=True).drop("cohorts").repartition("host", "cohort")
+        facts = hosts.selectExpr("host AS to_host", "explode(sequence(0, last_cohort)) AS to_cohort", "struct(*) facts")
+        in_cohort = Window.partitionBy("host", "cohort").orderBy("gist")
+        placed = self.dealt.withColumn("place", F.row_number().over(in_cohort))
+        first_page = F.expr("host = to_host AND cohort = to_cohort AND place = 1")
+        together = placed.join(facts.hint("merge"), first_page, "left").select(*self.dealt.columns, "facts")
 
         def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             host = {}
             for batch in batches:
-                is_page = batch["page"].is_valid().to_numpy(zero_copy_only=False)
-                for start, end in pairwise([*np.flatnonzero(run_starts(is_page)), len(batch)]):
+                keys = batch["host"].to_numpy()
+                for start, end in pairwise([*np.flatnonzero(run_starts(keys)), len(batch)]):
                     rows = batch[start:end]
-                    if not is_page[start]:
-                        host = rows["facts"][-1].as_py()
-                        continue
-                    for part in spans(rows["size"].to_numpy(), size):
-                        yield pa.record_batch(list(work(rows[part], host)), schema=schema)
+                    host = rows["facts"][0].as_py() or host
+                    if host.get("host") == keys[start]:
+                        for part in spans(rows["size"].to_numpy(), size):
+                            yield pa.record_batch(list(work(rows[part], host)), schema=schema)
 
         mapped.__name__ = work.__name__
-        return together.sortWithinPartitions("host", F.col("page").isNotNull()).mapInArrow(mapped, ddl)
+        return together.mapInArrow(mapped, ddl)
 
 
 class _Streams:
@@ -140,10 +177,10 @@ class _Streams:
     ``hashes`` identifies the substring of ``length`` tokens from each on, if it is ``whole`` within its page.
     """
 
-    def __init__(self, pages: list[list[str]], length: int):
-        closed = chain.from_iterable([*tokens, f"end {position}"] for position, tokens in enumerate(pages))
-        encoded = pa.array(list(closed), pa.string()).dictionary_encode()
-        lengths = np.array([len(tokens) + 1 for tokens in pages])
+    def __init__(self, pages: list[bytes], length: int):
+        closed = [b"%b \n%d" % (stream, position) for position, stream in enumerate(pages)]
+        split = pc.split_pattern(pa.array(closed, pa.binary()), " ")
+        encoded, lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
         self.tokens, self.page = encoded.indices.to_numpy(), owners(lengths)
         self.whole = np.arange(len(self.page)) + length < offsets_of(lengths)[1:][self.page]
         of_tokens = np.pad(hash_strings(encoded.dictionary)[self.tokens], (0, length))
@@ -155,7 +192,13 @@ class _Streams:
 
     def find(self, substrings: list[int] | None) -> np.ndarray:
         """For each token, the position of its substring among these sorted hashes, or -1."""
-        return np.where(self.whole, find_sorted(np.array(substrings or (), np.int64), self.hashes), -1)
+        table, at = np.array(substrings or (), np.int64), np.full(len(self.hashes), -1)
+        # Most substrings are ruled out by their low bits, which is faster than a search.
+        occupied = np.zeros(LOW_BITS + 1, bool)
+        occupied[table & LOW_BITS] = True
+        likely = np.flatnonzero(occupied[self.hashes & LOW_BITS] & self.whole)
+        at[likely] = find_sorted(table, self.hashes[likely])
+        return at
 
 
 def _with_templates(cohorts: _Cohorts, hosts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -164,36 +207,43 @@ def _with_templates(cohorts: _Cohorts, hosts: DataFrame, repeats: Repeats) -> Da
     A part that holds a share of the host's bytes reports what is on more than that share of half the limit, which
     may be a single page. All that goes unreported of a substring thus adds up to at most half the limit, so one
     that reaches it is reported on at least the other half. Those are then counted exactly, with copies as one page.
+    For that, a part gives one row per distinct page, with the positions of its substrings among the candidates.
     """
     lowest = F.least(*(F.greatest(F.lit(floor), share * F.col("pages")) for floor, share in repeats.rules))
     hosts = hosts.withColumn("lowest", lowest)
 
     def streams_of(rows: pa.RecordBatch) -> _Streams:
-        return _Streams(list(map(Page.unpack_tokens, rows["page"].to_pylist())), repeats.min_tokens)
+        return _Streams(list(map(Page.unpack_stream, rows["page"].to_pylist())), repeats.min_tokens)
 
     def report_repeats(rows: pa.RecordBatch, host: dict) -> list:
         streams, distinct = streams_of(rows), rows["gist"].dictionary_encode().indices.to_numpy()
         counts, starts = substring_counts(streams.tokens, distinct[streams.page], repeats.min_tokens)
         needed = host["lowest"] / 2 * rows["size"].to_numpy().sum() / host["bytes"]
         starts = starts[streams.whole[starts] & (counts[starts] > needed)]
-        return [np.full(len(starts), host["host"]), streams.hashes[starts], counts[starts]]
+        of_host = (np.full(len(starts), host[name]) for name in ("host", "lowest"))
+        return [*of_host, streams.hashes[starts], counts[starts]]
 
     def find_candidates(rows: pa.RecordBatch, host: dict) -> list:
-        streams = streams_of(rows)
+        streams, (gists, distinct) = streams_of(rows), np.unique(rows["gist"].to_numpy(), return_inverse=True)
         at = streams.find(host["substrings"])
-        page, at = np.divmod(sorted_distinct((streams.page << 32 | at)[at >= 0]), 1 << 32)
-        return [np.full(len(at), host["host"]), np.array(host["substrings"])[at], rows["gist"].to_numpy()[page]]
-
-    def reaching(found: DataFrame, count: Column, limit: Column) -> DataFrame:
-        counted = materialize(found.groupBy("host", "substring").agg(count.alias("count")))
-        listed = F.sort_array(F.collect_list(F.struct("substring", "count")))
-        per_host = counted.join(hosts, "host").where(F.col("count") >= limit).groupBy("host")
-        return materialize(per_host.agg(listed["substring"].alias("substrings"), listed["count"].alias("sharing")))
-
-    reported = cohorts.map(hosts, report_repeats, "host bigint, substring bigint, count bigint")
-    candidates = hosts.join(reaching(reported, F.sum("count"), F.col("lowest") / 2).drop("sharing"), "host")
-    found = cohorts.map(candidates, find_candidates, "host bigint, substring bigint, gist bigint")
-    return materialize(hosts.join(reaching(found, F.count_distinct("gist"), F.col("lowest")), "host", "left"))
+        page, at = np.divmod(sorted_distinct((distinct[streams.page] << 32 | at)[at >= 0]), 1 << 32)
+        held = lists(at.astype(np.int32), np.bincount(page, minlength=len(gists)))
+        return [np.full(len(gists), host["host"]), gists, held]
+
+    reported = cohorts.map(hosts, report_repeats, "host bigint, lowest double, substring bigint, count bigint")
+    summed = reported.groupBy("host", "lowest", "substring").agg(F.sum("count").alias("count"))
+    listed = F.sort_array(F.collect_list("substring")).alias("substrings")
+    hosts = hosts.join(summed.where("count >= lowest / 2").groupBy("host").agg(listed), "host", "left")
+
+    searched = hosts.where("substrings IS NOT NULL")
+    found = cohorts.map(searched, find_candidates, "host bigint, gist bigint, held array<int>")
+    merged = found.groupBy("host", "gist").agg(F.array_distinct(F.flatten(F.collect_set("held"))).alias("held"))
+    counted = merged.select("host", F.explode("held").alias("position")).groupBy("host", "position").count()
+    # Every candidate is on some page, so the counts line up with the substrings.
+    in_order = F.sort_array(F.collect_list(F.struct("position", "count")))["count"].alias("sharing")
+    hosts = hosts.join(counted.groupBy("host").agg(in_order), "host", "left")
+    reaching = F.filter(F.arrays_zip("substrings", "sharing"), lambda pair: pair["sharing"] >= F.col("lowest"))
+    return hosts.withColumns({name: reaching[name] for name in ("substrings", "sharing")})
 
 
 def _with_usual_paths(cohorts: _Cohorts, hosts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -205,7 +255,7 @@ def _with_usual_paths(cohorts: _Cohorts, hosts: DataFrame, repeats: Repeats) ->
 
     votes = cohorts.map(hosts.where("NOT all_marked"), vote, "host bigint, needed double, path bigint, votes bigint")
     usual = votes.groupBy("host", "needed", "path").agg(F.sum("votes").alias("votes")).where("votes > needed")
-    return materialize(hosts.join(usual.groupBy("host").agg(F.collect_list("path").alias("paths")), "host", "left"))
+    return hosts.join(usual.groupBy("host").agg(F.collect_list("path").alias("paths")), "host", "left")
 
 
 def _vote_limit(rows: int) -> float:
@@ -230,11 +280,12 @@ class _Draft:
         return "\n".join(self.page.blocks[position].text for position in kept), int(template.sum())
 
 
-def _drafts(pages: list[Page], sharing: np.ndarray, host_pages: int, repeats: Repeats) -> Iterator[_Draft]:
+def _drafts(
+    pages: list[Page], contents: Sequence[np.ndarray], sharing: np.ndarray, host_pages: int, repeats: Repeats
+) -> Iterator[_Draft]:
     """``sharing`` has, for each token of the pages' streams, the most pages that share a substring over it."""
     covered_before = np.stack([offsets_of(sharing >= max(floor, share * host_pages)) for floor, share in repeats.rules])
-    for page, offset in zip(pages, offsets_of([len(page.tokens) + 1 for page in pages])):
-        sizes = _content_sizes(page)
+    for page, sizes, offset in zip(pages, contents, offsets_of([page.n_tokens + 1 for page in pages])):
         starts, ends = np.array([(block.start, block.end) for block in page.blocks], np.int64).reshape(-1, 2).T + offset
         covered = covered_before[:, ends] - covered_before[:, starts] >= MOSTLY * (ends - starts)
         yield _Draft(page, sizes, covered, _likely_article(page, sizes, sizes * ~covered[0]))
@@ -242,19 +293,21 @@ def _drafts(pages: list[Page], sharing: np.ndarray, host_pages: int, repeats: Re
 
 def _cohort_drafts(rows: pa.RecordBatch, host: dict, repeats: Repeats) -> Iterator[_Draft]:
     pages = list(map(Page.unpack, rows["page"].to_pylist()))
-    at = _Streams([page.tokens for page in pages], repeats.min_tokens).find(host["substrings"])
+    at = _Streams([page.stream for page in pages], repeats.min_tokens).find(host["substrings"])
     from_here = np.array([*(host["sharing"] or ()), 1])[at]
-    return _drafts(pages, covering(from_here, repeats.min_tokens), host["pages"], repeats)
+    contents = rows["content"].to_numpy(zero_copy_only=False)
+    return _drafts(pages, contents, covering(from_here, repeats.min_tokens), host["pages"], repeats)
 
 
 def main_texts(htmls: list[str], repeats: Repeats) -> list[tuple[str, int]]:
     """The main text and the number of template blocks of each page of a host that fits in memory."""
     pages = [Page(html) for html in htmls]
+    contents = list(map(_content_sizes, pages))
     numbers: dict[tuple[str, ...], int] = {}
-    distinct = np.array([numbers.setdefault(_gist(page, _content_sizes(page)), len(numbers)) for page in pages])
-    streams = _Streams([page.tokens for page in pages], repeats.min_tokens)
+    distinct = np.array([numbers.setdefault(gist, len(numbers)) for gist in map(_gist, pages, contents)])
+    streams = _Streams([page.stream for page in pages], repeats.min_tokens)
     sharing = sharing_streams(streams.tokens, distinct[streams.page], repeats.min_tokens)
-    drafts = list(_drafts(pages, sharing, len(numbers), repeats))
+    drafts = list(_drafts(pages, contents, sharing, len(numbers), repeats))
     votes = Counter(draft.guess.path for draft in drafts)
     usual_paths = {path for path, count in votes.items() if count > _vote_limit(len(pages))}
     return [draft.finish(usual_paths) for draft in drafts]
@@ -268,7 +321,8 @@ def _content_sizes(page: Page) -> np.ndarray:
     the header of an article.
     """
     sizes = np.array([len(block.text) for block in page.blocks], np.int64)
-    chars, link_chars = offsets_of(sizes).tolist(), offsets_of([block.link_chars for block in page.blocks]).tolist()
+    chars = [0, *accumulate(sizes.tolist())]
+    link_chars = [0, *accumulate(block.link_chars for block in page.blocks)]
     headline, article = np.zeros((2, len(sizes)), bool)
     for element in page.elements:
         if element.article or element.tag == "h1":

@@ -5,6 +5,14 @@ import numpy as np
 from tillworks.llm.arrays import run_starts, sorted_distinct
 
 
+def _sorting(keys: np.ndarray) -> np.ndarray:
+    """``np.argsort`` of non-negative keys. Where their positions fit beside them, a faster plain sort gives it."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The start of every suffix of non-negative tokens in lexicographic order, by prefix doubling.
 
@@ -14,13 +22,13 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     order, rank = np.arange(len(tokens)), np.full(len(tokens) + 1, -1)
     slots, keys, depth = order.copy(), tokens.astype(np.int64), 1
     while len(slots):
-        sorting = np.argsort(keys)
-        order[slots] = order[slots][sorting]
+        sorting = _sorting(keys)
+        order[slots] = tied = order[slots][sorting]
         first = run_starts(keys[sorting])
-        rank[order[slots]] = np.maximum.accumulate(slots * first)
+        rank[tied] = np.maximum.accumulate(slots * first)
         slots = slots[~(first & np.append(first[1:], True))]
         tied = order[slots]
-        keys = rank[tied] << 32 | rank[np.minimum(tied + depth, len(tokens))] + 1
+        keys = rank[tied] * (len(tokens) + 1) + rank[np.minimum(tied + depth, len(tokens))] + 1
         depth *= 2
     return order
 
