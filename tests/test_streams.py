@@ -5,9 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests import one_by_one
-from tests.support import arrow_table, assert_like_till, bag, query, read_shop, records, rows
+from tests.support import arrow_table, assert_like_till, bag, physical_plan, query, read_shop, records, rows
 from tillworks import Store
 from tillworks.jobs import definitions
 from tillworks.sources.schema import DECLARED
@@ -110,6 +111,23 @@ def test_a_one_row_batch_writes_one_narrow_row_until_compaction(spark, shop, out
     assert rows(store["price_history"], "old_price", "new_price") == [(10, 12)]
 
 
+def test_edits_are_merged_without_collecting_a_table_on_the_driver(spark, shop, output_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    folder = shop(products=[{"price": 10, "stock_qty": 1}] * 2)
+    for update_id, edit in [(3, {"new_price": 12}), (1, {"new_price": 11, "new_stock": 4})]:
+        refused = {"update_id": update_id + 1, "product_id": 2, "new_price": 0}
+        deliver(tmp_path, "product_updates", [{"update_id": update_id, "product_id": 1, **edit}, refused])
+        state = products.stream_product_state(spark, folder, str(tmp_path), output_dir)
+    assert sorted(rows(state, "product_id", "price", "stock_qty")) == [(1, 12, 4), (2, 10, 1)]
+    assert plans and not any("BroadcastExchange" in plan for plan in [*plans, physical_plan(state)])
+
+
 def test_two_streams_that_change_the_products_lose_nothing(spark, shop, tmp_path):
     store = Store(spark, shop(customers=[{}], products=[{"stock_qty": 5}, {"price": 1}])).branch()
     deliver(tmp_path, "order_requests", [{"customer_id": 1, "product_ids": [1], "quantities": [2]}])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import first_label
 from tillworks.operators.rows import flag_known
+from tillworks.session import shuffled
 
 # The product column that each column of an update sets. A null leaves it alone.
 EDITED_BY = {"price": "new_price", "stock_qty": "new_stock", "is_active": "new_active"}
@@ -27,7 +28,7 @@ def refused_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct updates that cannot be applied, each with its ``reason``."""
     faults = {"unknown_product": ~F.col("known")} | {reason: F.expr(fault) for reason, fault in FAULTS.items()}
     return (
-        flag_known(updates, "product_id", products.select("product_id"), "known")
+        flag_known(updates, "product_id", shuffled(products.select("product_id")), "known")
         .select(*updates.columns, first_label(faults).alias("reason"))
         .where("reason IS NOT NULL")
         .distinct()
@@ -56,7 +57,7 @@ def unapplied(updates: DataFrame, versions: DataFrame, columns: Sequence[str] =
         source: F.when(F.expr(f"(update_id <= {column}_version) IS NOT TRUE") & (column in columns), F.col(source))
         for column, source in EDITED_BY.items()
     }
-    masked = well_formed(updates).join(versions, "product_id", "left").withColumns(pending)
+    masked = well_formed(updates).join(shuffled(versions), "product_id", "left").withColumns(pending)
     return masked.select("update_id", "product_id", "changed_at", *pending).dropna("all", subset=list(pending))
 
 
@@ -70,7 +71,7 @@ def raised_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
     """The versions of each edited product once the updates are applied."""
     names = {f"{column}_version": f"{source}_id" for column, source in EDITED_BY.items()}
     raised = (F.greatest(version, update).alias(version) for version, update in names.items())
-    return latest_edits(updates).join(versions, "product_id", "left").select("product_id", *raised)
+    return latest_edits(updates).join(shuffled(versions), "product_id", "left").select("product_id", *raised)
 
 
 def updates_per_product(updates: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tillworks.operators import windows
 from tillworks.operators.asof import join_as_of
 from tillworks.operators.edits import well_formed
 from tillworks.operators.requests import distinct_requests, request_lines
+from tillworks.session import shuffled
 from tillworks.sources.scratch import materialize
 
 
@@ -24,8 +25,9 @@ def price_changes(updates: DataFrame, products: DataFrame, order: Sequence[str]
 
     Each product starts at its stored price. Updates apply by ``order`` and then by their ids.
     """
+    stored = shuffled(products.select("product_id", "price"))
     traced = windows.over(
-        materialize(price_updates(updates).distinct().join(products.select("product_id", "price"), "product_id")),
+        materialize(price_updates(updates).distinct().join(stored, "product_id")),
         by=["product_id"],
         order=order,
         tiebreak="update_id",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators import windows
+from tillworks.session import shuffled
 from tillworks.sources.schema import LOAD_TIME, Field, Table
 from tillworks.sources.scratch import materialize
 
@@ -76,7 +77,7 @@ def near_ids_of(history: DataFrame, batch: DataFrame, id_column: str) -> DataFra
 
 def unseen(batch: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame:
     """The rows of a batch whose ids a ledger does not list."""
-    return absent_from(batch, near_ids_of(ledger, batch, id_column), [id_column])
+    return absent_from(batch, shuffled(near_ids_of(ledger, batch, id_column)), [id_column])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], seniority: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.money import or_zero
 from tillworks.operators import catalog, edits, listings, prices
 from tillworks.operators.rows import conform, near_ids_of, unseen
+from tillworks.session import shuffled
 from tillworks.sources.schema import PRODUCT_UPDATES, PRODUCTS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Change, Store, open_store
@@ -24,9 +25,10 @@ def pending_edits(
     """What the store has yet to apply of the updates, and the patch for ``product_versions`` that records it."""
     versions = near_ids_of(store.get("product_versions", edits.VERSIONS_DDL), updates, "product_id")
     if "product_versions" in store:
-        versions = materialize(versions.join(updates.select("product_id").distinct(), "product_id", "left_semi"))
-    known = updates.join(store["products"].select("product_id"), "product_id", "left_semi")
-    pending = edits.unapplied(known, versions, columns)
+        edited = shuffled(updates.select("product_id").distinct())
+        versions = materialize(versions.join(edited, "product_id", "left_semi"))
+    known = updates.join(shuffled(store["products"].select("product_id")), "product_id", "left_semi")
+    pending = materialize(edits.unapplied(known, versions, columns))
     return pending, edits.raised_versions(versions, pending)
 
 
@@ -47,6 +49,8 @@ def edit_merge(store: Store, updates: DataFrame) -> Change:
     """Apply partial edits, log each real price change, and set refused edits aside in ``refused_updates``."""
     known = store.get("refused_updates", f"{PRODUCT_UPDATES.ddl}, reason string")
     unrefused = unseen(updates, known, "update_id")
+    if "refused_updates" in store:
+        unrefused = materialize(unrefused)
     refused = edits.refused_updates(unrefused, store["products"])
     return _edit(store, unrefused, list(edits.EDITED_BY), refused_updates=refused)
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -73,6 +73,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join with these rows made by a shuffle, so that neither side passes through the driver.
+
+    Spark decides on a broadcast join by join, from compressed sizes. A step that is repeated for every batch
+    would so collect the narrow columns of long tables on the driver over and over.
+    """
+    return rows.hint("merge")
+
+
 def side_by_side[K, V](spark: SparkSession, action: Callable[[K], V], keys: Iterable[K]) -> dict[K, V]:
     """Run ``action(key)`` for each key in its own thread, so that small Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

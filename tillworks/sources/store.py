@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.session import side_by_side, tune
+from tillworks.session import shuffled, side_by_side, tune
 from tillworks.sources.files import FileSystem
 from tillworks.sources.schema import DECLARED, TABLES
 from tillworks.sources.scratch import discarding_intermediates, no_rows, scratch_folder
@@ -69,7 +69,7 @@ class TableFiles:
         patches = self.patches.read(spark)
         key, *columns = patches.drop("_turn").columns
         newest = (F.max_by(name, F.when(F.isnotnull(name), F.col("_turn"))).alias(name) for name in columns)
-        return _patched(self._unpatched(spark), patches.groupBy(key).agg(*newest))
+        return _patched(self._unpatched(spark), shuffled(patches.groupBy(key).agg(*newest)))
 
     def _unpatched(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
