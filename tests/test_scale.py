@@ -64,3 +64,7 @@ def test_large_groups_are_windowed_in_blocks(spark, untidy_dir, tiny_tasks, job)
 def test_a_result_can_be_collected_again_after_its_shuffle_files_are_freed(spark):
     counts = spark.range(1000).selectExpr("id % 7 AS key").groupBy("key").count()
     assert sorted(counts.collect()) == sorted(counts.collect()) == sorted(counts.collect())
+
+
+def test_stream_state_reserves_no_disk_ahead_of_its_rows(spark):
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true") == "false"

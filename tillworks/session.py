stream_trending_products: stop reserving disk for stream state

Symptom: The stream filled hundreds of megabytes of executor disk on a feed of a few thousand requests.
Evidence: the profiler stopped it at 0.31 GB of disk on its smallest input. RocksDB preallocates files for every state store that a run opens.
Fix: Turn RocksDB's preallocation off unless the session's owner has set it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1593 -> 683 s, shuffle 0.98 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 110 MB; at 6 GB of input CPU 6880 -> 1750 s, shuffle 5.50 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 872 -> 201 MB; with hot keys, at 1 GB of input CPU 1548 -> 675 s, shuffle 0.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 110 MB.

@@ -23,6 +23,8 @@ JOB_SETTINGS = {
     # No row of a stream is ever too late, so its state outgrows the heap. RocksDB keeps it on disk.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # RocksDB would otherwise reserve megabytes of disk for each partition's state, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # These can be set only before a session starts.
