@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests import one_by_one
 from tests.support import arrow_table, assert_like_till, bag, physical_plan, query, read_shop, records, rows
 from tillworks import Store
 from tillworks.jobs import definitions
+from tillworks.operators.windows import top_per_group
 from tillworks.sources.schema import DECLARED
 from tillworks.streaming import feeds, orders, products, revenue
 from tillworks.streaming.feeds import read_feed
@@ -146,3 +148,40 @@ def test_a_lateness_bound_drops_requests_for_closed_windows(spark, tmp_path):
         requests = read_feed(spark, "order_requests", str(tmp_path / "order_requests"), files_per_batch=1)
         orders.start_trending_products(store, requests, lateness="3 days").awaitTermination()
     assert rows(store["trending_products"], "product_id", "request_count") == [(0, 1)] * 4
+
+
+def test_a_request_is_counted_in_one_slot_and_only_its_id_is_kept_as_state(spark, tmp_path):
+    store = Store(spark)
+    deliver(tmp_path, "order_requests", [{"product_ids": [1, 2]}, {"product_ids": [1]}])
+    running = orders.start_trending_products(store, read_feed(spark, "order_requests", f"{tmp_path}/order_requests"))
+    running.awaitTermination()
+    assert [operator.numRowsTotal for operator in running.lastProgress.stateOperators] == [2]
+    assert sorted(rows(store["trending_slot_counts"], "product_id", "request_count")) == [(1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize(("length", "slide"), [("24 hours", "6 hours"), ("10 hours", "4 hours")])
+def test_slots_add_up_to_the_sliding_windows_over_late_repeated_and_odd_requests(spark, tmp_path, length, slide):
+    wanted = [
+        (1, "2026-01-01 00:00", [3, 3, None]),
+        (2, "2026-01-01 05:59:59.999999", [1, 2]),
+        (3, "2026-01-02 17:00", [1, 2, 4]),
+        (4, None, [1]),
+        (None, "1969-12-31 23:00", [5]),
+        (5, "2026-01-01 23:59", [3, 4]),
+        (6, "2026-01-01 06:00", [3]),
+        (7, "2026-03-01", []),
+        (8, "2026-03-01", None),
+    ]
+    feed = [dict(zip(("request_id", "requested_at", "product_ids"), request)) for request in wanted]
+    store, folder = Store(spark), f"{tmp_path}/order_requests"
+    for batch in (feed[:5] + feed[:1], feed[1:7], feed[7:]):
+        deliver(tmp_path, "order_requests", batch)
+        requests = read_feed(spark, "order_requests", folder)
+        orders.start_trending_products(store, requests, length=length, slide=slide, limit=2).awaitTermination()
+
+    lines = spark.read.parquet(folder).withColumn("product_id", F.explode(F.array_compact("product_ids"))).distinct()
+    counts = lines.groupBy(F.window("requested_at", length, slide), "product_id").count()
+    expected = top_per_group(counts, ["window"], [F.desc("count"), "product_id"], 2)
+    assert sorted(rows(store["trending_products"])) == sorted(
+        rows(expected, "window.start", "position", "product_id", "count")
+    )

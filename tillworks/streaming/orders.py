stream_trending_products: count requests once per time slot

Symptom: Every requested product was copied into four windows, and each copy was shuffled, updated in RocksDB, written out and read back.
Evidence: At ten times sf0.1, with preallocation off, the stateful step took 86% of the JVM CPU and made about 1 million rows from each batch of 102,000 requests.
Fix: Spark still drops repeated and late requests. Counts are appended per six-hour slot to trending_slot_counts, and the touched windows are summed from those after the shuffle, in tasks sized by row count. Checkpoints of the old layout cannot be resumed; replay the feed into a new folder.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1593 -> 683 s, shuffle 0.98 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 110 MB; at 6 GB of input CPU 6880 -> 1750 s, shuffle 5.50 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 872 -> 201 MB; with hot keys, at 1 GB of input CPU 1548 -> 675 s, shuffle 0.97 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 110 MB.

@@ -1,19 +1,25 @@
 """Streams of checkout requests."""
 
 from functools import partial
+from math import ceil, gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.checkout import OUTCOMES_DDL
+from tillworks.operators.rows import near_ids_of
 from tillworks.operators.windows import top_per_group
 from tillworks.plans.ordering import order_placement
+from tillworks.session import task_rows
 from tillworks.sources.store import Change, Store, open_store
 from tillworks.streaming.feeds import catch_up, publish_batches
 
 TRENDING_DDL = "window_start timestamp, position int, product_id bigint, request_count bigint"
 
+# What each batch adds to a product's requests in a slot of time. A slot is named by its start in Unix microseconds.
+SLOT_COUNTS_DDL = "slot bigint, product_id bigint, request_count bigint"
+
 
 def start_placing_orders(store: Store, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Serve each batch of requests against the stock and promo counters that the last one left.
@@ -43,32 +49,77 @@ def start_trending_products(
 ) -> StreamingQuery:
     """Keep ``trending_products``: the products in the most requests, for each sliding window.
 
-    No request is too late unless a ``lateness`` is given, which lets Spark forget older windows.
+    Requests are counted once, in slots of time that the overlapping windows share, and those counts are
+    appended to ``trending_slot_counts``. No request is too late unless a ``lateness`` is given, which lets
+    Spark forget the ids of older ones.
     """
     requests = requests.select("request_id", "requested_at", "product_ids")
     if lateness:
         requests = requests.withWatermark("requested_at", lateness)
-    counts = (
-        requests.dropDuplicates(["request_id", "requested_at"])
-        .select("requested_at", F.explode(F.array_distinct(F.array_compact("product_ids"))).alias("product_id"))
-        .groupBy(F.window("requested_at", length, slide), "product_id")
-        .count()
-        .selectExpr("window.start AS window_start", "product_id", "count AS request_count")
+    arrivals = requests.dropDuplicates(["request_id", "requested_at"]).drop("request_id")
+    span, step = _window_micros(store.spark, length, slide), _window_micros(store.spark, slide)
+    count = partial(_count_requests, span=span, step=step, limit=limit)
+    return publish_batches(arrivals, store, "trending_products", count, every=every)
+
+
+def _window_micros(spark: SparkSession, length: str, slide: str | None = None) -> int:
+    """The length of a time window in microseconds. Spark reads and checks the durations."""
+    window = spark.sql("VALUES (0) AS origin(epoch)").select(F.window(F.timestamp_micros("epoch"), length, slide))
+    return window.selectExpr("unix_micros(window.end) - unix_micros(window.start)").first()[0]
+
+
+def _count_requests(store: Store, arrivals: DataFrame, span: int, step: int, limit: int) -> Change:
+    """Add new requests to the counts of their slots, and rank the windows that hold those slots again.
+
+    Windows last ``span`` microseconds and start ``step`` apart, so each is made of whole slots.
+    """
+    width = gcd(span, step)
+    instant = F.unix_micros("requested_at")
+    wanted = arrivals.select(
+        (instant - F.pmod(instant, F.lit(width))).alias("slot"),
+        F.explode(F.array_distinct("product_ids")).alias("product_id"),
+    )
+    staged = store.stage(
+        "trending_slot_counts", wanted.dropna().groupBy("slot", "product_id").agg(F.count("*").alias("request_count"))
+    )
+    added = staged.read(store.spark)
+
+    neighbours = f"explode(sequence(slot - {span - width}L, slot + {span - width}L, {width}L)) AS slot"
+    in_reach = added.select("slot").distinct().selectExpr(neighbours)
+    earlier = near_ids_of(store.get("trending_slot_counts", SLOT_COUNTS_DDL), in_reach, "slot")
+    ranked = _rerank(store, _raised_counts(earlier, added, span, step), limit)
+    return Change(replace={"trending_products": ranked}, append={"trending_slot_counts": staged})
+
+
+def _raised_counts(earlier: DataFrame, added: DataFrame, span: int, step: int) -> DataFrame:
+    """The whole ``request_count`` of each window and product that the ``added`` slot counts contribute to.
+
+    Slots are shuffled before they are copied into their windows, where ``F.window`` would shuffle the copies too.
+    So tasks are sized by the copies that they will make. Even a best seller has only one row per slot and batch.
+    """
+    slots = earlier.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+    tasks = max(1, ceil(slots.count() * span / step / task_rows(slots.sparkSession)))
+    starts = F.expr(f"sequence(slot - pmod(slot, {step}L), slot - {span - 1}L, -{step}L)")
+    return (
+        slots.repartition(tasks, "product_id")
+        .withColumn("start", F.explode(starts))
+        .groupBy("start", "product_id")
+        .agg(F.sum("request_count").alias("request_count"), F.max("is_new").alias("has_risen"))
+        .where("has_risen")
+        .select(F.timestamp_micros("start").alias("window_start"), "product_id", "request_count")
     )
-    return publish_batches(counts, store, "trending_products", partial(_rerank, limit=limit), "update", every)
 
 
-def _rerank(store: Store, raised: DataFrame, limit: int) -> Change:
-    """Counts only rise, so a window's new leaders are among its old ones and those that have just risen."""
+def _rerank(store: Store, raised: DataFrame, limit: int) -> DataFrame:
+    """Counts only rise, so a window's new leaders are among its old ones and the best of those that have just risen."""
+    best = partial(top_per_group, by=["window_start"], order=[F.desc("request_count"), "product_id"], limit=limit)
     leaders = store.get("trending_products", TRENDING_DDL)
     contenders = (
-        leaders.drop("position")
-        .unionByName(raised)
+        leaders.unionByName(best(raised))
         .groupBy("window_start", "product_id")
         .agg(F.max("request_count").alias("request_count"))
     )
-    ranked = top_per_group(contenders, ["window_start"], [F.desc("request_count"), "product_id"], limit)
-    return Change(replace={"trending_products": ranked.select(*leaders.columns)})
+    return best(contenders).select(*leaders.columns)
 
 
 def stream_trending_products(
