@@ -12,10 +12,12 @@ from tillworks.operators.rows import Tables, flag_known, stack
 from tillworks.operators.wishlists import dated_wishes
 from tillworks.session import shuffle_partitions, task_rows
 from tillworks.sources.schema import CATEGORIES, TABLES, WISHLISTS, Table
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 
 LOADED = "loaded"
 
+Key = tuple[str, ...]
+
 
 def judge_rows(
     rows: DataFrame, table: Table, parents: Tables, load_time: datetime, stored: DataFrame | None = None
@@ -34,10 +36,11 @@ def judge_rows(
     def screened(distinct: DataFrame) -> DataFrame:
         return _screened(dated_wishes(distinct, load_time) if table is WISHLISTS else distinct, table, parents)
 
+    held, taken = _inspect_keys(rows, table, stored)
     # Comparing whole rows is the costliest step, and a table whose primary key holds needs none of it.
-    if rows.groupBy(*table.key).count().where("count > 1").isEmpty():
+    if table.key in held:
         judged, repeats = screened(rows), []
-        keys, seniority = table.unique, F.col(table.senior_by)
+        keys, seniority = [key for key in table.unique if key not in held], F.col(table.senior_by)
     else:
         counted = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
         fingerprint = F.xxhash64(F.struct(*table.columns).cast("string"))
@@ -45,14 +48,34 @@ def judge_rows(
         repeats = [_surplus_copies(judged, table)]
         keys, seniority = (table.key, *table.unique), F.struct(table.senior_by, "fingerprint")
 
-    for key in () if stored is None else (table.key, *table.unique):
-        taken = stored.select(*key, F.lit(True).alias("is_taken")).distinct()
-        judged = _failing(judged.join(taken, list(key), "left"), F.col("is_taken"), "duplicate").drop("is_taken")
+    for key, values in taken.items():
+        judged = _failing(judged.join(values, list(key), "left"), F.col("is_taken"), "duplicate").drop("is_taken")
     for key in keys:
         judged = _with_duplicates(judged, table, key, seniority)
     return stack([judged.select(*table.columns, F.coalesce("outcome", F.lit(LOADED)).alias("outcome")), *repeats])
 
 
+def _inspect_keys(rows: DataFrame, table: Table, stored: DataFrame | None) -> tuple[set[Key], dict[Key, DataFrame]]:
+    """The keys that are known not to repeat among the rows, and by key the rows' values that are ``stored`` already.
+
+    Only key columns are compared, so whole rows need no shuffle for a key on which nothing clashes.
+    """
+    if stored is None:
+        return {table.key} if rows.groupBy(*table.key).count().where("count > 1").isEmpty() else set(), {}
+    held, taken = set(), {}
+    for key in (table.key, *table.unique):
+        holders = rows.selectExpr(*key, "false AS is_stored").union(stored.selectExpr(*key, "true").dropna())
+        counted = holders.groupBy(*key).agg(
+            F.expr("count_if(NOT is_stored) AS offers"), F.expr("max(is_stored) AS is_taken")
+        )
+        clashes, found = materialize_counted(counted.where("offers > 1 OR offers = 1 AND is_taken"))
+        if not found or clashes.where("offers > 1").isEmpty():
+            held.add(key)
+        if found and not clashes.where("is_taken").isEmpty():
+            taken[key] = clashes.where("is_taken").drop("offers")
+    return held, taken
+
+
 def _failing(judged: DataFrame, condition: Column, outcome: str) -> DataFrame:
     return judged.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))
 
@@ -76,7 +99,7 @@ def _with_lost_branches(categories: DataFrame) -> DataFrame:
     return _failing(flagged, F.col("is_lost"), "orphan").drop("is_lost")
 
 
-def _with_duplicates(judged: DataFrame, table: Table, key: tuple[str, ...], seniority: Column) -> DataFrame:
+def _with_duplicates(judged: DataFrame, table: Table, key: Key, seniority: Column) -> DataFrame:
     clashes = materialize(repeated_values(judged.where("outcome IS NULL"), key, F.min(seniority).alias("senior")))
     if clashes.isEmpty():
         return judged

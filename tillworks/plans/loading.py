@@ -73,19 +73,23 @@ def incremental_load(store: Store, batch: Tables, batch_no: int, load_time: date
     mark = f"load_batch/{batch_no}"
     if mark in store.marks or not batch:
         return Change()
-    appended, outcomes = {}, []
+    staged, inserted, outcomes = {}, {}, []
 
     def with_batch(name: str) -> DataFrame:
-        return store.get(name).unionByName(appended[name]) if name in appended else store.get(name)
+        return store.get(name).unionByName(inserted[name]) if name in inserted else store.get(name)
 
     for table in (TABLES[name] for name in GROWING_TABLES if name in batch):
+        name, refused = table.name, f"refused_{table.name}"
         parents = {parent: with_batch(parent) for parent in table.parents}
-        judged = judge_rows(batch[table.name], table, parents, load_time, stored=store.get(table.name))
-        judged = materialize(judged.replace(LOADED, "inserted", "outcome").withColumn("batch_no", F.lit(batch_no)))
-        appended[table.name] = judged.where("outcome = 'inserted'").select(*table.columns)
-        appended[f"refused_{table.name}"] = judged.where("outcome != 'inserted'")
-        outcomes.append(judged.selectExpr(f"'{table.name}' table_name", f"{table.id} row_id", "batch_no", "outcome"))
-    return Change(append=appended | {"load_outcomes": stack(outcomes)}, marks={mark: True})
+        judged = judge_rows(batch[name], table, parents, load_time, stored=store[name] if name in store else None)
+        judged = judged.withColumn("batch_no", F.lit(batch_no))
+        destination = F.when(F.col("outcome") == LOADED, name).otherwise(refused)
+        staged |= store.stage_split(judged, destination, {name: table.columns, refused: judged.columns})
+        inserted[name] = staged[name].read(store.spark)
+        identity = F.lit(name).alias("table_name"), F.col(table.id).alias("row_id"), F.lit(batch_no).alias("batch_no")
+        outcomes.append(inserted[name].select(*identity, F.lit("inserted").alias("outcome")))
+        outcomes.append(staged[refused].read(store.spark).select(*identity, "outcome"))
+    return Change(append=staged | {"load_outcomes": stack(outcomes)}, marks={mark: True})
 
 
 def load_increments(

@@ -43,5 +43,12 @@ class FileSystem:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(path)
 
+    def move(self, folder: str, target: str) -> None:
+        """Give a folder a new path, which must not exist yet."""
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(self._path(folder), destination):
+            raise OSError(f"Cannot move {folder} to {target}")
+
     def remove(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)

@@ -14,7 +14,7 @@ the small folders that pile up and expires old snapshots.
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextvars import Context
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -24,7 +24,7 @@ from posixpath import basename, dirname
 from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,9 @@ from tillworks.sources.scratch import discarding_intermediates, no_rows, scratch
 
 log = logging.getLogger(__name__)
 
+# A task that needs fewer open files than this writes its partitions without sorting its rows first.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # By name, the root of a store and what to call after each of its commits.
 _followers: dict[object, tuple[str, Callable[["Store"], None]]] = {}
 
@@ -194,6 +197,33 @@ class Store:
         partitions = [entry for entry in self._system.names_in(folder) if entry.startswith(f"{partition_by}=")]
         return TableFiles(ddl, [f"{folder}/{entry}" for entry in partitions], partition_by)
 
+    def stage_split(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, TableFiles]:
+        """Stage rows for a few tables in one write. ``table`` names each row's, and ``columns`` lists each table's.
+
+        The files hold all columns of the rows, but a table is read with its own only.
+        """
+        unique = uuid4().hex
+        draft, open_files = f"{self.root}/_drafts/{unique}", self.spark.conf.get(OPEN_FILES_SETTING)
+        self.spark.conf.set(OPEN_FILES_SETTING, len(columns) + 1)
+        try:
+            rows.withColumn("table", table).write.parquet(draft, partitionBy="table")
+        finally:
+            self.spark.conf.set(OPEN_FILES_SETTING, open_files)
+
+        staged, written = {}, self._system.names_in(draft)
+        for name, own in columns.items():
+            folder, ddl = f"{self.root}/{name}/{unique}", _ddl_of(rows.select(*own))
+            if f"table={name}" in written:
+                self._system.move(f"{draft}/table={name}", folder)
+                self._made.add(folder)
+                staged[name] = TableFiles(ddl, [folder])
+            else:
+                staged[name] = self.stage(name, no_rows(self.spark, ddl))
+        self._system.remove(draft)
+        return staged
+
     def stage_partitions(self, name: str, rows: DataFrame, column: str, dates: Collection[date] | None) -> TableFiles:
         """Stage a table that is split by a date ``column``. The rows replace the given ``dates``, or all.
 
