@@ -58,6 +58,25 @@ def test_a_cycle_runs_the_feeds_in_turn_and_a_second_delivery_changes_nothing(sp
     assert store.version == 8 and contents(store) == before
 
 
+def test_a_second_delivery_rewrites_no_table_and_new_rows_among_old_ones_still_act(spark, shop, busy_day):
+    store = Store(spark, busy_day).branch()
+    feeds = {name: store[name] for name in FEEDS}
+    housekeeping.run_cycle(store, feeds, "first")
+    before = dict(store.files)
+    housekeeping.run_cycle(store, feeds, "second")
+    assert {name for name, files in store.files.items() if files != before[name]} <= {"refused_updates"}
+
+    later = shop(
+        product_updates=[{"update_id": 9, "product_id": None, "new_price": 1}] * 2,
+        order_requests=[{"request_id": 9, "customer_id": 1, "product_ids": [1], "quantities": [1]}] * 2,
+        order_cancellations=[{"cancellation_id": None, "order_id": None}],
+    )
+    housekeeping.run_cycle(store, {name: feeds[name].union(Store(spark, later)[name]) for name in FEEDS}, "third")
+    assert sorted(rows(store["products"], "product_id", "price", "stock_qty")) == [(1, 12, 2), (2, 4, 0)]
+    assert rows(store["refused_updates"], "update_id", "reason") == [(9, "unknown_product")]
+    assert rows(store["refused_cancellations"], "cancellation_id", "outcome") == [(None, "unknown_order")]
+
+
 def test_a_stopped_cycle_redoes_only_the_unfinished_steps(spark, busy_day, output_dir, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(housekeeping, "CYCLE", housekeeping.CYCLE[:2])

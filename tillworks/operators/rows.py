@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.operators import windows
 from tillworks.session import shuffled
 from tillworks.sources.schema import LOAD_TIME, Field, Table
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 
 Tables = Mapping[str, DataFrame]
 
@@ -80,6 +80,15 @@ def unseen(batch: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame:
     return absent_from(batch, shuffled(near_ids_of(ledger, batch, id_column)), [id_column])
 
 
+def unseen_if_any(batch: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame | None:
+    """The ``unseen`` rows, looked up once however often they are read. None if a stored ledger leaves none."""
+    pending = unseen(batch, ledger, id_column)
+    if not ledger.inputFiles():
+        return pending
+    pending, count = materialize_counted(pending)
+    return pending if count else None
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], seniority: str) -> DataFrame:
     """One row per key: the lowest in ``seniority``. Tasks reduce their own rows before the shuffle."""
     others = [name for name in rows.columns if name not in (*key, seniority)]

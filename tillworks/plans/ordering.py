@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import cancellations, checkout, prices, promos, requests, settlement, stock
-from tillworks.operators.rows import absent_from, unseen
+from tillworks.operators.rows import absent_from, unseen, unseen_if_any
 from tillworks.plans import SEED
 from tillworks.plans.products import pending_edits
 from tillworks.sources.schema import DECLARED
@@ -68,7 +68,11 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
     With ``updates``, those not yet applied are interleaved with the requests by time, and the price
     changes among them are logged.
     """
-    pending = _unanswered(store, incoming)
+    pending = unseen_if_any(incoming, _outcomes(store), "request_id")
+    if pending is None:
+        if updates is None:
+            return Change()
+        pending = incoming.limit(0)
     shop = checkout.Shop(
         store["customers"],
         store["addresses"],
@@ -93,7 +97,7 @@ def order_placement(store: Store, incoming: DataFrame, updates: DataFrame | None
             "shop_orders": placement.orders,
             "order_items": placement.order_items,
             "request_outcomes": placement.outcomes,
-            "rejected_requests": incoming.join(placement.rejections, "request_id").distinct(),
+            "rejected_requests": pending.join(placement.rejections, "request_id").distinct(),
             **logs,
         },
     )
@@ -121,9 +125,13 @@ def place_orders_with_restocks(spark: SparkSession, data_dir: str | Store, outpu
 def order_cancellation(store: Store, incoming: DataFrame) -> Change:
     """Serve those of the ``incoming`` cancellations that the store has not answered yet."""
     answered = store.get("cancellation_outcomes", cancellations.OUTCOMES_DDL)
+    pending = unseen_if_any(incoming, answered, "cancellation_id")
+    if pending is None:
+        return Change()
     orders = store["shop_orders"]
-    judged = materialize(cancellations.judge(unseen(incoming, answered, "cancellation_id"), orders))
-    cancelled = materialize(orders.join(judged.where("outcome = 'cancelled'"), "order_id", "left_semi"))
+    judged = materialize(cancellations.judge(pending, orders))
+    granted = judged.where("outcome = 'cancelled'")
+    cancelled = materialize(orders.select("order_id", "promo_id").join(granted, "order_id", "left_semi"))
     stocks = materialize(cancellations.restored_stock(cancelled, store["order_items"], store["products"]))
     uses = materialize(cancellations.restored_uses(cancelled, store["promo_codes"]))
     batch = store.marks.get("cancellation_batches", 0) + 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.money import or_zero
 from tillworks.operators import catalog, edits, listings, prices
-from tillworks.operators.rows import conform, near_ids_of, unseen
+from tillworks.operators.rows import conform, near_ids_of, unseen, unseen_if_any
 from tillworks.session import shuffled
 from tillworks.sources.schema import PRODUCT_UPDATES, PRODUCTS
 from tillworks.sources.scratch import materialize
@@ -34,6 +34,8 @@ def pending_edits(
 
 def _edit(store: Store, updates: DataFrame, columns: Sequence[str], **logs: DataFrame) -> Change:
     pending, versions = pending_edits(store, updates, columns)
+    if "product_versions" in store and pending.isEmpty():
+        return Change(append=logs)
     return Change(
         patch={"products": edits.product_patch(pending), "product_versions": versions},
         append={"price_history": prices.price_changes(pending, store["products"]), **logs},
@@ -98,7 +100,10 @@ def conform_listings(spark: SparkSession, data_dir: str | Store) -> DataFrame:
 def listing_import(store: Store, updates: DataFrame) -> Change:
     """Judge the listings that the store has not answered yet, and append each where it belongs."""
     answered = store.get("listing_outcomes", LISTING_OUTCOMES_DDL)
-    offers = listings.conform_listings(unseen(updates, answered, "update_id"))
+    pending = unseen_if_any(updates.where("listing IS NOT NULL"), answered, "update_id")
+    if pending is None:
+        return Change()
+    offers = listings.conform_listings(pending)
     lookups = store["products"], store["categories"], store["brands"]
     judged = materialize(listings.judge_listings(offers, *lookups, store.highest_id("products")))
     inserted, refused = judged.where("outcome = 'inserted'"), judged.where("outcome != 'inserted'")
