@@ -152,12 +152,19 @@ class Store:
         return rows
 
     def highest_id(self, name: str) -> int:
-        """The highest id a declared table has held, or 0. Later calls scan only new folders."""
+        """The highest id a declared table has held, or 0. Later calls scan only new folders.
+
+        The last file's highest id is a lower bound, by which the scan skips what it can of the other files.
+        """
         files = self.files.get(name, TableFiles(DECLARED[name].ddl, []))
         scanned, highest = self._scanned_ids.get(name, (set(), None))
-        unseen = TableFiles(files.ddl, [folder for folder in files.folders if folder not in scanned])
-        ids = unseen.read(self.spark).agg(F.greatest(F.max(DECLARED[name].id), F.lit(highest).cast("bigint")))
-        highest = ids.first()[0]
+        unseen = TableFiles(files.ddl, [folder for folder in files.folders if folder not in scanned]).read(self.spark)
+        ids, paths = F.col(DECLARED[name].id), unseen.inputFiles()
+        if highest is None and len(paths) > 1:
+            last_file = unseen.where(F.col("_metadata.file_name") == basename(max(paths)))
+            highest = last_file.agg(F.max(ids)).first()[0]
+        above = unseen if highest is None else unseen.where(ids > highest)
+        highest = above.agg(F.greatest(F.max(ids), F.lit(highest).cast("bigint"))).first()[0]
         self._scanned_ids[name] = (set(files.folders), highest)
         return highest or 0
 
