@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import arrow_table, physical_plan, settings
+from tests.support import arrow_table, physical_plan, rows, settings
 from tillworks import Store
+from tillworks.plans import ordering
 
 
 @pytest.fixture
@@ -51,3 +52,27 @@ def test_the_last_file_bounds_the_search_for_the_highest_id(spark, tmp_path, pla
     assert Store(spark, folder.parent).highest_id("brands") == highest
     if any(files[-1]):
         assert f"GreaterThan(brand_id,{max(files[-1])})" in plans[-1]
+
+
+def test_claims_on_stock_and_codes_come_from_one_scan_of_the_lines(spark, shop, plans):
+    wanted = [([1], [2], "ONCE"), ([1], [1], "ONCE"), ([1, 1], [1, 1], None), ([None], [1], None), ([1], [None], None)]
+    requests = [
+        {"request_id": number, "customer_id": 1, "product_ids": ids, "quantities": units, "promo_code": code}
+        for number, (ids, units, code) in enumerate([*wanted, (None, None, None), ([1], [1], None)], 1)
+    ]
+    folder = shop(
+        customers=[{}],
+        products=[{"stock_qty": 3}],
+        promo_codes=[{"code": "ONCE", "discount_pct": 10, "max_uses": 1, "times_used": 0}],
+        order_requests=requests * 2,
+    )
+    assert sorted(rows(ordering.place_orders(spark, folder), "request_id", "outcome", "order_id")) == [
+        (1, "accepted", 1),
+        (2, "invalid_promo", None),
+        (3, "insufficient_stock", None),
+        (4, "unknown_product", None),
+        (5, "invalid_quantity", None),
+        (6, "empty_order", None),
+        (7, "accepted", 2),
+    ]
+    assert max(scans(plan, "failure") for plan in plans) == 1

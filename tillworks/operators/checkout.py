@@ -221,26 +221,21 @@ def _with_request_figures(priced: DataFrame) -> DataFrame:
 
 def _claims(lines: DataFrame) -> DataFrame:
     """What requests ask of stock and of limited codes, each with the failure that a shortage means."""
-    request = ("request_id", "turn", "failure IS NULL AS eligible")
-    on_stock = lines.where("stock_qty IS NOT NULL AND quantity IS NOT NULL").withColumn(
-        "shortage", failure("insufficient_stock")
-    )
-    on_codes = lines.where("header.uses_left > 0").withColumn("shortage", failure("invalid_promo"))
-    return on_stock.selectExpr(
-        *request,
-        "shortage",
-        "concat_ws('/', product_id, restock_id) AS pool",
-        "stock_qty AS capacity",
-        "quantity AS amount",
-        "wanted",
-    ).unionByName(
-        on_codes.selectExpr(
-            *request,
+    shortage = F.when(F.col("on_code"), failure("invalid_promo")).otherwise(failure("insufficient_stock"))
+    return (
+        lines.select("*", "header.promo_id", "header.uses_left")
+        .withColumn("on_code", F.explode(F.lit([False, True])))
+        .where("if(on_code, uses_left > 0, stock_qty IS NOT NULL AND quantity IS NOT NULL)")
+        .withColumn("shortage", shortage)
+        .selectExpr(
+            "request_id",
+            "turn",
+            "failure IS NULL AS eligible",
             "shortage",
-            "concat('promo ', header.promo_id) AS pool",
-            "header.uses_left AS capacity",
-            "1 AS amount",
-            "1 AS wanted",
+            "if(on_code, concat('promo ', promo_id), concat_ws('/', product_id, restock_id)) AS pool",
+            "if(on_code, uses_left, stock_qty) AS capacity",
+            "if(on_code, 1, quantity) AS amount",
+            "if(on_code, 1, wanted) AS wanted",
         )
     )
 
