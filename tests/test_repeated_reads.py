@@ -76,3 +76,9 @@ def test_claims_on_stock_and_codes_come_from_one_scan_of_the_lines(spark, shop,
         (7, "accepted", 2),
     ]
     assert max(scans(plan, "failure") for plan in plans) == 1
+
+
+def test_accepted_requests_are_not_read_just_to_count_them(spark, shop, monkeypatch):
+    folder = shop(customers=[{}], products=[{}], order_requests=[{"customer_id": 1}])
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a separate counting pass"))
+    assert rows(ordering.place_orders(spark, folder), "outcome", "order_id") == [("empty_order", None)]

@@ -26,7 +26,7 @@ from tillworks.operators.requests import (
 from tillworks.operators.rows import conform
 from tillworks.operators.stock import stock_after
 from tillworks.sources.schema import ORDER_ITEMS, SHOP_ORDERS
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_counted
 
 OUTCOMES_DDL = "request_id bigint, outcome string, order_id bigint, total_amount decimal(12,2)"
 
@@ -53,6 +53,7 @@ class Verdicts:
     requests: DataFrame
     lines: DataFrame
     short_lines: DataFrame
+    accepted_count: int
 
     @property
     def rejections(self) -> DataFrame:
@@ -164,11 +165,12 @@ def _judge(priced: DataFrame) -> Verdicts:
             line_of(first).alias("line_no"),
         )
     )
-    return Verdicts(materialize(requests), lines, short.select("request_id", "shortage.line_no"))
+    requests, accepted_count = materialize_counted(requests, "outcome = 'accepted'")
+    return Verdicts(requests, lines, short.select("request_id", "shortage.line_no"), accepted_count)
 
 
 def _place(verdicts: Verdicts, shop: Shop, patch_for: Callable[[DataFrame], DataFrame]) -> Placement:
-    accepted = materialize(_numbered(verdicts.requests.where("outcome = 'accepted'"), shop))
+    accepted = materialize(_numbered(verdicts.requests.where("outcome = 'accepted'"), verdicts.accepted_count, shop))
     sold = materialize(
         verdicts.lines.join(accepted.select("request_id", "order_id", "last_item_before"), "request_id").selectExpr(
             "last_item_before + line_no AS item_id", "order_id", "product_id", "quantity", "unit_price", "restock_id"
@@ -240,12 +242,13 @@ def _claims(lines: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(accepted: DataFrame, shop: Shop) -> DataFrame:
+def _numbered(accepted: DataFrame, count: int, shop: Shop) -> DataFrame:
     """Add each accepted request's order id and total, and the line id that its own lines follow."""
     counted = windows.over(
         accepted,
         order=["turn"],
         tiebreak="request_id",
+        row_count=count,
         orders_so_far=windows.row_number(),
         lines_so_far=windows.running_sum("line_count"),
     )
