@@ -82,3 +82,20 @@ def test_accepted_requests_are_not_read_just_to_count_them(spark, shop, monkeypa
     folder = shop(customers=[{}], products=[{}], order_requests=[{"customer_id": 1}])
     monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a separate counting pass"))
     assert rows(ordering.place_orders(spark, folder), "outcome", "order_id") == [("empty_order", None)]
+
+
+def test_cancelling_looks_orders_up_once_and_rewrites_them_once(spark, shop, output_dir, plans):
+    orders = [(1, "new"), (1, "shipped"), (2, "new"), (3, "new"), (None, "new")]
+    offered = [(1, 1), (1, 1), (2, 2), (None, 2), (3, None)]
+    folder = shop(
+        products=[{"stock_qty": 0}],
+        promo_codes=[{"discount_pct": 10, "times_used": 9}],
+        shop_orders=[{"order_id": order, "status": status, "promo_id": 1} for order, status in orders],
+        order_items=[{"order_id": order, "quantity": 2} for order in (1, 2, 3, None)],
+        order_cancellations=[{"cancellation_id": number, "order_id": order} for number, order in offered],
+    )
+    ordering.cancel_orders(spark, folder, output_dir)
+    store = Store(spark, output_dir)
+    assert rows(store["products"], "stock_qty") == [(4,)] and rows(store["promo_codes"], "times_used") == [(6,)]
+    assert set(rows(store["shop_orders"].where("status = 'cancelled'"), "order_id")) == {(1,), (2,)}
+    assert sum(scans(plan, "shop_orders.parquet") for plan in plans) == 2

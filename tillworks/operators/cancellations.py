@@ -13,11 +13,18 @@ UNSHIPPED_STATUSES = ("new", "confirmed", "processing")
 OUTCOMES_DDL = "cancellation_id bigint, order_id bigint, outcome string"
 
 
-def judge(cancellations: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct cancellations with their ``outcome``. Of those for one unshipped order, the lowest id succeeds."""
-    distinct = cancellations.distinct()
+def named_orders(cancellations: DataFrame, orders: DataFrame) -> DataFrame:
+    """The status and code of each order that the cancellations name, and the lowest of their ids as ``first_id``."""
     firsts = cancellations.groupBy("order_id").agg(F.min("cancellation_id").alias("first_id"))
-    named = materialize(orders.select("order_id", "status").join(firsts, "order_id"))
+    return materialize(orders.select("order_id", "status", "promo_id").join(firsts, "order_id"))
+
+
+def judge(cancellations: DataFrame, named: DataFrame) -> DataFrame:
+    """The distinct cancellations with their ``outcome``, given their ``named_orders``.
+
+    Of those for one unshipped order, the lowest id succeeds.
+    """
+    distinct = cancellations.distinct()
     outcomes = {
         "unknown_order": F.isnull("first_id"),
         "not_cancellable": ~F.col("status").isin("cancelled", *UNSHIPPED_STATUSES),

@@ -128,10 +128,10 @@ def order_cancellation(store: Store, incoming: DataFrame) -> Change:
     pending = unseen_if_any(incoming, answered, "cancellation_id")
     if pending is None:
         return Change()
-    orders = store["shop_orders"]
-    judged = materialize(cancellations.judge(pending, orders))
+    named = cancellations.named_orders(pending, store["shop_orders"])
+    judged = materialize(cancellations.judge(pending, named))
     granted = judged.where("outcome = 'cancelled'")
-    cancelled = materialize(orders.select("order_id", "promo_id").join(granted, "order_id", "left_semi"))
+    cancelled = materialize(named.select("order_id", "promo_id").join(granted, "order_id", "left_semi"))
     stocks = materialize(cancellations.restored_stock(cancelled, store["order_items"], store["products"]))
     uses = materialize(cancellations.restored_uses(cancelled, store["promo_codes"]))
     batch = store.marks.get("cancellation_batches", 0) + 1
