@@ -73,7 +73,9 @@ def test_a_second_delivery_rewrites_no_table_and_new_rows_among_old_ones_still_a
     )
     housekeeping.run_cycle(store, {name: feeds[name].union(Store(spark, later)[name]) for name in FEEDS}, "third")
     assert sorted(rows(store["products"], "product_id", "price", "stock_qty")) == [(1, 12, 2), (2, 4, 0)]
-    assert rows(store["refused_updates"], "update_id", "reason") == [(9, "unknown_product")]
+    # The listing, update 2, names no product and was set aside as an edit in the first delivery.
+    refused = sorted(rows(store["refused_updates"], "update_id", "reason"))
+    assert refused == [(2, "unknown_product"), (9, "unknown_product")]
     assert rows(store["refused_cancellations"], "cancellation_id", "outcome") == [(None, "unknown_order")]
 
 
